@@ -214,21 +214,21 @@ class HotKeys:
         """Inner or left join with one `lookup` row per key, sharing hot keys among tasks."""
         if not self:
             return rows.join(lookup, self.keys, how)
-        salted = self.salted(rows, spread_by)
-        return salted.join(self.replicated(lookup), [*self.keys, "salt"], how).drop("salt")
+        salted, copies = self.salted(rows, spread_by, "_salt"), self.replicated(lookup, "_salt")
+        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
-    def salted(self, rows: DataFrame, spread_by: str) -> DataFrame:
-        """Add `salt`, which divides a hot key's rows by the `spread_by` columns and is else 0."""
-        return self._with_salt(rows, f"coalesce(pmod(hash({spread_by}), _n_shares), 0)")
+    def salted(self, rows: DataFrame, spread_by: str, name: str) -> DataFrame:
+        """Add a salt that divides a hot key's rows by the `spread_by` columns, and is else 0."""
+        return self._with_salt(rows, f"coalesce(pmod(hash({spread_by}), _n_shares), 0)", name)
 
-    def replicated(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row once for every `salt` that `salted` can give its key."""
-        return self._with_salt(rows, "explode(sequence(0, coalesce(_n_shares, 1) - 1))")
+    def replicated(self, rows: DataFrame, name: str) -> DataFrame:
+        """Repeat each row once for every salt that `salted` can give its key."""
+        return self._with_salt(rows, "explode(sequence(0, coalesce(_n_shares, 1) - 1))", name)
 
-    def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
+    def _with_salt(self, rows: DataFrame, salt: str, name: str) -> DataFrame:
         if not self:
-            return rows.selectExpr("*", "0 AS salt")
-        return self._matched(rows, "left").selectExpr(*rows.columns, f"{salt} AS salt")
+            return rows.selectExpr("*", f"0 AS {name}")
+        return self._matched(rows, "left").selectExpr(*rows.columns, f"{salt} AS {name}")
 
     def _matched(self, rows: DataFrame, how: str) -> DataFrame:
         same_key = " AND ".join(f"{key} <=> _hot_{key}" for key in self.keys)

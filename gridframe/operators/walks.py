@@ -82,7 +82,7 @@ class Walks:
         self._long_paths = HotKeys(waypoints if self.busy_mazes else waypoints.limit(0), PATH_KEY)
         if self._long_paths:
             waypoints = self._long_paths.without_copies(waypoints, ["step"])
-        self._waypoints = self.busy_mazes.salted(waypoints, "path_id")
+        self._waypoints = self.busy_mazes.salted(waypoints, "path_id", "salt")
 
     def squares(self) -> DataFrame:
         """One row per place in each walk, numbered by `seq`."""
@@ -233,7 +233,7 @@ class Walks:
             return f"if({offset} >= 0 AND {offset} < {size}, get(codes, int({offset})), NULL)"
 
         if not self.layouts.hot and not self._long_paths:
-            panels = self.busy_mazes.replicated(self._panels).hint("shuffle_hash")
+            panels = self.busy_mazes.replicated(self._panels, "salt").hint("shuffle_hash")
             codes = named(**{name: code_at(position) for name, position in positions.items()})
             return rows.join(panels, ["maze_id", "salt"]).select(*rows.columns, "width", *codes)
 

@@ -39,7 +39,8 @@ class DailyIngest:
         )
         drop_day = f"date_from_unix_date({_DAY_NUMBER}) AS drop_day"
         assessed = materialize(file_ops.assess(due).selectExpr("*", drop_day))
-        self._replace_days(file_ops.squares_of(assessed, divided_by="drop_day"), "squares")
+        accepted = assessed.where(file_ops.ACCEPTED)
+        self._replace_days(file_ops.squares_of(accepted, divided_by="drop_day"), "squares")
         self._replace_days(
             file_ops.rejected(assessed, "drop_day").hint("rebalance", "drop_day"), "quarantine"
         )
