@@ -1,12 +1,15 @@
 """Where the parts of a maze drawing lie, how they look, and their SVG markup.
 
-Positions are expressions over `square_size` and either `row_no` and `col_no` (for a square) or
-`canvas_cols` and `canvas_rows` (for the background grid). The geometry tables and the SVG files
-are both built from them, so they cannot disagree.
+Positions are expressions over `square_size` and either a square's top-left corner `x` and `y`, or
+`canvas_cols` and `canvas_rows` for the background grid. The geometry tables and the SVG files are
+both built from them, so they cannot disagree. A coordinate that is too large for 64 bits becomes
+null instead of stopping the job.
 """
 
+from collections.abc import Iterable
+
 from gridframe.functions.sql import listed
-from gridframe.functions.squares import IS_DOOR, IS_ENTRANCE, Side, has_wall
+from gridframe.functions.squares import IS_ENTRANCE, Side
 
 # The look of a drawing.
 SQUARE_SIZE = 50
@@ -18,22 +21,9 @@ MARKER_OPACITY = 0.3
 MARKER_FILL = f"if({IS_ENTRANCE}, 'green', 'red')"
 MARKER_LABEL = f"if({IS_ENTRANCE}, 'E', 'X')"
 LABEL_STYLE = 'text-anchor="middle" font-size="20" fill="black"'
+LABEL_POSITION = {"label_x": "x + square_size / 2D", "label_y": "y + square_size / 1.5D"}
 
-# Coordinates too large for 64 bits become null instead of stopping the job.
-LEFT = "try_multiply(col_no, square_size)"
-TOP = "try_multiply(row_no, square_size)"
-_RIGHT = "try_add(x, square_size)"
-_BOTTOM = "try_add(y, square_size)"
-
-# These refer to the square's top-left corner as `x` and `y`.
-LABEL_POSITION = {"x": "x + square_size / 2D", "y": "y + square_size / 1.5D"}
-WALL_ENDS = {
-    Side.TOP: {"x1": "x", "y1": "y", "x2": _RIGHT, "y2": "y"},
-    Side.BOTTOM: {"x1": "x", "y1": _BOTTOM, "x2": _RIGHT, "y2": _BOTTOM},
-    Side.LEFT: {"x1": "x", "y1": "y", "x2": "x", "y2": _BOTTOM},
-    Side.RIGHT: {"x1": _RIGHT, "y1": "y", "x2": _RIGHT, "y2": _BOTTOM},
-}
-
+CORNER = {"x": "try_multiply(col_no, square_size)", "y": "try_multiply(row_no, square_size)"}
 CANVAS_WIDTH = "canvas_cols * square_size"
 CANVAS_HEIGHT = "canvas_rows * square_size"
 N_GRID_LINES = "(canvas_cols + canvas_rows + 2)"
@@ -53,38 +43,37 @@ def grid_line_ends(seq: str) -> dict[str, str]:
     }
 
 
+def wall_ends(side: str) -> dict[str, str]:
+    """The ends of the wall on one side of a square, running rightwards or downwards."""
+    return {
+        "x1": f"try_add(x, if({side} = {Side.RIGHT}, square_size, 0))",
+        "y1": f"try_add(y, if({side} = {Side.BOTTOM}, square_size, 0))",
+        "x2": f"try_add(x, if({side} = {Side.LEFT}, 0, square_size))",
+        "y2": f"try_add(y, if({side} = {Side.TOP}, 0, square_size))",
+    }
+
+
 def document_start() -> str:
     """The markup that opens an SVG Tiny document of the canvas's size."""
     profile = 'xmlns="http://www.w3.org/2000/svg" version="1.2" baseProfile="tiny"'
-    return _tag("svg", {"width": CANVAS_WIDTH, "height": CANVAS_HEIGHT}, f"{profile}>")
-
-
-def grid_line_markup(seq: str) -> str:
-    """The markup of grid line number `seq`, `grid_line_width` wide."""
-    attributes = grid_line_ends(seq) | {"stroke-width": "grid_line_width"}
-    return _tag("line", attributes, f'stroke="{GRID_STROKE}"/>')
-
-
-def square_markup() -> str:
-    """The markup of a square: its walls, then the box and label of an entrance or exit."""
-    wall_style = f'stroke="{WALL_STROKE}" stroke-width="{WALL_WIDTH}"/>'
-    walls = (
-        f"if({has_wall(side)}, {_tag('line', ends, wall_style)}, '')"
-        for side, ends in WALL_ENDS.items()
-    )
-    box = _tag(
-        "rect",
-        {"x": "x", "y": "y", "width": "square_size", "height": "square_size", "fill": MARKER_FILL},
-        f'opacity="{MARKER_OPACITY}"/>',
-    )
-    label = f"{_tag('text', LABEL_POSITION, f'{LABEL_STYLE}>')}, {MARKER_LABEL}, '</text>'"
-    return f"concat({listed(walls)}, if({IS_DOOR}, concat({box}, {label}), ''))"
-
-
-def _tag(name: str, attributes: dict[str, str], ending: str) -> str:
-    """A tag whose attribute values are SQL expressions, followed by fixed text."""
-    parts, text = [], f"<{name}"
-    for attribute, value in attributes.items():
-        parts += [f"'{text} {attribute}=\"'", f"string({value})"]
-        text = '"'
-    return f"concat({listed(parts)}, '{text} {ending}')"
+    return _filled(f'<svg {profile} width="%s" height="%s">', [CANVAS_WIDTH, CANVAS_HEIGHT])
+
+
+def line_markup(ends: dict[str, str], stroke: str, width: str | float) -> str:
+    """The markup of a line. Lines are most of a drawing, so they avoid the slower `_filled`."""
+    x1, y1, x2, y2 = ends.values()
+    return f"""concat(
+        '<line x1="', {x1}, '" y1="', {y1}, '" x2="', {x2}, '" y2="', {y2},
+        '" stroke="{stroke}" stroke-width="', {width}, '"/>')"""
+
+
+def marker_markup() -> str:
+    """The markup of the box and label of an entrance or exit."""
+    box = f'<rect x="%s" y="%s" width="%s" height="%s" fill="%s" opacity="{MARKER_OPACITY}"/>'
+    label = f'<text x="%s" y="%s" {LABEL_STYLE}>%s</text>'
+    box_values = ["x", "y", "square_size", "square_size", MARKER_FILL]
+    return _filled(box + label, [*box_values, *LABEL_POSITION.values(), MARKER_LABEL])
+
+
+def _filled(template: str, values: Iterable[object]) -> str:
+    return f"format_string('{template}', {listed(values)})"

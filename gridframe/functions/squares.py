@@ -65,20 +65,21 @@ def is_class(name: str, border: str = "border") -> str:
     return f"{border} IN ({listed(SQUARE_CLASSES[name])})"
 
 
-def class_name(border: str = "border") -> str:
-    """The name of a border's class, or null for a value that is no border."""
-    cases = " ".join(f"WHEN {is_class(name, border)} THEN '{name}'" for name in SQUARE_CLASSES)
-    return f"CASE {cases} END"
+def has_wall(side: Side | str, border: str = "border") -> str:
+    """Whether a border, or a code, has a wall on `side`."""
+    return f"(({border} & {side}) != 0)"
 
 
-def role_name(role: str = "role") -> str:
-    """The name of a role, or null for a value that is no role."""
-    return f"get(array({listed(repr(member.name) for member in Role)}), {role})"
+def walls_of(border: str = "border") -> str:
+    """The sides on which a border from 0 to 15 has a wall, as an array in bit order."""
+    sides = (listed(side for side in Side if value & side) for value in range(sum(Side) + 1))
+    return f"array({listed(f'array({walled})' for walled in sides)})[{border}]"
 
 
-def has_wall(side: Side | str, border: str = "border") -> str:
-    """Whether a border, or a code, has a wall on `side`."""
-    return f"(({border} & {side}) != 0)"
+def side_name(side: str) -> str:
+    """The name of a side."""
+    cases = " ".join(f"WHEN {member} THEN '{member.name}'" for member in Side)
+    return f"CASE {side} {cases} END"
 
 
 def code_of(border: str, role: str) -> str:

@@ -1,22 +1,24 @@
 """Operators on raw square records, whether or not they form a valid maze."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 
-from gridframe.functions.bitsets import mask_of, word_of
 from gridframe.functions.sql import listed, named
 from gridframe.functions.squares import (
     IS_ENTRANCE,
     IS_EXIT,
     ROLE_OR_NONE,
+    SQUARE_CLASSES,
     SQUARE_COLUMNS,
     WELL_FORMED,
-    class_name,
+    Role,
     is_class,
-    role_name,
 )
 from gridframe.operators.groups import Groups, HotKeys
+from gridframe.operators.positions import words_of
 from gridframe.operators.validation import GRID_FACTS, MAZE_KEY, assess_digest, digest
-from gridframe.runtime import materialize
+from gridframe.runtime import materialize, small_table
 
 
 def conform(cells: DataFrame) -> DataFrame:
@@ -88,14 +90,28 @@ def nested(cells: DataFrame) -> DataFrame:
 
 def census(cells: DataFrame) -> DataFrame:
     """Count well-formed squares and their mazes by role and class, with 'ALL' for subtotals."""
-    kind = named(role_name=role_name(ROLE_OR_NONE), square_class=class_name(), word=word_of("pos"))
+    roles = {role.name: f"{ROLE_OR_NONE} = {role}" for role in Role}
+    classes = {name: is_class(name) for name in SQUARE_CLASSES}
+    words = words_of(cells.where(WELL_FORMED), MAZE_KEY, "pos", **roles, **classes)
+    counts = listed(
+        f"struct('{role}', '{kind}', sum(bit_count(`{role}` & `{kind}`)))"
+        for role, kind in product([*roles, "ALL"], [*classes, "ALL"])
+    )
+    per_maze = (
+        words.withColumnRenamed("present", "ALL")
+        .groupBy("maze_id")
+        .agg(*named(counts=f"array({counts})"))
+        .selectExpr("inline_outer(counts) AS (role_name, square_class, n)")
+        .where("n > 0")
+    )
+    # The grand total is reported even if there is nothing to count.
+    nothing = small_table(
+        cells.sparkSession, [("ALL", "ALL", 0)], "role_name string, square_class string, n bigint"
+    )
     return (
-        cells.where(WELL_FORMED)
-        .groupBy("maze_id", *kind)
-        .agg(*named(present=mask_of("pos")))
-        .cube("role_name", "square_class")
-        .agg(*named(n_squares="sum(bit_count(present))", n_mazes="count(DISTINCT maze_id)"))
-        .fillna("ALL", ["role_name", "square_class"])
+        per_maze.unionByName(nothing)
+        .groupBy("role_name", "square_class")
+        .agg(*named(n_squares="sum(n)", n_mazes="count_if(n > 0)"))
     )
 
 

@@ -4,12 +4,14 @@ A drawing stays a set of strips, with its settings as columns, until the moment
 Markup is over a hundred times larger than the strips, and this way none of it is ever shuffled.
 """
 
+from enum import IntEnum
+
 from pyspark.sql import DataFrame
 
 from gridframe.functions import drawing
 from gridframe.functions.maze_format import codes_of
 from gridframe.functions.sql import first_fault, floor_to, named
-from gridframe.functions.squares import border_of, role_of
+from gridframe.functions.squares import IS_DOOR, border_of, role_of, walls_of
 from gridframe.operators.groups import HotKeys
 from gridframe.operators.layouts import MAZE_SIZE, STRIP_SQUARES, valid_layouts
 from gridframe.operators.ranges import explode_range
@@ -27,6 +29,15 @@ _DEFAULT_SETTINGS = {
 }
 
 
+class _Element(IntEnum):
+    """The parts of a document other than walls, which go by their `Side`."""
+
+    OPENING = -1
+    GRID_LINE = -2
+    MARKER = -3
+    CLOSING = -4
+
+
 def drawable_strips(cells: DataFrame) -> DataFrame:
     """The stored strips of the valid mazes, with the `places` of their surplus squares.
 
@@ -109,30 +120,39 @@ def requested_strips(assessed: DataFrame, strips: DataFrame) -> DataFrame:
 def render(strips: DataFrame) -> DataFrame:
     """Turn strips with settings into rows of markup `content`, keeping their order.
 
-    A drawing's items are numbered so that its squares keep their positions and its grid lines,
-    which come first, are negative. The first strip therefore also yields the grid.
+    A drawing's items are numbered so that its squares keep their positions. The opening tag and
+    the grid lines are negative and come with the first strip, the closing tag with the last.
     """
-    first_item = f"-{drawing.N_GRID_LINES}"
+    opening = f"(-{drawing.N_GRID_LINES} - 1)"
     items = explode_range(
-        strips, f"if(start = 0, {first_item}, start)", "start + length(body) - 1", "item"
+        strips,
+        f"if(start = 0, {opening}, start)",
+        f"if(start + {STRIP_SQUARES} < n_squares, start + {STRIP_SQUARES - 1}, n_squares)",
+        "item",
     )
     place = {"row_no": "item div width", "col_no": "item % width"}
     if "places" in strips.columns:
         place = {name: f"coalesce(places[item].{name}, {usual})" for name, usual in place.items()}
-    grid_line = drawing.grid_line_markup(f"(item + {drawing.N_GRID_LINES})")
-    return items.select(
+    code = "ascii(substring(body, int(greatest(item - start, 0)) + 1, 1))"
+    squares = items.select(
         "*",
-        *named(
-            code="if(item < 0, 0, ascii(substring(body, int(item - start) + 1, 1)))",
-            border=border_of("code"),
-            role=role_of("code"),
-            **place,
-            x=drawing.LEFT,
-            y=drawing.TOP,
-            content=f"""concat_ws(
-                '',
-                if(item = {first_item}, {drawing.document_start()}, NULL),
-                if(item < 0, {grid_line}, {drawing.square_markup()}),
-                if(item = n_squares - 1, {drawing.DOCUMENT_END}, NULL))""",
-        ),
+        *named(code=code, border=border_of("code"), role=role_of("code"), **place, **drawing.CORNER),
+    )
+    elements = f"""CASE
+        WHEN item = {opening} THEN array({_Element.OPENING})
+        WHEN item < 0 THEN array({_Element.GRID_LINE})
+        WHEN item = n_squares THEN array({_Element.CLOSING})
+        WHEN {IS_DOOR} THEN concat({walls_of()}, array({_Element.MARKER}))
+        ELSE {walls_of()} END"""
+    grid_line = drawing.grid_line_ends(f"(item + {drawing.N_GRID_LINES})")
+    wall = drawing.wall_ends("element")
+    content = f"""CASE element
+        WHEN {_Element.OPENING} THEN {drawing.document_start()}
+        WHEN {_Element.GRID_LINE}
+            THEN {drawing.line_markup(grid_line, drawing.GRID_STROKE, "grid_line_width")}
+        WHEN {_Element.MARKER} THEN {drawing.marker_markup()}
+        WHEN {_Element.CLOSING} THEN {drawing.DOCUMENT_END}
+        ELSE {drawing.line_markup(wall, drawing.WALL_STROKE, drawing.WALL_WIDTH)} END"""
+    return squares.selectExpr("*", f"explode({elements}) AS element").select(
+        "*", *named(content=content)
     )

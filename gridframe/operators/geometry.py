@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from gridframe.functions import drawing
-from gridframe.functions.sql import listed, named
-from gridframe.functions.squares import IS_DOOR, WELL_FORMED, has_wall
+from gridframe.functions.sql import named
+from gridframe.functions.squares import IS_DOOR, WELL_FORMED, side_name, walls_of
 from gridframe.operators.ranges import explode_range
 
 
@@ -26,21 +26,16 @@ def grid_lines(sizes: DataFrame, square_size: int = drawing.SQUARE_SIZE) -> Data
 
 def wall_segments(cells: DataFrame, square_size: int = drawing.SQUARE_SIZE) -> DataFrame:
     """One segment per wall of every well-formed square; a shared wall appears twice."""
-    sides = listed(
-        f"struct('{side.name}' AS side, {has_wall(side)} AS walled, "
-        f"{listed(f'{value} AS {name}' for name, value in ends.items())})"
-        for side, ends in drawing.WALL_ENDS.items()
-    )
-    return (
-        _placed(cells.where("border != 0"), "border", square_size)
-        .selectExpr("maze_id", "pos", f"inline(array({sides}))")
-        .where("walled")
-        .drop("walled")
-        .selectExpr(
-            "*",
-            f"'{drawing.WALL_STROKE}' AS stroke",
-            f"double({drawing.WALL_WIDTH}) AS stroke_width",
-        )
+    squares = _placed(cells.where("border != 0"), "border", square_size)
+    return squares.selectExpr("*", f"explode({walls_of()}) AS wall").select(
+        "maze_id",
+        "pos",
+        *named(
+            side=side_name("wall"),
+            **drawing.wall_ends("wall"),
+            stroke=f"'{drawing.WALL_STROKE}'",
+            stroke_width=f"double({drawing.WALL_WIDTH})",
+        ),
     )
 
 
@@ -56,8 +51,7 @@ def role_markers(cells: DataFrame, square_size: int = drawing.SQUARE_SIZE) -> Da
             opacity=f"double({drawing.MARKER_OPACITY})",
             fill=drawing.MARKER_FILL,
             label=drawing.MARKER_LABEL,
-            label_x=drawing.LABEL_POSITION["x"],
-            label_y=drawing.LABEL_POSITION["y"],
+            **drawing.LABEL_POSITION,
         ),
     )
 
@@ -65,6 +59,4 @@ def role_markers(cells: DataFrame, square_size: int = drawing.SQUARE_SIZE) -> Da
 def _placed(cells: DataFrame, column: str, square_size: int) -> DataFrame:
     """The well-formed squares once each, with `column` and their top-left corner."""
     squares = cells.where(WELL_FORMED).select("maze_id", "pos", "row_no", "col_no", column)
-    return squares.distinct().selectExpr(
-        "*", f"{square_size} AS square_size", f"{drawing.LEFT} AS x", f"{drawing.TOP} AS y"
-    )
+    return squares.distinct().select("*", *named(square_size=f"{square_size}", **drawing.CORNER))

@@ -84,7 +84,7 @@ def shortest_solutions(tiles: Tiles) -> DataFrame:
         return mazes.with_rank(turns, ["on_route"], "step")
 
     squares = label_squares(tiles, _TO_EXIT, _ON_ROUTE, Label("straight", goes_straight))
-    turns = squares.where("on_route IS NOT NULL AND straight = 0")
+    turns = tiles.hot.computed_once(squares.where("on_route IS NOT NULL AND straight = 0"))
     return tiles.hot.per_group(turns, numbered).selectExpr(
         "maze_id", "step", "pos AS idx", "row_no", "col_no", "border", "role"
     )
@@ -110,7 +110,7 @@ def reward_detours(tiles: Tiles) -> DataFrame:
         .selectExpr("maze_id", "pos", "role", "distance + to_exit AS via_moves")
     )
     return (
-        tiles.hot.with_totals(stops, best_moves="min(via_moves)")
+        tiles.hot.with_totals(tiles.hot.computed_once(stops), best_moves="min(via_moves)")
         .where(f"role = {Role.REWARD}")
         .selectExpr("maze_id", "pos", "via_moves", "via_moves - best_moves AS extra_moves")
     )

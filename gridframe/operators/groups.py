@@ -14,13 +14,21 @@ from pyspark.sql import functions as F
 from gridframe.functions.sql import listed, named
 from gridframe.runtime import materialize, max_group_rows, shuffle_partitions, small_table
 
-# Bounds every broadcast in this module. A key that misses the list is smaller than all that are
+# Bounds the list of hot keys, which is broadcast. A key that misses it is smaller than all that are
 # on it, so it holds under 1/100,000 of the rows and is processed like an ordinary key.
 MAX_HOT_KEYS = 100_000
 
+# Rows of a few numbers each, so at most about a hundred megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a narrow, stored table for broadcast if a count allows it, else for a shuffle join."""
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored.hint("merge")
+
+
 def _over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     ordering = f"ORDER BY {listed(order)}" if order else ""
     return f"OVER (PARTITION BY {listed(keys)} {ordering} {frame})"
@@ -183,6 +191,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return self._table is not None
 
+    def refined(self, rows: DataFrame, *further_keys: str) -> "HotKeys":
+        """The hot keys of a finer grouping of the same rows, which can lie only within these."""
+        suspects = self._matched(rows, "left_semi") if self else rows.limit(0)
+        return HotKeys(suspects, [*self.keys, *further_keys])
+
     def per_group(
         self,
         rows: DataFrame,
@@ -200,6 +213,10 @@ class HotKeys:
         ordinary = work(self._matched(rows, "left_anti"), Groups(keys))
         return ordinary.unionByName(work(self._matched(rows, "left_semi"), SplitGroups(keys)))
 
+    def computed_once(self, rows: DataFrame) -> DataFrame:
+        """Store costly rows if `per_group` is going to read them twice."""
+        return materialize(rows) if self else rows
+
     def without_copies(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Keep one row for each key and place in its order."""
         return self.per_group(rows, lambda part, groups: groups.without_copies(part, order))

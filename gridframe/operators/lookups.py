@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gridframe.functions.squares import SQUARE_COLUMNS
-from gridframe.operators.groups import HotKeys
+from gridframe.operators.groups import HotKeys, broadcast_if_small
 from gridframe.operators.positions import lengths
 from gridframe.runtime import materialize
 
@@ -30,7 +30,7 @@ def look_up(probes: DataFrame, squares: DataFrame, keys: Sequence[str], position
     answers = (
         squares.selectExpr(*place, *SQUARE_COLUMNS)
         .distinct()
-        .join(wanted.select(place).distinct(), place, "left_semi")
+        .join(broadcast_if_small(wanted.select(place).distinct()), place, "left_semi")
     )
     return (
         HotKeys(wanted, place)

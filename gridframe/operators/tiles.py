@@ -35,14 +35,30 @@ class Tiles:
 
 def tiles_of(layouts: Layouts) -> Tiles:
     """Regroup the strips of regular mazes into tiles."""
+    if not layouts.hot:
+        return Tiles(_whole(layouts.strips), layouts.hot)
     spark = layouts.strips.sparkSession
-    capacity = max_group_rows(spark)
+    rows = _cut(layouts.strips, max_group_rows(spark))
+    return Tiles(materialize(rows.repartition(shuffle_partitions(spark), *TILE_KEY)), layouts.hot)
+
+
+def _whole(strips: DataFrame) -> DataFrame:
+    """What `_cut` gives when no maze exceeds a tile, without first slicing the strips."""
+    mazes = strips.groupBy("maze_id", "width", "height").agg(*named(body=JOINED_BODY))
+    at_origin = (f"0L AS {name}" for name in ("tile_row", "tile_col", "top", "left"))
+    return mazes.selectExpr(
+        "*", "width AS tile_width", "height AS tile_height", "width AS n_cols", *at_origin
+    )
+
+
+def _cut(strips: DataFrame, capacity: int) -> DataFrame:
+    """Slice the strips by row and by tile, margins included, and join each tile's slices."""
 
     def tiles_touching(first: str, last: str, extent: str) -> str:
         low, high = f"greatest({first} - 1, 0)", f"least({last} + 1, {extent} - 1)"
         return f"explode(sequence({low} div tile_{extent}, {high} div tile_{extent}))"
 
-    lines = layouts.strips.selectExpr(
+    lines = strips.selectExpr(
         "*",
         f"least(width, greatest({isqrt(capacity)}, {capacity} div height)) AS tile_width",
         f"least(height, {capacity} div tile_width) AS tile_height",
@@ -67,14 +83,11 @@ def tiles_of(layouts: Layouts) -> Tiles:
     )
     frame = [*TILE_KEY, "width", "height", "tile_width", "tile_height", "top", "left", "n_cols"]
     piece = "substring(body, int(from_pos - start) + 1, int(to_pos - from_pos) + 1)"
-    rows = (
+    return (
         pieces.selectExpr(*frame, f"{piece} AS body", "from_pos AS start")
         .groupBy(frame)
         .agg(*named(body=JOINED_BODY))
     )
-    if layouts.hot:
-        rows = materialize(rows.repartition(shuffle_partitions(spark), *TILE_KEY))
-    return Tiles(rows, layouts.hot)
 
 
 def sides_of(tiles: Tiles) -> DataFrame:

@@ -29,8 +29,8 @@ _IS_MAZE_SQUARE = f"""
     AND border = {border_of("code")} AND {ROLE_OR_NONE} = {role_of("code")}"""
 
 
-def with_mismatch(waypoints: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add the `reason` why a waypoint is not the square record at its `idx`, or 'OK'."""
+def mismatches(waypoints: DataFrame, cells: DataFrame) -> DataFrame:
+    """The waypoints that differ from the square record at their `idx`, once each, with `reason`."""
     place = ["maze_id", "idx"]
     records = cells.selectExpr(
         "maze_id",
@@ -46,14 +46,15 @@ def with_mismatch(waypoints: DataFrame, cells: DataFrame) -> DataFrame:
         WRONG_BORDER="(border = true_border) IS NOT TRUE",
         WRONG_ROLE=f"{ROLE_OR_NONE} != true_role",
     )
-    compared = HotKeys(waypoints, place).join(waypoints, records, "path_id, step", "left")
-    return compared.selectExpr(*waypoints.columns, f"{reason} AS reason")
+    busy_squares = HotKeys(waypoints, MAZE_KEY).refined(waypoints, "idx")
+    compared = busy_squares.join(waypoints, records, "path_id, step", "left")
+    reasons = compared.selectExpr(*waypoints.columns, f"{reason} AS reason")
+    return reasons.where("reason != 'OK'").distinct()
 
 
 def foreign_waypoints(waypoints: DataFrame, cells: DataFrame) -> DataFrame:
     """The waypoints that are not squares of their path's maze, valid or not, with the reason."""
-    mismatches = with_mismatch(waypoints, cells).where("reason != 'OK'")
-    foreign = materialize(mismatches.select(*PATH_KEY, "step", "reason").distinct())
+    foreign = materialize(mismatches(waypoints.drop("visited_at"), cells))
     known = cells.selectExpr("maze_id", "true AS known").distinct()
     return (
         HotKeys(foreign, MAZE_KEY)
@@ -79,7 +80,7 @@ class Walks:
         ).agg(*named(codes=codes_of(JOINED_BODY)))
 
         self.busy_mazes = HotKeys(waypoints, MAZE_KEY)
-        self._long_paths = HotKeys(waypoints if self.busy_mazes else waypoints.limit(0), PATH_KEY)
+        self._long_paths = self.busy_mazes.refined(waypoints, "path_id")
         if self._long_paths:
             waypoints = self._long_paths.without_copies(waypoints, ["step"])
         self._waypoints = self.busy_mazes.salted(waypoints, "path_id", "salt")
@@ -159,6 +160,7 @@ class Walks:
             return paths.with_totals(moves, blocked="bool_or(crossing)").where("NOT blocked")
 
         moves = self._checked_moves().select(*PATH_KEY, "salt", "pos", "crossing")
+        moves = self._long_paths.computed_once(moves)
         visits = materialize(
             self._long_paths.per_group(moves, walkable_moves, also_by=["salt"])
             .groupBy("maze_id", "salt", "pos")
@@ -201,7 +203,7 @@ class Walks:
             )
             return paths.with_sum_before(legs, ["step"], "n_earlier", "length")
 
-        located = self._look_up(self._waypoints, code="idx")
+        located = self._long_paths.computed_once(self._look_up(self._waypoints, code="idx"))
         legs = self._long_paths.per_group(located, traced_legs, also_by=["salt"])
         return explode_range(legs, "1", "length", "move").selectExpr(
             *PATH_KEY,

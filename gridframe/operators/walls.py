@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from gridframe.functions.drawing import SQUARE_SIZE
-from gridframe.functions.sql import listed, named
-from gridframe.functions.squares import IS_DOOR, Role, Side, has_wall, role_of
+from gridframe.functions.sql import named
+from gridframe.functions.squares import IS_DOOR, Role, Side, has_wall, role_of, walls_of
 from gridframe.operators.layouts import Layouts, unpack
 from gridframe.operators.positions import ranked_positions, words_of
 from gridframe.operators.tiles import Tiles, sides_of
@@ -35,8 +35,7 @@ def merged_runs(layouts: Layouts, square_size: int = SQUARE_SIZE) -> DataFrame:
     """Each maze's walls as the fewest straight lines."""
     walled_sides = (
         unpack(layouts.strips)
-        .selectExpr("*", f"explode(array({listed(Side)})) AS wall")
-        .where(has_wall("wall"))
+        .selectExpr("*", f"explode({walls_of()}) AS wall")
         .selectExpr(
             "maze_id",
             f"wall IN ({Side.TOP}, {Side.BOTTOM}) AS across",
@@ -44,7 +43,9 @@ def merged_runs(layouts: Layouts, square_size: int = SQUARE_SIZE) -> DataFrame:
             "if(across, col_no, row_no) AS place",
         )
     )
-    words = words_of(walled_sides, ["maze_id", "across", "line"], "place")
+    words = layouts.hot.computed_once(
+        words_of(walled_sides, ["maze_id", "across", "line"], "place")
+    )
     # Along an unbroken run, position and rank rise together; a gap raises only the position.
     runs = (
         ranked_positions(words, layouts.hot, ["across", "line", "word"])

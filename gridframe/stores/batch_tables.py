@@ -1,6 +1,6 @@
 """Appends and upserts on plain Parquet that may safely be repeated after a failure."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,10 +73,17 @@ class KeyedTable:
             rows = self._latest(earlier.unionByName(rows.selectExpr("*", f"{batch} AS batch")))
         self._log.write(rows, batch)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch."""
+    def read(
+        self,
+        before: int | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows, or the rows as they were before a batch.
+
+        `narrow` may pick rows by their keys, so that only those are searched for the latest.
+        """
         batches = self._live_batches(before)
-        rows = self._log.read(batches)
+        rows = narrow(self._log.read(batches))
         return self._latest(rows) if len(batches) > 1 else rows.drop("batch")
 
     def _live_batches(self, before: int | None) -> list[int]:

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as rows arrive.
 
 Rows may come any number of times and arbitrarily late, and all of them count exactly once, so no
-job uses a watermark. Their state lives in RocksDB and is bounded by disk, not by memory.
+job uses a watermark. State lives in RocksDB and is bounded by disk, not by memory.
 """

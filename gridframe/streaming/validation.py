@@ -1,81 +1,53 @@
-"""Jobs that keep verdicts current while the rows of a maze or path arrive in any order.
+"""Jobs that keep verdicts current while the rows of a maze or path arrive in any order."""
 
-State is kept per short range of positions, never per whole maze or path, so no state row grows
-with its group. Each batch stores the ranges that changed and decides their groups afresh.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from gridframe.functions.sql import named
 from gridframe.functions.squares import ROLE_OR_NONE
 from gridframe.operators import validation
 from gridframe.operators.groups import Groups, HotKeys
 from gridframe.operators.paths import PATH_KEY, aligned, path_status
-from gridframe.operators.validation import MAZE_KEY
-from gridframe.runtime import materialize
-from gridframe.stores.batch_tables import KeyedTable
-from gridframe.streaming.job import StreamJob
+from gridframe.streaming.rollup import RollupJob
 
-_STRETCH_BITS = 8
+# A path's state is kept in stretches of 256 steps.
+_STRETCH = "shiftright(step, 8)"
+_WAYPOINT = "struct<step: bigint, row_no: bigint, col_no: bigint, role: int>"
 
 
-class GridStatuses(StreamJob):
+class GridStatuses(RollupJob):
     """Keeps each maze's number of squares and its first failure, or 'OK'."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._digest = KeyedTable(
-            spark, f"{folder}/digest", validation.DIGEST_SCHEMA, validation.DIGEST_KEY
-        )
-        self._statuses = KeyedTable(
-            spark, f"{folder}/statuses", "maze_id bigint, n_squares bigint, status string", MAZE_KEY
-        )
+    group_key = validation.MAZE_KEY
+    part_key = validation.DIGEST_KEY
+    part_schema = validation.DIGEST_SCHEMA
+    result_schema = "maze_id bigint, n_squares bigint, status string"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return validation.digest(stream)
 
-    def store(self, rows: DataFrame, batch: int) -> None:
-        changed = materialize(rows)
-        self._digest.upsert(changed, batch)
-        digest = self._digest.read()
-        hot = HotKeys(digest, MAZE_KEY)
-        touched = hot.join(digest, changed.select(MAZE_KEY).distinct(), spread_by="word")
-        statuses = validation.assess_digest(touched, hot).select("maze_id", "n_squares", "status")
-        self._statuses.upsert(statuses, batch)
+    def roll_up(self, parts: DataFrame) -> DataFrame:
+        assessed = validation.assess_digest(parts, HotKeys(parts, self.group_key))
+        return assessed.select("maze_id", "n_squares", "status")
 
-    def report(self) -> DataFrame:
-        return self._statuses.read()
 
-
-class PathStatuses(StreamJob):
+class PathStatuses(RollupJob):
     """Keeps each path's number of waypoints and its first failure, or 'OK'."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        waypoint = "struct<step: bigint, row_no: bigint, col_no: bigint, role: int>"
-        self._stretches = KeyedTable(
-            spark,
-            f"{folder}/stretches",
-            f"""maze_id bigint, path_id bigint, stretch bigint, length int,
-                head {waypoint}, tail {waypoint}, aligned_inside boolean""",
-            [*PATH_KEY, "stretch"],
-        )
-        self._statuses = KeyedTable(
-            spark,
-            f"{folder}/statuses",
-            "maze_id bigint, path_id bigint, n_waypoints bigint, status string",
-            PATH_KEY,
-        )
+    group_key = PATH_KEY
+    part_key = [*PATH_KEY, "stretch"]
+    part_schema = f"""
+        maze_id bigint, path_id bigint, stretch bigint,
+        length int, head {_WAYPOINT}, tail {_WAYPOINT}, aligned_inside boolean"""
+    result_schema = "maze_id bigint, path_id bigint, n_waypoints bigint, status string"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         points = f"sort_array(collect_set(struct(step, row_no, col_no, {ROLE_OR_NONE} AS role)))"
         jumps = f"filter(points, (at, i) -> i > 0 AND NOT {aligned('at.', 'points[i - 1].')})"
         return (
-            stream.groupBy(*PATH_KEY, *named(stretch=f"shiftright(step, {_STRETCH_BITS})"))
+            stream.groupBy(*PATH_KEY, *named(stretch=_STRETCH))
             .agg(*named(points=points))
             .selectExpr(
-                *PATH_KEY,
-                "stretch",
+                *self.part_key,
                 "size(points) AS length",
                 "points[0] AS head",
                 "element_at(points, -1) AS tail",
@@ -83,15 +55,10 @@ class PathStatuses(StreamJob):
             )
         )
 
-    def store(self, rows: DataFrame, batch: int) -> None:
+    def roll_up(self, parts: DataFrame) -> DataFrame:
         def with_previous_tail(stretches: DataFrame, paths: Groups) -> DataFrame:
             return paths.with_previous(stretches, ["stretch"], ["tail"])
 
-        changed = materialize(rows)
-        self._stretches.upsert(changed, batch)
-        stretches = self._stretches.read()
-        hot = HotKeys(stretches, PATH_KEY)
-        touched = hot.join(stretches, changed.select(PATH_KEY).distinct(), spread_by="stretch")
         joined_up = f"previous_stretch IS NULL OR {aligned('head.', 'previous_tail.')}"
         facts = named(
             n_waypoints="sum(length)",
@@ -99,9 +66,10 @@ class PathStatuses(StreamJob):
             last_role="max_by(tail.role, stretch)",
             all_aligned=f"bool_and(aligned_inside AND ({joined_up}))",
         )
-        paths = hot.per_group(touched, with_previous_tail).groupBy(PATH_KEY).agg(*facts)
-        status = f"{path_status('NOT all_aligned')} AS status"
-        self._statuses.upsert(paths.selectExpr(*PATH_KEY, "n_waypoints", status), batch)
-
-    def report(self) -> DataFrame:
-        return self._statuses.read()
+        return (
+            HotKeys(parts, PATH_KEY)
+            .per_group(parts, with_previous_tail)
+            .groupBy(PATH_KEY)
+            .agg(*facts)
+            .selectExpr(*PATH_KEY, "n_waypoints", f"{path_status('NOT all_aligned')} AS status")
+        )

@@ -1,61 +1,64 @@
-"""Running counts over a stream of waypoints."""
+"""Running counts over a stream of waypoints.
+
+Which steps of a path have been seen is kept as bit masks. That counts a repeated row once however
+late it comes, with one row of state per path rather than one per waypoint.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.functions.sql import floor_to, named
 from gridframe.functions.squares import IS_ENTRANCE, IS_EXIT
 from gridframe.operators.paths import PATH_KEY
+from gridframe.operators.positions import words_of
 from gridframe.operators.validation import MAZE_KEY
-from gridframe.operators.walks import with_mismatch
-from gridframe.runtime import materialize
+from gridframe.operators.walks import mismatches
 from gridframe.sources.tables import SCHEMAS
-from gridframe.stores.batch_tables import BatchTable, KeyedTable
-from gridframe.streaming.job import StreamJob
+from gridframe.stores.batch_tables import BatchTable
+from gridframe.streaming.rollup import RollupJob
 
 _HOUR_MICROS = 60 * 60 * 10**6
 
 
-class HourlyActivity(StreamJob):
+class HourlyActivity(RollupJob):
     """Keeps the waypoints, paths, starts and finishes per maze and UTC hour of event time."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        schema = """
-            maze_id bigint, hour_start timestamp, n_waypoints bigint, n_paths bigint,
-            n_at_entrance bigint, n_at_exit bigint"""
-        self._hours = KeyedTable(spark, f"{folder}/hours", schema, ["maze_id", "hour_start"])
+    group_key = ["maze_id", "hour_start"]
+    part_key = [*group_key, "path_id", "word"]
+    part_schema = """
+        maze_id bigint, hour_start timestamp, path_id bigint, word bigint,
+        present bigint, at_entrance bigint, at_exit bigint"""
+    result_schema = """
+        maze_id bigint, hour_start timestamp,
+        n_waypoints bigint, n_paths bigint, n_at_entrance bigint, n_at_exit bigint"""
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # A stream cannot count distinct values. So each waypoint also yields an event without a
-        # step, of which one per path and hour survives the removal of duplicates.
         hour_start = f"timestamp_micros({floor_to('unix_micros(visited_at)', _HOUR_MICROS)})"
-        events = "struct(step, role), struct(NULL AS step, NULL AS role)"
-        return (
-            stream.where("visited_at IS NOT NULL")
-            .selectExpr(*PATH_KEY, f"{hour_start} AS hour_start", f"inline(array({events}))")
-            .dropDuplicates([*PATH_KEY, "hour_start", "step"])
-            .groupBy("maze_id", "hour_start")
-            .agg(
-                *named(
-                    n_waypoints="count(step)",
-                    n_paths="count_if(step IS NULL)",
-                    n_at_entrance=f"count_if({IS_ENTRANCE})",
-                    n_at_exit=f"count_if({IS_EXIT})",
-                )
+        timed = stream.where("visited_at IS NOT NULL").select("*", *named(hour_start=hour_start))
+        keys = [*self.group_key, "path_id"]
+        return words_of(timed, keys, "step", at_entrance=IS_ENTRANCE, at_exit=IS_EXIT)
+
+    def roll_up(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(self.group_key).agg(
+            *named(
+                n_waypoints="sum(bit_count(present))",
+                n_paths="count(DISTINCT path_id)",
+                n_at_entrance="sum(bit_count(at_entrance))",
+                n_at_exit="sum(bit_count(at_exit))",
             )
         )
 
-    def store(self, rows: DataFrame, batch: int) -> None:
-        self._hours.upsert(rows, batch)
 
-    def report(self) -> DataFrame:
-        return self._hours.read()
+class ForeignWaypoints(RollupJob):
+    """Quarantines waypoints that are not squares of their maze, and counts them per maze.
 
+    The join with the mazes is made per batch, where busy squares can be found and shared among
+    tasks. The stored tables are then all the state that the job needs.
+    """
 
-class ForeignWaypoints(StreamJob):
-    """Quarantines waypoints that are not squares of their maze, and counts them per maze."""
-
-    output_mode = "append"
+    group_key = MAZE_KEY
+    part_key = [*PATH_KEY, "word"]
+    part_schema = "maze_id bigint, path_id bigint, word bigint, present bigint, mismatched bigint"
+    result_schema = "maze_id bigint, n_waypoints bigint, n_foreign bigint, n_foreign_paths bigint"
 
     def __init__(self, spark: SparkSession, folder: str, cells: DataFrame):
         super().__init__(spark, folder)
@@ -63,36 +66,30 @@ class ForeignWaypoints(StreamJob):
         self.quarantine = BatchTable(
             spark, f"{folder}/quarantine", f"{SCHEMAS['waypoints']}, reason string"
         )
-        self._counts = KeyedTable(
-            spark,
-            f"{folder}/counts",
-            "maze_id bigint, n_waypoints bigint, n_foreign bigint, n_foreign_paths bigint",
-            MAZE_KEY,
-        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates([*PATH_KEY, "step"])
+        return stream
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        arrived = materialize(rows)
-        self.quarantine.write(with_mismatch(arrived, self._cells).where("reason != 'OK'"), batch)
-
-        foreign = self.quarantine.read([batch])
         earlier = self.quarantine.read(self.quarantine.batches(before=batch))
-        counted = {
-            "n_waypoints": arrived,
-            "n_foreign": foreign,
-            "n_foreign_paths": foreign.select(PATH_KEY)
-            .distinct()
-            .join(earlier.select(PATH_KEY).distinct(), PATH_KEY, "left_anti"),
-        }
-        touched = arrived.select(MAZE_KEY).distinct()
-        addends = self._counts.read(before=batch).join(touched, MAZE_KEY, "left_semi")
-        for name, new in counted.items():
-            ones = new.selectExpr("maze_id", f"1L AS {name}")
-            addends = addends.unionByName(ones, allowMissingColumns=True)
-        totals = named(**{name: f"coalesce(sum({name}), 0)" for name in counted})
-        self._counts.upsert(addends.groupBy("maze_id").agg(*totals), batch)
-
-    def report(self) -> DataFrame:
-        return self._counts.read()
+        unseen = mismatches(rows, self._cells).join(earlier, [*PATH_KEY, "step"], "left_anti")
+        self.quarantine.write(unseen, batch)
+
+        flagged = rows.unionByName(self.quarantine.read([batch]), allowMissingColumns=True)
+        arrived = words_of(flagged, PATH_KEY, "step", mismatched="reason IS NOT NULL")
+        known = self.parts.read(before=batch).alias("known")
+        merged = arrived.alias("arrived").join(known, self.part_key, "left")
+        masks = (
+            f"arrived.{mask} | coalesce(known.{mask}, 0) AS {mask}"
+            for mask in ("present", "mismatched")
+        )
+        super().store(merged.selectExpr(*self.part_key, *masks), batch)
+
+    def roll_up(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(self.group_key).agg(
+            *named(
+                n_waypoints="sum(bit_count(present))",
+                n_foreign="sum(bit_count(mismatched))",
+                n_foreign_paths="count(DISTINCT if(mismatched != 0, path_id, NULL))",
+            )
+        )
