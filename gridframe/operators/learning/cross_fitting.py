@@ -1,10 +1,8 @@
 """Predicting every row with a model that has not seen it, and scoring such predictions."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -12,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridframe.functions.sql import listed, named
 from gridframe.operators.groups import Groups, HotKeys
-from gridframe.runtime import materialize, shuffle_partitions
+from gridframe.runtime import materialize, side_by_side
 
 
 def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -22,32 +20,33 @@ def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def in_fixed_order(rows: DataFrame, *keys: str) -> DataFrame:
-    """Store rows in an order that depends only on their keys, so that seeded fits repeat."""
-    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-    return materialize(dealt.sortWithinPartitions(*keys))
+    """Store rows sorted by their keys, so that a seeded fit does not depend on arrival order."""
+    return materialize(rows.repartition(*keys).sortWithinPartitions(*keys))
 
 
 def cross_predict(
-    rows: DataFrame, estimator: Estimator, n_folds: int, score: Column | str = "prediction"
+    rows: DataFrame, estimator: Estimator, n_folds: int, score: Column | None = None
 ) -> DataFrame:
-    """Add `predicted`: the `score` of a model fitted to the labelled rows of the other folds.
+    """Replace `features` by `predicted`, the `score` of a model fitted to the other folds.
 
     `rows` have `fold`, `features` and a numeric `label`, which may be null. If the other folds
     hold only one label, that is the prediction; if they hold none, it is null.
     """
+    kept = [name for name in rows.columns if name != "features"]
+    score = F.col("prediction") if score is None else score
     extremes = rows.groupBy("fold").agg(*named(low="min(label)", high="max(label)")).collect()
 
     def predict(fold: int) -> DataFrame:
         held_out = rows.where(f"fold = {fold}")
         labels = {label for row in extremes if row.fold != fold for label in row[1:]} - {None}
         if len(labels) < 2:
-            return held_out.withColumn("predicted", F.lit(min(labels, default=None)).cast("double"))
+            only_label = F.lit(min(labels, default=None)).cast("double")
+            return held_out.select(*kept, only_label.alias("predicted"))
         model = estimator.copy().fit(rows.where(f"fold != {fold} AND label IS NOT NULL"))
-        return model.transform(held_out).select(*rows.columns, score).toDF(*rows.columns, "predicted")
+        # Stored per fold, or every task of the union would be sent all the models.
+        return materialize(model.transform(held_out).select(*kept, score.alias("predicted")))
 
-    with ThreadPoolExecutor(n_folds) as pool:
-        folds = pool.map(inheritable_thread_target(rows.sparkSession)(predict), range(n_folds))
-        return reduce(DataFrame.unionByName, folds)
+    return reduce(DataFrame.unionByName, side_by_side(rows.sparkSession, predict, range(n_folds)))
 
 
 def binary_metrics(scored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from gridframe.functions.sql import listed, named
 from gridframe.operators.exams import IS_COMPLETE, IS_LABELLED, MEASURES, distinct_exams
 from gridframe.operators.learning.cross_fitting import cross_predict, in_fixed_order, with_features
-from gridframe.runtime import materialize
+from gridframe.runtime import materialize, side_by_side
 
 N_FOLDS = 5
 
@@ -62,7 +62,10 @@ def risk_scores(exams: DataFrame, penalty: float = 0.005) -> DataFrame:
 
 
 def compare_models(exams: DataFrame) -> DataFrame:
-    """Each labelled exam's held-out probability under a linear model and a random forest."""
+    """Each labelled exam's held-out probability under a linear model and a random forest.
+
+    With nothing to learn from in the other folds, both outcomes are taken as equally likely.
+    """
     labelled = distinct_exams(exams, f"{IS_COMPLETE} AND {IS_LABELLED}")
     rows = in_fixed_order(
         with_features(labelled, FEATURES).selectExpr(
@@ -74,10 +77,15 @@ def compare_models(exams: DataFrame) -> DataFrame:
         "linear": LogisticRegression(regParam=0.001, tol=1e-4),
         "trees": RandomForestClassifier(numTrees=20, maxDepth=6, minInstancesPerNode=5, seed=0),
     }
-    linear, trees = (
-        cross_predict(rows, estimator, N_FOLDS, _chance_of_positive()).selectExpr(
-            f"'{name}' AS model", "exam_id", "fold", "label AS target", "predicted AS probability"
+
+    def held_out_scores(model: str) -> DataFrame:
+        return cross_predict(rows, estimators[model], N_FOLDS, _chance_of_positive()).selectExpr(
+            f"'{model}' AS model",
+            "exam_id",
+            "fold",
+            "label AS target",
+            "coalesce(predicted, 0.5) AS probability",
         )
-        for name, estimator in estimators.items()
-    )
+
+    linear, trees = side_by_side(exams.sparkSession, held_out_scores, estimators)
     return linear.unionByName(trees)

@@ -1,12 +1,12 @@
 """Models that learn from the layouts of regular mazes: family, style and difficulty."""
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.functions.sql import named
+from gridframe.functions.sql import listed, named
 from gridframe.functions.squares import IS_EXIT, Role, Side, is_class
 from gridframe.operators.graph.routes import entrance_distances
 from gridframe.operators.groups import Groups
@@ -15,7 +15,7 @@ from gridframe.operators.learning.cross_fitting import cross_predict, in_fixed_o
 from gridframe.operators.medians import median, with_median_weight
 from gridframe.operators.tiles import tiles_of
 from gridframe.operators.walks import Walks
-from gridframe.runtime import materialize
+from gridframe.runtime import materialize, side_by_side
 
 N_FOLDS = 3
 
@@ -67,14 +67,30 @@ _DIFFICULTY_FEATURES = _CLASS_SHARES | {
 }
 
 
-def shape_clusters(strips: DataFrame, n_clusters: int = 5) -> DataFrame:
-    """Group mazes by k-means on their shares of corners, dead ends and intersections."""
-    shares = unpack(strips).groupBy("maze_id").agg(*named(**_CLASS_SHARES))
-    mazes = in_fixed_order(with_features(shares, list(_CLASS_SHARES)), "maze_id")
+def shape_clusters(strips: DataFrame, n_clusters: int = 5, n_starts: int = 3) -> DataFrame:
+    """Group mazes by k-means on their shares of corners, dead ends and intersections.
+
+    Mazes whose shares agree to two decimals are pooled into one weighted point. There are at most
+    101^3 of those, so trying several starts and running each to its end costs the same for any
+    number of mazes. Every maze then goes to its own nearest centre.
+    """
+    names = list(_CLASS_SHARES)
+    mazes = materialize(unpack(strips).groupBy("maze_id").agg(*named(**_CLASS_SHARES)))
     if mazes.isEmpty():
-        return mazes.drop("features").selectExpr("*", "0 AS cluster_id")
-    k_means = KMeans(k=n_clusters, predictionCol="cluster_id", maxIter=100, tol=2e-4, seed=0)
-    return k_means.fit(mazes).transform(mazes).drop("features")
+        return mazes.selectExpr("*", "0 AS cluster_id")
+
+    pool = named(pool=f"array({listed(f'int(100 * {name})' for name in names)})")
+    means = named(n_mazes="count(*)", **{name: f"avg({name})" for name in names})
+    points = in_fixed_order(with_features(mazes.groupBy(pool).agg(*means), names), "pool")
+
+    def fit(seed: int) -> KMeansModel:
+        # The block solver fails when there are fewer different points than clusters.
+        k_means = KMeans(k=n_clusters, weightCol="n_mazes", maxIter=100, solver="row", seed=seed)
+        return k_means.setPredictionCol("cluster_id").fit(points)
+
+    models = side_by_side(strips.sparkSession, fit, range(n_starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(with_features(mazes, names)).drop("features")
 
 
 def predict_styles(strips: DataFrame, register: DataFrame) -> DataFrame:

@@ -173,9 +173,10 @@ def check_coordinates(cells: DataFrame) -> DataFrame:
 
 def check_entrance_exit(cells: DataFrame) -> DataFrame:
     """Count each maze's entrances and exits; neither check hides the other."""
+    words = words_of(cells, MAZE_KEY, "pos", entrances=IS_ENTRANCE, exits=IS_EXIT)
     counts = {name: GRID_FACTS[name] for name in ("n_entrances", "n_exits")}
     statuses = named(
         entrance_status=first_fault(ENTRANCE_COUNT="n_entrances != 1"),
         exit_status=first_fault(EXIT_COUNT="n_exits != 1"),
     )
-    return digest(cells).groupBy("maze_id").agg(*named(**counts)).select("*", *statuses)
+    return words.groupBy("maze_id").agg(*named(**counts)).select("*", *statuses)

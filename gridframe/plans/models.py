@@ -23,13 +23,12 @@ def heart_model_comparison(
 ) -> DataFrame:
     """Compare a linear and a tree-based outcome classifier by five-fold cross-validation.
 
-    Writes the tables `predictions` and `metrics` (accuracy and ROC area per model and fold).
+    Writes the table `metrics`: accuracy and area under the ROC curve per model and fold.
     """
-    folder = output_folder(spark, output_dir)
     scored = heart_models.compare_models(read_table(spark, tables_dir, "heart_exams"))
-    predictions = write_table(scored.hint("rebalance"), folder, "predictions")
-    write_table(cross_fitting.binary_metrics(predictions, ["model", "fold"]), folder, "metrics")
-    return predictions
+    metrics = cross_fitting.binary_metrics(scored, ["model", "fold"])
+    write_table(metrics, output_folder(spark, output_dir), "metrics")
+    return scored
 
 
 def maze_shape_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

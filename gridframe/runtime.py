@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -72,6 +74,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def side_by_side[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]
+) -> list[Result]:
+    """Run independent Spark actions at the same time, so that none leaves the cluster idle."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [action.result() for action in started]
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few local rows. Handed over as Arrow, they need no Python task to read."""
     struct = StructType.fromDDL(schema)

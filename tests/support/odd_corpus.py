@@ -214,7 +214,7 @@ def odd_exams(random: Random, n_exams: int) -> list[dict]:
 
 
 def _uploads() -> list[dict]:
-    good = "63,1,3,140,230,1,0,151,0,2,1"
+    good, mark = "63,1,3,140,230,1,0,151,0,2,1", "\N{BYTE ORDER MARK}"
     lines = [
         CSV_HEADER,
         good,
@@ -236,9 +236,9 @@ def _uploads() -> list[dict]:
     ]
     contents = [
         "\n".join(lines),
-        "﻿" + "\r\n".join(lines) + "\r\n",
-        f"﻿﻿{good}\n﻿{good}\n{good}\r{good}\n{good}\r\r\n{good}\r",
+        mark + "\r\n".join(lines) + "\r\n",
+        f"{mark}{mark}{good}\n{mark}{good}\n{good}\r{good}\n{good}\r\r\n{good}\r",
         "",
-        "﻿",
+        mark,
     ]
     return [{"upload_id": number, "content": text} for number, text in enumerate(contents, -1)]

@@ -38,8 +38,9 @@ def append_rows(tables_dir: str | Path, name: str, rows: Sequence[dict]) -> None
     schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in fields)
     folder = Path(tables_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    n_files = len(list(folder.iterdir()))
-    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"part-{n_files}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / ".draft")
+    # A running stream must never see half a file.
+    (folder / ".draft").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
