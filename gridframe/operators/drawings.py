@@ -13,7 +13,7 @@ from gridframe.functions.maze_format import codes_of
 from gridframe.functions.sql import first_fault, floor_to, named
 from gridframe.functions.squares import IS_DOOR, border_of, role_of, walls_of
 from gridframe.operators.groups import HotKeys
-from gridframe.operators.layouts import MAZE_SIZE, STRIP_SQUARES, valid_layouts
+from gridframe.operators.layouts import IS_LAST_STRIP, MAZE_SIZE, STRIP_SQUARES, valid_layouts
 from gridframe.operators.ranges import explode_range
 from gridframe.operators.validation import MAZE_KEY
 from gridframe.runtime import materialize
@@ -118,7 +118,7 @@ def requested_strips(assessed: DataFrame, strips: DataFrame) -> DataFrame:
 
 
 def render(strips: DataFrame) -> DataFrame:
-    """Turn strips with settings into rows of markup `content`, keeping their order.
+    """Turn strips with settings into rows of `content` and `is_last`, keeping their order.
 
     A drawing's items are numbered so that its squares keep their positions. The opening tag and
     the grid lines are negative and come with the first strip, the closing tag with the last.
@@ -127,7 +127,7 @@ def render(strips: DataFrame) -> DataFrame:
     items = explode_range(
         strips,
         f"if(start = 0, {opening}, start)",
-        f"if(start + {STRIP_SQUARES} < n_squares, start + {STRIP_SQUARES - 1}, n_squares)",
+        f"if({IS_LAST_STRIP}, n_squares, start + {STRIP_SQUARES - 1})",
         "item",
     )
     place = {"row_no": "item div width", "col_no": "item % width"}
@@ -154,5 +154,5 @@ def render(strips: DataFrame) -> DataFrame:
         WHEN {_Element.CLOSING} THEN {drawing.DOCUMENT_END}
         ELSE {drawing.line_markup(wall, drawing.WALL_STROKE, drawing.WALL_WIDTH)} END"""
     return squares.selectExpr("*", f"explode({elements}) AS element").select(
-        "*", *named(content=content)
+        "*", *named(content=content, is_last="item = n_squares")
     )

@@ -21,6 +21,9 @@ MAX_HOT_KEYS = 100_000
 # Rows of a few numbers each, so at most about a hundred megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Salts are hashed to tasks and may collide; several small shares per task even that out.
+_SHARES_PER_TASK = 4
+
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -175,7 +178,8 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         spark = rows.sparkSession
         limit = max_group_rows(spark)
-        n_shares = f"int(least(ceil(count / {limit}), {shuffle_partitions(spark)}))"
+        n_tasks = f"int(least(ceil(count / {limit}), {shuffle_partitions(spark)}))"
+        n_shares = f"{_SHARES_PER_TASK} * {n_tasks}"
         found = (
             rows.groupBy(*keys)
             .count()

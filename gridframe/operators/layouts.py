@@ -27,6 +27,7 @@ from gridframe.operators.validation import GRID_FACTS, GRID_STATUS, MAZE_KEY, di
 
 STRIP_SQUARES = WORD_BITS
 MAZE_SIZE = ["width", "height", "n_squares"]
+IS_LAST_STRIP = f"start + {STRIP_SQUARES} >= n_squares"
 
 # Aggregate: the bodies of a group of strips, joined in order.
 JOINED_BODY = "array_join(sort_array(collect_list(struct(start, body))).body, '')"
@@ -120,4 +121,9 @@ def encode(strips: DataFrame) -> DataFrame:
 def encode_in_chunks(strips: DataFrame) -> DataFrame:
     """Each maze's file as chunks of `content` to be written in order of `start`, of any size."""
     header = f"if(start = 0, {header_bytes('width', 'height')}, X'')"
-    return strips.selectExpr("maze_id", "start", f"concat({header}, binary(body)) AS content")
+    return strips.selectExpr(
+        "maze_id",
+        "start",
+        f"concat({header}, binary(body)) AS content",
+        f"{IS_LAST_STRIP} AS is_last",
+    )

@@ -8,9 +8,11 @@ may be on a shared mount, HDFS or an object store.
 import hashlib
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from functools import partial
 from itertools import batched, groupby
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,10 +26,17 @@ from gridframe.sources.filesystem import qualified_uri
 _ARCHIVE_SUBFOLDERS = 1021
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 * 2**20
-_RENAMING_FILE_SYSTEMS = ("local", "hdfs")
 _LISTING = "path string, file_name string, is_file boolean"
 
 
+class _Run(NamedTuple):
+    """The joined content of consecutive rows of one file."""
+
+    key: int
+    content: bytes
+    is_last: bool
+
+
 def write_files(
     rows: DataFrame,
     folder: str,
@@ -39,15 +48,17 @@ def write_files(
 ) -> DataFrame:
     """Write the `content` of each integer `key` to `<key><suffix>`, replacing any such file.
 
-    A file is streamed from its rows in `order`, so its size is not limited by memory. `render`
-    may turn those rows into content after the shuffle, provided that it keeps their order. With
-    `n_subfolders`, the files are dealt into that many numbered subfolders.
+    With an `order`, a file is streamed from many rows, so that its size is not limited by memory;
+    the column `is_last` then marks its final one. `render` may make both columns after the
+    shuffle, provided that it keeps the order. With `n_subfolders`, the files are dealt into that
+    many numbered subfolders.
 
     Returns `key`, `file_name`, `n_bytes` and `sha256` of the files, which exist by then.
     """
     spark = rows.sparkSession
     arranged = rows.repartition(shuffle_partitions(spark), key).sortWithinPartitions(key, *order)
-    chunks = render(arranged).selectExpr(f"bigint({key})", "binary(content)")
+    is_last = "is_last" if order else "true AS is_last"
+    chunks = render(arranged).selectExpr(f"bigint({key}) AS id", "binary(content)", is_last)
     write = partial(_write_partition, qualified_uri(spark, folder), suffix, n_subfolders)
     receipts = chunks.mapInArrow(write, "id bigint, name string, size bigint, digest string")
     return materialize(receipts.toDF(key, "file_name", "n_bytes", "sha256"))
@@ -95,44 +106,49 @@ def _write_partition(
     filesystem, root = _open_folder(uri)
     made = set()
 
-    def write(key: int, runs: Iterable[tuple[int, bytes]]) -> dict:
+    def write(key: int, runs: Iterable[_Run]) -> dict:
         parent = f"{root}/{key % n_subfolders}" if n_subfolders else root
         if parent not in made:
             filesystem.create_dir(parent)
             made.add(parent)
         name = f"{key}{suffix}"
-        size, digest = _write_file(filesystem, parent, name, map(itemgetter(1), runs))
+        size, digest = _write_file(filesystem, parent, name, runs)
         return {"id": key, "name": name, "size": size, "digest": digest}
 
-    receipts = (write(key, runs) for key, runs in groupby(_runs(batches), itemgetter(0)))
+    receipts = (write(key, runs) for key, runs in groupby(_runs(batches), attrgetter("key")))
     for some in batched(receipts, _BATCH_ROWS):
         yield pa.RecordBatch.from_pylist(some)
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
-    """The joined content of each run of equal keys in each batch."""
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
     for batch in batches:
-        keys = pc.run_end_encode(batch.column(0))
-        contents = pa.ListArray.from_arrays([0, *keys.run_ends.to_pylist()], batch.column(1))
-        joined = pc.binary_join(contents, pa.scalar(b"", batch.column(1).type))
-        yield from zip(keys.values.to_pylist(), joined.to_pylist(), strict=True)
+        keys = pc.run_end_encode(batch["id"])
+        contents = pa.ListArray.from_arrays([0, *keys.run_ends.to_pylist()], batch["content"])
+        joined = pc.binary_join(contents, pa.scalar(b"", batch["content"].type))
+        is_last = batch["is_last"].take(pc.subtract(keys.run_ends, 1))
+        yield from map(_Run, keys.values.to_pylist(), joined.to_pylist(), is_last.to_pylist())
 
 
 def _write_file(
-    filesystem: FileSystem, parent: str, name: str, chunks: Iterable[bytes]
+    filesystem: FileSystem, parent: str, name: str, runs: Iterable[_Run]
 ) -> tuple[int, str]:
-    """Write a file so that a lost or repeated task never leaves half of it under its name."""
-    # An object store shows an object only when it is complete; elsewhere a rename does that.
-    renames = filesystem.type_name in _RENAMING_FILE_SYSTEMS
-    target = f"{parent}/{name}"
-    draft = f"{parent}/.{name}.{uuid.uuid4().hex}" if renames else target
-    size, digest = 0, hashlib.sha256()
-    with filesystem.open_output_stream(draft, compression=None) as stream:
-        for chunk in chunks:
-            size += stream.write(chunk)
-            digest.update(chunk)
-    if renames:
-        filesystem.move(draft, target)
+    """Write a hidden draft and rename it, so that no task leaves half a file under the name."""
+    draft = f"{parent}/.{name}.{uuid.uuid4().hex}"
+    size, digest, is_complete = 0, hashlib.sha256(), False
+    try:
+        with filesystem.open_output_stream(draft, compression=None) as stream:
+            for run in runs:
+                size += stream.write(run.content)
+                digest.update(run.content)
+                is_complete = run.is_last
+        # To a task that is being killed, its input looks as if it had simply come to an end.
+        if not is_complete:
+            raise EOFError(f"The rows of {name} ended before its last one")
+    except Exception:
+        with suppress(OSError):
+            filesystem.delete_file(draft)
+        raise
+    filesystem.move(draft, f"{parent}/{name}")
     return size, digest.hexdigest()
 
 

@@ -10,7 +10,9 @@ from tests.support.tables import rows_of
 
 
 def test_a_file_is_streamed_from_many_batches_in_order(spark, tmp_path):
-    chunks = spark.range(30_000).selectExpr("7 AS key", "-id AS place", "concat(id, ',') AS content")
+    chunks = spark.range(30_000).selectExpr(
+        "7 AS key", "-id AS place", "concat(id, ',') AS content", "id = 0 AS is_last"
+    )
 
     receipts = write_files(chunks, str(tmp_path), "key", ".txt", ["place"])
 
@@ -19,14 +21,19 @@ def test_a_file_is_streamed_from_many_batches_in_order(spark, tmp_path):
     assert rows_of(receipts) == [(7, "7.txt", len(content), sha256(content).hexdigest())]
 
 
-def test_a_failed_task_leaves_the_old_file_whole(spark, tmp_path):
-    def failing_late(rows):
-        return rows.selectExpr("key", "if(id < 25000, 'new', raise_error('lost')) AS content")
+@pytest.mark.parametrize(
+    ("content", "error"),
+    [("if(id < 25000, 'new', raise_error('lost'))", "lost"), ("'new'", "ended before its last")],
+    ids=["input fails", "input breaks off"],
+)
+def test_a_failed_task_leaves_the_old_file_whole(spark, tmp_path, content, error):
+    def never_finished(rows):
+        return rows.selectExpr("key", f"{content} AS content", "false AS is_last")
 
     (tmp_path / "7.txt").write_text("old")
-    with pytest.raises(PySparkException, match="lost"):
-        rows = spark.range(30_000).selectExpr("id", "7 AS key")
-        write_files(rows, str(tmp_path), "key", ".txt", ["id"], failing_late)
+    rows = spark.range(30_000).selectExpr("id", "7 AS key")
+    with pytest.raises(PySparkException, match=error):
+        write_files(rows, str(tmp_path), "key", ".txt", ["id"], never_finished)
 
     assert (tmp_path / "7.txt").read_text() == "old"
     assert rows_of(list_files(spark, str(tmp_path)), "path") == [("7.txt",)]
