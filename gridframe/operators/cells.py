@@ -31,7 +31,7 @@ def conform(cells: DataFrame) -> DataFrame:
         return mazes.with_rank(mazes.without_copies(rows, ["source_pos"]), ["source_pos"], "pos")
 
     return (
-        HotKeys(cells, MAZE_KEY)
+        HotKeys.of(cells, MAZE_KEY)
         .per_group(cells.withColumnRenamed("pos", "source_pos"), ranked)
         .where(WELL_FORMED)
         .selectExpr("maze_id", "pos", "source_pos", *SQUARE_COLUMNS)
@@ -51,7 +51,7 @@ def of_class(cells: DataFrame, square_class: str) -> DataFrame:
 
 def of_mazes(cells: DataFrame, mazes: DataFrame) -> DataFrame:
     """The squares of the listed mazes, once each."""
-    hot = HotKeys(cells, MAZE_KEY)
+    hot = HotKeys.of(cells, MAZE_KEY)
     squares = hot.without_copies(cells.selectExpr("maze_id", "pos", *SQUARE_COLUMNS), ["pos"])
     return hot.join(squares, mazes.select(MAZE_KEY), spread_by="pos")
 
@@ -117,7 +117,7 @@ def census(cells: DataFrame) -> DataFrame:
 
 def reindex(cells: DataFrame) -> DataFrame:
     """Renumber, in row-major order, the mazes that fail only by their order or numbering."""
-    hot = HotKeys(cells, MAZE_KEY)
+    hot = HotKeys.of(cells, MAZE_KEY)
     candidates = materialize(
         assess_digest(digest(cells), hot)
         .where("status != 'OK' AND NOT any_malformed AND n_squares = area")

@@ -104,7 +104,7 @@ def assess_requests(requests: DataFrame, strips: DataFrame) -> DataFrame:
         name: f"if(status = 'OK', coalesce(asked_{name}, {default}), NULL)"
         for name, default in _DEFAULT_SETTINGS.items()
     }
-    matched = HotKeys(requests, MAZE_KEY).join(asked, _wall_counts(strips), "request_id", "left")
+    matched = HotKeys.of(requests, MAZE_KEY).join(asked, _wall_counts(strips), "request_id", "left")
     return _with_extent(matched.select("*", *named(status=status, **settings)))
 
 
@@ -114,7 +114,7 @@ def requested_strips(assessed: DataFrame, strips: DataFrame) -> DataFrame:
     wanted = explode_range(granted, "0", f"(n_squares - 1) div {STRIP_SQUARES}", "strip").selectExpr(
         "request_id", "maze_id", f"strip * {STRIP_SQUARES} AS start", *_DEFAULT_SETTINGS
     )
-    return HotKeys(wanted, _STRIP_KEY).join(wanted, strips, "request_id", "left")
+    return HotKeys.of(wanted, _STRIP_KEY).join(wanted, strips, "request_id", "left")
 
 
 def render(strips: DataFrame) -> DataFrame:

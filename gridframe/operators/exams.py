@@ -100,7 +100,7 @@ def profile(exams: DataFrame) -> DataFrame:
 
     squares = "sum(n * pow(value - try_divide(total, count), 2))"
     return (
-        HotKeys(histogram, ["column_name"])
+        HotKeys.of(histogram, ["column_name"])
         .per_group(histogram, weighed)
         .groupBy("column_name")
         .agg(
@@ -132,7 +132,7 @@ def rates_by_factor(exams: DataFrame) -> DataFrame:
     )
     totals = {"all_positive": "sum(n_positive)", "all_negative": "sum(n_negative)"}
     return (
-        HotKeys(levels, ["factor"])
+        HotKeys.of(levels, ["factor"])
         .with_totals(levels, **totals)
         .selectExpr(
             "factor",

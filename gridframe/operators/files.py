@@ -80,9 +80,14 @@ def newest_accepted(files: DataFrame) -> DataFrame:
 
 
 def in_deliveries(files: DataFrame, n_deliveries: int) -> list[DataFrame]:
-    """Deal all files into deliveries of about equal size, whatever their age."""
-    delivery = f"pmod(hash(file_id), {n_deliveries})"
-    return [files.where(f"{delivery} = {number}") for number in range(n_deliveries)]
+    """Cut all files into deliveries of about equal size by their age, the newest first."""
+    shares = listed(f"{number} / {n_deliveries}" for number in range(n_deliveries))
+    (cuts,) = files.selectExpr(f"percentile_approx(unix_micros(modified_at), array({shares}))").first()
+    deliveries = []
+    for cut_time in reversed(cuts[1:] if cuts else []):
+        deliveries.append(files.where(f"modified_at > timestamp_micros({cut_time})"))
+        files = files.where(f"modified_at <= timestamp_micros({cut_time})")
+    return [*deliveries, files]
 
 
 def strips_of(decoded: DataFrame) -> DataFrame:
@@ -177,7 +182,7 @@ def version_changes(files: DataFrame) -> DataFrame:
     lines = f"arrays_zip({cut('body', 'width')}, {cut('previous_body', 'previous_width')})"
     pair = ["file_id", "maze_id", "previous_file_id"]
     return (
-        HotKeys(files, MAZE_KEY)
+        HotKeys.of(files, MAZE_KEY)
         .per_group(saves, with_previous_save)
         .where("previous_file_id IS NOT NULL")
         .selectExpr(

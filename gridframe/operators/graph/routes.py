@@ -12,7 +12,6 @@ from gridframe.operators.graph.kernels import cheapest_routes, region_minimum
 from gridframe.operators.graph.labels import Label, label_squares
 from gridframe.operators.groups import Groups
 from gridframe.operators.tiles import Tiles
-from gridframe.runtime import materialize
 
 
 def _zero_at(role: Role) -> Callable[[TileBatch], np.ndarray]:
@@ -167,8 +166,8 @@ def far_apart_squares(tiles: Tiles) -> DataFrame:
     least half of it.
     """
 
-    def farthest(start: Label, rows: DataFrame) -> DataFrame:
-        reached = label_squares(Tiles(rows, tiles.hot), start).where("distance IS NOT NULL")
+    def farthest(mazes: Tiles, start: Label) -> DataFrame:
+        reached = label_squares(mazes, start).where("distance IS NOT NULL")
         return reached.groupBy("maze_id").agg(
             *named(
                 near_pos="min_by(pos, distance)",
@@ -180,12 +179,9 @@ def far_apart_squares(tiles: Tiles) -> DataFrame:
     def zero_at_far_pos(batch: TileBatch) -> np.ndarray:
         return np.where(batch.pos == batch.of_tile("far_pos"), 0, np.inf)
 
-    rows = materialize(tiles.rows)
-    first = farthest(_FROM_ENTRANCE, rows).select("maze_id", "far_pos")
-    second = farthest(
-        Label("distance", zero_at_far_pos, cheapest_routes),
-        tiles.hot.join(rows, first, "tile_row, tile_col", "left"),
-    )
+    tiles = tiles.stored()
+    first = farthest(tiles, _FROM_ENTRANCE).select("maze_id", "far_pos")
+    second = farthest(tiles.join(first), Label("distance", zero_at_far_pos, cheapest_routes))
     return second.selectExpr(
         "maze_id",
         "least(near_pos, far_pos) AS from_pos",

@@ -7,6 +7,7 @@ rows, so the list of hot keys decides only how the work is spread, never the res
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -169,53 +170,56 @@ class SplitGroups(Groups):
         return ranges.join(carries.hint("shuffle_hash"), self._range_keys)
 
 
+GroupWork = Callable[[DataFrame, Groups], DataFrame]
+
+
+@dataclass(frozen=True)
 class HotKeys:
-    """The keys that have more than `spark.gridframe.maxGroupRows` rows in a table.
+    """The keys that have more than `spark.gridframe.maxGroupRows` rows; true if there are any."""
 
-    Finding them reads only the key columns. The object is true if there are any.
-    """
+    keys: Sequence[str]
+    _table: DataFrame | None = None
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Find the hot keys of `rows`. This runs a job, which reads only the key columns."""
         spark = rows.sparkSession
         limit = max_group_rows(spark)
         n_tasks = f"int(least(ceil(count / {limit}), {shuffle_partitions(spark)}))"
-        n_shares = f"{_SHARES_PER_TASK} * {n_tasks}"
-        found = (
+        largest = (
             rows.groupBy(*keys)
             .count()
             .where(f"count > {limit}")
-            .orderBy("count", ascending=False)
+            .orderBy(F.expr("-count"))
             .limit(MAX_HOT_KEYS)
-            .selectExpr(*(f"{key} AS _hot_{key}" for key in keys), f"{n_shares} AS _n_shares")
+            .selectExpr(
+                *(f"{key} AS _hot_{key}" for key in keys),
+                f"{_SHARES_PER_TASK} * {n_tasks} AS _n_shares",
+            )
         )
-        table = found.collect()
-        self.keys = list(keys)
-        self._table = small_table(spark, table, found.schema.toDDL()) if table else None
+        found = largest.collect()
+        return cls(keys, small_table(spark, found, largest.schema.toDDL()) if found else None)
 
     def __bool__(self) -> bool:
         return self._table is not None
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary keys, and those of the hot keys."""
+        if not self:
+            return rows, rows.limit(0)
+        return self._matched(rows, "left_anti"), self._matched(rows, "left_semi")
+
     def refined(self, rows: DataFrame, *further_keys: str) -> "HotKeys":
         """The hot keys of a finer grouping of the same rows, which can lie only within these."""
-        suspects = self._matched(rows, "left_semi") if self else rows.limit(0)
-        return HotKeys(suspects, [*self.keys, *further_keys])
-
-    def per_group(
-        self,
-        rows: DataFrame,
-        work: Callable[[DataFrame, Groups], DataFrame],
-        also_by: Sequence[str] = (),
-    ) -> DataFrame:
-        """Apply `work` to the ordinary and to the hot keys' rows, and unite the results.
+        keys = [*self.keys, *further_keys]
+        return HotKeys.of(self._matched(rows, "left_semi"), keys) if self else HotKeys(keys)
 
-        `also_by` names columns that are constant per key and by which `rows` are already
-        partitioned, so that the windows can reuse that partitioning.
-        """
-        keys = [*self.keys, *also_by]
+    def per_group(self, rows: DataFrame, work: GroupWork) -> DataFrame:
+        """Apply `work` to the ordinary and to the hot keys' rows, and unite the results."""
         if not self:
-            return work(rows, Groups(keys))
-        ordinary = work(self._matched(rows, "left_anti"), Groups(keys))
-        return ordinary.unionByName(work(self._matched(rows, "left_semi"), SplitGroups(keys)))
+            return work(rows, Groups(self.keys))
+        ordinary, hot = self.split(rows)
+        return work(ordinary, Groups(self.keys)).unionByName(work(hot, SplitGroups(self.keys)))
 
     def computed_once(self, rows: DataFrame) -> DataFrame:
         """Store costly rows if `per_group` is going to read them twice."""

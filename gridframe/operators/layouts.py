@@ -24,6 +24,7 @@ from gridframe.functions.squares import (
 )
 from gridframe.operators.groups import Groups, HotKeys
 from gridframe.operators.validation import GRID_FACTS, GRID_STATUS, MAZE_KEY, digest, with_size
+from gridframe.runtime import max_group_rows
 
 STRIP_SQUARES = WORD_BITS
 MAZE_SIZE = ["width", "height", "n_squares"]
@@ -75,8 +76,12 @@ def _layouts(cells: DataFrame, condition: str) -> Layouts:
             .drop("word")
         )
 
-    hot = HotKeys(cells, MAZE_KEY)
-    return Layouts(hot.per_group(digest(placed, **octets), accepted_strips), hot)
+    hot = HotKeys.of(cells, MAZE_KEY)
+    strips = hot.computed_once(hot.per_group(digest(placed, **octets), accepted_strips))
+    if hot and strips.where(f"n_squares > {max_group_rows(cells.sparkSession)}").isEmpty():
+        # The hot mazes were rejected, or were only large by their copies.
+        return Layouts(Groups(MAZE_KEY).spread(strips, ["start"]), HotKeys(MAZE_KEY))
+    return Layouts(strips, hot)
 
 
 def unpack(strips: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def binary_metrics(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ordered_pairs = "sum(positives * (negatives_below + negatives / 2))"
     return (
-        HotKeys(levels, keys)
+        HotKeys.of(levels, keys)
         .per_group(levels, with_negatives_below)
         .groupBy(*keys)
         .agg(

@@ -13,7 +13,6 @@ from gridframe.operators.groups import Groups
 from gridframe.operators.layouts import unpack
 from gridframe.operators.learning.cross_fitting import cross_predict, in_fixed_order, with_features
 from gridframe.operators.medians import median, with_median_weight
-from gridframe.operators.tiles import tiles_of
 from gridframe.operators.walks import Walks
 from gridframe.runtime import materialize, side_by_side
 
@@ -132,7 +131,7 @@ def predict_solving_times(walks: Walks) -> DataFrame:
         .agg(*named(observed_seconds=median("seconds")))
     )
     layouts = (
-        entrance_distances(tiles_of(walks.layouts))
+        entrance_distances(walks.tiles)
         .groupBy("maze_id")
         .agg(*named(fold=_FOLD, **_DIFFICULTY_FEATURES))
     )
@@ -142,7 +141,9 @@ def predict_solving_times(walks: Walks) -> DataFrame:
         .selectExpr("maze_id", "fold", "features", "observed_seconds", "ln(observed_seconds) AS label"),
         "maze_id",
     )
+    # A model of very few mazes can extrapolate so far that the time would overflow or vanish.
+    bounded = "sign(predicted) * least(abs(predicted), 30)"
     ridge = LinearRegression(regParam=0.02, solver="normal")
     return cross_predict(mazes, ridge, N_FOLDS).selectExpr(
-        "maze_id", "observed_seconds", "exp(predicted) AS predicted_seconds"
+        "maze_id", "observed_seconds", f"exp({bounded}) AS predicted_seconds"
     )

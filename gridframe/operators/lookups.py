@@ -17,7 +17,7 @@ def look_up(probes: DataFrame, squares: DataFrame, keys: Sequence[str], position
     """
     place = [*keys, position]
     probes = probes.select("probe_id", *keys, "i").distinct()
-    sized = HotKeys(probes, keys).join(
+    sized = HotKeys.of(probes, keys).join(
         probes, lengths(squares, keys, position, "length"), "probe_id", "left"
     )
     wanted = materialize(
@@ -33,7 +33,7 @@ def look_up(probes: DataFrame, squares: DataFrame, keys: Sequence[str], position
         .join(broadcast_if_small(wanted.select(place).distinct()), place, "left_semi")
     )
     return (
-        HotKeys(wanted, place)
+        HotKeys.of(wanted, place)
         .join(wanted, answers, "probe_id", "left")
         .selectExpr(
             "probe_id",

@@ -62,11 +62,12 @@ def _legs(waypoints: DataFrame, paths: Groups) -> DataFrame:
     return paths.with_previous(waypoints, _BY_STEP, ["row_no", "col_no"])
 
 
-def accepted_legs(waypoints: DataFrame, paths: Groups, condition: str = _LOCATED) -> DataFrame:
-    """The legs, with `heading`, of accepted paths whose waypoints all meet `condition`."""
-    legs = paths.with_totals(
-        _legs(waypoints, paths), **_PATH_FACTS, all_meet=f"bool_and(coalesce({condition}, false))"
-    )
+def accepted_legs(
+    waypoints: DataFrame, paths: Groups, condition: str = _LOCATED, **totals: str
+) -> DataFrame:
+    """The legs, with `heading` and `totals`, of accepted paths whose rows all meet `condition`."""
+    all_meet = f"bool_and(coalesce({condition}, false))"
+    legs = paths.with_totals(_legs(waypoints, paths), **_PATH_FACTS, all_meet=all_meet, **totals)
     accepted = legs.where(f"all_meet AND {_PATH_STATUS} = 'OK'").drop(*_PATH_FACTS, "all_meet")
     return accepted.selectExpr("*", f"{HEADING} AS heading")
 
@@ -89,7 +90,7 @@ def check_endpoints(waypoints: DataFrame) -> DataFrame:
 
 def check_steps(waypoints: DataFrame) -> DataFrame:
     """Whether each waypoint after the first shares a row or column with the one before."""
-    legs = HotKeys(waypoints, PATH_KEY).per_group(waypoints, _legs)
+    legs = HotKeys.of(waypoints, PATH_KEY).per_group(waypoints, _legs)
     return legs.where("previous_step IS NOT NULL").selectExpr(
         *PATH_KEY, "step", "previous_step", f"{_ALIGNED} AS aligned"
     )
@@ -102,7 +103,7 @@ def path_statuses(waypoints: DataFrame, register: DataFrame | None = None) -> Da
     """
     extent = {"first_step": "min(step)", "last_step": "max(step)", "n_waypoints": "count(*)"}
     facts = (
-        HotKeys(waypoints, PATH_KEY)
+        HotKeys.of(waypoints, PATH_KEY)
         .per_group(waypoints, _legs)
         .groupBy(PATH_KEY)
         .agg(*named(**_PATH_FACTS, **extent))
@@ -122,7 +123,7 @@ def path_statuses(waypoints: DataFrame, register: DataFrame | None = None) -> Da
 
 def of_paths(waypoints: DataFrame, paths: DataFrame) -> DataFrame:
     """The waypoints of the listed paths, once each."""
-    hot = HotKeys(waypoints, PATH_KEY)
+    hot = HotKeys.of(waypoints, PATH_KEY)
     rows = waypoints.selectExpr(*PATH_KEY, "step", *SQUARE_COLUMNS, "visited_at")
     return hot.join(hot.without_copies(rows, _BY_STEP), paths.select(PATH_KEY), spread_by="step")
 
@@ -146,7 +147,7 @@ def travel_stats(waypoints: DataFrame) -> DataFrame:
         try_subtract(greatest(col_no, previous_col_no), least(col_no, previous_col_no)))"""
     reverses = f"heading = {opposite('last_move.heading')}"
     return (
-        HotKeys(waypoints, PATH_KEY)
+        HotKeys.of(waypoints, PATH_KEY)
         .per_group(waypoints, measured)
         .selectExpr("*", f"{length} AS length", "unix_micros(visited_at) AS time")
         .groupBy(PATH_KEY)
@@ -172,7 +173,7 @@ def simplify(waypoints: DataFrame) -> DataFrame:
         )
         return paths.with_rank(turns, _BY_STEP, "new_step")
 
-    kept = HotKeys(waypoints, PATH_KEY).per_group(waypoints, turning_points)
+    kept = HotKeys.of(waypoints, PATH_KEY).per_group(waypoints, turning_points)
     return kept.select(*PATH_KEY, "new_step", "step", "row_no", "col_no")
 
 
@@ -181,7 +182,7 @@ def polylines(waypoints: DataFrame) -> DataFrame:
     x, y = (f"{place} * {SQUARE_SIZE}BD + {SQUARE_SIZE // 2}" for place in ("col_no", "row_no"))
     points = "array_join(sort_array(collect_list(struct(step, point))).point, ' ')"
     return (
-        HotKeys(waypoints, PATH_KEY)
+        HotKeys.of(waypoints, PATH_KEY)
         .per_group(waypoints, accepted_legs)
         .selectExpr(*PATH_KEY, "step", f"concat({x}, ',', {y}) AS point")
         .groupBy(PATH_KEY)
@@ -223,7 +224,7 @@ def distinct_routes(waypoints: DataFrame) -> DataFrame:
     # The hash skips nulls, so it is told which coordinate is missing.
     fingerprint = "bit_xor(xxhash64(rank, row_no IS NULL, row_no, col_no IS NULL, col_no))"
     return (
-        HotKeys(waypoints, PATH_KEY)
+        HotKeys.of(waypoints, PATH_KEY)
         .per_group(waypoints, ranked)
         .groupBy(PATH_KEY)
         .agg(*named(route=fingerprint))

@@ -57,8 +57,8 @@ def fingerprints(strips: DataFrame) -> DataFrame:
 def congruent_groups(strips: DataFrame) -> DataFrame:
     """Point each regular maze to the lowest identical and the lowest congruent `maze_id`."""
     mazes = materialize(fingerprints(strips))
-    identical = HotKeys(mazes, ["layout"]).with_totals(mazes, identical_to="min(maze_id)")
-    congruent = HotKeys(mazes, ["shape"]).with_totals(
+    identical = HotKeys.of(mazes, ["layout"]).with_totals(mazes, identical_to="min(maze_id)")
+    congruent = HotKeys.of(mazes, ["shape"]).with_totals(
         identical, congruent_to="min(maze_id)", n_congruent="count(*)"
     )
     return congruent.select("maze_id", "identical_to", "congruent_to", "n_congruent")

@@ -32,6 +32,14 @@ class Tiles:
     rows: DataFrame
     hot: HotKeys
 
+    def stored(self) -> "Tiles":
+        """The same tiles, fit to be read several times. Those of split mazes already are."""
+        return self if self.hot else Tiles(materialize(self.rows), self.hot)
+
+    def join(self, per_maze: DataFrame) -> "Tiles":
+        """The tiles of the mazes in `per_maze`, with its columns."""
+        return Tiles(self.hot.join(self.rows, per_maze, "tile_row, tile_col"), self.hot)
+
 
 def tiles_of(layouts: Layouts) -> Tiles:
     """Regroup the strips of regular mazes into tiles."""
@@ -90,6 +98,21 @@ def _cut(strips: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def squares_of(tile_rows: DataFrame) -> DataFrame:
+    """One row per owned square, with its place, its `code` and its `slot` in the tile's `codes`."""
+    return (
+        tile_rows.selectExpr("*", f"{codes_of('body')} AS codes")
+        .selectExpr("*", "posexplode_outer(codes) AS (slot, code)")
+        .selectExpr(
+            "*",
+            "top + slot div n_cols AS row_no",
+            "left + slot % n_cols AS col_no",
+            "row_no * width + col_no AS pos",
+        )
+        .where("row_no div tile_height = tile_row AND col_no div tile_width = tile_col")
+    )
+
+
 def sides_of(tiles: Tiles) -> DataFrame:
     """One row per square and side, with the square's `code` and that of the `neighbour` beyond.
 
@@ -101,14 +124,11 @@ def sides_of(tiles: Tiles) -> DataFrame:
         for side, step in STEPS.items()
     )
     return (
-        tiles.rows.selectExpr("*", f"{codes_of('body')} AS codes")
-        .selectExpr("*", "posexplode_outer(codes) AS (slot, code)")
-        .selectExpr("*", "top + slot div n_cols AS row_no", "left + slot % n_cols AS col_no")
-        .where("row_no div tile_height = tile_row AND col_no div tile_width = tile_col")
+        squares_of(tiles.rows)
         .selectExpr("*", f"inline(array({sides})) AS (side, wall, facing_wall, down, across)")
         .selectExpr(
             "maze_id",
-            "row_no * width + col_no AS pos",
+            "pos",
             "code",
             "side",
             "wall",

@@ -109,7 +109,7 @@ def assess_digest(digested: DataFrame, hot: HotKeys) -> DataFrame:
 
 def valid_grids(cells: DataFrame) -> DataFrame:
     """The size of each maze that passes validation and covers at least one square of the plane."""
-    assessed = assess_digest(digest(cells), HotKeys(cells, MAZE_KEY))
+    assessed = assess_digest(digest(cells), HotKeys.of(cells, MAZE_KEY))
     return assessed.where("status = 'OK' AND area > 0").select("maze_id", "width", "height")
 
 
@@ -118,7 +118,7 @@ def grid_statuses(cells: DataFrame, register: DataFrame | None = None) -> DataFr
 
     Mazes that are in `register` but have no squares are 'EMPTY'.
     """
-    statuses = assess_digest(digest(cells), HotKeys(cells, MAZE_KEY))
+    statuses = assess_digest(digest(cells), HotKeys.of(cells, MAZE_KEY))
     if register is not None:
         statuses = statuses.join(register.select(MAZE_KEY).distinct(), MAZE_KEY, "full")
     return statuses.selectExpr(
@@ -131,7 +131,7 @@ def check_indices(cells: DataFrame) -> DataFrame:
     words = words_of(cells, MAZE_KEY, "pos", agreeing="idx = pos")
     wrong_pos = "if(getbit(agreeing, bit) = 1 AND position = rank, NULL, position)"
     return (
-        ranked_positions(words, HotKeys(cells, MAZE_KEY), ["word"])
+        ranked_positions(words, HotKeys.of(cells, MAZE_KEY), ["word"])
         .groupBy("maze_id")
         .agg(*named(n_wrong=f"count({wrong_pos})", first_wrong_pos=f"min({wrong_pos})"))
         .select("*", *named(status=first_fault(WRONG_INDEX="n_wrong > 0")))
@@ -140,7 +140,7 @@ def check_indices(cells: DataFrame) -> DataFrame:
 
 def check_coordinates(cells: DataFrame) -> DataFrame:
     """Find each maze's first position that is missing or holds the wrong row or column."""
-    sized = HotKeys(cells, MAZE_KEY).per_group(digest(cells), with_size)
+    sized = HotKeys.of(cells, MAZE_KEY).per_group(digest(cells), with_size)
     # The first gap may lie in a word without any record: word 0, or one that follows a record.
     words = (
         sized.selectExpr("*", "explode(array_distinct(array(0L, word, word + 1))) AS searched")

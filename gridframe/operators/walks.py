@@ -1,32 +1,18 @@
-"""Candidate paths held against the mazes that they claim to solve.
+"""Candidate paths held against the mazes that they claim to solve."""
 
-A path is *traced* if it is accepted, its maze is regular and each waypoint is one of that maze's
-squares. Its *walk* is the entrance and then every square entered on the way, one *move* each. A
-traced path is *walkable* if no move crosses a wall of either square.
-"""
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from gridframe.functions.maze_format import codes_of, count_role
-from gridframe.functions.sql import first_fault, listed, named
-from gridframe.functions.squares import (
-    ROLE_OR_NONE,
-    Role,
-    border_of,
-    has_wall,
-    is_class,
-    role_of,
-)
+from gridframe.functions.sql import first_fault, named
+from gridframe.functions.squares import ROLE_OR_NONE, Role, border_of, is_class, role_of
 from gridframe.operators.groups import Groups, HotKeys
-from gridframe.operators.layouts import JOINED_BODY, STRIP_SQUARES, Layouts, unpack
-from gridframe.operators.paths import PATH_KEY, accepted_legs, opposite
-from gridframe.operators.ranges import explode_range
+from gridframe.operators.paths import PATH_KEY
+from gridframe.operators.tiles import Tiles, squares_of
+from gridframe.operators.tracing import Tracer, tracers
 from gridframe.operators.validation import MAZE_KEY
-from gridframe.runtime import materialize, max_group_rows
-
-_IS_MAZE_SQUARE = f"""
-    row_no = idx div width AND col_no = idx % width
-    AND border = {border_of("code")} AND {ROLE_OR_NONE} = {role_of("code")}"""
+from gridframe.runtime import materialize
 
 
 def mismatches(waypoints: DataFrame, cells: DataFrame) -> DataFrame:
@@ -46,7 +32,7 @@ def mismatches(waypoints: DataFrame, cells: DataFrame) -> DataFrame:
         WRONG_BORDER="(border = true_border) IS NOT TRUE",
         WRONG_ROLE=f"{ROLE_OR_NONE} != true_role",
     )
-    busy_squares = HotKeys(waypoints, MAZE_KEY).refined(waypoints, "idx")
+    busy_squares = HotKeys.of(waypoints, MAZE_KEY).refined(waypoints, "idx")
     compared = busy_squares.join(waypoints, records, "path_id, step", "left")
     reasons = compared.selectExpr(*waypoints.columns, f"{reason} AS reason")
     return reasons.where("reason != 'OK'").distinct()
@@ -57,61 +43,50 @@ def foreign_waypoints(waypoints: DataFrame, cells: DataFrame) -> DataFrame:
     foreign = materialize(mismatches(waypoints.drop("visited_at"), cells))
     known = cells.selectExpr("maze_id", "true AS known").distinct()
     return (
-        HotKeys(foreign, MAZE_KEY)
+        HotKeys.of(foreign, MAZE_KEY)
         .join(foreign, known, "path_id, step", "left")
         .selectExpr(*PATH_KEY, "step", "if(known, reason, 'UNKNOWN_MAZE') AS reason")
     )
 
 
 class Walks:
-    """The walks of all traced paths, and what can be said about them.
+    """The walks of all traced paths (see `operators.tracing`), and what can be said about them.
 
-    Mazes are packed into *panels*, arrays of codes. While every maze is one panel and every path
-    fits one task, the waypoints are shuffled a single time, to their maze, and a maze with many
-    paths is copied to several tasks. Otherwise each lookup is a join of its own on the panel.
+    A traced path is *walkable* if none of its moves crosses a wall of either square.
     """
 
-    def __init__(self, waypoints: DataFrame, layouts: Layouts):
-        self.layouts = Layouts(materialize(layouts.strips), layouts.hot)
-        n_strips = -(-max_group_rows(waypoints.sparkSession) // STRIP_SQUARES)
-        self._panel_size = n_strips * STRIP_SQUARES
-        self._panels = self.layouts.strips.groupBy(
-            "maze_id", "width", *named(panel=f"start div {self._panel_size}")
-        ).agg(*named(codes=codes_of(JOINED_BODY)))
-
-        self.busy_mazes = HotKeys(waypoints, MAZE_KEY)
-        self._long_paths = self.busy_mazes.refined(waypoints, "path_id")
-        if self._long_paths:
-            waypoints = self._long_paths.without_copies(waypoints, ["step"])
-        self._waypoints = self.busy_mazes.salted(waypoints, "path_id", "salt")
+    def __init__(self, waypoints: DataFrame, tiles: Tiles):
+        self.tiles = tiles.stored()
+        self.busy_mazes = HotKeys.of(waypoints, MAZE_KEY)
+        self._tracers = tracers(waypoints, self.tiles, self.busy_mazes)
 
     def squares(self) -> DataFrame:
         """One row per place in each walk, numbered by `seq`."""
-        return self._moves().select(*PATH_KEY, "seq", "step", "pos", "row_no", "col_no")
+        columns = [*PATH_KEY, "seq", "step", "pos", "row_no", "col_no"]
+        return self._united(lambda tracer: tracer.moves().select(columns))
 
     def crossings(self) -> DataFrame:
         """Per traced path, its moves, wall crossings, waypoints and time taken in `seconds`."""
-        return (
-            self._checked_moves()
-            .groupBy(*PATH_KEY, "salt")
-            .agg(
-                *named(
-                    n_moves="count(heading)",
-                    n_crossings="count_if(crossing)",
-                    first_crossing_step="min(if(crossing, step, NULL))",
-                    walkable="count_if(crossing) = 0",
-                    n_waypoints="max(n_waypoints)",
-                    seconds="max(try_subtract(finished, started)) / 1e6",
-                )
-            )
-            .drop("salt")
-        )
+
+        def per_path(tracer: Tracer) -> DataFrame:
+            measures = {
+                "n_moves": "count(heading)",
+                "n_crossings": "count_if(crossing)",
+                "first_crossing_step": "min(if(crossing, step, NULL))",
+                "walkable": "count_if(crossing) = 0",
+                "n_waypoints": "max(n_waypoints)",
+                "seconds": "max(try_subtract(finished, started)) / 1e6",
+            }
+            paths = tracer.moves_with_squares().groupBy(tracer.path_key).agg(*named(**measures))
+            return paths.select(*PATH_KEY, *measures)
+
+        return self._united(per_path)
 
     def walkable(self) -> DataFrame:
         """The `crossings` rows of the walkable paths."""
         return self.crossings().where("walkable")
 
-    def best(self, n_places: int = 3) -> DataFrame:
+    def best(self, n_places: int) -> DataFrame:
         """Each maze's shortest walkable paths. Spark trims to `n_places` before it shuffles."""
         place = "row_number() OVER (PARTITION BY maze_id ORDER BY n_moves, n_waypoints, path_id)"
         return (
@@ -138,113 +113,51 @@ class Walks:
             "n_rewards": f"{role_of('code')} = {Role.REWARD}",
             "n_dead_ends": is_class("dead_end", border_of("code")),
         }
-        met = (
-            self._look_up(self._moves(), code="pos")
-            .where(" OR ".join(["heading IS NULL", *kinds.values()]))
-            .select(*PATH_KEY, "salt", "pos", "code")
-            .distinct()
-            .groupBy(PATH_KEY)
-            .agg(*named(**{name: f"count_if({kind})" for name, kind in kinds.items()}))
-        )
-        offered = self.layouts.strips.groupBy("maze_id").agg(
-            *named(n_offered=f"sum({count_role('body', Role.REWARD)})")
-        )
-        return self.busy_mazes.join(met, offered, "path_id").selectExpr(
+
+        def per_path(tracer: Tracer) -> DataFrame:
+            # The entrance is kept so that a path which meets nothing still has a row.
+            return (
+                tracer.moves_with_squares()
+                .where(" OR ".join(["heading IS NULL", *kinds.values()]))
+                .select(*tracer.path_key, "pos", "code")
+                .distinct()
+                .groupBy(tracer.path_key)
+                .agg(*named(**{name: f"count_if({kind})" for name, kind in kinds.items()}))
+                .select(*PATH_KEY, *kinds)
+            )
+
+        count = named(n_offered=f"count_if({kinds['n_rewards']})")
+        offered = squares_of(self.tiles.rows).groupBy("maze_id").agg(*count)
+        return self.busy_mazes.join(self._united(per_path), offered, "path_id").selectExpr(
             *PATH_KEY, *kinds, "n_offered - n_rewards AS n_rewards_missed"
         )
 
     def traffic(self) -> DataFrame:
         """Visits and visiting paths of every square of the mazes that have a walkable path."""
 
-        def walkable_moves(moves: DataFrame, paths: Groups) -> DataFrame:
+        def unless_blocked(moves: DataFrame, paths: Groups) -> DataFrame:
             return paths.with_totals(moves, blocked="bool_or(crossing)").where("NOT blocked")
 
-        moves = self._checked_moves().select(*PATH_KEY, "salt", "pos", "crossing")
-        moves = self._long_paths.computed_once(moves)
+        def per_path_and_square(tracer: Tracer) -> DataFrame:
+            moves = tracer.moves_with_squares().select(*tracer.path_key, "pos", "crossing")
+            counted = tracer.per_path(moves, unless_blocked).groupBy(*tracer.path_key, "pos").count()
+            return counted.select("maze_id", "pos", "count")
+
         visits = materialize(
-            self._long_paths.per_group(moves, walkable_moves, also_by=["salt"])
-            .groupBy("maze_id", "salt", "pos")
-            .agg(*named(n_visits="count(*)", n_paths="count(DISTINCT path_id)"))
+            self._united(per_path_and_square)
             .groupBy("maze_id", "pos")
-            .agg(*named(n_visits="sum(n_visits)", n_paths="sum(n_paths)"))
+            .agg(*named(n_visits="sum(count)", n_paths="count(*)"))
         )
-        # Every walk includes the entrance, so no square has more paths than the maze.
+        # Every walk includes the entrance, so its count of paths is that of the maze.
         solved = visits.groupBy("maze_id").agg(*named(n_walkable="max(n_paths)"))
         return (
-            unpack(self.layouts.hot.join(self.layouts.strips, solved, "start"))
-            .join(visits.hint("shuffle_hash"), ["maze_id", "pos"], "left")
+            squares_of(self.tiles.join(solved).rows)
+            .select("maze_id", "pos", "row_no", "col_no", "n_walkable")
+            .join(visits.hint("merge"), ["maze_id", "pos"], "left")
             .fillna(0, ["n_visits", "n_paths"])
-            .selectExpr(
-                "maze_id",
-                "pos",
-                "row_no",
-                "col_no",
-                "n_visits",
-                "n_paths",
-                "n_paths / n_walkable AS path_share",
-            )
+            .selectExpr("*", "n_paths / n_walkable AS path_share")
+            .drop("n_walkable")
         )
 
-    def _moves(self) -> DataFrame:
-        """Each traced path's entrance, which has no `heading`, and every square that it enters."""
-
-        def traced_legs(waypoints: DataFrame, paths: Groups) -> DataFrame:
-            legs = paths.with_totals(
-                accepted_legs(waypoints, paths, _IS_MAZE_SQUARE),
-                n_waypoints="count(*)",
-                started="min_by(unix_micros(visited_at), step)",
-                finished="max_by(unix_micros(visited_at), step)",
-            )
-            legs = legs.where("previous_step IS NULL OR heading IS NOT NULL").selectExpr(
-                "*",
-                "coalesce(row_no - previous_row_no, 0) AS down",
-                "coalesce(col_no - previous_col_no, 0) AS across",
-                "greatest(abs(down + across), 1) AS length",
-            )
-            return paths.with_sum_before(legs, ["step"], "n_earlier", "length")
-
-        located = self._long_paths.computed_once(self._look_up(self._waypoints, code="idx"))
-        legs = self._long_paths.per_group(located, traced_legs, also_by=["salt"])
-        return explode_range(legs, "1", "length", "move").selectExpr(
-            *PATH_KEY,
-            "salt",
-            "step",
-            "heading",
-            "n_waypoints",
-            "started",
-            "finished",
-            "n_earlier + move - 1 AS seq",
-            "(down * width + across) div length AS stride",
-            "idx - (length - move) * stride AS pos",
-            "pos div width AS row_no",
-            "pos % width AS col_no",
-        )
-
-    def _checked_moves(self) -> DataFrame:
-        """The moves, each with whether it is a `crossing`."""
-        walled = f"{has_wall('heading', 'vacated')} OR {has_wall(opposite('heading'), 'entered')}"
-        moves = self._look_up(self._moves(), vacated="(pos - stride)", entered="pos")
-        return moves.selectExpr("*", f"coalesce({walled}, false) AS crossing")
-
-    def _look_up(self, rows: DataFrame, **positions: str) -> DataFrame:
-        """Add the maze's `width`, and under each name the code at that position, or null."""
-        rows = rows.drop("width")
-        size = self._panel_size
-
-        def code_at(offset: str) -> str:
-            return f"if({offset} >= 0 AND {offset} < {size}, get(codes, int({offset})), NULL)"
-
-        if not self.layouts.hot and not self._long_paths:
-            panels = self.busy_mazes.replicated(self._panels, "salt").hint("shuffle_hash")
-            codes = named(**{name: code_at(position) for name, position in positions.items()})
-            return rows.join(panels, ["maze_id", "salt"]).select(*rows.columns, "width", *codes)
-
-        for name, position in positions.items():
-            rows = materialize(rows.drop("width").selectExpr("*", f"{position} div {size} AS panel"))
-            rows = (
-                HotKeys(rows, ["maze_id", "panel"])
-                .join(rows, self._panels, listed(["path_id", "step", position]), "left")
-                .selectExpr("*", f"{code_at(f'({position} % {size})')} AS {name}")
-                .drop("panel", "codes")
-            )
-        return rows
+    def _united(self, work: Callable[[Tracer], DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, map(work, self._tracers))

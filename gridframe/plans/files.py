@@ -93,8 +93,9 @@ def upsert_maze_store(
 ) -> DataFrame:
     """Bring a store of current layouts up to date, where a newer good save replaces its maze.
 
-    A new store starts from the valid mazes in `maze_cells`. All files are then merged, dealt
-    into `n_deliveries` that are committed one by one, so that a failure repeats only one.
+    A new store starts from the valid mazes in `maze_cells`. All files are then merged in
+    `n_deliveries` that are committed one by one. The newest go first, so that a save which is
+    already out of date is never written.
     """
     store = MazeStore(spark, output_folder(spark, output_dir))
     store.seed(read_table(spark, tables_dir, "maze_cells"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.operators.layouts import Layouts, regular_layouts
 from gridframe.operators.learning import cross_fitting, heart_models, maze_models
+from gridframe.operators.tiles import tiles_of
 from gridframe.operators.walks import Walks
 from gridframe.runtime import output_folder
 from gridframe.sources.tables import read_table, write_table
@@ -44,5 +45,6 @@ def maze_style_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def maze_difficulty_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rate every maze by an expected solving time, learned from the mazes that people solved."""
-    walks = Walks(read_table(spark, tables_dir, "waypoints"), _layouts(spark, tables_dir))
+    mazes = tiles_of(_layouts(spark, tables_dir))
+    walks = Walks(read_table(spark, tables_dir, "waypoints"), mazes)
     return maze_models.predict_solving_times(walks)

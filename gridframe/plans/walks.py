@@ -10,7 +10,7 @@ from gridframe.sources.tables import read_table
 
 
 def _walks(spark: SparkSession, tables_dir: str) -> walks.Walks:
-    mazes = regular_layouts(read_table(spark, tables_dir, "maze_cells"))
+    mazes = tiles_of(regular_layouts(read_table(spark, tables_dir, "maze_cells")))
     return walks.Walks(read_table(spark, tables_dir, "waypoints"), mazes)
 
 
@@ -49,5 +49,5 @@ def square_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def path_optimality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grade every walkable submission against the true shortest route of its maze."""
     traced = _walks(spark, tables_dir)
-    solved = routes.solve(tiles_of(traced.layouts))
+    solved = routes.solve(traced.tiles)
     return traced.graded(solved.selectExpr("maze_id", "n_moves AS best_moves"))

@@ -58,7 +58,7 @@ class MazeStore:
         """The current squares, with the `file_id` that they came from, if any."""
         stored = self._squares.read()
         heads = self._heads.read().select("maze_id", "stored_in")
-        matched = HotKeys(stored, MAZE_KEY).join(stored, heads, spread_by="pos")
+        matched = HotKeys.of(stored, MAZE_KEY).join(stored, heads, spread_by="pos")
         return matched.where("batch = stored_in").drop("batch", "stored_in")
 
     def report(self) -> DataFrame:

@@ -48,6 +48,6 @@ class RollupJob(StreamJob):
 
     def _parts_of(self, groups: DataFrame) -> DataFrame:
         def of_groups(stored: DataFrame) -> DataFrame:
-            return HotKeys(stored, self.group_key).join(stored, groups, listed(self.part_key))
+            return HotKeys.of(stored, self.group_key).join(stored, groups, listed(self.part_key))
 
         return materialize(self.parts.read(narrow=of_groups))

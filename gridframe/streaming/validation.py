@@ -26,7 +26,7 @@ class GridStatuses(RollupJob):
         return validation.digest(stream)
 
     def roll_up(self, parts: DataFrame) -> DataFrame:
-        assessed = validation.assess_digest(parts, HotKeys(parts, self.group_key))
+        assessed = validation.assess_digest(parts, HotKeys.of(parts, self.group_key))
         return assessed.select("maze_id", "n_squares", "status")
 
 
@@ -67,7 +67,7 @@ class PathStatuses(RollupJob):
             all_aligned=f"bool_and(aligned_inside AND ({joined_up}))",
         )
         return (
-            HotKeys(parts, PATH_KEY)
+            HotKeys.of(parts, PATH_KEY)
             .per_group(parts, with_previous_tail)
             .groupBy(PATH_KEY)
             .agg(*facts)

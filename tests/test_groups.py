@@ -41,7 +41,7 @@ def largest_task_share(rows: DataFrame) -> float:
 
 @pytest.mark.parametrize("name", OPERATIONS)
 def test_split_groups_give_the_rows_of_a_plain_window(rows, name):
-    split = HotKeys(rows, ["key"]).per_group(rows, OPERATIONS[name])
+    split = HotKeys.of(rows, ["key"]).per_group(rows, OPERATIONS[name])
     plain = OPERATIONS[name](rows, Groups(["key"]))
 
     assert rows_of(split, *plain.columns) == rows_of(plain)
@@ -51,7 +51,7 @@ def test_split_groups_give_the_rows_of_a_plain_window(rows, name):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_gives_the_rows_of_a_plain_join(rows, how):
     lookup = rows.sparkSession.range(90).selectExpr("id AS key", "-id AS answer")
-    salted = HotKeys(rows, ["key"]).join(rows, lookup, "place", how)
+    salted = HotKeys.of(rows, ["key"]).join(rows, lookup, "place", how)
     plain = rows.join(lookup, "key", how)
 
     assert rows_of(salted) == rows_of(plain)
@@ -61,21 +61,21 @@ def test_salted_join_gives_the_rows_of_a_plain_join(rows, how):
 def test_a_null_key_can_be_hot(rows):
     unknown = rows.withColumn("key", F.nullifzero("key"))
     lookup = rows.sparkSession.range(90).selectExpr("id AS key", "-id AS answer")
-    joined = HotKeys(unknown, ["key"]).join(unknown, lookup, "place", "left")
+    joined = HotKeys.of(unknown, ["key"]).join(unknown, lookup, "place", "left")
     assert joined.count() == 2000 and largest_task_share(joined) < 0.3
 
 
 def test_hot_keys_beyond_the_list_are_still_processed(rows, monkeypatch):
     monkeypatch.setattr(groups, "MAX_HOT_KEYS", 1)
     all_hot = rows.withColumn("key", F.expr("key % 3"))
-    split = HotKeys(all_hot, ["key"]).per_group(all_hot, OPERATIONS["rank"])
+    split = HotKeys.of(all_hot, ["key"]).per_group(all_hot, OPERATIONS["rank"])
     assert rows_of(split) == rows_of(OPERATIONS["rank"](all_hot, Groups(["key"])))
 
 
 def test_only_keys_above_the_limit_are_hot(rows):
-    by_key = HotKeys(rows, ["key"])
+    by_key = HotKeys.of(rows, ["key"])
     assert by_key and by_key.refined(rows, "value")
-    assert not by_key.refined(rows, "place") and not HotKeys(rows.where("key > 0"), ["key"])
+    assert not by_key.refined(rows, "place") and not HotKeys.of(rows.where("key > 0"), ["key"])
 
 
 def test_a_broadcast_depends_on_a_count(rows, monkeypatch):
