@@ -23,11 +23,6 @@ def bits_below(mask: str, bit: str) -> str:
     return f"({mask} & ~shiftleft(-1L, {bit}))"
 
 
-def highest_bit(mask: str) -> str:
-    """The number of the highest set bit, or null if there is none."""
-    return f"if({mask} = 0, NULL, length(bin({mask})) - 1)"
-
-
 def lowest_bit(mask: str) -> str:
     """The number of the lowest set bit, or null if there is none."""
     return f"if({mask} = 0, NULL, instr(reverse(bin({mask})), '1') - 1)"

@@ -15,7 +15,7 @@ from gridframe.functions.squares import (
     Role,
     is_class,
 )
-from gridframe.operators.groups import Groups, HotKeys
+from gridframe.operators.groups import Groups, HotKeys, thinned
 from gridframe.operators.positions import words_of
 from gridframe.operators.validation import GRID_FACTS, MAZE_KEY, assess_digest, digest
 from gridframe.runtime import materialize, small_table
@@ -50,10 +50,10 @@ def of_class(cells: DataFrame, square_class: str) -> DataFrame:
 
 
 def of_mazes(cells: DataFrame, mazes: DataFrame) -> DataFrame:
-    """The squares of the listed mazes, once each."""
+    """The squares of the listed mazes, once each, with the list's other columns."""
     hot = HotKeys.of(cells, MAZE_KEY)
     squares = hot.without_copies(cells.selectExpr("maze_id", "pos", *SQUARE_COLUMNS), ["pos"])
-    return hot.join(squares, mazes.select(MAZE_KEY), spread_by="pos")
+    return hot.join(squares, mazes, spread_by="pos")
 
 
 def dimensions(cells: DataFrame) -> DataFrame:
@@ -124,8 +124,9 @@ def reindex(cells: DataFrame) -> DataFrame:
         .where("n_entrances = 1 AND n_exits = 1")
         .select("maze_id", "width", "area")
     )
+    records = hot.without_copies(thinned(cells, candidates.select(MAZE_KEY)), ["pos"])
     moved = (
-        hot.join(hot.without_copies(cells, ["pos"]) if hot else cells, candidates, "pos")
+        hot.join(records, candidates, spread_by="pos")
         .where("row_no >= 0 AND col_no >= 0")
         .withColumnsRenamed({"pos": "old_pos", "idx": "old_idx"})
         .selectExpr("*", "row_no * width + col_no AS pos")
@@ -135,6 +136,6 @@ def reindex(cells: DataFrame) -> DataFrame:
         places = mazes.without_copies(rows, ["pos"])
         return mazes.with_totals(places, n_covered="count(*)").where("n_covered = area")
 
-    return hot.per_group(moved, covering).selectExpr(
+    return hot.per_group(hot.computed_once(moved), covering).selectExpr(
         "maze_id", "pos", "old_pos", "old_idx", *SQUARE_COLUMNS[1:]
     )

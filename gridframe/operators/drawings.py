@@ -12,7 +12,8 @@ from gridframe.functions import drawing
 from gridframe.functions.maze_format import codes_of
 from gridframe.functions.sql import first_fault, floor_to, named
 from gridframe.functions.squares import IS_DOOR, border_of, role_of, walls_of
-from gridframe.operators.groups import HotKeys
+from gridframe.operators.cells import of_mazes
+from gridframe.operators.groups import HotKeys, thinned
 from gridframe.operators.layouts import IS_LAST_STRIP, MAZE_SIZE, STRIP_SQUARES, valid_layouts
 from gridframe.operators.ranges import explode_range
 from gridframe.operators.validation import MAZE_KEY
@@ -43,14 +44,14 @@ def drawable_strips(cells: DataFrame) -> DataFrame:
 
     A surplus square is drawn where its record says, which its position does not tell.
     """
-    layouts = valid_layouts(cells)
-    strips = materialize(layouts.strips)
-    overfull = strips.where("start = 0 AND n_squares > width * height").select("maze_id", *MAZE_SIZE)
+    strips = materialize(valid_layouts(cells).strips)
+    sizes = strips.where("start = 0").select("maze_id", *MAZE_SIZE)
+    overfull = sizes.where("n_squares > width * height")
     places = (
-        layouts.hot.join(cells, overfull, spread_by="pos")
+        of_mazes(thinned(cells, overfull.select(MAZE_KEY)), overfull)
         .where("pos >= width * height")
         .groupBy("maze_id", *named(start=floor_to("pos", STRIP_SQUARES)))
-        .agg(*named(places="map_from_entries(collect_set(struct(pos, struct(row_no, col_no))))"))
+        .agg(*named(places="map_from_entries(collect_list(struct(pos, struct(row_no, col_no))))"))
     )
     return strips.join(places, _STRIP_KEY, "left")
 
@@ -111,7 +112,8 @@ def assess_requests(requests: DataFrame, strips: DataFrame) -> DataFrame:
 def requested_strips(assessed: DataFrame, strips: DataFrame) -> DataFrame:
     """A copy of its maze's strips for every granted request, with the request's settings."""
     granted = assessed.where("status = 'OK'")
-    wanted = explode_range(granted, "0", f"(n_squares - 1) div {STRIP_SQUARES}", "strip").selectExpr(
+    last_strip = f"(n_squares - 1) div {STRIP_SQUARES}"
+    wanted = explode_range(granted, "0", last_strip, "strip").selectExpr(
         "request_id", "maze_id", f"strip * {STRIP_SQUARES} AS start", *_DEFAULT_SETTINGS
     )
     return HotKeys.of(wanted, _STRIP_KEY).join(wanted, strips, "request_id", "left")
@@ -134,10 +136,8 @@ def render(strips: DataFrame) -> DataFrame:
     if "places" in strips.columns:
         place = {name: f"coalesce(places[item].{name}, {usual})" for name, usual in place.items()}
     code = "ascii(substring(body, int(greatest(item - start, 0)) + 1, 1))"
-    squares = items.select(
-        "*",
-        *named(code=code, border=border_of("code"), role=role_of("code"), **place, **drawing.CORNER),
-    )
+    square = {"code": code, "border": border_of("code"), "role": role_of("code")}
+    squares = items.select("*", *named(**square, **place, **drawing.CORNER))
     elements = f"""CASE
         WHEN item = {opening} THEN array({_Element.OPENING})
         WHEN item < 0 THEN array({_Element.GRID_LINE})

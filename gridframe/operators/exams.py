@@ -68,54 +68,44 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         BAD_CODE=" OR ".join(f"{numbers[name]} > {top}" for name, top in HIGHEST_CODES.items()),
     )
     values = {name: f"if(status = 'OK', {number}, NULL)" for name, number in numbers.items()}
+    parsed = named(line_no="index + 1L", fields="split(line, ',')", status=status, **values)
     # Rebalancing shares the lines of one large upload among many tasks.
-    return (
-        lines.hint("rebalance")
-        .select("*", *named(line_no="index + 1L", fields="split(line, ',')", status=status, **values))
-        .select("upload_id", "line_no", "line", "status", *COLUMNS)
-    )
+    return lines.hint("rebalance").select("upload_id", *parsed, "line").drop("fields")
 
 
 def profile(exams: DataFrame) -> DataFrame:
     """Gaps, distinct values, range, mean, spread and exact median of every column."""
-    histogram = (
-        distinct_exams(exams)
-        .unpivot([], COLUMNS, "column_name", "value")
-        .selectExpr("*", "1L AS n")
-        .unionByName(
-            exams.sparkSession.range(1, numPartitions=1).selectExpr(
-                f"explode(array({listed(map(repr, COLUMNS))})) AS column_name", "0L AS n"
-            ),
-            allowMissingColumns=True,
-        )
-        .groupBy("column_name", "value")
-        .agg(*named(n_rows="sum(n)"))
-        .selectExpr("*", "if(value IS NULL, 0, n_rows) AS n")
+    counted = distinct_exams(exams).unpivot([], COLUMNS, "column_name", "value")
+    # A count of zero for each column makes all of them appear, also for an empty table.
+    zeros = small_table(
+        exams.sparkSession,
+        [(name, None, 0) for name in COLUMNS],
+        "column_name string, value int, count bigint",
+    )
+    histogram = materialize(
+        counted.groupBy("column_name", "value")
+        .count()
+        .unionByName(zeros)
+        .selectExpr("*", "if(value IS NULL, 0, count) AS n")
     )
-    histogram = materialize(histogram)
-
-    def weighed(rows: DataFrame, columns: Groups) -> DataFrame:
-        rows = with_median_weight(rows, columns, "value", "n")
-        return columns.with_totals(rows, total="sum(double(value) * n)", count="sum(n)")
 
-    squares = "sum(n * pow(value - try_divide(total, count), 2))"
-    return (
-        HotKeys.of(histogram, ["column_name"])
-        .per_group(histogram, weighed)
-        .groupBy("column_name")
-        .agg(
-            *named(
-                n_values="sum(n)",
-                n_null="sum(n_rows - n)",
-                n_distinct="count(value)",
-                min_value="min(value)",
-                max_value="max(value)",
-                mean_value="max(try_divide(total, count))",
-                std_dev=f"sqrt(try_divide({squares}, sum(n) - 1))",
-                median_value=median("value"),
-            )
-        )
+    def with_centres(rows: DataFrame, columns: Groups) -> DataFrame:
+        weighed = with_median_weight(rows, columns, "value", "n")
+        summed = columns.with_totals(weighed, total="sum(double(value) * n)", n_values="sum(n)")
+        return summed.selectExpr("*", "try_divide(total, n_values) AS mean")
+
+    statistics = named(
+        n_values="sum(n)",
+        n_null="sum(count - n)",
+        n_distinct="count(value)",
+        min_value="min(value)",
+        max_value="max(value)",
+        mean_value="max(mean)",
+        std_dev="sqrt(try_divide(sum(n * pow(value - mean, 2)), sum(n) - 1))",
+        median_value=median("value"),
     )
+    centred = HotKeys.of(histogram, ["column_name"]).per_group(histogram, with_centres)
+    return centred.groupBy("column_name").agg(*statistics)
 
 
 def rates_by_factor(exams: DataFrame) -> DataFrame:

@@ -82,7 +82,8 @@ def newest_accepted(files: DataFrame) -> DataFrame:
 def in_deliveries(files: DataFrame, n_deliveries: int) -> list[DataFrame]:
     """Cut all files into deliveries of about equal size by their age, the newest first."""
     shares = listed(f"{number} / {n_deliveries}" for number in range(n_deliveries))
-    (cuts,) = files.selectExpr(f"percentile_approx(unix_micros(modified_at), array({shares}))").first()
+    quantiles = f"percentile_approx(unix_micros(modified_at), array({shares}))"
+    (cuts,) = files.selectExpr(quantiles).first()
     deliveries = []
     for cut_time in reversed(cuts[1:] if cuts else []):
         deliveries.append(files.where(f"modified_at > timestamp_micros({cut_time})"))

@@ -94,10 +94,9 @@ def safest_routes(tiles: Tiles) -> DataFrame:
     fires = Label("n_fires", _FROM_ENTRANCE.start, cheapest_routes, _entering(Role.FIRE))
     bushes = _tie_break(fires, "n_bushes", _entering(Role.BUSH))
     moves = _tie_break(bushes, "n_moves", _FROM_ENTRANCE.costs)
-    return (
-        label_squares(tiles, _FROM_ENTRANCE, fires, bushes, moves)
-        .where(f"{IS_EXIT} AND distance IS NOT NULL")
-        .selectExpr("maze_id", "n_fires", "n_bushes", "n_moves", "n_moves - distance AS extra_moves")
+    squares = label_squares(tiles, _FROM_ENTRANCE, fires, bushes, moves)
+    return squares.where(f"{IS_EXIT} AND distance IS NOT NULL").selectExpr(
+        "maze_id", "n_fires", "n_bushes", "n_moves", "n_moves - distance AS extra_moves"
     )
 
 

@@ -28,9 +28,14 @@ _SHARES_PER_TASK = 4
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a narrow, stored table for broadcast if a count allows it, else for a shuffle join."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored.hint("merge")
+def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a coming join the rows that match none of the `keys`, if those are few.
+
+    Few keys are broadcast and filter the scan. With more, all rows are left for the join.
+    """
+    if keys.count() > MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
 def _over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
@@ -181,16 +186,19 @@ class HotKeys:
     _table: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find the hot keys of `rows`. This runs a job, which reads only the key columns."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], size: str = "count(*)") -> "HotKeys":
+        """Find the hot keys of `rows`. This runs a job, which reads only the key columns.
+
+        `size` is the aggregate that counts a key's rows, for tables that hold them packed.
+        """
         spark = rows.sparkSession
         limit = max_group_rows(spark)
-        n_tasks = f"int(least(ceil(count / {limit}), {shuffle_partitions(spark)}))"
+        n_tasks = f"int(least(ceil(size / {limit}), {shuffle_partitions(spark)}))"
         largest = (
             rows.groupBy(*keys)
-            .count()
-            .where(f"count > {limit}")
-            .orderBy(F.expr("-count"))
+            .agg(*named(size=size))
+            .where(f"size > {limit}")
+            .orderBy(F.desc("size"))
             .limit(MAX_HOT_KEYS)
             .selectExpr(
                 *(f"{key} AS _hot_{key}" for key in keys),

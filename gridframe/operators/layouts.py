@@ -24,7 +24,7 @@ from gridframe.functions.squares import (
 )
 from gridframe.operators.groups import Groups, HotKeys
 from gridframe.operators.validation import GRID_FACTS, GRID_STATUS, MAZE_KEY, digest, with_size
-from gridframe.runtime import max_group_rows
+from gridframe.runtime import materialize
 
 STRIP_SQUARES = WORD_BITS
 MAZE_SIZE = ["width", "height", "n_squares"]
@@ -77,11 +77,14 @@ def _layouts(cells: DataFrame, condition: str) -> Layouts:
         )
 
     hot = HotKeys.of(cells, MAZE_KEY)
-    strips = hot.computed_once(hot.per_group(digest(placed, **octets), accepted_strips))
-    if hot and strips.where(f"n_squares > {max_group_rows(cells.sparkSession)}").isEmpty():
-        # The hot mazes were rejected, or were only large by their copies.
-        return Layouts(Groups(MAZE_KEY).spread(strips, ["start"]), HotKeys(MAZE_KEY))
-    return Layouts(strips, hot)
+    strips = hot.per_group(digest(placed, **octets), accepted_strips)
+    if not hot:
+        return Layouts(strips, hot)
+    # A hot maze may have been rejected, or may have been large only by its copies.
+    strips = materialize(strips)
+    large = HotKeys.of(strips, MAZE_KEY, size="max(n_squares)")
+    spread = large.per_group(strips, lambda part, mazes: mazes.spread(part, ["start"]))
+    return Layouts(spread, large)
 
 
 def unpack(strips: DataFrame) -> DataFrame:

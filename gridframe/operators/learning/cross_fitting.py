@@ -50,7 +50,7 @@ def cross_predict(
 
 
 def binary_metrics(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the accuracy and the exact area under the ROC curve of `probability` for `target`."""
+    """Per key, accuracy and exact area under the ROC curve of `probability` for `target`."""
     levels = materialize(
         scored.groupBy(*keys, "probability").agg(
             *named(positives="count_if(target = 1)", negatives="count_if(target = 0)")

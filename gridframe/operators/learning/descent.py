@@ -25,11 +25,16 @@ SCHEDULES: dict[str, Callable[[int], float]] = {
     "step": lambda t: 0.01 * 0.5 ** (t // 25),
 }
 
+# A gradient this much smaller than the first one is taken as zero.
 _ROUNDING_NOISE = 1e-13
+
+# Averaging is only as good as each shard is typical, and a small table still needs many updates.
 _MIN_SHARD_ROWS = 50_000
 _MIN_EPOCH_UPDATES = 4_000
-_MAX_EPOCHS = 30
+
+# Epochs go on while they lower the loss by more than this share.
 _SETTLED_GAIN = 2e-4
+_MAX_EPOCHS = 30
 
 
 class SquaredLoss:
@@ -51,6 +56,10 @@ class SquaredLoss:
         """The gradient over all rows."""
         return 2 * (self.gram @ parameters - self.pull)
 
+    def best_rate(self, gradient: np.ndarray) -> float:
+        """The rate at which a step against the gradient lowers the loss most."""
+        return (gradient @ gradient) / (2 * gradient @ self.gram @ gradient)
+
 
 def scheduled_descent(rows: DataFrame, x: str, y: str, n_updates: int = 100) -> DataFrame:
     """The line and its loss after each update of batch gradient descent, per schedule."""
@@ -77,7 +86,7 @@ def steepest_descent(
         for t in range(n_updates):
             gradient = loss.gradient(parameters)
             if np.linalg.norm(gradient) > _ROUNDING_NOISE * np.linalg.norm(loss.pull):
-                parameters -= gradient * (gradient @ gradient) / (2 * gradient @ loss.gram @ gradient)
+                parameters -= loss.best_rate(gradient) * gradient
             # At the optimum, rounding alone could make the loss seem to rise.
             least = min(least, loss(parameters))
             trace.append((t + 1, *parameters, least))
@@ -133,7 +142,9 @@ def _shard_learner(
     centre, scales = moments.means[:-1].astype(float), moments.scales[:-1]
 
     def learn(shard: pa.Table) -> pa.Table:
-        values = np.column_stack(shard.sort_by([(name, "ascending") for name in shard.schema.names]))
+        values = np.column_stack(shard.columns)
+        # Sorted, so that a repeated task draws the same batches.
+        values = values[np.lexsort(values.T)]
         design = np.column_stack([np.ones(len(values)), (values[:, 1:-1] - centre) * scales])
         # Small enough to stay stable on a batch that holds the shard's worst outlier.
         rate = 0.25 / (len(start) + (design**2).sum(axis=1).max() / batch_size)
@@ -145,7 +156,8 @@ def _shard_learner(
             errors = design[drawn] @ iterates[-1] - values[drawn, -1]
             iterates.append(iterates[-1] - rate * 2 * errors @ design[drawn] / batch_size)
         learned = np.mean(iterates[n_updates // 2 :], axis=0)
-        return pa.table({"term": range(len(start)), "value": learned, "n": [len(values)] * len(start)})
+        weight = np.full(len(start), len(values))
+        return pa.table({"term": range(len(start)), "value": learned, "n": weight})
 
     return learn
 

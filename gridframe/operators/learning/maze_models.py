@@ -138,7 +138,8 @@ def predict_solving_times(walks: Walks) -> DataFrame:
     mazes = in_fixed_order(
         with_features(layouts, list(_DIFFICULTY_FEATURES))
         .join(observed, "maze_id", "left")
-        .selectExpr("maze_id", "fold", "features", "observed_seconds", "ln(observed_seconds) AS label"),
+        .select("maze_id", "fold", "features", "observed_seconds")
+        .withColumn("label", F.ln("observed_seconds")),
         "maze_id",
     )
     # A model of very few mazes can extrapolate so far that the time would overflow or vanish.

@@ -24,7 +24,8 @@ class Moments:
     @property
     def scales(self) -> np.ndarray:
         """What standardises each centred column: one over its deviation, or 0 if it is constant."""
-        return np.array([1 / sqrt(spread) if spread else 0 for spread in self.covariance.diagonal()])
+        variances = self.covariance.diagonal()
+        return np.array([1 / sqrt(variance) if variance else 0 for variance in variances])
 
 
 def moments_of(rows: DataFrame, columns: Sequence[str]) -> Moments | None:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gridframe.functions.squares import SQUARE_COLUMNS
-from gridframe.operators.groups import HotKeys, broadcast_if_small
+from gridframe.operators.groups import HotKeys, thinned
 from gridframe.operators.positions import lengths
 from gridframe.runtime import materialize
 
@@ -15,30 +15,22 @@ def look_up(probes: DataFrame, squares: DataFrame, keys: Sequence[str], position
 
     A negative `i` counts from the end. A probe without an answer has `found` false.
     """
-    place = [*keys, position]
-    probes = probes.select("probe_id", *keys, "i").distinct()
-    sized = HotKeys.of(probes, keys).join(
-        probes, lengths(squares, keys, position, "length"), "probe_id", "left"
-    )
-    wanted = materialize(
-        sized.selectExpr(
-            "probe_id",
-            *keys,
-            f"CASE WHEN i >= 0 THEN i WHEN i >= -length THEN i + length END AS {position}",
-        )
-    )
-    answers = (
-        squares.selectExpr(*place, *SQUARE_COLUMNS)
-        .distinct()
-        .join(broadcast_if_small(wanted.select(place).distinct()), place, "left_semi")
+    busy = HotKeys.of(probes, keys)
+    sized = busy.join(
+        probes.select("probe_id", *keys, "i").distinct(),
+        lengths(squares, keys, position, "length"),
+        spread_by="probe_id",
+        how="left",
     )
-    return (
-        HotKeys.of(wanted, place)
-        .join(wanted, answers, "probe_id", "left")
-        .selectExpr(
-            "probe_id",
-            "role IS NOT NULL AS found",
-            f"if(found, {position}, NULL) AS {position}",
-            *answers.columns[len(place) :],
-        )
+    wrapped = "CASE WHEN i >= 0 THEN i WHEN i >= -length THEN i + length END"
+    wanted = materialize(sized.selectExpr("probe_id", *keys, f"{wrapped} AS {position}"))
+
+    place = [*keys, position]
+    answers = thinned(squares, wanted.select(place)).selectExpr(*place, *SQUARE_COLUMNS).distinct()
+    answered = busy.refined(wanted, position).join(wanted, answers, "probe_id", "left")
+    return answered.selectExpr(
+        "probe_id",
+        "role IS NOT NULL AS found",
+        f"if(found, {position}, NULL) AS {position}",
+        *answers.drop(*place).columns,
     )

@@ -35,7 +35,9 @@ def fingerprints(strips: DataFrame) -> DataFrame:
     square = "if(transpose, x, y), if(transpose, y, x), borders[border], role"
     return (
         unpack(strips)
-        .selectExpr("*", f"inline(array({symmetries})) AS (flip_rows, flip_cols, transpose, borders)")
+        .selectExpr(
+            "*", f"inline(array({symmetries})) AS (flip_rows, flip_cols, transpose, borders)"
+        )
         .selectExpr(
             "*",
             "if(flip_rows, height - 1 - row_no, row_no) AS y",

@@ -33,6 +33,10 @@ def mismatches(waypoints: DataFrame, cells: DataFrame) -> DataFrame:
         WRONG_ROLE=f"{ROLE_OR_NONE} != true_role",
     )
     busy_squares = HotKeys.of(waypoints, MAZE_KEY).refined(waypoints, "idx")
+    if busy_squares:
+        # No salt can tell the copies of one waypoint apart, so they are merged first.
+        ordinary, busy = busy_squares.split(waypoints)
+        waypoints = ordinary.unionByName(busy.distinct())
     compared = busy_squares.join(waypoints, records, "path_id, step", "left")
     reasons = compared.selectExpr(*waypoints.columns, f"{reason} AS reason")
     return reasons.where("reason != 'OK'").distinct()
@@ -140,7 +144,8 @@ class Walks:
 
         def per_path_and_square(tracer: Tracer) -> DataFrame:
             moves = tracer.moves_with_squares().select(*tracer.path_key, "pos", "crossing")
-            counted = tracer.per_path(moves, unless_blocked).groupBy(*tracer.path_key, "pos").count()
+            walked = tracer.per_path(moves, unless_blocked)
+            counted = walked.groupBy(*tracer.path_key, "pos").count()
             return counted.select("maze_id", "pos", "count")
 
         visits = materialize(

@@ -6,7 +6,7 @@ from gridframe.operators import exams
 from gridframe.operators.learning import descent, regression
 from gridframe.runtime import materialize, output_folder
 from gridframe.sources.folders import read_numbered_files, unpack_to_folder
-from gridframe.sources.tables import read_table, write_table
+from gridframe.sources.tables import read_table, write_tables
 
 _RESPONSE = "max_heart_rate"
 _PREDICTORS = {"w_age": "age", "w_pressure": "blood_pressure", "w_cholesterol": "cholesterol"}
@@ -34,8 +34,11 @@ def load_heart_files(
     found = read_numbered_files(register, f"{folder}/inbox", "upload_id", ".csv")
 
     lines = materialize(exams.parse_uploads(found))
-    write_table(lines.where("status = 'OK'").drop("line", "status"), folder, "exams")
-    write_table(lines.where("status != 'OK'").drop(*exams.COLUMNS), folder, "quarantine")
+    write_tables(
+        folder,
+        exams=lines.where("status = 'OK'").drop("line", "status"),
+        quarantine=lines.where("status != 'OK'").select("upload_id", "line_no", "line", "status"),
+    )
     return lines.drop("line")
 
 

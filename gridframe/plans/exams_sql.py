@@ -75,7 +75,7 @@ together AS (
     SELECT a.name AS column_a, b.name AS column_b, a.value AS x, b.value AS y
     FROM measured a JOIN measured b USING (exam_id)
 ),
-pairs AS (SELECT a.name AS column_a, b.name AS column_b FROM names a JOIN names b ON a.name < b.name)
+pairs (column_a, column_b) AS (SELECT a.name, b.name FROM names a JOIN names b ON a.name < b.name)
 SELECT column_a, column_b, count(x) AS n_exams,
     if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS correlation
 FROM pairs LEFT JOIN together USING (column_a, column_b) GROUP BY column_a, column_b

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridframe.operators import files, layouts
 from gridframe.runtime import materialize, output_folder
 from gridframe.sources.folders import read_numbered_files, unpack_to_folder, write_files
-from gridframe.sources.tables import read_table, write_table
+from gridframe.sources.tables import read_table, write_table, write_tables
 from gridframe.stores.daily_ingest import DailyIngest
 from gridframe.stores.maze_store import MazeStore
 
@@ -26,8 +26,8 @@ def load_grids(spark: SparkSession, tables_dir: str, output_dir: str | None = No
     found = read_numbered_files(register, f"{folder}/inbox", "file_id", ".maze")
 
     decoded = materialize(files.decode(found))
-    write_table(files.squares_of(decoded.where(files.ACCEPTED)), folder, "squares")
-    write_table(files.rejected(decoded), folder, "quarantine")
+    accepted = decoded.where(files.ACCEPTED)
+    write_tables(folder, squares=files.squares_of(accepted), quarantine=files.rejected(decoded))
     sizes = (f"if({files.ACCEPTED}, {name}, NULL) AS {name}" for name in layouts.MAZE_SIZE)
     return decoded.selectExpr("file_id", "maze_id", "status", *sizes)
 
@@ -68,7 +68,8 @@ def write_grids(spark: SparkSession, tables_dir: str, output_dir: str | None = N
     """Export each valid maze as `mazes/<maze_id>.maze`, and report the files' sizes and digests."""
     valid = layouts.valid_layouts(read_table(spark, tables_dir, "maze_cells"))
     folder = f"{output_folder(spark, output_dir)}/mazes"
-    return write_files(layouts.encode_in_chunks(valid.strips), folder, "maze_id", ".maze", ["start"])
+    chunks = layouts.encode_in_chunks(valid.strips)
+    return write_files(chunks, folder, "maze_id", ".maze", order=["start"])
 
 
 def repack_maze_files(

@@ -27,7 +27,8 @@ exits AS (
     FROM passages
 ),
 trails AS (
-    SELECT maze_id, pos AS from_pos, side, pos AS came_from, next_pos AS to_pos, 1::BIGINT AS n_moves
+    SELECT maze_id, pos AS from_pos, side, pos AS came_from, next_pos AS to_pos,
+        1::BIGINT AS n_moves
     FROM exits WHERE is_node
     UNION ALL
     SELECT t.maze_id, from_pos, t.side, to_pos, next_pos, n_moves + 1

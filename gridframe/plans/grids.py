@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridframe.operators import cells, layouts, lookups, symmetry, validation, walls
 from gridframe.operators.tiles import tiles_of
 from gridframe.runtime import materialize, output_folder
-from gridframe.sources.tables import read_table, write_table
+from gridframe.sources.tables import read_table, write_tables
 
 
 def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -13,7 +13,7 @@ def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grid_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every valid maze's size, entrance, exit, and numbers of corners, dead ends and crossings."""
+    """Every valid maze's size, entrance, exit, and its corners, dead ends and intersections."""
     return layouts.summarise(layouts.valid_layouts(_cells(spark, tables_dir)).strips)
 
 
@@ -27,8 +27,11 @@ def validate_grids(
     folder, records = output_folder(spark, output_dir), _cells(spark, tables_dir)
     register = read_table(spark, tables_dir, "mazes")
     statuses = materialize(validation.grid_statuses(records, register))
-    write_table(cells.of_mazes(records, statuses.where("status = 'OK'")), folder, "squares")
-    write_table(statuses.where("status != 'OK'"), folder, "quarantine")
+    write_tables(
+        folder,
+        squares=cells.of_mazes(records, statuses.where("status = 'OK'").select("maze_id")),
+        quarantine=statuses.where("status != 'OK'"),
+    )
     return statuses
 
 
@@ -38,7 +41,7 @@ def conform_cells(spark: SparkSession, tables_dir: str, output_dir: str | None =
     Writes the malformed records to the table `quarantine`.
     """
     records = _cells(spark, tables_dir)
-    write_table(cells.malformed(records), output_folder(spark, output_dir), "quarantine")
+    write_tables(output_folder(spark, output_dir), quarantine=cells.malformed(records))
     return cells.conform(records)
 
 
@@ -48,7 +51,7 @@ def reindex_grids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each maze's squares are numbered 0 to n - 1 in order, and where they first are not."""
+    """Whether each maze's squares are numbered from 0 in order, and where they first are not."""
     return validation.check_indices(_cells(spark, tables_dir))
 
 

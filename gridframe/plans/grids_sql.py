@@ -122,7 +122,8 @@ ROLE_CLASS_CENSUS = f"""
 WITH {SQUARES},
 kinds AS (
     SELECT maze_id,
-        ['NONE', 'FIRE', 'BUSH', 'ENTRANCE', 'EXIT', 'EXTERIOR', 'REWARD', 'WALL'][role + 1] AS name,
+        ['NONE', 'FIRE', 'BUSH', 'ENTRANCE', 'EXIT', 'EXTERIOR', 'REWARD', 'WALL'][role + 1]
+            AS name,
         CASE WHEN border IN (5, 6, 9, 10) THEN 'corner' WHEN bit_count(border) = 3 THEN 'dead_end'
              WHEN bit_count(border) < 2 THEN 'intersection' ELSE 'other' END AS class
     FROM squares WHERE well_formed
@@ -158,7 +159,8 @@ points AS (
 turned AS (
     SELECT maze_id, sy, sx, swap,
         list_sort(list([if(swap, sx * x, sy * y), if(swap, sy * y, sx * x), mark])) AS layout
-    FROM points, (VALUES (1), (-1)) a(sy), (VALUES (1), (-1)) b(sx), (VALUES (true), (false)) c(swap)
+    FROM points, (VALUES (1), (-1)) a(sy), (VALUES (1), (-1)) b(sx),
+        (VALUES (true), (false)) c(swap)
     GROUP BY maze_id, sy, sx, swap
 ),
 forms AS (

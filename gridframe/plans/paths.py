@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.operators import lookups, paths
 from gridframe.runtime import materialize, output_folder
-from gridframe.sources.tables import read_table, write_table
+from gridframe.sources.tables import read_table, write_tables
 
 
 def _waypoints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,8 +21,11 @@ def validate_paths(
     folder, waypoints = output_folder(spark, output_dir), _waypoints(spark, tables_dir)
     register = read_table(spark, tables_dir, "solutions")
     statuses = materialize(paths.path_statuses(waypoints, register).drop("n_waypoints"))
-    write_table(paths.of_paths(waypoints, statuses.where("status = 'OK'")), folder, "waypoints")
-    write_table(statuses.where("status != 'OK'"), folder, "quarantine")
+    write_tables(
+        folder,
+        waypoints=paths.of_paths(waypoints, statuses.where("status = 'OK'")),
+        quarantine=statuses.where("status != 'OK'"),
+    )
     return statuses
 
 

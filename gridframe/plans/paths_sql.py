@@ -62,11 +62,9 @@ GROUP BY maze_id, path_id, duration_us
 SIMPLIFY_PATHS = f"""
 WITH {PATHS},
 kept AS (
-    SELECT * FROM accepted_steps WHERE previous_step IS NULL OR down != 0 OR across != 0
-    QUALIFY coalesce(
-        2 * sign(down) + sign(across)
-            != lead(2 * sign(down) + sign(across)) OVER (PARTITION BY maze_id, path_id ORDER BY step),
-        true)
+    SELECT *, 2 * sign(down) + sign(across) AS way
+    FROM accepted_steps WHERE previous_step IS NULL OR way != 0
+    QUALIFY coalesce(way != lead(way) OVER (PARTITION BY maze_id, path_id ORDER BY step), true)
 )
 SELECT maze_id, path_id,
     row_number() OVER (PARTITION BY maze_id, path_id ORDER BY step) - 1 AS new_step,
@@ -84,5 +82,6 @@ SELECT maze_id, count(*) AS n_paths, count(DISTINCT route) AS n_routes FROM rout
 """
 
 PATH_LENGTHS_BY_STATUS = f"""
-WITH {PATHS} SELECT status, list(n_waypoints ORDER BY n_waypoints) AS lengths FROM paths GROUP BY ALL
+WITH {PATHS}
+SELECT status, list(n_waypoints ORDER BY n_waypoints) AS lengths FROM paths GROUP BY ALL
 """

@@ -49,7 +49,8 @@ regular_squares AS (SELECT * FROM valid_squares WHERE is_regular)"""
 
 SIDES = """
 sides (side, wall, facing_wall, down, across) AS (
-    VALUES ('TOP', 1, 2, -1, 0), ('BOTTOM', 2, 1, 1, 0), ('LEFT', 4, 8, 0, -1), ('RIGHT', 8, 4, 0, 1)
+    VALUES ('TOP', 1, 2, -1, 0), ('BOTTOM', 2, 1, 1, 0),
+        ('LEFT', 4, 8, 0, -1), ('RIGHT', 8, 4, 0, 1)
 )"""
 
 PASSAGES = f"""{GRIDS}, {SIDES},
@@ -147,7 +148,8 @@ matched AS (
     SELECT w.maze_id, w.path_id, w.step,
         CASE WHEN w.maze_id NOT IN (SELECT maze_id FROM squares) THEN 'UNKNOWN_MAZE'
              WHEN s.pos IS NULL THEN 'NO_SUCH_SQUARE'
-             WHEN NOT coalesce(w.row_no = s.row_no AND w.col_no = s.col_no, false) THEN 'WRONG_PLACE'
+             WHEN NOT coalesce(w.row_no = s.row_no AND w.col_no = s.col_no, false)
+                THEN 'WRONG_PLACE'
              WHEN NOT coalesce(w.border = s.border, false) THEN 'WRONG_BORDER'
              WHEN w.role != s.role THEN 'WRONG_ROLE' END AS reason
     FROM steps w LEFT JOIN squares s ON w.maze_id = s.maze_id AND w.idx = s.pos

@@ -15,7 +15,7 @@ def _walks(spark: SparkSession, tables_dir: str) -> walks.Walks:
 
 
 def foreign_waypoints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The waypoints that are not squares of their path's maze, which the path check lets through."""
+    """The waypoints that are not squares of their maze, which the path check lets through."""
     return walks.foreign_waypoints(
         read_table(spark, tables_dir, "waypoints"), read_table(spark, tables_dir, "maze_cells")
     )

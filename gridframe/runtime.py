@@ -28,6 +28,8 @@ def build_session(
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # The jobs share many stages; the default of 100 would compile them again and again.
+        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
@@ -41,8 +43,9 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session runs after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks that the session allows after a shuffle."""
+    before_merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return int(before_merging or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -65,13 +65,13 @@ def write_files(
 
 
 def unpack_to_folder(archive: DataFrame, folder: str, key: str, suffix: str) -> None:
-    """Lay out a table of `content` as one file per `key`, in subfolders that can be listed apart."""
+    """Lay out a table of `content` as one file per `key`, in subfolders to be listed apart."""
     contents = archive.select(key, "content").distinct()
     write_files(contents, folder, key, suffix, n_subfolders=_ARCHIVE_SUBFOLDERS)
 
 
 def read_numbered_files(register: DataFrame, folder: str, key: str, suffix: str) -> DataFrame:
-    """Add its `content` to each row of `register` that has a file `<key><suffix>` below `folder`."""
+    """Add `content` to each row of `register` that has a file `<key><suffix>` below `folder`."""
     number = f"try_cast(left(file_name, length(file_name) - {len(suffix)}) AS bigint)"
     listing = list_files(register.sparkSession, folder).where(F.col("file_name").endswith(suffix))
     numbered = listing.selectExpr(f"{number} AS {key}", "path").hint("merge")

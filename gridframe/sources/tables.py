@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridframe.runtime import side_by_side
+
 _SQUARE = "idx bigint, row_no bigint, col_no bigint, border int, role int"
 
 SCHEMAS = {
@@ -46,3 +48,9 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     path = f"{folder}/{name}"
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_tables(folder: str, **tables: DataFrame) -> None:
+    """Store several tables in `folder` at the same time, each under its keyword."""
+    spark = next(iter(tables.values())).sparkSession
+    side_by_side(spark, lambda name: write_table(tables[name], folder, name), tables)

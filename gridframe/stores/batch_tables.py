@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.functions.sql import listed, named
+from gridframe.runtime import small_table
 from gridframe.sources.filesystem import finished_subfolders
 
 
@@ -37,11 +38,16 @@ class BatchTable:
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all, with their `batch` number."""
         chosen = self.batches() if batches is None else batches
-        reader = self.spark.read.schema(f"{self.schema}, batch bigint")
-        if chosen:
-            reader = reader.option("basePath", self.path)
+        schema = f"{self.schema}, batch bigint"
+        if not chosen:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/batch={batch}" for batch in chosen))
 
+    def unseen(self, rows: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
+        """Those of `rows` whose keys are in none of the batches `before` the given one."""
+        return rows.join(self.read(self.batches(before)), list(keys), "left_anti")
+
 
 class KeyedTable:
     """A table with one current row per key.

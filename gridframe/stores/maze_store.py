@@ -11,7 +11,9 @@ from gridframe.operators.validation import MAZE_KEY, valid_grids
 from gridframe.runtime import materialize
 from gridframe.stores.batch_tables import BatchTable, KeyedTable
 
-_HEADS_SCHEMA = "maze_id bigint, modified_at timestamp, file_id bigint, seeded boolean, stored_in bigint"
+_HEADS_SCHEMA = """
+    maze_id bigint, modified_at timestamp, file_id bigint, seeded boolean, stored_in bigint"""
+_OUTCOME = "CASE WHEN file_id IS NULL THEN 'KEPT' WHEN seeded THEN 'REPLACED' ELSE 'ADDED' END"
 
 
 class MazeStore:
@@ -31,9 +33,10 @@ class MazeStore:
         if self._heads.next_batch() > 0:
             return
         mazes = materialize(valid_grids(cells).select(MAZE_KEY))
+        no_file, no_time = "bigint(NULL) AS file_id", "timestamp_micros(NULL) AS modified_at"
         self._commit(
-            cell_ops.of_mazes(cells, mazes).selectExpr("bigint(NULL) AS file_id", "*"),
-            mazes.select("*", *named(modified_at="timestamp_micros(NULL)", file_id="bigint(NULL)", seeded="true")),
+            cell_ops.of_mazes(cells, mazes).selectExpr(no_file, "*"),
+            mazes.selectExpr("*", no_time, no_file, "true AS seeded"),
         )
 
     def merge(self, files: DataFrame) -> int:
@@ -69,9 +72,8 @@ class MazeStore:
             .groupBy("maze_id", *named(stored_in="batch"))
             .agg(*named(n_squares="count(*)", checksum=checksum))
         )
-        outcome = "CASE WHEN file_id IS NULL THEN 'KEPT' WHEN seeded THEN 'REPLACED' ELSE 'ADDED' END"
         return versions.join(self._heads.read(), ["maze_id", "stored_in"]).selectExpr(
-            "maze_id", "file_id", f"{outcome} AS outcome", "n_squares", "checksum"
+            "maze_id", "file_id", f"{_OUTCOME} AS outcome", "n_squares", "checksum"
         )
 
     def _commit(self, squares: DataFrame, heads: DataFrame) -> None:

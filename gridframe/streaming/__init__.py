@@ -1,5 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as rows arrive.
 
 Rows may come any number of times and arbitrarily late, and all of them count exactly once, so no
-job uses a watermark. State lives in RocksDB and is bounded by disk, not by memory.
+job uses a watermark. Nor does any use a streaming `dropDuplicates`, which would send all copies of
+a row to one task; copies are merged by aggregates, before the shuffle. State lives in RocksDB and
+in the stored tables, and is bounded by disk, not by memory.
 """

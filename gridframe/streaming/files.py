@@ -5,69 +5,68 @@ from pyspark.sql import DataFrame, SparkSession
 from gridframe.functions.sql import listed, named
 from gridframe.operators import files
 from gridframe.operators.validation import MAZE_KEY
-from gridframe.runtime import materialize
-from gridframe.stores.batch_tables import BatchTable, KeyedTable
+from gridframe.runtime import materialize, side_by_side
+from gridframe.stores.batch_tables import BatchTable
 from gridframe.streaming.job import StreamJob
+from gridframe.streaming.rollup import RollupJob
 
 
 class FileIngest(StreamJob):
-    """Appends accepted files' squares and rejected files' records, and tallies the statuses."""
+    """Appends accepted files' squares and rejected files' records, and tallies the statuses.
 
-    output_mode = "append"
+    A ledger of the files seen so far tells new files from repeated ones.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.squares = BatchTable(spark, f"{folder}/squares", files.SQUARES_SCHEMA)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", files.REJECTED_SCHEMA)
-        self._tally = BatchTable(
+        self._ledger = BatchTable(
             spark,
-            f"{folder}/tally",
-            "status string, n_files bigint, n_bytes bigint, n_squares bigint",
+            f"{folder}/ledger",
+            "file_id bigint, status string, n_bytes bigint, n_squares bigint",
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return files.assess(stream)
-
     def store(self, rows: DataFrame, batch: int) -> None:
-        assessed = materialize(rows)
-        self.squares.write(files.squares_of(assessed.where(files.ACCEPTED)), batch)
-        self.quarantine.write(files.rejected(assessed), batch)
-        counts = named(
+        new = materialize(self._ledger.unseen(files.assess(rows), ["file_id"], before=batch))
+        additions = {
+            self.squares: files.squares_of(new.where(files.ACCEPTED)),
+            self.quarantine: files.rejected(new),
+            self._ledger: new.select("file_id", "status", "n_bytes", "n_squares"),
+        }
+        side_by_side(self.spark, lambda table: table.write(additions[table], batch), additions)
+
+    def report(self) -> DataFrame:
+        tally = named(
             n_files="count(*)",
             n_bytes="sum(n_bytes)",
             n_squares=f"sum(if({files.ACCEPTED}, n_squares, 0))",
         )
-        self._tally.write(assessed.groupBy("status").agg(*counts), batch)
-
-    def report(self) -> DataFrame:
-        totals = {name: f"sum({name})" for name in ("n_files", "n_bytes", "n_squares")}
-        return self._tally.read().groupBy("status").agg(*named(**totals))
+        return self._ledger.read().groupBy("status").agg(*tally)
 
 
-class CurrentMazes(StreamJob):
+class CurrentMazes(RollupJob):
     """Keeps each maze's newest accepted save, and how many accepted saves it has."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        schema = """
-            maze_id bigint, file_id bigint, modified_at timestamp, width bigint, height bigint,
-            n_saves bigint"""
-        self._mazes = KeyedTable(spark, f"{folder}/current_mazes", schema, MAZE_KEY)
+    group_key = MAZE_KEY
+    part_key = [*MAZE_KEY, "file_id"]
+    part_schema = """
+        maze_id bigint, file_id bigint, modified_at timestamp, width bigint, height bigint,
+        accepted boolean"""
+    result_schema = """
+        maze_id bigint, file_id bigint, modified_at timestamp, width bigint, height bigint,
+        n_saves bigint"""
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        save = [*files.SAVE_ORDER, "width", "height"]
+        facts = {name: f"max({name})" for name in ("modified_at", "width", "height")}
+        saves = files.decode(stream).groupBy(self.part_key)
+        return saves.agg(*named(**facts, accepted=f"bool_or({files.ACCEPTED})"))
+
+    def roll_up(self, parts: DataFrame) -> DataFrame:
+        newest = f"max(struct({listed(files.SAVE_ORDER)}, width, height))"
         return (
-            files.decode(stream)
-            .select("maze_id", "status", *save)
-            .dropDuplicates(["file_id"])
-            .where(files.ACCEPTED)
-            .groupBy("maze_id")
-            .agg(*named(newest=f"max(struct({listed(save)}))", n_saves="count(*)"))
+            parts.where("accepted")
+            .groupBy(self.group_key)
+            .agg(*named(newest=newest, n_saves="count(*)"))
             .select("maze_id", "newest.*", "n_saves")
         )
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        self._mazes.upsert(rows, batch)
-
-    def report(self) -> DataFrame:
-        return self._mazes.read()

@@ -23,15 +23,13 @@ class StreamJob(ABC):
     over whatever the first attempt left. Nothing is therefore lost or counted twice.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The stateful part of the job."""
+        """The part of the job whose state Spark keeps, if any."""
+        return stream
 
     @abstractmethod
     def store(self, rows: DataFrame, batch: int) -> None:
@@ -45,7 +43,7 @@ class StreamJob(ABC):
         """Start or resume the job; `trigger` is as in `DataStreamWriter.trigger`."""
         writer = (
             self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.store)
         )

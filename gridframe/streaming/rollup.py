@@ -6,7 +6,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.functions.sql import listed
-from gridframe.operators.groups import HotKeys
+from gridframe.operators.groups import HotKeys, thinned
 from gridframe.runtime import materialize
 from gridframe.stores.batch_tables import KeyedTable
 from gridframe.streaming.job import StreamJob
@@ -48,6 +48,7 @@ class RollupJob(StreamJob):
 
     def _parts_of(self, groups: DataFrame) -> DataFrame:
         def of_groups(stored: DataFrame) -> DataFrame:
-            return HotKeys.of(stored, self.group_key).join(stored, groups, listed(self.part_key))
+            likely = thinned(stored, groups)
+            return HotKeys.of(likely, self.group_key).join(likely, groups, listed(self.part_key))
 
         return materialize(self.parts.read(narrow=of_groups))

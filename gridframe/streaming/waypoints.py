@@ -67,13 +67,9 @@ class ForeignWaypoints(RollupJob):
             spark, f"{folder}/quarantine", f"{SCHEMAS['waypoints']}, reason string"
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream
-
     def store(self, rows: DataFrame, batch: int) -> None:
-        earlier = self.quarantine.read(self.quarantine.batches(before=batch))
-        unseen = mismatches(rows, self._cells).join(earlier, [*PATH_KEY, "step"], "left_anti")
-        self.quarantine.write(unseen, batch)
+        foreign = mismatches(rows, self._cells)
+        self.quarantine.write(self.quarantine.unseen(foreign, [*PATH_KEY, "step"], batch), batch)
 
         flagged = rows.unionByName(self.quarantine.read([batch]), allowMissingColumns=True)
         arrived = words_of(flagged, PATH_KEY, "step", mismatched="reason IS NOT NULL")

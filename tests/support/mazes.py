@@ -81,7 +81,7 @@ class Maze:
         return replace(moved, width=self.height, height=self.width)
 
     def _moved(self, sources: list[int], walls: dict[int, int]) -> "Maze":
-        borders = [sum(new for old, new in walls.items() if self.borders[at] & old) for at in sources]
+        borders = [sum(walls[old] for old in walls if self.borders[at] & old) for at in sources]
         return replace(self, borders=borders, roles=[self.roles[at] for at in sources])
 
 

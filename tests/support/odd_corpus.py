@@ -33,7 +33,7 @@ def odd_corpus(seed: int = 0) -> dict[str, list[dict]]:
         "maze_cells": cells,
         "maze_files": _files(random, mazes),
         "waypoints": waypoints,
-        "solutions": [*waypoints[::9], {"maze_id": 1, "path_id": 99}, {"maze_id": 999, "path_id": 7}],
+        "solutions": waypoints[::9] + [{"maze_id": maze_id, "path_id": 99} for maze_id in (1, 999)],
         "probes": _probes(random, maze_ids),
         "draw_requests": _requests(random, maze_ids),
         "heart_exams": odd_exams(random, 300),
@@ -62,7 +62,8 @@ def _irregular_cells(random: Random) -> list[dict]:
         return [cell | values if cell["pos"] == pos else cell for cell in maze.cells(0)]
 
     def surplus(pos: int, row_no: int, col_no: int, role: int = 0) -> dict:
-        return {"pos": pos, "idx": pos, "row_no": row_no, "col_no": col_no, "border": 9, "role": role}
+        place = {"pos": pos, "idx": pos, "row_no": row_no, "col_no": col_no}
+        return place | {"border": 9, "role": role}
 
     small, large = SMALL.cells(0), random_maze(random, 16, 12)
     shuffled = random.sample(large.cells(0), 192)
@@ -208,7 +209,8 @@ def odd_exams(random: Random, n_exams: int) -> list[dict]:
         risk = (exam["max_heart_rate"] - 150) / 20 + 1.5 * (exam["cp_type"] > 0) - 1.5 * exam["sex"]
         exam["target"] = int(random.gauss(risk - exam["exercise_angina"], 1) > 0)
         if random.random() < 0.25:
-            exam[random.choice([*COLUMNS[:5], *COLUMNS[6:]])] = random.choice([None, None, 0, -3, 9])
+            damaged = random.choice([name for name in COLUMNS if name != "blood_sugar"])
+            exam[damaged] = random.choice([None, None, 0, -3, 9])
         exams.append(exam)
     return exams
 

@@ -1,4 +1,4 @@
-"""Fits on examinations agree with row-by-row NumPy versions. The exams are made up for the tests."""
+"""Fits agree with row-by-row NumPy versions, on examinations that are made up for the tests."""
 
 from random import Random
 

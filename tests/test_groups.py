@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.operators import groups
-from gridframe.operators.groups import Groups, HotKeys, broadcast_if_small
+from gridframe.operators.groups import Groups, HotKeys, thinned
 from tests.support.plans import plan_of
 from tests.support.tables import rows_of
 
@@ -78,8 +78,8 @@ def test_only_keys_above_the_limit_are_hot(rows):
     assert not by_key.refined(rows, "place") and not HotKeys.of(rows.where("key > 0"), ["key"])
 
 
-def test_a_broadcast_depends_on_a_count(rows, monkeypatch):
+@pytest.mark.parametrize(("n_keys", "n_rows"), [(50, 1500), (51, 2000)])
+def test_keys_are_broadcast_only_if_they_are_few(rows, monkeypatch, n_keys, n_rows):
     monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", 50)
-    for n_keys, is_broadcast in [(50, True), (51, False)]:
-        keys = broadcast_if_small(rows.sparkSession.range(n_keys).toDF("key"))
-        assert ("Broadcast" in plan_of(rows.join(keys, "key"))) == is_broadcast
+    left = thinned(rows, rows.sparkSession.range(n_keys).toDF("key"))
+    assert (left.count(), "Broadcast" in plan_of(left)) == (n_rows, n_keys <= 50)

@@ -29,15 +29,17 @@ def test_class_filters_reach_the_scan(plan):
 @pytest.mark.parametrize(
     ("job", "columns"),
     [
-        ("check_entrance_exit", "maze_id:bigint,pos:bigint,role:int"),
-        ("grid_dimensions", "maze_id:bigint,pos:bigint,row_no:bigint,col_no:bigint"),
-        ("check_indices", "maze_id:bigint,pos:bigint,idx:bigint"),
-        ("path_lengths", "maze_id:bigint,path_id:bigint,step:bigint"),
-        ("check_path_steps", "maze_id:bigint,path_id:bigint,step:bigint,row_no:bigint,col_no:bigint"),
+        ("check_entrance_exit", "maze_id pos role"),
+        ("grid_dimensions", "maze_id pos row_no col_no"),
+        ("check_indices", "maze_id pos idx"),
+        ("path_lengths", "maze_id path_id step"),
+        ("check_path_steps", "maze_id path_id step row_no col_no"),
+        ("path_wall_crossings", "maze_id path_id step idx row_no col_no border role"),
     ],
 )
 def test_scans_read_only_the_columns_needed(plan, job, columns):
-    assert f"ReadSchema: struct<{columns}>" in plan(job)
+    first_scan = re.search(r"ReadSchema: struct<(.*)>", plan(job))[1]
+    assert re.findall(r"(\w+):", first_scan) == columns.split()
 
 
 @pytest.mark.parametrize(

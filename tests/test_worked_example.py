@@ -45,7 +45,9 @@ def tables(tmp_path_factory):
         maze_cells=SMALL.cells(1),
         maze_files=[save(number, 1, case[0]) for number, case in enumerate(DAMAGED_FILES)],
         solutions=[{"maze_id": 1, "path_id": number} for number in range(len(ROUTES))],
-        waypoints=[row for at, case in enumerate(ROUTES) for row in SMALL.waypoints(1, at, case[0])],
+        waypoints=[
+            row for at, (route, *_) in enumerate(ROUTES) for row in SMALL.waypoints(1, at, route)
+        ],
         probes=[{"probe_id": i, "maze_id": 1, "i": i} for i in (0, -1, -12, 12, -13)],
     )
 
