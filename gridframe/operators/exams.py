@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from gridframe.functions.sql import first_fault, floor_to, listed, named
 from gridframe.operators.groups import Groups, HotKeys
 from gridframe.operators.medians import median, with_median_weight
-from gridframe.runtime import materialize
+from gridframe.runtime import materialize, small_table
 
 MEASURES = [
     "age",
@@ -147,7 +147,7 @@ def correlations(exams: DataFrame) -> DataFrame:
     pairs = list(combinations(range(len(names)), 2))
     values = f"array({listed(map(measured, names))}) AS measures"
     # One exam without any value makes every pair appear, also in an empty table.
-    blank = exams.sparkSession.range(1, numPartitions=1).selectExpr("NULL AS measures")
+    blank = small_table(exams.sparkSession, [(None,)], "measures array<int>")
     varies = "min(x) < max(x) AND min(y) < max(y)"
     pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
     name_of = f"array({listed(map(repr, names))})"

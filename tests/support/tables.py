@@ -64,13 +64,17 @@ def rows_of(result: DataFrame | pa.Table | Path, *columns: str) -> list[tuple]:
     elif isinstance(result, Path):
         result = pq.read_table(result)
     chosen = result.select(columns) if columns else result
-    return _in_order(zip(*(column.to_pylist() for column in chosen.columns), strict=True))
+    order = [(field.name, "ascending") for field in chosen.schema if not field.type.num_fields]
+    ordered = chosen.sort_by(order, null_placement="at_start")
+    return list(zip(*(column.to_pylist() for column in ordered.columns), strict=True))
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows, as often each, with floating-point values equal up to rounding."""
-    actual, expected = _in_order(actual), _in_order(expected)
-    for row, expected_row in zip(actual, expected, strict=False):
+    actual, expected = list(actual), list(expected)
+    if actual == expected:
+        return
+    for row, expected_row in zip(_in_order(actual), _in_order(expected), strict=False):
         same = all(_same(*values) for values in zip(row, expected_row, strict=True))
         assert same, f"got {row}, expected {expected_row}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
