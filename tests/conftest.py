@@ -14,8 +14,6 @@ def spark() -> Iterator[SparkSession]:
     """A session far from UTC, so that a result that depends on the time zone shows."""
     settings = {
         "spark.driver.memory": "6g",
-        # The jobs are too short for the JVM's optimising compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
