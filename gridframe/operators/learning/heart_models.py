@@ -75,7 +75,7 @@ def compare_models(exams: DataFrame) -> DataFrame:
     )
     estimators = {
         "linear": LogisticRegression(regParam=0.001, tol=1e-4),
-        "trees": RandomForestClassifier(numTrees=20, maxDepth=6, minInstancesPerNode=5, seed=0),
+        "trees": RandomForestClassifier(numTrees=16, maxDepth=5, subsamplingRate=0.5, seed=0),
     }
 
     def held_out_scores(model: str) -> DataFrame:

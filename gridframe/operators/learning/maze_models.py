@@ -1,13 +1,13 @@
 """Models that learn from the layouts of regular mazes: family, style and difficulty."""
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.sql import listed, named
-from gridframe.functions.squares import IS_EXIT, Role, Side, is_class
+from gridframe.functions.squares import IS_EXIT, SQUARE_CLASSES, Role, Side, has_wall, is_class
 from gridframe.operators.graph.routes import entrance_distances
 from gridframe.operators.groups import Groups
 from gridframe.operators.layouts import unpack
@@ -18,7 +18,7 @@ from gridframe.runtime import materialize, side_by_side
 
 N_FOLDS = 3
 
-# Labels are free text. Only the commonest can be predicted; MLlib's forests allow this many.
+# Labels are free text. Only the commonest are predicted, which bounds the size of the model.
 MAX_STYLES = 100
 
 # Equal layouts share a fold, so that no model learns a maze's label from a copy of it.
@@ -29,31 +29,40 @@ def _share(condition: str) -> str:
     return f"count_if({condition}) / count(*)"
 
 
-def _imbalance(one: str, other: str) -> str:
-    return f"abs(count_if({one}) - count_if({other})) / count(*)"
+def _imbalance(one: int, other: int) -> str:
+    """By how much one of two borders is commoner than the other."""
+    return f"abs({_share(f'border = {one}')} - {_share(f'border = {other}')})"
+
+
+def _floor_average(value: str, where: str = "true") -> str:
+    """The mean over the squares that one can stand on, or 0 if `where` leaves none."""
+    on_floor = f"role NOT IN ({Role.EXTERIOR}, {Role.WALL}) AND {where}"
+    return f"coalesce(avg(if({on_floor}, int({value}), NULL)), 0)"
 
 
 _CLASS_SHARES = {
     f"{name}_share": _share(is_class(name)) for name in ("corner", "dead_end", "intersection")
 }
 
-# All of these stay the same when a maze is turned or mirrored.
+_WALLS_BELOW = _floor_average(has_wall(Side.BOTTOM), "row_no < height - 1")
+_WALLS_BESIDE = _floor_average(has_wall(Side.RIGHT), "col_no < width - 1")
+
+# In a maze with a diagonal grain, nearly every square has just one way on towards some corner.
+_ONE_WAY_TO_CORNER = [
+    _floor_average(f"bit_count(border & {corner}) = 1") for corner in SQUARE_CLASSES["corner"]
+]
+
+# None of these depends on which way the maze is turned.
 _STYLE_FEATURES = _CLASS_SHARES | {
     "size": "ln(count(*))",
-    "wall_density": "avg(bit_count(border))",
+    "wall_density": _floor_average("bit_count(border)"),
     "straight_share": _share("border IN (3, 12)"),
     "wall_free_share": _share("border = 0"),
-    "straight_imbalance": _imbalance("border = 3", "border = 12"),
-    "wall_imbalance": (
-        f"abs(avg(bit_count(border & {Side.TOP | Side.BOTTOM})"
-        f" - bit_count(border & {Side.LEFT | Side.RIGHT})))"
-    ),
-    "corner_imbalance": (
-        f"{_imbalance('border = 5', 'border = 10')} + {_imbalance('border = 6', 'border = 9')}"
-    ),
-    "dead_end_imbalance": (
-        f"{_imbalance('border = 7', 'border = 11')} + {_imbalance('border = 13', 'border = 14')}"
-    ),
+    "straight_grain": f"abs({_WALLS_BELOW} - {_WALLS_BESIDE})",
+    "diagonal_grain": f"greatest({listed(_ONE_WAY_TO_CORNER)})",
+    "straight_imbalance": _imbalance(3, 12),
+    "corner_imbalance": f"{_imbalance(5, 10)} + {_imbalance(6, 9)}",
+    "dead_end_imbalance": f"{_imbalance(7, 11)} + {_imbalance(13, 14)}",
 }
 
 # A maze without a way through is rated by how deep one can get into it.
@@ -107,8 +116,8 @@ def predict_styles(strips: DataFrame, register: DataFrame) -> DataFrame:
     styles = F.lit(sorted(row.style for row in commonest.collect())).cast("array<string>")
 
     numbered = mazes.withColumn("label", F.nullifzero(F.array_position(styles, mazes.style)) - 1)
-    forest = RandomForestClassifier(numTrees=30, maxDepth=6, minInstancesPerNode=2, seed=0)
-    return cross_predict(numbered, forest, N_FOLDS).select(
+    softmax = LogisticRegression(family="multinomial", regParam=0.01, tol=1e-3)
+    return cross_predict(numbered, softmax, N_FOLDS).select(
         "maze_id",
         F.col("style").alias("label"),
         F.get(styles, F.col("predicted").cast("int")).alias("predicted_style"),

@@ -15,7 +15,8 @@ class DailyIngest:
     """Loads each drop exactly once, however often the job is stopped and started.
 
     A drop is entered in the ledger only after both its squares and its quarantine records are
-    stored. Until then it is simply done again, and replaces its own day's partitions.
+    stored. Until then it is simply done again, and replaces its own day's partitions. After that
+    it is never read again, so a drop has to be complete when it appears.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -23,11 +24,11 @@ class DailyIngest:
         self._folder = folder
         self._ledger = BatchTable(spark, f"{folder}/finished_drops", "drop_day date")
 
-    def run(self, files: DataFrame, max_drops: int | None = None) -> int:
+    def run(self, files: DataFrame, max_drops: int = 366) -> int:
         """Ingest the oldest unfinished drops in one pass, and return how many there were."""
         finished = self._ledger.read().selectExpr("unix_date(drop_day) AS day")
         pending = files.selectExpr(f"{_DAY_NUMBER} AS day").distinct().join(finished, "day", "anti")
-        days = sorted(row.day for row in pending.collect())[:max_drops]
+        days = [row.day for row in pending.orderBy("day").limit(max_drops).collect()]
         if not days:
             return 0
 

@@ -99,4 +99,5 @@ def test_a_running_query_changes_its_verdict_either_way(spark, tmp_path):
         query.stop()
 
     assert verdicts == [(2, "NOT_ALIGNED"), (3, "OK"), (4, "BAD_END")]
+    assert "rocksdb" in query.lastProgress.json
     assert spark.conf.getAll == settings_before
