@@ -9,17 +9,24 @@ from enum import IntEnum
 from pyspark.sql import DataFrame
 
 from gridframe.functions import drawing
-from gridframe.functions.maze_format import codes_of
 from gridframe.functions.sql import first_fault, floor_to, named
 from gridframe.functions.squares import IS_DOOR, border_of, role_of, walls_of
 from gridframe.operators.cells import of_mazes
 from gridframe.operators.groups import HotKeys, thinned
-from gridframe.operators.layouts import IS_LAST_STRIP, MAZE_SIZE, STRIP_SQUARES, valid_layouts
+from gridframe.operators.layouts import (
+    IS_LAST_STRIP,
+    MAZE_SIZE,
+    STRIP_SQUARES,
+    unpack,
+    valid_layouts,
+)
 from gridframe.operators.ranges import explode_range
 from gridframe.operators.validation import MAZE_KEY
 from gridframe.runtime import materialize
 
 _STRIP_KEY = ["maze_id", "start"]
+
+# A box and a label each for the entrance and the exit.
 _N_MARKER_ELEMENTS = 4
 
 _DEFAULT_SETTINGS = {
@@ -63,8 +70,8 @@ def with_default_settings(mazes: DataFrame) -> DataFrame:
 
 def _wall_counts(strips: DataFrame, *kept: str) -> DataFrame:
     """One row per maze with its size and `n_walls`, a shared wall counting twice."""
-    in_strip = f"aggregate({codes_of('body')}, 0, (n, code) -> n + bit_count({border_of('code')}))"
-    return strips.groupBy("maze_id", *kept, *MAZE_SIZE).agg(*named(n_walls=f"sum({in_strip})"))
+    mazes = unpack(strips).groupBy("maze_id", *kept, *MAZE_SIZE)
+    return mazes.agg(*named(n_walls="sum(bit_count(border))"))
 
 
 def _with_extent(drawings: DataFrame) -> DataFrame:
@@ -95,6 +102,7 @@ def assess_requests(requests: DataFrame, strips: DataFrame) -> DataFrame:
         "square_size AS asked_square_size",
         "grid_line_width AS asked_grid_line_width",
     ).distinct()
+    # Spark orders NaN above infinity, so the upper bound rejects both.
     status = first_fault(
         NO_VALID_MAZE="n_squares IS NULL",
         BAD_SETTING=" OR ".join(

@@ -30,7 +30,7 @@ class Graph:
     is_door: np.ndarray
 
     @property
-    def on_seam(self) -> np.ndarray:
+    def is_rim(self) -> np.ndarray:
         """Whether a node is owned and linked to one that is not."""
         return self.owned & ((self.links != NO_LINK) & ~self.owned[self.links]).any(axis=1)
 
@@ -117,7 +117,7 @@ def skeleton(graph: Graph) -> tuple[np.ndarray, Graph]:
     Returns the owned nodes that remain, and a graph that holds their new links and costs.
     Distances, connections and loops among them are the same as before.
     """
-    anchored = graph.is_door | graph.on_seam | ~graph.owned
+    anchored = graph.is_door | graph.is_rim | ~graph.owned
     standing = fill_dead_ends(replace(graph, is_door=anchored), np.ones(len(anchored))) > 0
     links = np.where(standing[graph.links] & standing[:, None], graph.links, NO_LINK)
     stops = anchored | ((links != NO_LINK).sum(axis=1) > 2)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from gridframe.functions.sql import listed
 from gridframe.operators.graph.batch import TileBatch, tile_batches
 from gridframe.operators.graph.kernels import Graph, Kernel, skeleton
-from gridframe.operators.graph.network import MAZE_COLUMNS, NODE_SCHEMA, node_rows, seam_values
+from gridframe.operators.graph.network import NODE_SCHEMA, TILING, node_rows, seam_values
 from gridframe.operators.tiles import IS_SPLIT, TILE_KEY, Tiles
 from gridframe.runtime import materialize, shuffle_partitions
 
@@ -84,8 +84,8 @@ def _skeleton_rows(
     for batch in tile_batches(batches):
         _settle(batch, labels)
         kept, graph = skeleton(_graph(batch, labels[-1]))
-        maze = {name: batch.of_tile(name) for name in MAZE_COLUMNS}
-        yield node_rows(maze, batch.pos, graph, batch.labels[labels[-1].name], kept)
+        tags = {name: batch.of_tile(name) for name in TILING} | {"at_seam": graph.is_rim}
+        yield node_rows(tags, batch.pos, graph, batch.labels[labels[-1].name], kept)
 
 
 def _square_rows(

@@ -13,7 +13,6 @@ has nearly straight routes, and takes about one pass for each part along its sid
 """
 
 from collections.abc import Callable
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +25,11 @@ from gridframe.operators.graph.kernels import NO_LINK, Graph, Kernel, skeleton
 from gridframe.operators.tiles import TILE_KEY
 from gridframe.runtime import materialize, max_group_rows, shuffle_partitions
 
-MAZE_COLUMNS = ["maze_id", "width", "tile_width", "tile_height"]
+TILING = ["maze_id", "width", "tile_width", "tile_height"]
+
+# A node is `at_seam` if it has a passage into another tile. Only such nodes link parts.
 NODE_SCHEMA = """
-    maze_id bigint, width bigint, tile_width bigint, tile_height bigint,
+    maze_id bigint, width bigint, tile_width bigint, tile_height bigint, at_seam boolean,
     pos bigint, is_door boolean, value double, links array<bigint>, costs array<double>"""
 
 _NODE_KEY = ["maze_id", "pos"]
@@ -41,15 +42,15 @@ _NODES_PER_SIDE = 16
 
 
 def node_rows(
-    maze: dict[str, np.ndarray], pos: np.ndarray, graph: Graph, values: np.ndarray, kept: np.ndarray
+    tags: dict[str, np.ndarray], pos: np.ndarray, graph: Graph, values: np.ndarray, kept: np.ndarray
 ) -> pa.RecordBatch:
-    """The `kept` nodes in `NODE_SCHEMA`; `maze` has one array for each of `MAZE_COLUMNS`."""
+    """The `kept` nodes in `NODE_SCHEMA`; `tags` holds the columns that come before `pos`."""
     links = graph.links[kept]
     offsets = np.arange(0, links.size + 1, 4, dtype=np.int32)
     targets = np.where(links == NO_LINK, NO_LINK, pos[links])
     return pa.record_batch(
         {
-            **{name: column[kept] for name, column in maze.items()},
+            **{name: column[kept] for name, column in tags.items()},
             "pos": pos[kept],
             "is_door": graph.is_door[kept],
             "value": values[kept],
@@ -60,14 +61,14 @@ def node_rows(
 
 
 def seam_values(nodes: DataFrame, kernel: Kernel, name: str) -> DataFrame:
-    """Per tile, the final values of the nodes in it and its margin, as the array `name`."""
+    """Per tile, the final values on both sides of its seams, as the array `name`."""
     settled = _settle(nodes.selectExpr("*", "0 AS level"), kernel)
     per_tile = _placed(settled).groupBy(_PART_KEY).agg(F.expr("collect_list(struct(pos, value))"))
     return per_tile.toDF(*TILE_KEY, name)
 
 
 def _settle(nodes: DataFrame, kernel: Kernel) -> DataFrame:
-    """Give final values to `nodes`, which are the skeletons of the parts at their `level`."""
+    """The seam nodes with their final values, given the skeletons of the parts at one `level`."""
     nodes = materialize(nodes)
     merged = materialize(_merge_parts(nodes))
     ways = {row.way for row in merged.select("way").distinct().collect()}
@@ -128,7 +129,8 @@ def _placed(nodes: DataFrame) -> DataFrame:
             shiftright({pos} % width div tile_width, level) AS part_col)"""
 
     ends = f"array_remove(array_append(links, pos), {NO_LINK}L)"
-    parts = f"array_distinct(transform({ends}, node -> {part_of('node')}))"
+    linked = f"array_distinct(transform({ends}, node -> {part_of('node')}))"
+    parts = f"if(at_seam, {linked}, array({part_of('pos')}))"
     return nodes.selectExpr("*", f"inline({parts})").selectExpr(
         "*", f"struct(part_row, part_col) = {part_of('pos')} AS owned"
     )
@@ -170,19 +172,19 @@ class _Part:
 
     def improved(self) -> pa.Table:
         """The nodes that other parts see and whose values have just fallen."""
-        return self._rows(self._graph, self._graph.on_seam & (self._values < self._given), "level")
+        return self._rows(self._graph, self._graph.is_rim & (self._values < self._given), "level")
 
     def finished(self) -> pa.Table:
-        """All owned nodes, back at the level that they came from."""
-        return self._rows(self._graph, self._graph.owned, "finer_level")
+        """The owned seam nodes, back at the level that they came from."""
+        kept = self._graph.owned & self._nodes["at_seam"].to_numpy()
+        return self._rows(self._graph, kept, "finer_level")
 
     def _rows(self, graph: Graph, kept: np.ndarray, level: str) -> pa.Table:
-        maze = {name: self._nodes[name].to_numpy() for name in MAZE_COLUMNS}
-        rows = pa.Table.from_batches([node_rows(maze, self._pos, graph, self._values, kept)])
+        tags = {name: self._nodes[name].to_numpy() for name in (*TILING, "at_seam")}
+        rows = pa.Table.from_batches([node_rows(tags, self._pos, graph, self._values, kept)])
         return rows.append_column("level", self._nodes[level].filter(kept))
 
 
 def _per_part(rows: DataFrame, kernel: Kernel, result: Callable[[_Part], pa.Table]) -> DataFrame:
-    part_of = partial(_Part, kernel=kernel)
     parts = rows.repartition(shuffle_partitions(rows.sparkSession), *_PART_KEY).groupBy(_PART_KEY)
-    return parts.applyInArrow(lambda part: result(part_of(part)), f"{NODE_SCHEMA}, level int")
+    return parts.applyInArrow(lambda part: result(_Part(part, kernel)), f"{NODE_SCHEMA}, level int")

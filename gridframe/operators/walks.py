@@ -61,7 +61,8 @@ class Walks:
 
     def __init__(self, waypoints: DataFrame, tiles: Tiles):
         self.tiles = tiles.stored()
-        self.busy_mazes = HotKeys.of(waypoints, MAZE_KEY)
+        # A waypoint turns into several moves, so a maze is shared out sooner than elsewhere.
+        self.busy_mazes = HotKeys.of(waypoints, MAZE_KEY, size="4 * count(*)")
         self._tracers = tracers(waypoints, self.tiles, self.busy_mazes)
 
     def squares(self) -> DataFrame:

@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from gridframe.runtime import materialize, shuffle_partitions
 from gridframe.sources.filesystem import qualified_uri
 
+# A prime, so that keys which rise in regular steps still fill all subfolders.
 _ARCHIVE_SUBFOLDERS = 1021
+
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 * 2**20
 _LISTING = "path string, file_name string, is_file boolean"
@@ -78,6 +80,11 @@ def read_numbered_files(register: DataFrame, folder: str, key: str, suffix: str)
     return read_files(register.join(numbered, key), folder).drop("path")
 
 
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """`path`, `file_name` and binary `content` of every visible file below `folder`."""
+    return read_files(list_files(spark, folder), folder)
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """`path` and `file_name` of the visible files below `folder`, its subfolders in parallel."""
     uri = qualified_uri(spark, folder)

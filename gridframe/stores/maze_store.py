@@ -57,9 +57,13 @@ class MazeStore:
             )
         return n_changed
 
+    def compact(self) -> None:
+        """Rewrite the current squares as one batch, so that replaced ones are never read again."""
+        self._commit(self.squares(), self._heads.read().drop("stored_in"))
+
     def squares(self) -> DataFrame:
         """The current squares, with the `file_id` that they came from, if any."""
-        stored = self._squares.read()
+        stored = self._stored_squares()
         heads = self._heads.read().select("maze_id", "stored_in")
         matched = HotKeys.of(stored, MAZE_KEY).join(stored, heads, spread_by="pos")
         return matched.where("batch = stored_in").drop("batch", "stored_in")
@@ -68,7 +72,7 @@ class MazeStore:
         """Per maze, the file in force, how it came to be there, and a checksum of its squares."""
         checksum = f"try_sum((pos + 1) * {code_of('border', 'role')})"
         versions = (
-            self._squares.read()
+            self._stored_squares()
             .groupBy("maze_id", *named(stored_in="batch"))
             .agg(*named(n_squares="count(*)", checksum=checksum))
         )
@@ -76,6 +80,11 @@ class MazeStore:
             "maze_id", "file_id", f"{_OUTCOME} AS outcome", "n_squares", "checksum"
         )
 
+    def _stored_squares(self) -> DataFrame:
+        """All versions of all mazes, from the oldest batch on that still holds a current one."""
+        (oldest,) = self._heads.read().selectExpr("coalesce(min(stored_in), 0)").first()
+        return self._squares.read([batch for batch in self._squares.batches() if batch >= oldest])
+
     def _commit(self, squares: DataFrame, heads: DataFrame) -> None:
         batch = self._heads.next_batch()
         self._squares.write(squares, batch)

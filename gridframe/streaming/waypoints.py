@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.functions.sql import floor_to, named
 from gridframe.functions.squares import IS_ENTRANCE, IS_EXIT
+from gridframe.operators.groups import thinned
 from gridframe.operators.paths import PATH_KEY
 from gridframe.operators.positions import words_of
 from gridframe.operators.validation import MAZE_KEY
 from gridframe.operators.walks import mismatches
+from gridframe.runtime import materialize
 from gridframe.sources.tables import SCHEMAS
 from gridframe.stores.batch_tables import BatchTable
 from gridframe.streaming.rollup import RollupJob
@@ -68,12 +70,13 @@ class ForeignWaypoints(RollupJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        foreign = mismatches(rows, self._cells)
+        mazes = materialize(rows.select(MAZE_KEY).distinct())
+        foreign = mismatches(rows, thinned(self._cells, mazes))
         self.quarantine.write(self.quarantine.unseen(foreign, [*PATH_KEY, "step"], batch), batch)
 
         flagged = rows.unionByName(self.quarantine.read([batch]), allowMissingColumns=True)
         arrived = words_of(flagged, PATH_KEY, "step", mismatched="reason IS NOT NULL")
-        known = self.parts.read(before=batch).alias("known")
+        known = self.parts.read(batch, narrow=lambda stored: thinned(stored, mazes)).alias("known")
         merged = arrived.alias("arrived").join(known, self.part_key, "left")
         masks = (
             f"arrived.{mask} | coalesce(known.{mask}, 0) AS {mask}"

@@ -5,7 +5,7 @@ from hashlib import sha256
 import pytest
 from pyspark.errors import PySparkException
 
-from gridframe.sources.folders import list_files, read_files, write_files
+from gridframe.sources.folders import list_files, read_folder, write_files
 from tests.support.tables import rows_of
 
 
@@ -45,6 +45,6 @@ def test_empty_and_nested_files_are_found_but_hidden_ones_are_not(spark, tmp_pat
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(content)
 
-    found = read_files(list_files(spark, f"{tmp_path}/"), str(tmp_path))
+    found = read_folder(spark, f"{tmp_path}/")
 
     assert dict(rows_of(found, "path", "content")) == visible

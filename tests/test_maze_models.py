@@ -15,8 +15,35 @@ FEW_MAZES = [random_maze(Random(seed), 5, 4) for seed in range(12)]
 FEW_CELLS = [cell for maze_id, maze in enumerate(FEW_MAZES) for cell in maze.cells(maze_id)]
 
 
-def test_clusters_are_tight_and_settled(spark, sample_tables):
-    mazes = models.maze_shape_clusters(spark, sample_tables).toPandas().set_index("maze_id")
+@pytest.fixture(scope="module")
+def built_tables(tmp_path_factory):
+    """Three styles of maze with untidy labels, solved in about a minute per move, and odd rows."""
+    random, styles = Random(0), {"winding": 0, "looped": 0.1, "open": 0.6}
+    register, cells, waypoints = [{"maze_id": -1, "style": "open"}], SMALL.cells(-1)[1:], []
+    for maze_id, style in enumerate(list(styles) * 50):
+        maze = random_maze(random, random.randint(5, 12), random.randint(5, 12), styles[style])
+        label = random.choice([style, style, f" {style.upper()} ", None])
+        path = maze.waypoints(maze_id, 0, shortest_route(maze))
+        path[0]["visited_at"] = random.choice([at_hour(0)] * 8 + [at_hour(99), None])
+        path[-1]["visited_at"] = at_hour(len(path) * random.uniform(0.8, 1.2) / 60)
+        register.append({"maze_id": maze_id, "style": label})
+        cells += maze.cells(maze_id)
+        waypoints += path + path[:2]
+    return write_tables(
+        tmp_path_factory.mktemp("styles"),
+        mazes=register,
+        maze_cells=cells + cells[::11],
+        waypoints=waypoints,
+    )
+
+
+@pytest.fixture(params=["built_tables", "sample_tables"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_clusters_are_tight_and_settled(spark, tables):
+    mazes = models.maze_shape_clusters(spark, tables).toPandas().set_index("maze_id")
     shares = mazes.drop(columns="cluster_id").values
     centres = mazes.groupby("cluster_id").mean()
     squared = ((shares[:, None] - centres.values) ** 2).sum(axis=2)
@@ -33,8 +60,8 @@ def test_equal_shares_get_one_cluster(spark, tmp_path):
     assert rows_of(clusters.drop("maze_id")) == [(6 / 12, 1 / 12, 2 / 12, 0)] * 2
 
 
-def test_styles_halve_the_error_of_the_commonest_label(spark, sample_tables):
-    mazes = models.maze_style_classifier(spark, sample_tables).toPandas()
+def test_styles_halve_the_error_of_the_commonest_label(spark, tables):
+    mazes = models.maze_style_classifier(spark, tables).toPandas()
     labelled = mazes.dropna(subset="label")
 
     assert set(mazes.predicted_style) <= set(labelled.label)
@@ -63,12 +90,12 @@ def test_mazes_with_a_label_each_are_given_another_mazes_label(spark, tmp_path):
     assert all(label != guess and guess in predictions for label, guess in predictions.items())
 
 
-def test_solving_times_beat_the_overall_median(spark, sample_tables):
-    rated = models.maze_difficulty_model(spark, sample_tables)
-    medians = run_sql(MEDIAN_SOLVING_TIMES, sample_tables)
+def test_solving_times_beat_the_overall_median(spark, tables):
+    rated = models.maze_difficulty_model(spark, tables)
+    medians = run_sql(MEDIAN_SOLVING_TIMES, tables)
     assert_same_rows(rows_of(rated, "maze_id", "observed_seconds"), rows_of(medians))
 
-    mazes = rated.toPandas()
+    mazes = rated.toPandas().set_index("maze_id")
     logs = np.log(mazes.dropna())
     assert (mazes.predicted_seconds > 0).all()
     baseline = (logs.observed_seconds - logs.observed_seconds.median()).abs().mean()

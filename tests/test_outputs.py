@@ -5,7 +5,7 @@ from random import Random
 from gridframe.operators import files as file_ops
 from gridframe.operators.exams import CSV_HEADER
 from gridframe.plans import exams, files, grids, paths
-from gridframe.sources.folders import list_files, read_files
+from gridframe.sources.folders import read_folder
 from tests.support.mazes import SMALL, random_maze
 from tests.support.tables import rows_of, save, write_tables
 
@@ -77,7 +77,7 @@ def test_exported_files_load_to_the_same_squares(limited, tmp_path):
         "1.maze": SMALL.file(),
         "2.maze": LARGE.file(),
     }
-    found = read_files(list_files(session, str(folder)), str(folder)).selectExpr(
+    found = read_folder(session, str(folder)).selectExpr(
         "path AS file_id", "bigint(left(file_name, 1)) AS maze_id", "content"
     )
     assert rows_of(file_ops.squares_of(file_ops.decode(found)), *CELL) == as_rows(cells)

@@ -98,6 +98,19 @@ def test_an_interrupted_merge_leaves_the_store_as_it_was(spark, tables, tmp_path
     assert rows_of(store.report(), "file_id", "n_squares") == [(3, 12), (5, 90)]
 
 
+def test_compacting_changes_nothing_but_what_is_read(spark, tables, tmp_path):
+    store, files = MazeStore(spark, str(tmp_path)), read_table(spark, tables, "maze_files")
+    store.merge(files.where("file_id IN (1, 5)"))
+    store.merge(files)
+    before = rows_of(store.squares()), rows_of(store.report())
+
+    store.compact()
+
+    assert (rows_of(store.squares()), rows_of(store.report())) == before
+    read = {Path(file).parent.name for file in store.squares().inputFiles() if "/squares/" in file}
+    assert read == {"batch=2"}
+
+
 def test_ingest_carries_on_after_a_half_written_drop(spark, tables, tmp_path, monkeypatch):
     def restarted() -> DailyIngest:
         return DailyIngest(spark, str(tmp_path))
