@@ -49,13 +49,6 @@ def of_class(cells: DataFrame, square_class: str) -> DataFrame:
     return matching.selectExpr("maze_id", "pos", *SQUARE_COLUMNS).distinct()
 
 
-def of_mazes(cells: DataFrame, mazes: DataFrame) -> DataFrame:
-    """The squares of the listed mazes, once each, with the list's other columns."""
-    hot = HotKeys.of(cells, MAZE_KEY)
-    squares = hot.without_copies(cells.selectExpr("maze_id", "pos", *SQUARE_COLUMNS), ["pos"])
-    return hot.join(squares, mazes, spread_by="pos")
-
-
 def dimensions(cells: DataFrame) -> DataFrame:
     """Each maze's width and height as its squares imply them, and their number."""
     return (

@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame
 from gridframe.functions import drawing
 from gridframe.functions.sql import first_fault, floor_to, named
 from gridframe.functions.squares import IS_DOOR, border_of, role_of, walls_of
-from gridframe.operators.cells import of_mazes
-from gridframe.operators.groups import HotKeys, thinned
+from gridframe.operators.groups import HotKeys
 from gridframe.operators.layouts import (
     IS_LAST_STRIP,
     MAZE_SIZE,
     STRIP_SQUARES,
+    layouts_where,
     unpack,
-    valid_layouts,
 )
+from gridframe.operators.packing import pack, restore
 from gridframe.operators.ranges import explode_range
-from gridframe.operators.validation import MAZE_KEY
+from gridframe.operators.validation import IS_VALID, MAZE_KEY
 from gridframe.runtime import materialize
 
 _STRIP_KEY = ["maze_id", "start"]
@@ -51,11 +51,11 @@ def drawable_strips(cells: DataFrame) -> DataFrame:
 
     A surplus square is drawn where its record says, which its position does not tell.
     """
-    strips = materialize(valid_layouts(cells).strips)
+    packed, hot = materialize(pack(cells)), HotKeys.of(cells, MAZE_KEY)
+    strips = materialize(layouts_where(packed, hot, IS_VALID).strips)
     sizes = strips.where("start = 0").select("maze_id", *MAZE_SIZE)
-    overfull = sizes.where("n_squares > width * height")
     places = (
-        of_mazes(thinned(cells, overfull.select(MAZE_KEY)), overfull)
+        restore(packed, sizes.where("n_squares > width * height"), hot)
         .where("pos >= width * height")
         .groupBy("maze_id", *named(start=floor_to("pos", STRIP_SQUARES)))
         .agg(*named(places="map_from_entries(collect_list(struct(pos, struct(row_no, col_no))))"))

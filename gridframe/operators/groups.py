@@ -233,6 +233,10 @@ class HotKeys:
         """Store costly rows if `per_group` is going to read them twice."""
         return materialize(rows) if self else rows
 
+    def spread(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Deal out rows that are about to expand, keeping each ordinary key's together."""
+        return self.per_group(rows, lambda part, groups: groups.spread(part, order))
+
     def without_copies(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Keep one row for each key and place in its order."""
         return self.per_group(rows, lambda part, groups: groups.without_copies(part, order))

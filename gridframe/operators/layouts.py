@@ -12,18 +12,18 @@ from pyspark.sql import DataFrame
 
 from gridframe.functions.bitsets import WORD_BITS
 from gridframe.functions.maze_format import header_bytes
-from gridframe.functions.sql import listed, named
-from gridframe.functions.squares import (
-    IS_ENTRANCE,
-    IS_EXIT,
-    ROLE_OR_NONE,
-    border_of,
-    code_of,
-    is_class,
-    role_of,
-)
+from gridframe.functions.sql import named
+from gridframe.functions.squares import IS_ENTRANCE, IS_EXIT, border_of, is_class, role_of
 from gridframe.operators.groups import Groups, HotKeys
-from gridframe.operators.validation import GRID_FACTS, GRID_STATUS, MAZE_KEY, digest, with_size
+from gridframe.operators.packing import WORD_BODY, pack_codes
+from gridframe.operators.validation import (
+    GRID_FACTS,
+    GRID_STATUS,
+    IS_REGULAR,
+    IS_VALID,
+    MAZE_KEY,
+    with_size,
+)
 from gridframe.runtime import materialize
 
 STRIP_SQUARES = WORD_BITS
@@ -33,9 +33,6 @@ IS_LAST_STRIP = f"start + {STRIP_SQUARES} >= n_squares"
 # Aggregate: the bodies of a group of strips, joined in order.
 JOINED_BODY = "array_join(sort_array(collect_list(struct(start, body))).body, '')"
 
-# While being aggregated, a strip's body is eight bigints of eight codes each.
-_OCTETS = [f"octet_{number}" for number in range(STRIP_SQUARES // 8)]
-
 
 @dataclass(frozen=True)
 class Layouts:
@@ -47,44 +44,35 @@ class Layouts:
 
 def valid_layouts(cells: DataFrame) -> Layouts:
     """The mazes that pass validation and cover at least one square of the plane."""
-    return _layouts(cells, "area > 0")
+    return layouts_where(pack_codes(cells), HotKeys.of(cells, MAZE_KEY), IS_VALID)
 
 
 def regular_layouts(cells: DataFrame) -> Layouts:
     """The valid mazes whose squares fill their rectangle exactly, with none to spare."""
-    return _layouts(cells, "area = n_squares")
+    return layouts_where(pack_codes(cells), HotKeys.of(cells, MAZE_KEY), IS_REGULAR)
 
 
-def _layouts(cells: DataFrame, condition: str) -> Layouts:
-    code = code_of("border", ROLE_OR_NONE)
-    placed = cells.selectExpr(
-        "*",
-        "shiftright(pos, 3) & 7 AS octet",
-        f"shiftleft(bigint({code}), 56 - 8 * int(pos & 7)) AS placed_code",
-    )
-    octets = {name: f"bit_or(if(octet = {at}, placed_code, 0))" for at, name in enumerate(_OCTETS)}
-    digits = listed(f"lpad(hex(bit_or({name})), 16, '0')" for name in _OCTETS)
-    body = f"string(substring(unhex(concat({digits})), 1, bit_count(bit_or(present))))"
+def layouts_where(packed: DataFrame, hot: HotKeys, condition: str) -> Layouts:
+    """The packed mazes whose status and size meet `IS_VALID` or a stricter condition."""
 
     def accepted_strips(digested: DataFrame, mazes: Groups) -> DataFrame:
         sized = with_size(mazes.spread(digested, ["word"]), mazes)
         return (
             mazes.with_totals(sized, **GRID_FACTS)
-            .where(f"{GRID_STATUS} = 'OK' AND {condition}")
+            .selectExpr("*", f"{GRID_STATUS} AS status")
+            .where(condition)
             .groupBy("maze_id", *MAZE_SIZE, "word")
-            .agg(*named(start=f"word * {STRIP_SQUARES}", body=body))
+            .agg(*named(start=f"word * {STRIP_SQUARES}", body=WORD_BODY))
             .drop("word")
         )
 
-    hot = HotKeys.of(cells, MAZE_KEY)
-    strips = hot.per_group(digest(placed, **octets), accepted_strips)
+    strips = hot.per_group(packed, accepted_strips)
     if not hot:
         return Layouts(strips, hot)
     # A hot maze may have been rejected, or may have been large only by its copies.
     strips = materialize(strips)
     large = HotKeys.of(strips, MAZE_KEY, size="max(n_squares)")
-    spread = large.per_group(strips, lambda part, mazes: mazes.spread(part, ["start"]))
-    return Layouts(spread, large)
+    return Layouts(large.spread(strips, ["start"]), large)
 
 
 def unpack(strips: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def in_fixed_order(rows: DataFrame, *keys: str) -> DataFrame:
     """Store rows sorted by their keys, so that a seeded fit does not depend on arrival order."""
-    return materialize(rows.repartition(*keys).sortWithinPartitions(*keys))
+    return materialize(rows.hint("rebalance", *keys).sortWithinPartitions(*keys))
 
 
 def cross_predict(

@@ -23,6 +23,15 @@ def lengths(rows: DataFrame, keys: Sequence[str], position: str, name: str) -> D
     return words_of(rows, keys, position).groupBy(*keys).agg(*count)
 
 
+def present_positions(words: DataFrame, name: str) -> DataFrame:
+    """One row for each `bit` of the mask `present`, with its position under `name`."""
+    return (
+        words.selectExpr("*", f"explode(sequence(0, {WORD_BITS - 1})) AS bit")
+        .where("getbit(present, bit) = 1")
+        .selectExpr("*", f"word * {WORD_BITS} + bit AS {name}")
+    )
+
+
 def ranked_positions(words: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
     """One row per present `bit`, with its `position` and its zero-based `rank` within the key."""
 
@@ -31,13 +40,5 @@ def ranked_positions(words: DataFrame, hot: HotKeys, order: Sequence[str]) -> Da
             groups.spread(rows, order), order, "n_earlier", "bit_count(present)"
         )
 
-    return (
-        hot.per_group(words, count_earlier)
-        .selectExpr("*", f"explode(sequence(0, {WORD_BITS - 1})) AS bit")
-        .where("getbit(present, bit) = 1")
-        .selectExpr(
-            "*",
-            f"word * {WORD_BITS} + bit AS position",
-            f"n_earlier + bit_count({bits_below('present', 'bit')}) AS rank",
-        )
-    )
+    rank = f"n_earlier + bit_count({bits_below('present', 'bit')}) AS rank"
+    return present_positions(hot.per_group(words, count_earlier), "position").selectExpr("*", rank)

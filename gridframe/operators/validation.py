@@ -20,7 +20,7 @@ from gridframe.operators.positions import ranked_positions, words_of
 MAZE_KEY = ["maze_id"]
 
 # Null where any width fits, and 0 where none does.
-_IMPLIED_WIDTH = """
+IMPLIED_WIDTH = """
     CASE
         WHEN row_no = 0 AND col_no = pos THEN NULL
         WHEN row_no > 0 AND col_no >= 0 AND pos > col_no
@@ -73,12 +73,14 @@ GRID_STATUS = first_fault(
     ENTRANCE_COUNT="n_entrances != 1",
     EXIT_COUNT="n_exits != 1",
 )
+IS_VALID = "status = 'OK' AND area > 0"
+IS_REGULAR = "status = 'OK' AND area = n_squares"
 
 
-def digest(cells: DataFrame, **further: str) -> DataFrame:
-    """Sum up a batch or stream of records by `DIGEST_KEY`, with any `further` aggregates."""
-    keys = named(word=word_of("pos"), implied_width=_IMPLIED_WIDTH)
-    return cells.groupBy("maze_id", *keys).agg(*named(**_DIGEST, **further))
+def digest(cells: DataFrame, *further_keys: str, **further: str) -> DataFrame:
+    """Sum up a batch or stream of records by `DIGEST_KEY` and any further keys and aggregates."""
+    keys = named(word=word_of("pos"), implied_width=IMPLIED_WIDTH)
+    return cells.groupBy("maze_id", *keys, *further_keys).agg(*named(**_DIGEST, **further))
 
 
 def with_size(digested: DataFrame, mazes: Groups) -> DataFrame:
@@ -107,21 +109,15 @@ def assess_digest(digested: DataFrame, hot: HotKeys) -> DataFrame:
     )
 
 
-def valid_grids(cells: DataFrame) -> DataFrame:
-    """The size of each maze that passes validation and covers at least one square of the plane."""
-    assessed = assess_digest(digest(cells), HotKeys.of(cells, MAZE_KEY))
-    return assessed.where("status = 'OK' AND area > 0").select("maze_id", "width", "height")
+def assess(cells: DataFrame) -> DataFrame:
+    """`assess_digest`, straight from the records."""
+    return assess_digest(digest(cells), HotKeys.of(cells, MAZE_KEY))
 
 
-def grid_statuses(cells: DataFrame, register: DataFrame | None = None) -> DataFrame:
-    """Each maze's number of squares and its first failure, or 'OK'.
-
-    Mazes that are in `register` but have no squares are 'EMPTY'.
-    """
-    statuses = assess_digest(digest(cells), HotKeys.of(cells, MAZE_KEY))
-    if register is not None:
-        statuses = statuses.join(register.select(MAZE_KEY).distinct(), MAZE_KEY, "full")
-    return statuses.selectExpr(
+def statuses(assessed: DataFrame, register: DataFrame) -> DataFrame:
+    """Each maze's number of squares and status; one that is only in `register` is 'EMPTY'."""
+    mazes = assessed.join(register.select(MAZE_KEY), MAZE_KEY, "full")
+    return mazes.selectExpr(
         "maze_id", "coalesce(n_squares, 0) AS n_squares", "coalesce(status, 'EMPTY') AS status"
     )
 

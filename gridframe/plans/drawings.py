@@ -66,7 +66,8 @@ def draw_maze_files(
 
 def grid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The background grid of every valid maze's drawing, one row per line."""
-    return geometry.grid_lines(validation.valid_grids(_cells(spark, tables_dir)))
+    mazes = validation.assess(_cells(spark, tables_dir))
+    return geometry.grid_lines(mazes.where(validation.IS_VALID))
 
 
 def wall_segments(spark: SparkSession, tables_dir: str) -> DataFrame:

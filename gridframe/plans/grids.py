@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridframe.operators import cells, layouts, lookups, symmetry, validation, walls
+from gridframe.operators import cells, layouts, lookups, packing, symmetry, validation, walls
+from gridframe.operators.groups import HotKeys
 from gridframe.operators.tiles import tiles_of
 from gridframe.runtime import materialize, output_folder
 from gridframe.sources.tables import read_table, write_tables
@@ -24,12 +25,12 @@ def validate_grids(
 
     Writes the tables `squares` (of the mazes that pass) and `quarantine` (the others' statuses).
     """
-    folder, records = output_folder(spark, output_dir), _cells(spark, tables_dir)
-    register = read_table(spark, tables_dir, "mazes")
-    statuses = materialize(validation.grid_statuses(records, register))
+    records, register = _cells(spark, tables_dir), read_table(spark, tables_dir, "mazes")
+    packed, hot = materialize(packing.pack(records)), HotKeys.of(records, validation.MAZE_KEY)
+    statuses = materialize(validation.statuses(validation.assess_digest(packed, hot), register))
     write_tables(
-        folder,
-        squares=cells.of_mazes(records, statuses.where("status = 'OK'").select("maze_id")),
+        output_folder(spark, output_dir),
+        squares=packing.restore(packed, statuses.where("status = 'OK'").select("maze_id"), hot),
         quarantine=statuses.where("status != 'OK'"),
     )
     return statuses

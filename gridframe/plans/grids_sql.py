@@ -20,6 +20,11 @@ SELECT maze_id, coalesce(n_squares, 0) AS n_squares, coalesce(status, 'EMPTY') A
 FROM grids FULL JOIN mazes USING (maze_id)
 """
 
+ACCEPTED_SQUARES = f"""
+WITH {GRIDS}
+SELECT squares.* EXCLUDE (well_formed) FROM squares JOIN grids USING (maze_id) WHERE status = 'OK'
+"""
+
 CONFORM_CELLS = f"""
 WITH {SQUARES}
 SELECT maze_id, row_number() OVER (PARTITION BY maze_id ORDER BY s.pos) - 1 AS pos,

@@ -16,7 +16,7 @@ def corpus_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     statuses = {
         "file": files.assess(table("maze_files")),
-        "maze": validation.grid_statuses(table("maze_cells"), table("mazes")),
+        "maze": validation.statuses(validation.assess(table("maze_cells")), table("mazes")),
         "path": paths.path_statuses(table("waypoints"), table("solutions")),
     }
     things = (rows.selectExpr(f"'{kind}' AS kind", "status") for kind, rows in statuses.items())

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.functions.sql import named
 from gridframe.functions.squares import code_of
-from gridframe.operators import cells as cell_ops
 from gridframe.operators import files as file_ops
 from gridframe.operators.groups import HotKeys
-from gridframe.operators.validation import MAZE_KEY, valid_grids
+from gridframe.operators.packing import pack, restore
+from gridframe.operators.validation import IS_VALID, MAZE_KEY, assess_digest
 from gridframe.runtime import materialize
 from gridframe.stores.batch_tables import BatchTable, KeyedTable
 
@@ -32,10 +32,11 @@ class MazeStore:
         """Start a new store with the valid mazes in `cells`. A store in use is left alone."""
         if self._heads.next_batch() > 0:
             return
-        mazes = materialize(valid_grids(cells).select(MAZE_KEY))
+        packed, hot = materialize(pack(cells)), HotKeys.of(cells, MAZE_KEY)
+        mazes = materialize(assess_digest(packed, hot).where(IS_VALID).select(MAZE_KEY))
         no_file, no_time = "bigint(NULL) AS file_id", "timestamp_micros(NULL) AS modified_at"
         self._commit(
-            cell_ops.of_mazes(cells, mazes).selectExpr(no_file, "*"),
+            restore(packed, mazes, hot).selectExpr(no_file, "*"),
             mazes.selectExpr("*", no_time, no_file, "true AS seeded"),
         )
 

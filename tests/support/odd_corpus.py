@@ -68,7 +68,7 @@ def _irregular_cells(random: Random) -> list[dict]:
     small, large = SMALL.cells(0), random_maze(random, 16, 12)
     shuffled = random.sample(large.cells(0), 192)
     mazes = [
-        [*small, surplus(12, 0, 0), surplus(13, 2, 1), surplus(14, -3, -1)],
+        [*small, surplus(12, 0, 0), surplus(13, 2, 1), surplus(14, -3, -1), surplus(15, 0, 0)],
         [*changed(SMALL, 2, role=0), surplus(12, 1, 1, EXIT)],
         large.cells(0) + [surplus(pos, pos % 12, pos % 7) for pos in range(192, 300)],
         [cell | {"row_no": -1 - cell["row_no"]} for cell in small],

@@ -2,12 +2,15 @@
 
 from random import Random
 
+import pytest
+
 from gridframe.operators import files as file_ops
 from gridframe.operators.exams import CSV_HEADER
 from gridframe.plans import exams, files, grids, paths
+from gridframe.plans.grids_sql import ACCEPTED_SQUARES
 from gridframe.sources.folders import read_folder
 from tests.support.mazes import SMALL, random_maze
-from tests.support.tables import rows_of, save, write_tables
+from tests.support.tables import rows_of, run_sql, save, write_tables
 
 LARGE = random_maze(Random(0), 19, 11, openness=0.3, stray_walls=0.5)
 CELL = list(SMALL.cells(0)[0])
@@ -44,6 +47,12 @@ def test_validation_stores_good_squares_once_and_quarantines_the_rest(spark, tmp
     assert rows_of(tmp_path / "quarantine") == [(2, 11, "WRONG_INDEX"), (3, 0, "EMPTY")]
 
 
+@pytest.mark.parametrize("max_group_rows", [100_000, 16])
+def test_odd_squares_are_stored_as_they_were_given(limited, odd_tables, tmp_path, max_group_rows):
+    grids.validate_grids(limited(max_group_rows), odd_tables, str(tmp_path))
+    assert rows_of(tmp_path / "squares") == rows_of(run_sql(ACCEPTED_SQUARES, odd_tables))
+
+
 def test_conforming_quarantines_malformed_records(spark, tmp_path):
     first, second, _, fourth = SMALL.cells(1)[:4]
     malformed = second | {"border": 16}
