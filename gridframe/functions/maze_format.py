@@ -38,7 +38,7 @@ def header_bytes(width: str, height: str) -> str:
 def header_status(content: str) -> str:
     """The first fault of a file's header, or 'OK'."""
     return first_fault(
-        BAD_MAGIC=f"substring({content}, 1, {len(MAGIC)}) != X'{MAGIC.hex()}'",
+        BAD_MAGIC=f"substring({content}, 1, {len(MAGIC)}) IS DISTINCT FROM X'{MAGIC.hex()}'",
         SHORT_HEADER=f"length({content}) < {HEADER_BYTES}",
         BAD_VERSION=f"substring({content}, {VERSION_OFFSET + 1}, 1) != X'{VERSION:02x}'",
     )

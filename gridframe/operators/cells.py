@@ -56,8 +56,8 @@ def dimensions(cells: DataFrame) -> DataFrame:
         .groupBy("maze_id")
         .agg(
             *named(
-                width="try_add(max(last_col), 1)",
-                height="try_add(max(last_row), 1)",
+                width="try_add(max(high_col), 1)",
+                height="try_add(max(high_row), 1)",
                 n_squares=GRID_FACTS["n_squares"],
             )
         )
@@ -112,7 +112,7 @@ def reindex(cells: DataFrame) -> DataFrame:
     """Renumber, in row-major order, the mazes that fail only by their order or numbering."""
     hot = HotKeys.of(cells, MAZE_KEY)
     candidates = materialize(
-        assess_digest(digest(cells), hot)
+        assess_digest(hot.computed_once(digest(cells)), hot)
         .where("status != 'OK' AND NOT any_malformed AND n_squares = area")
         .where("n_entrances = 1 AND n_exits = 1")
         .select("maze_id", "width", "area")

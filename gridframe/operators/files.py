@@ -37,6 +37,7 @@ def decode(files: DataFrame) -> DataFrame:
             ("header_height", maze_format.HEIGHT_OFFSET, 4),
         )
     }
+    # A declared size that overflows is null, which `least` passes over.
     stored = f"least(try_multiply(header_width, header_height), n_bytes - {HEADER_BYTES})"
     body_status = first_fault(
         BAD_ROLE=maze_format.has_unknown_role("body"),
@@ -182,9 +183,9 @@ def version_changes(files: DataFrame) -> DataFrame:
     n_shared = "least(width, previous_width) * least(height, previous_height)"
     lines = f"arrays_zip({cut('body', 'width')}, {cut('previous_body', 'previous_width')})"
     pair = ["file_id", "maze_id", "previous_file_id"]
+    hot = HotKeys.of(files, MAZE_KEY)
     return (
-        HotKeys.of(files, MAZE_KEY)
-        .per_group(saves, with_previous_save)
+        hot.per_group(hot.computed_once(saves), with_previous_save)
         .where("previous_file_id IS NOT NULL")
         .selectExpr(
             *pair,

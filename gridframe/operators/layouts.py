@@ -44,12 +44,17 @@ class Layouts:
 
 def valid_layouts(cells: DataFrame) -> Layouts:
     """The mazes that pass validation and cover at least one square of the plane."""
-    return layouts_where(pack_codes(cells), HotKeys.of(cells, MAZE_KEY), IS_VALID)
+    return _from_records(cells, IS_VALID)
 
 
 def regular_layouts(cells: DataFrame) -> Layouts:
     """The valid mazes whose squares fill their rectangle exactly, with none to spare."""
-    return layouts_where(pack_codes(cells), HotKeys.of(cells, MAZE_KEY), IS_REGULAR)
+    return _from_records(cells, IS_REGULAR)
+
+
+def _from_records(cells: DataFrame, condition: str) -> Layouts:
+    hot = HotKeys.of(cells, MAZE_KEY)
+    return layouts_where(hot.computed_once(pack_codes(cells)), hot, condition)
 
 
 def layouts_where(packed: DataFrame, hot: HotKeys, condition: str) -> Layouts:

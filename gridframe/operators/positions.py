@@ -41,4 +41,5 @@ def ranked_positions(words: DataFrame, hot: HotKeys, order: Sequence[str]) -> Da
         )
 
     rank = f"n_earlier + bit_count({bits_below('present', 'bit')}) AS rank"
-    return present_positions(hot.per_group(words, count_earlier), "position").selectExpr("*", rank)
+    counted = hot.per_group(hot.computed_once(words), count_earlier)
+    return present_positions(counted, "position").selectExpr("*", rank)

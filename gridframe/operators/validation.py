@@ -32,7 +32,7 @@ DIGEST_KEY = ["maze_id", "word", "implied_width"]
 DIGEST_SCHEMA = """
     maze_id bigint, word bigint, implied_width bigint,
     present bigint, entrances bigint, exits bigint, malformed boolean, misnumbered boolean,
-    first_pos bigint, first_row bigint, last_pos bigint, last_row bigint, last_col bigint"""
+    first_pos bigint, first_row bigint, last_pos bigint, high_row bigint, high_col bigint"""
 
 _DIGEST = {
     "present": mask_of("pos"),
@@ -43,8 +43,8 @@ _DIGEST = {
     "first_pos": "min(pos)",
     "first_row": "min_by(row_no, pos)",
     "last_pos": "max(pos)",
-    "last_row": "max(row_no)",
-    "last_col": "max(col_no)",
+    "high_row": "max(row_no)",
+    "high_col": "max(col_no)",
 }
 
 _MISPLACED = "implied_width != width AND first_pos >= 0 AND first_pos < area"
@@ -88,7 +88,7 @@ def with_size(digested: DataFrame, mazes: Groups) -> DataFrame:
 
     The three stop at the largest bigint, which no count of squares can reach.
     """
-    sized = mazes.with_totals(digested, max_col="max(last_col)", max_row="max(last_row)")
+    sized = mazes.with_totals(digested, max_col="max(high_col)", max_row="max(high_row)")
     return sized.selectExpr(
         "*",
         f"max_col + int(max_col < {MAX_BIGINT}) AS width",
@@ -111,12 +111,13 @@ def assess_digest(digested: DataFrame, hot: HotKeys) -> DataFrame:
 
 def assess(cells: DataFrame) -> DataFrame:
     """`assess_digest`, straight from the records."""
-    return assess_digest(digest(cells), HotKeys.of(cells, MAZE_KEY))
+    hot = HotKeys.of(cells, MAZE_KEY)
+    return assess_digest(hot.computed_once(digest(cells)), hot)
 
 
 def statuses(assessed: DataFrame, register: DataFrame) -> DataFrame:
     """Each maze's number of squares and status; one that is only in `register` is 'EMPTY'."""
-    mazes = assessed.join(register.select(MAZE_KEY), MAZE_KEY, "full")
+    mazes = assessed.join(register.select(MAZE_KEY).distinct(), MAZE_KEY, "full")
     return mazes.selectExpr(
         "maze_id", "coalesce(n_squares, 0) AS n_squares", "coalesce(status, 'EMPTY') AS status"
     )
@@ -136,7 +137,8 @@ def check_indices(cells: DataFrame) -> DataFrame:
 
 def check_coordinates(cells: DataFrame) -> DataFrame:
     """Find each maze's first position that is missing or holds the wrong row or column."""
-    sized = HotKeys.of(cells, MAZE_KEY).per_group(digest(cells), with_size)
+    hot = HotKeys.of(cells, MAZE_KEY)
+    sized = hot.per_group(hot.computed_once(digest(cells)), with_size)
     # The first gap may lie in a word without any record: word 0, or one that follows a record.
     words = (
         sized.selectExpr("*", "explode(array_distinct(array(0L, word, word + 1))) AS searched")
@@ -150,6 +152,7 @@ def check_coordinates(cells: DataFrame) -> DataFrame:
             )
         )
     )
+    # In decimals, because the word after the last possible one lies beyond 64 bits.
     faults = words.groupBy("maze_id", "width", "area").agg(
         *named(
             first_gap=f"min(searched * {WORD_BITS}BD + {lowest_bit('absent')})",
@@ -171,8 +174,8 @@ def check_entrance_exit(cells: DataFrame) -> DataFrame:
     """Count each maze's entrances and exits; neither check hides the other."""
     words = words_of(cells, MAZE_KEY, "pos", entrances=IS_ENTRANCE, exits=IS_EXIT)
     counts = {name: GRID_FACTS[name] for name in ("n_entrances", "n_exits")}
-    statuses = named(
+    verdicts = named(
         entrance_status=first_fault(ENTRANCE_COUNT="n_entrances != 1"),
         exit_status=first_fault(EXIT_COUNT="n_exits != 1"),
     )
-    return words.groupBy("maze_id").agg(*named(**counts)).select("*", *statuses)
+    return words.groupBy("maze_id").agg(*named(**counts)).select("*", *verdicts)

@@ -1,9 +1,10 @@
-"""The Spark session, the library's one tuning setting, and the shared working folder."""
+"""The Spark session and its settings, the shared working folder, and ways to run actions."""
 
 import tempfile
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,6 +16,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.gridframe.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 512 * 512
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -77,7 +81,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def side_by_side[Item, Result](
+def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]
 ) -> list[Result]:
     """Run independent Spark actions at the same time, so that none leaves the cluster idle."""

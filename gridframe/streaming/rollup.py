@@ -35,6 +35,7 @@ class RollupJob(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         if batch == 0:
+            # The first batch, often a whole backlog, has no earlier parts to be joined with.
             self.parts.upsert(rows, batch)
             affected = self.parts.read()
         else:
