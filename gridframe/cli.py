@@ -6,15 +6,15 @@ from collections.abc import Sequence
 
 from gridframe.catalog import JOBS
 from gridframe.runtime import build_session
-from gridframe.sources.tables import write_table
+from gridframe.sources.tables import write_and_read
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out a command line, by default that of the process."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
+        summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in JOBS.items()}
+        print("".join(f"{name:<30}{summary}\n" for name, summary in summaries.items()), end="")
         return
 
     job = JOBS[options.job]
@@ -22,7 +22,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     extras = {"output_dir": options.output} if writes_more else {}
     result = job(build_session(options.master), options.tables, **extras)
     if options.output:
-        result = write_table(result, options.output, options.job)
+        result = write_and_read(result, options.output, options.job)
     result.show(options.show, truncate=40)
 
 

@@ -16,7 +16,7 @@ from gridframe.functions.squares import Role, border_of, role_of
 from gridframe.operators.groups import Groups, HotKeys
 from gridframe.operators.layouts import MAZE_SIZE, STRIP_SQUARES, unpack
 from gridframe.operators.validation import MAZE_KEY
-from gridframe.runtime import max_group_rows, shuffle_partitions
+from gridframe.runtime import max_group_rows, tasks_for
 
 ACCEPTED = "status = 'OK'"
 SAVE_ORDER = ["modified_at", "file_id"]
@@ -105,12 +105,11 @@ def squares_of(decoded: DataFrame, divided_by: str | None = None) -> DataFrame:
     The column `divided_by` is kept, and each task gets few of its values, so that a table that
     is partitioned by it consists of few files.
     """
-    spark = decoded.sparkSession
     kept = [divided_by] if divided_by else []
     strips = strips_of(decoded.select("file_id", "maze_id", *kept, "width", "body"))
-    deal = strips.repartitionByRange if divided_by else strips.repartition
-    share = F.expr(f"start div {max_group_rows(spark)}")
-    return unpack(deal(shuffle_partitions(spark), *kept, "file_id", share)).selectExpr(
+    partition = strips.repartitionByRange if divided_by else strips.repartition
+    share = F.expr(f"start div {max_group_rows(decoded.sparkSession)}")
+    return unpack(partition(tasks_for(strips), *kept, "file_id", share)).selectExpr(
         "file_id", "maze_id", "pos", "pos AS idx", "row_no", "col_no", "border", "role", *kept
     )
 

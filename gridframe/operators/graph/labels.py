@@ -14,7 +14,7 @@ from gridframe.operators.graph.batch import TileBatch, tile_batches
 from gridframe.operators.graph.kernels import Graph, Kernel, skeleton
 from gridframe.operators.graph.network import NODE_SCHEMA, TILING, node_rows, seam_values
 from gridframe.operators.tiles import IS_SPLIT, TILE_KEY, Tiles
-from gridframe.runtime import materialize, shuffle_partitions
+from gridframe.runtime import deal, materialize
 
 _SQUARE_SCHEMA = "maze_id bigint, pos bigint, row_no bigint, col_no bigint, border int, role int"
 
@@ -51,12 +51,11 @@ def label_squares(tiles: Tiles, *labels: Label) -> DataFrame:
 
 def _with_seam_values(tiles: DataFrame, labels: Sequence[Label]) -> DataFrame:
     """Give each tile what it needs to settle the labels without asking its neighbours."""
-    n_tasks = shuffle_partitions(tiles.sparkSession)
     for n_labels, label in enumerate(labels, start=1):
         if label.kernel is not None:
             nodes = tiles.mapInArrow(partial(_skeleton_rows, labels[:n_labels]), NODE_SCHEMA)
             seams = seam_values(nodes, label.kernel, label.seam_column).hint("merge")
-            tiles = materialize(tiles.join(seams, TILE_KEY, "left").repartition(n_tasks, *TILE_KEY))
+            tiles = materialize(deal(tiles.join(seams, TILE_KEY, "left"), *TILE_KEY))
     return tiles
 
 

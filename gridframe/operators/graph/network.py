@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gridframe.functions.sql import named
 from gridframe.operators.graph.kernels import NO_LINK, Graph, Kernel, skeleton
 from gridframe.operators.tiles import TILE_KEY
-from gridframe.runtime import materialize, max_group_rows, shuffle_partitions
+from gridframe.runtime import deal, materialize, max_group_rows
 
 TILING = ["maze_id", "width", "tile_width", "tile_height"]
 
@@ -186,5 +186,5 @@ class _Part:
 
 
 def _per_part(rows: DataFrame, kernel: Kernel, result: Callable[[_Part], pa.Table]) -> DataFrame:
-    parts = rows.repartition(shuffle_partitions(rows.sparkSession), *_PART_KEY).groupBy(_PART_KEY)
+    parts = deal(rows, *_PART_KEY).groupBy(_PART_KEY)
     return parts.applyInArrow(lambda part: result(_Part(part, kernel)), f"{NODE_SCHEMA}, level int")

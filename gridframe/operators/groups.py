@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.sql import listed, named
-from gridframe.runtime import materialize, max_group_rows, shuffle_partitions, small_table
+from gridframe.runtime import deal, materialize, max_group_rows, shuffle_partitions, small_table
 
 # Bounds the list of hot keys, which is broadcast. A key that misses it is smaller than all that are
 # on it, so it holds under 1/100,000 of the rows and is processed like an ordinary key.
@@ -51,8 +51,7 @@ class Groups:
 
     def spread(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Deal out rows that are about to expand, which Spark would merge into too few tasks."""
-        dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *self.keys)
-        return dealt.sortWithinPartitions(*self.keys, *order)
+        return deal(rows, *self.keys).sortWithinPartitions(*self.keys, *order)
 
     def without_copies(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Keep one row for each place in a group's order."""
@@ -117,7 +116,7 @@ class SplitGroups(Groups):
         self._range_keys = [*keys, "_range"]
 
     def spread(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        return rows.repartition(shuffle_partitions(rows.sparkSession), *self.keys, *order)
+        return deal(rows, *self.keys, *order)
 
     def without_copies(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         return rows.dropDuplicates([*self.keys, *order])

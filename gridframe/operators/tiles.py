@@ -15,7 +15,7 @@ from gridframe.functions.sql import listed, named
 from gridframe.functions.squares import FACING, STEPS
 from gridframe.operators.groups import HotKeys
 from gridframe.operators.layouts import JOINED_BODY, Layouts
-from gridframe.runtime import materialize, max_group_rows, shuffle_partitions
+from gridframe.runtime import deal, materialize, max_group_rows
 
 TILE_KEY = ["maze_id", "tile_row", "tile_col"]
 IS_SPLIT = "(tile_width < width OR tile_height < height)"
@@ -45,9 +45,8 @@ def tiles_of(layouts: Layouts) -> Tiles:
     """Regroup the strips of regular mazes into tiles."""
     if not layouts.hot:
         return Tiles(_whole(layouts.strips), layouts.hot)
-    spark = layouts.strips.sparkSession
-    rows = _cut(layouts.strips, max_group_rows(spark))
-    return Tiles(materialize(rows.repartition(shuffle_partitions(spark), *TILE_KEY)), layouts.hot)
+    rows = _cut(layouts.strips, max_group_rows(layouts.strips.sparkSession))
+    return Tiles(materialize(deal(rows, *TILE_KEY)), layouts.hot)
 
 
 def _whole(strips: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridframe.operators import files, layouts
 from gridframe.runtime import materialize, output_folder
 from gridframe.sources.folders import read_numbered_files, unpack_to_folder, write_files
-from gridframe.sources.tables import read_table, write_table, write_tables
+from gridframe.sources.tables import read_table, write_and_read, write_tables
 from gridframe.stores.daily_ingest import DailyIngest
 from gridframe.stores.maze_store import MazeStore
 
@@ -61,7 +61,7 @@ def reconcile_files_with_cells(spark: SparkSession, tables_dir: str) -> DataFram
 def encode_grids(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pack each valid maze into one binary value, and store them as the table `encoded`."""
     valid = layouts.valid_layouts(read_table(spark, tables_dir, "maze_cells"))
-    return write_table(layouts.encode(valid.strips), output_folder(spark, output_dir), "encoded")
+    return write_and_read(layouts.encode(valid.strips), output_folder(spark, output_dir), "encoded")
 
 
 def write_grids(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,7 +81,7 @@ def repack_maze_files(
     """
     folder = output_folder(spark, output_dir)
     assessed = materialize(files.assess(_files(spark, tables_dir)))
-    write_table(files.rejected(assessed), folder, "quarantine")
+    write_tables(folder, quarantine=files.rejected(assessed))
     repacked = files.repack(assessed)
     written = write_files(repacked, f"{folder}/mazes", "file_id", ".maze")
     return repacked.join(written, "file_id").selectExpr(

@@ -7,7 +7,7 @@ from gridframe.operators.learning import cross_fitting, heart_models, maze_model
 from gridframe.operators.tiles import tiles_of
 from gridframe.operators.walks import Walks
 from gridframe.runtime import output_folder
-from gridframe.sources.tables import read_table, write_table
+from gridframe.sources.tables import read_table, write_tables
 
 
 def _layouts(spark: SparkSession, tables_dir: str) -> Layouts:
@@ -28,7 +28,7 @@ def heart_model_comparison(
     """
     scored = heart_models.compare_models(read_table(spark, tables_dir, "heart_exams"))
     metrics = cross_fitting.binary_metrics(scored, ["model", "fold"])
-    write_table(metrics, output_folder(spark, output_dir), "metrics")
+    write_tables(output_folder(spark, output_dir), metrics=metrics)
     return scored
 
 

@@ -8,7 +8,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.gridframe.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 512 * 512
 
+_TABLE_BYTES_PER_TASK = 8 * 2**20
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -52,6 +54,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(before_merging or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks to give rows that are small but costly, such as packed mazes or file names.
+
+    Left alone, Spark would merge them into a few tasks by their size. They get every core, and
+    more tasks as the tables behind them grow, up to the session's number of shuffle partitions.
+    """
+    spark = rows.sparkSession
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(int(tables.apply(at).stats().sizeInBytes()) for at in range(tables.size()))
+    wanted = max(spark.sparkContext.defaultParallelism, n_bytes // _TABLE_BYTES_PER_TASK)
+    return min(wanted, shuffle_partitions(spark))
+
+
+def deal(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Partition small but costly rows by `keys` into `tasks_for` them."""
+    return rows.repartition(tasks_for(rows), *keys)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 

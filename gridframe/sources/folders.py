@@ -20,7 +20,7 @@ from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridframe.runtime import materialize, shuffle_partitions
+from gridframe.runtime import deal, materialize
 from gridframe.sources.filesystem import qualified_uri
 
 # A prime, so that keys which rise in regular steps still fill all subfolders.
@@ -58,7 +58,7 @@ def write_files(
     Returns `key`, `file_name`, `n_bytes` and `sha256` of the files, which exist by then.
     """
     spark = rows.sparkSession
-    arranged = rows.repartition(shuffle_partitions(spark), key).sortWithinPartitions(key, *order)
+    arranged = deal(rows, key).sortWithinPartitions(key, *order)
     is_last = "is_last" if order else "true AS is_last"
     chunks = render(arranged).selectExpr(f"bigint({key}) AS id", "binary(content)", is_last)
     write = partial(_write_partition, qualified_uri(spark, folder), suffix, n_subfolders)
@@ -89,17 +89,15 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """`path` and `file_name` of the visible files below `folder`, its subfolders in parallel."""
     uri = qualified_uri(spark, folder)
     top_level = spark.range(1, numPartitions=1).mapInArrow(partial(_list_top, uri), _LISTING)
-    spread = top_level.repartition(shuffle_partitions(spark), "path")
-    entries = spread.mapInArrow(partial(_list_below, uri), _LISTING)
+    entries = deal(top_level, "path").mapInArrow(partial(_list_below, uri), _LISTING)
     return entries.where("is_file AND NOT file_name RLIKE '^[._]'").drop("is_file")
 
 
 def read_files(listing: DataFrame, folder: str) -> DataFrame:
     """Add the binary `content` of each `path`, which is relative to `folder`."""
-    spark = listing.sparkSession
+    read = partial(_read_partition, qualified_uri(listing.sparkSession, folder))
     schema = listing.selectExpr("*", "binary(NULL) AS content").schema
-    spread = listing.repartition(shuffle_partitions(spark), "path")
-    return spread.mapInArrow(partial(_read_partition, qualified_uri(spark, folder)), schema)
+    return deal(listing, "path").mapInArrow(read, schema)
 
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:

@@ -38,19 +38,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream of its files, in batches sized to the cluster."""
     batch_bytes = _STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    # By default, Spark would pass over a file that arrives with a date more than a week old.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(
+        maxBytesPerTrigger=batch_bytes, maxFileAge="36500d"
+    )
     # The file source takes a plain path for a folder; a glob matches a single file too.
     return reader.parquet(f"{tables_dir}/{{{name}.parquet}}")
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store `rows` as the table `name` in `folder`, in place of any earlier one, and read it."""
-    path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def write_tables(folder: str, **tables: DataFrame) -> None:
+    """Store tables in `folder` at the same time, each in place of any earlier one of its name."""
 
+    def write(name: str) -> None:
+        tables[name].write.mode("overwrite").parquet(f"{folder}/{name}")
 
-def write_tables(folder: str, **tables: DataFrame) -> None:
-    """Store several tables in `folder` at the same time, each under its keyword."""
-    spark = next(iter(tables.values())).sparkSession
-    side_by_side(spark, lambda name: write_table(tables[name], folder, name), tables)
+    side_by_side(next(iter(tables.values())).sparkSession, write, tables)
+
+
+def write_and_read(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store one table and return it as stored, so that its rows are not computed again."""
+    write_tables(folder, **{name: rows})
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")

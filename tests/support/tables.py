@@ -32,7 +32,7 @@ def save(file_id: int, maze_id: int, content: bytes, hour: float = 0) -> dict:
     return ids | {"modified_at": at_hour(hour), "content": content}
 
 
-def append_rows(tables_dir: str | Path, name: str, rows: Sequence[dict]) -> None:
+def append_rows(tables_dir: str | Path, name: str, rows: Sequence[dict]) -> Path:
     """Add a file to an input table. Columns that a row leaves out are null."""
     fields = (column.split() for column in SCHEMAS[name].split(","))
     schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in fields)
@@ -40,7 +40,7 @@ def append_rows(tables_dir: str | Path, name: str, rows: Sequence[dict]) -> None
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, schema), folder / ".draft")
     # A running stream must never see half a file.
-    (folder / ".draft").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    return (folder / ".draft").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:

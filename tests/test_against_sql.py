@@ -18,7 +18,7 @@ def statement_of(job: str) -> str | None:
 @pytest.fixture(
     scope="module",
     params=[
-        pytest.param(("sample_tables", None), id="sample"),
+        pytest.param(("small_sample_tables", None), id="sample"),
         pytest.param(("odd_tables", None), id="odd"),
         pytest.param(("odd_tables", 16), id="odd-split"),
         pytest.param(("empty_tables", None), id="empty"),

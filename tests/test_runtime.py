@@ -46,6 +46,13 @@ def test_materialized_rows_outlive_any_executor(spark):
     assert stored.count() == 3
 
 
+def test_costly_rows_get_every_core_and_more_tasks_as_tables_grow(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 50_000)
+    small, large, huge = (runtime.tasks_for(session.range(10**power)) for power in (1, 10, 15))
+    assert spark.sparkContext.defaultParallelism == small < large < huge == 50_000
+
+
 def test_listing_describes_every_job(capsys):
     cli.main(["list"])
     described = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

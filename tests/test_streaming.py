@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the arrival order, across stops and failures."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -27,7 +28,10 @@ STREAMS = {
 
 
 def run_in_three_sittings(spark, folder: Path, job: str) -> tuple[list[tuple], str]:
-    """Deliver shuffled rows in thirds. The second batch fails after all its tables are written."""
+    """Deliver shuffled rows in thirds.
+
+    The second batch fails after all its tables are written. The third file is dated decades back.
+    """
     job_class, table = STREAMS[job]
     corpus = odd_corpus()
     rows, output = corpus[table], str(folder / "output")
@@ -44,7 +48,7 @@ def run_in_three_sittings(spark, folder: Path, job: str) -> tuple[list[tuple], s
     with pytest.raises(StreamingQueryException, match="power cut"):
         Failing(spark, output, *standing).catch_up(stream_table(spark, tables, table))
 
-    append_rows(tables, table, rows[2::3] + rows[::5])
+    os.utime(append_rows(tables, table, rows[2::3] + rows[::5]), times=(0, 86_400))
     return rows_of(JOBS[job](spark, tables, output)), tables
 
 
