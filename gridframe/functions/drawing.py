@@ -53,6 +53,13 @@ def wall_ends(side: str) -> dict[str, str]:
     }
 
 
+def centre_text(row_or_col: str) -> str:
+    """The centre of a row or column as text, exact even where it takes slow decimals to be so."""
+    half = SQUARE_SIZE // 2
+    in_64_bits = f"try_add(try_multiply({row_or_col}, {SQUARE_SIZE}), {half})"
+    return f"coalesce(string({in_64_bits}), string({row_or_col} * {SQUARE_SIZE}BD + {half}))"
+
+
 def document_start() -> str:
     """The markup that opens an SVG Tiny document of the canvas's size."""
     profile = 'xmlns="http://www.w3.org/2000/svg" version="1.2" baseProfile="tiny"'

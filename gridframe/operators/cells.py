@@ -16,7 +16,7 @@ from gridframe.functions.squares import (
     is_class,
 )
 from gridframe.operators.groups import Groups, HotKeys, thinned
-from gridframe.operators.positions import words_of
+from gridframe.operators.positions import lined_up, words_of
 from gridframe.operators.validation import GRID_FACTS, MAZE_KEY, assess_digest, digest
 from gridframe.runtime import materialize, small_table
 
@@ -77,8 +77,7 @@ def endpoints(cells: DataFrame) -> DataFrame:
 
 def nested(cells: DataFrame) -> DataFrame:
     """Each maze as one row with its `squares` in order. Spark limits a row to 2 GiB."""
-    square = f"struct(pos, {listed(SQUARE_COLUMNS)})"
-    return cells.groupBy("maze_id").agg(*named(squares=f"sort_array(collect_set({square}))"))
+    return lined_up(cells, HotKeys.of(cells, MAZE_KEY), "pos", SQUARE_COLUMNS)
 
 
 def census(cells: DataFrame) -> DataFrame:

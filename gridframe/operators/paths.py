@@ -6,11 +6,11 @@ or a column with the one before. It may still cross walls; `operators.walks` loo
 
 from pyspark.sql import DataFrame
 
-from gridframe.functions.drawing import SQUARE_SIZE
+from gridframe.functions.drawing import centre_text
 from gridframe.functions.sql import first_fault, listed, named
 from gridframe.functions.squares import FACING, ROLE_OR_NONE, SQUARE_COLUMNS, Role, Side
 from gridframe.operators.groups import Groups, HotKeys
-from gridframe.operators.positions import lengths
+from gridframe.operators.positions import lengths, lined_up
 
 PATH_KEY = ["maze_id", "path_id"]
 _BY_STEP = ["step"]
@@ -130,8 +130,7 @@ def of_paths(waypoints: DataFrame, paths: DataFrame) -> DataFrame:
 
 def nested(waypoints: DataFrame) -> DataFrame:
     """Each path as one row with its `squares` in order. Spark limits a row to 2 GiB."""
-    square = f"struct(step, {listed(SQUARE_COLUMNS)})"
-    return waypoints.groupBy(PATH_KEY).agg(*named(squares=f"sort_array(collect_set({square}))"))
+    return lined_up(waypoints, HotKeys.of(waypoints, PATH_KEY), "step", SQUARE_COLUMNS)
 
 
 def travel_stats(waypoints: DataFrame) -> DataFrame:
@@ -179,14 +178,12 @@ def simplify(waypoints: DataFrame) -> DataFrame:
 
 def polylines(waypoints: DataFrame) -> DataFrame:
     """Accepted paths with known places as SVG `points` through their squares' centres."""
-    x, y = (f"{place} * {SQUARE_SIZE}BD + {SQUARE_SIZE // 2}" for place in ("col_no", "row_no"))
-    points = "array_join(sort_array(collect_list(struct(step, point))).point, ' ')"
-    return (
-        HotKeys.of(waypoints, PATH_KEY)
-        .per_group(waypoints, accepted_legs)
-        .selectExpr(*PATH_KEY, "step", f"concat({x}, ',', {y}) AS point")
-        .groupBy(PATH_KEY)
-        .agg(*named(n_points="count(*)", points=points))
+    point = f"concat({centre_text('col_no')}, ',', {centre_text('row_no')}) AS point"
+    hot = HotKeys.of(waypoints, PATH_KEY)
+    places = hot.per_group(waypoints, accepted_legs).select(*PATH_KEY, "step", "row_no", "col_no")
+    lines = lined_up(hot.computed_once(places), hot, "step", [point])
+    return lines.selectExpr(
+        *PATH_KEY, "bigint(size(squares)) AS n_points", "array_join(squares.point, ' ') AS points"
     )
 
 

@@ -1,14 +1,32 @@
-"""Counting and ranking the different positions of a sequence, on bit masks instead of rows."""
+"""Counting, ranking and lining up the different positions of a sequence."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from gridframe.functions.bitsets import WORD_BITS, bits_below, mask_of, word_of
-from gridframe.functions.sql import named
+from gridframe.functions.sql import listed, named
 from gridframe.operators.groups import Groups, HotKeys
 
 
+def lined_up(rows: DataFrame, hot: HotKeys, position: str, fields: Sequence[str]) -> DataFrame:
+    """One row per key, with the array `squares` of its different positions and their `fields`.
+
+    A hot key is rid of copies and sorted in pieces, so that one task has only to join them up.
+    """
+
+    def sorted_by(part: DataFrame, *keys: str | Column) -> DataFrame:
+        squares = f"sort_array(collect_set(struct({position}, {listed(fields)})))"
+        return part.groupBy(*keys).agg(*named(squares=squares))
+
+    if not hot:
+        return sorted_by(rows, *hot.keys)
+    ordinary, large = hot.split(rows)
+    pieces = sorted_by(large, *hot.keys, *named(piece=f"shiftright({position}, 12)"))
+    joined = named(squares="flatten(sort_array(collect_list(struct(piece, squares))).squares)")
+    return sorted_by(ordinary, *hot.keys).unionByName(pieces.groupBy(*hot.keys).agg(*joined))
+
+
 def words_of(rows: DataFrame, keys: Sequence[str], position: str, **masks: str) -> DataFrame:
     """Per key and `word`, the mask `present` of all positions and one mask for each condition."""
     conditions = {"present": "true"} | masks
