@@ -14,7 +14,7 @@ from gridframe.operators.graph.batch import TileBatch, tile_batches
 from gridframe.operators.graph.kernels import Graph, Kernel, skeleton
 from gridframe.operators.graph.network import NODE_SCHEMA, TILING, node_rows, seam_values
 from gridframe.operators.tiles import IS_SPLIT, TILE_KEY, Tiles
-from gridframe.runtime import deal, materialize
+from gridframe.runtime import as_table, deal
 
 _SQUARE_SCHEMA = "maze_id bigint, pos bigint, row_no bigint, col_no bigint, border int, role int"
 
@@ -55,7 +55,7 @@ def _with_seam_values(tiles: DataFrame, labels: Sequence[Label]) -> DataFrame:
         if label.kernel is not None:
             nodes = tiles.mapInArrow(partial(_skeleton_rows, labels[:n_labels]), NODE_SCHEMA)
             seams = seam_values(nodes, label.kernel, label.seam_column).hint("merge")
-            tiles = materialize(deal(tiles.join(seams, TILE_KEY, "left"), *TILE_KEY))
+            tiles = as_table(deal(tiles.join(seams, TILE_KEY, "left"), *TILE_KEY))
     return tiles
 
 

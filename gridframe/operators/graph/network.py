@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gridframe.functions.sql import named
 from gridframe.operators.graph.kernels import NO_LINK, Graph, Kernel, skeleton
 from gridframe.operators.tiles import TILE_KEY
-from gridframe.runtime import deal, materialize, max_group_rows
+from gridframe.runtime import as_table, deal, max_group_rows
 
 TILING = ["maze_id", "width", "tile_width", "tile_height"]
 
@@ -69,8 +69,8 @@ def seam_values(nodes: DataFrame, kernel: Kernel, name: str) -> DataFrame:
 
 def _settle(nodes: DataFrame, kernel: Kernel) -> DataFrame:
     """The seam nodes with their final values, given the skeletons of the parts at one `level`."""
-    nodes = materialize(nodes)
-    merged = materialize(_merge_parts(nodes))
+    nodes = as_table(nodes)
+    merged = as_table(_merge_parts(nodes))
     ways = {row.way for row in merged.select("way").distinct().collect()}
 
     rows = _placed(merged)
@@ -79,7 +79,7 @@ def _settle(nodes: DataFrame, kernel: Kernel) -> DataFrame:
         rows = _with_known(rows, _settle(skeletons, kernel))
     if "exchange" in ways:
         rows = _with_known(rows, _exchange(merged.where("way = 'exchange'"), kernel))
-    return materialize(_per_part(rows, kernel, _Part.finished))
+    return as_table(_per_part(rows, kernel, _Part.finished))
 
 
 def _merge_parts(nodes: DataFrame) -> DataFrame:
@@ -110,13 +110,13 @@ def _merge_parts(nodes: DataFrame) -> DataFrame:
 
 def _exchange(nodes: DataFrame, kernel: Kernel) -> DataFrame:
     """The seam nodes whose values fall, found by waking a part whenever its margin changes."""
-    everything = materialize(_placed(nodes))
-    known = news = materialize(_per_part(everything, kernel, _Part.improved))
+    everything = as_table(_placed(nodes))
+    known = news = as_table(_per_part(everything, kernel, _Part.improved))
     while not news.isEmpty():
         woken = _placed(news).where("NOT owned").select(_PART_KEY).distinct()
         awake = _with_known(everything, known).join(woken, _PART_KEY, "left_semi")
-        news = materialize(_per_part(awake, kernel, _Part.improved))
-        known = materialize(known.join(news, _NODE_KEY, "left_anti").unionByName(news))
+        news = as_table(_per_part(awake, kernel, _Part.improved))
+        known = as_table(known.join(news, _NODE_KEY, "left_anti").unionByName(news))
     return known
 
 

@@ -12,7 +12,7 @@ from gridframe.operators.graph import kernels
 from gridframe.operators.graph.batch import TileBatch, tile_batches
 from gridframe.operators.graph.labels import Label, label_squares
 from gridframe.operators.tiles import IS_SPLIT, Tiles
-from gridframe.runtime import materialize
+from gridframe.runtime import as_table
 
 _STRETCH_SCHEMA = """
     maze_id bigint, from_pos bigint, side bigint, from_node boolean,
@@ -121,7 +121,7 @@ def _joined_across_seams(stretches: DataFrame) -> DataFrame:
 
     The move on which a stretch leaves its tile is also the first move of the next stretch.
     """
-    stretches = materialize(stretches)
+    stretches = as_table(stretches)
     pending = stretches.where("NOT (from_node AND to_node)")
     ending = ["last_pos", "last_side", "to_pos", "to_node"]
     while not pending.where("from_node AND NOT to_node").isEmpty():
@@ -143,5 +143,5 @@ def _joined_across_seams(stretches: DataFrame) -> DataFrame:
                 "n_moves + sequel.n_moves - 1 AS n_moves",
             )
         )
-        pending = materialize(pending.where("to_node").unionByName(extended))
+        pending = as_table(pending.where("to_node").unionByName(extended))
     return stretches.where("from_node AND to_node").unionByName(pending.where("from_node"))

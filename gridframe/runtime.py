@@ -101,6 +101,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but through Parquet, which is what a loop of joins needs.
+
+    A checkpoint keeps Spark's size estimate, and every join multiplies estimates. After some
+    passes the number has millions of digits and planning stalls. A table has its true size.
+    """
+    path = output_folder(rows.sparkSession, None)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]
 ) -> list[Result]:

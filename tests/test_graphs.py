@@ -12,6 +12,7 @@ from gridframe.plans import graphs
 from gridframe.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.mazes import SMALL, Maze, random_maze
+from tests.support.plans import estimated_bytes
 from tests.support.running import started_jobs
 from tests.support.tables import assert_same_rows, rows_of, write_tables
 
@@ -96,5 +97,5 @@ def test_large_maze_is_settled_across_seams(limited, tmp_path, monkeypatch, maze
     distances = graphs.entrance_distances(limited(16), tables_of(tmp_path, {1: maze}))
 
     assert_same_rows(rows_of(distances), expected_rows("entrance_distances", {1: maze}))
-    assert calls.count("_settle") > 1
+    assert calls.count("_settle") > 1 and estimated_bytes(distances) < 10**60
     assert ("_exchange" in calls) == exchanges

@@ -9,6 +9,7 @@ import pytest
 from gridframe import cli, runtime
 from gridframe.catalog import JOBS
 from tests.support.mazes import SMALL
+from tests.support.plans import estimated_bytes
 from tests.support.tables import rows_of, write_tables
 
 
@@ -46,6 +47,15 @@ def test_materialized_rows_outlive_any_executor(spark):
     assert stored.count() == 3
 
 
+def test_size_estimates_do_not_compound_in_a_loop_of_joins(spark):
+    rows = spark.range(3)
+    for _ in range(4):
+        rows = runtime.as_table(rows.join(rows, "id"))
+
+    assert rows_of(rows) == [(0,), (1,), (2,)]
+    assert estimated_bytes(rows) < 100_000
+
+
 def test_costly_rows_get_every_core_and_more_tasks_as_tables_grow(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 50_000)
