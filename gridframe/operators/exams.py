@@ -61,6 +61,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         r"posexplode(split(regexp_replace(content, r'\A\x{feff}', ''), r'\r?\n')) AS (index, line)",
     ).where(f"trim(line) != '' AND line != '{CSV_HEADER}'")
     numbers = {name: f"try_cast(get(fields, {at}) AS int)" for at, name in enumerate(COLUMNS)}
+    # Up to nine digits between spaces; possessive, so that a very long field cannot backtrack.
     field = " *+[0-9]{0,9}+ *+"
     status = first_fault(
         FIELD_COUNT=f"size(fields) != {len(COLUMNS)}",

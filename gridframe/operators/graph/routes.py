@@ -119,14 +119,17 @@ def choke_points(tiles: Tiles) -> DataFrame:
 
     They all lie on the shortest route. The squares off that route fall into side regions, and a
     route square can be avoided exactly if one region touches the route both before and after it.
+
+    A place on the route is told by its moves to the exit. `rejoins_at` is the last place that a
+    side region touches, and `detour_to` the last that any region reaches from here or earlier.
     """
 
     def is_on_route(batch: TileBatch) -> np.ndarray:
         return np.isfinite(batch.labels["on_route"])
 
     def touched_route(batch: TileBatch) -> np.ndarray:
-        along_route = np.where(is_on_route(batch), batch.labels["to_exit"], np.inf)
-        return np.where(is_on_route(batch), np.inf, batch.beyond(along_route, np.inf).min(axis=1))
+        places = np.where(is_on_route(batch), batch.labels["to_exit"], np.inf)
+        return np.where(is_on_route(batch), np.inf, batch.beyond(places, np.inf).min(axis=1))
 
     def off_route(batch: TileBatch) -> np.ndarray:
         aside = ~is_on_route(batch)

@@ -115,6 +115,7 @@ def predict_styles(strips: DataFrame, register: DataFrame) -> DataFrame:
     commonest = counts.orderBy(F.desc("count"), "style").limit(MAX_STYLES)
     styles = F.lit(sorted(row.style for row in commonest.collect())).cast("array<string>")
 
+    # A style's number is its place in the list, and null if it is not on it.
     numbered = mazes.withColumn("label", F.nullifzero(F.array_position(styles, mazes.style)) - 1)
     softmax = LogisticRegression(family="multinomial", regParam=0.01, tol=1e-3)
     return cross_predict(numbered, softmax, N_FOLDS).select(

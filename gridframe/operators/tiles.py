@@ -38,7 +38,8 @@ class Tiles:
 
     def join(self, per_maze: DataFrame) -> "Tiles":
         """The tiles of the mazes in `per_maze`, with its columns."""
-        return Tiles(self.hot.join(self.rows, per_maze, "tile_row, tile_col"), self.hot)
+        joined = self.hot.join(self.rows, per_maze, spread_by="tile_row, tile_col")
+        return Tiles(deal(joined, *TILE_KEY), self.hot)
 
 
 def tiles_of(layouts: Layouts) -> Tiles:

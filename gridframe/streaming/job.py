@@ -20,7 +20,8 @@ class StreamJob(ABC):
     """A stream whose checkpoint and output tables lie in one folder.
 
     After a stop, Spark replays the unfinished batch under its old number, and `store` writes it
-    over whatever the first attempt left. Nothing is therefore lost or counted twice.
+    over whatever the first attempt left. Nothing is therefore lost or counted twice. The tables
+    go by the checkpoint's batch numbers, so to start afresh, take a new folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
