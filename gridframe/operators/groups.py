@@ -25,6 +25,9 @@ MAX_BROADCAST_ROWS = 1_000_000
 # Salts are hashed to tasks and may collide; several small shares per task even that out.
 _SHARES_PER_TASK = 4
 
+# As many as a bigint has bits, so that one aggregate can list the salts that a key has.
+_FIXED_SALTS = 64
+
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -38,6 +41,31 @@ def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Mark narrow rows for broadcast if a count shows that they are few; more are shuffled."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
+def with_salted_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, having: str = "true", **totals: str
+) -> DataFrame:
+    """Add aggregates of its group to each row, for the groups whose aggregates satisfy `having`.
+
+    The aggregates are combined before the shuffle, and return to the rows under a salt made of the
+    `spread_by` columns, so no task sees a whole group and no pass has to find the hot ones first.
+    `rows` are read twice. Rows with a null key belong to no group.
+    """
+    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {_FIXED_SALTS}) AS _salt")
+    per_salt = (
+        salted.groupBy(*keys)
+        .agg(*named(**totals, _salts="bit_or(shiftleft(1L, _salt))"))
+        .where(having)
+        .selectExpr("*", f"explode(sequence(0, {_FIXED_SALTS - 1})) AS _salt")
+        .where("getbit(_salts, _salt) = 1")
+    )
+    return salted.join(per_salt, [*keys, "_salt"]).select(*rows.columns, *totals)
+
+
 def _over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     ordering = f"ORDER BY {listed(order)}" if order else ""
     return f"OVER (PARTITION BY {listed(keys)} {ordering} {frame})"

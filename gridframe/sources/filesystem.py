@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system and path object of `path`. PySpark has no public way to them."""
     context = spark.sparkContext
     hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
@@ -11,11 +12,11 @@ def _resolve(spark: SparkSession, path: str):
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """`path` as an absolute URI, so that it means the same on every machine."""
-    filesystem, hadoop_path = _resolve(spark, path)
+    filesystem, hadoop_path = resolve(spark, path)
     return filesystem.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders in which a Spark write has run to its end."""
-    filesystem, markers = _resolve(spark, f"{folder}/*/_SUCCESS")
+    filesystem, markers = resolve(spark, f"{folder}/*/_SUCCESS")
     return [found.getPath().getParent().getName() for found in filesystem.globStatus(markers) or []]
