@@ -21,6 +21,7 @@ from itertools import batched, combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridframe.functions.sql import listed, named
 from gridframe.llm.texts import text_key, with_keyed_results
 from gridframe.operators.groups import MAX_BROADCAST_ROWS
 from gridframe.runtime import as_table
@@ -117,15 +118,19 @@ def fingerprinted(windows: DataFrame) -> DataFrame:
     All 64 bit positions are counted at once by full adders: each level keeps only the carries,
     and the last carry says that more than half of the votes are ones.
     """
-    kept = [name for name in windows.columns if name != "hashes"]
-    rows = _in_own_method(windows, *kept, "slice(hashes, start + 1, width) AS voters")
+    others = listed(name for name in windows.columns if name != "hashes")
+    rows = windows.selectExpr(
+        f"if(width > 0, struct({others}), NULL) AS others",
+        "slice(hashes, start + 1, width) AS voters",
+    )
 
-    def computed(expressions: list[str], apart: bool = False) -> list[str]:
+    def computed(expressions: list[str]) -> list[str]:
         nonlocal rows
-        names = [f"bits_{at}" for at in range(len(expressions))]
-        columns = (*kept, *map("{} AS {}".format, expressions, names))
-        rows = _in_own_method(rows, *columns) if apart else rows.selectExpr(*columns)
-        return names
+        columns = {f"bits_{at}": expression for at, expression in enumerate(expressions)}
+        # Spark gives a projection its own JVM method only if it uses every input twice. In a single
+        # method, the adders would exceed the 8,000 bytes up to which the JVM compiles code.
+        rows = rows.select(*named(others="coalesce(others, others)", **columns))
+        return list(columns)
 
     # Places beyond the window vote for all zeros and all ones in turn, and so cancel out.
     votes = computed([f"coalesce(get(voters, {at}), {-(at % 2)}L)" for at in range(_MAX_WINDOW)])
@@ -136,18 +141,10 @@ def fingerprinted(windows: DataFrame) -> DataFrame:
             adders = list(batched(votes[:n_added], 3))
             sums = [f"{a} ^ {b} ^ {c}" for a, b, c in adders] + votes[n_added:]
             carries += [f"({a} & {b}) | ({c} & ({a} | {b}))" for a, b, c in adders]
-            names = computed(sums + carries, apart=len(votes) == _MAX_WINDOW)
+            names = computed(sums + carries)
             votes, carries = names[: len(sums)], names[len(sums) :]
         votes = carries
-    return _in_own_method(rows, *kept, f"{votes[0]} AS fingerprint")
-
-
-def _in_own_method(rows: DataFrame, *columns: str) -> DataFrame:
-    """`selectExpr` through a generator, before which Spark starts a new method of generated code.
-
-    The JVM does not compile methods above 8,000 bytes, and the adders would not fit into one.
-    """
-    return rows.selectExpr(f"inline(array(struct({', '.join(columns)})))")
+    return rows.selectExpr("others.*", f"{votes[0]} AS fingerprint")
 
 
 def _words() -> Column:

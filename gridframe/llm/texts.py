@@ -83,6 +83,10 @@ class Texts:
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
+    def strings(self) -> list[str]:
+        """The texts decoded, with U+FFFD for bytes that are not UTF-8."""
+        return [text.decode(errors="replace") for text in self.to_arrow().to_pylist()]
+
     def lowered(self) -> "Texts":
         """The texts with A to Z, and nothing else, in lower case."""
         is_upper = self.data - ord("A") < 26
