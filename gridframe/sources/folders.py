@@ -100,15 +100,38 @@ def read_files(listing: DataFrame, folder: str) -> DataFrame:
     return deal(listing, "path").mapInArrow(read, schema)
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """For use in a task: the file system of a `qualified_uri`, and the path within it."""
     scheme, _, rest = uri.partition(":")
     return FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
 
 
+def publish(
+    filesystem: FileSystem, parent: str, chunks: Iterable[bytes], name_of: Callable[[str], str]
+) -> tuple[int, str]:
+    """Write a hidden draft and rename it, so that no task leaves half a file under its name.
+
+    `name_of` makes the name from the file's SHA-256. Returns the size and that digest.
+    """
+    draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+    size, digest = 0, hashlib.sha256()
+    try:
+        with filesystem.open_output_stream(draft, compression=None) as stream:
+            for chunk in chunks:
+                size += stream.write(chunk)
+                digest.update(chunk)
+    except Exception:
+        with suppress(OSError):
+            filesystem.delete_file(draft)
+        raise
+    filesystem.move(draft, f"{parent}/{name_of(digest.hexdigest())}")
+    return size, digest.hexdigest()
+
+
 def _write_partition(
     uri: str, suffix: str, n_subfolders: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    filesystem, root = _open_folder(uri)
+    filesystem, root = open_folder(uri)
     made = set()
 
     def write(key: int, runs: Iterable[_Run]) -> dict:
@@ -117,7 +140,7 @@ def _write_partition(
             filesystem.create_dir(parent)
             made.add(parent)
         name = f"{key}{suffix}"
-        size, digest = _write_file(filesystem, parent, name, runs)
+        size, digest = publish(filesystem, parent, _complete(name, runs), lambda _: name)
         return {"id": key, "name": name, "size": size, "digest": digest}
 
     receipts = (write(key, runs) for key, runs in groupby(_runs(batches), attrgetter("key")))
@@ -134,27 +157,14 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
         yield from map(_Run, keys.values.to_pylist(), joined.to_pylist(), is_last.to_pylist())
 
 
-def _write_file(
-    filesystem: FileSystem, parent: str, name: str, runs: Iterable[_Run]
-) -> tuple[int, str]:
-    """Write a hidden draft and rename it, so that no task leaves half a file under the name."""
-    draft = f"{parent}/.{name}.{uuid.uuid4().hex}"
-    size, digest, is_complete = 0, hashlib.sha256(), False
-    try:
-        with filesystem.open_output_stream(draft, compression=None) as stream:
-            for run in runs:
-                size += stream.write(run.content)
-                digest.update(run.content)
-                is_complete = run.is_last
-        # To a task that is being killed, its input looks as if it had simply come to an end.
-        if not is_complete:
-            raise EOFError(f"The rows of {name} ended before its last one")
-    except Exception:
-        with suppress(OSError):
-            filesystem.delete_file(draft)
-        raise
-    filesystem.move(draft, f"{parent}/{name}")
-    return size, digest.hexdigest()
+def _complete(name: str, runs: Iterable[_Run]) -> Iterator[bytes]:
+    is_complete = False
+    for run in runs:
+        yield run.content
+        is_complete = run.is_last
+    # To a task that is being killed, its input looks as if it had simply come to an end.
+    if not is_complete:
+        raise EOFError(f"The rows of {name} ended before its last one")
 
 
 def _entries(
@@ -171,13 +181,13 @@ def _entries(
 
 
 def _list_top(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, root = _open_folder(uri)
+    filesystem, root = open_folder(uri)
     for _ in batches:
         yield from _entries(filesystem, root, FileSelector(root, allow_not_found=True))
 
 
 def _list_below(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, root = _open_folder(uri)
+    filesystem, root = open_folder(uri)
     for batch in batches:
         yield batch
         for path in batch["path"].filter(pc.invert(batch["is_file"])).to_pylist():
@@ -185,7 +195,7 @@ def _list_below(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _read_partition(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, root = _open_folder(uri)
+    filesystem, root = open_folder(uri)
     for batch in batches:
         contents, size = [], 0
         for n_read, path in enumerate(batch["path"].to_pylist(), start=1):
