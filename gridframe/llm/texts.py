@@ -101,10 +101,6 @@ class Texts:
         """Whether each byte is other than a space or a control from tab to carriage return."""
         return (self.data != ord(" ")) & (self.data - ord("\t") >= 5)
 
-    def in_letter(self) -> np.ndarray:
-        """Whether each byte is an ASCII letter or part of a character beyond ASCII."""
-        return ((self.data | 32) - ord("a") < 26) | (self.data >= 128)
-
     def words(self) -> Spans:
         """The stretches between ASCII white space."""
         return self.spans_where(self.in_word())
