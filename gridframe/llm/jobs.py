@@ -1,32 +1,137 @@
-"""Each text operator as a job over a folder of tables, with the settings used in production."""
+"""Each text operator as a job over a folder of tables, with the settings used in production.
 
-from pyspark.sql import DataFrame, SparkSession
+The jobs that learn hold out a fixed part of the documents, by the CRC-32 of their ids, and mark it
+in their result, so that every run also measures its own model.
+"""
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridframe.llm import warc
 from gridframe.llm.decontamination import with_contamination
+from gridframe.llm.language import LanguageCodes
+from gridframe.llm.language_model import LanguageModel
 from gridframe.llm.minhash import MinHash
 from gridframe.llm.near_duplicates import near_duplicate_groups
+from gridframe.llm.pieces import PieceModel
+from gridframe.llm.quality import LikelihoodRatio, judge_quality
 from gridframe.llm.repeats import remove_repeats
 from gridframe.llm.tables import read_table
+from gridframe.llm.toxicity import ToxicityModel
+from gridframe.llm.url_rules import Rule, judge_urls
+from gridframe.operators.groups import broadcast_if_few
+from gridframe.runtime import output_folder
+
+SITE_RULES = (
+    Rule.site("org/", "allow"),
+    Rule.site("example.org/es/", "block"),
+    Rule.site("example.org/en/1", "block"),
+    Rule.site("com/fr/", "allow"),
+    Rule.site("com/de/", "block"),
+)
+# Addresses that seldom lead to prose: advertising, gambling, sign-in, shops, sessions, downloads.
+BLOCKED_PATTERNS = (
+    "||ads.",
+    "/adserver/",
+    "^casino^",
+    "/login^",
+    "/wp-admin/",
+    "/cart^",
+    "/checkout^",
+    "?*sessionid=",
+    ".exe|",
+    ".zip|",
+)
+
+
+def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and identify that of every one."""
+    docs = _documents(spark, tables_dir).withColumn("held_out", _in_fold(2, of=4))
+    predicted = LanguageCodes.fit(docs.where("NOT held_out")).predict(docs)
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group the documents whose 5-word shingles are at least 85% alike, and keep each first one."""
-    return near_duplicate_groups(read_table(spark, tables_dir, "documents"), MinHash(0.85))
+    return near_duplicate_groups(_documents(spark, tables_dir), MinHash(threshold=0.85))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the pages to deduplicated WARC files, and report each record as it is read back."""
+    folder = f"{output_folder(spark, output_dir)}/archives"
+    pages = read_table(spark, tables_dir, "pages").withColumnRenamed("html", "payload")
+    records = warc.read_archives(warc.write_archives(pages, folder), folder, payloads=False)
+    return warc.resolve_revisits(records).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tell for every document whether it holds a copy of a benchmark item, and of which."""
-    docs, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
-    marked = with_contamination(docs, items)
+    items = read_table(spark, tables_dir, "benchmark")
+    marked = with_contamination(_documents(spark, tables_dir), items)
     return marked.select("doc_id", "contaminated", "item_ids", "similarity")
 
 
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by the longest site `rule` that fits, or else by a `pattern`."""
+    rules = [*SITE_RULES, *(Rule.pattern(pattern, "block") for pattern in BLOCKED_PATTERNS)]
+    return judge_urls(read_table(spark, tables_dir, "pages"), rules).selectExpr(
+        "page_id",
+        "host",
+        "path",
+        "if(is_site_rule, rule, NULL) AS rule",
+        "verdict",
+        "if(is_site_rule, NULL, rule) AS pattern",
+    )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the documents that pass the base rules and read like those labelled as good."""
+    docs, labels = _documents(spark, tables_dir), read_table(spark, tables_dir, "labels")
+    good = labels.where("quality = 1").selectExpr("doc_id", "true AS trusted").distinct()
+    model = LikelihoodRatio.fit(docs.join(broadcast_if_few(good), "doc_id", "left"))
+    return judge_quality(docs.select("doc_id", "text"), model).drop("text")
+
+
+def piece_ids(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document as SentencePiece ids, and check that they decode to its text."""
+    encoded = PieceModel.load(model_path).encode(_documents(spark, tables_dir))
+    return encoded.select("doc_id", "n_tokens", "ids", "round_trips")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn toxicity from two thirds of the labels, and score every document."""
+    docs = _documents(spark, tables_dir).withColumn("held_out", _in_fold(1, of=3))
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").distinct()
+    model = ToxicityModel.fit(docs.where("NOT held_out").join(broadcast_if_few(labels), "doc_id"))
+    return model.predict(docs, threshold=0.7).select("doc_id", "held_out", "score", "predicted")
+
+
 def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove all repeated strings of 200 bytes, and sum up what each document lost and kept."""
-    return remove_repeats(read_table(spark, tables_dir, "documents"), min_length=200).selectExpr(
+    return remove_repeats(_documents(spark, tables_dir), min_length=200).selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
         "n_bytes - length(kept_bytes) AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
     )
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train a language model on four fifths of the documents, and score every one."""
+    docs = _documents(spark, tables_dir).select("doc_id", _in_fold(1, of=5).alias("held_out"), "text")
+    model = LanguageModel.fit(docs.where("NOT held_out"))
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "documents")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
