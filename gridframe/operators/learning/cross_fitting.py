@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from gridframe.functions.sql import listed, named
 from gridframe.operators.groups import Groups, HotKeys
 from gridframe.runtime import materialize, side_by_side
 
+_HOPELESS_ITERATIONS = 5000
+
 
 def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the vector `features`, made of SQL expressions."""
@@ -24,6 +26,18 @@ def in_fixed_order(rows: DataFrame, *keys: str) -> DataFrame:
     return materialize(rows.hint("rebalance", *keys).sortWithinPartitions(*keys))
 
 
+def converged_fit(estimator: Estimator, rows: DataFrame) -> Model:
+    """Fit a copy of an estimator. One that iterates has to settle; it is never just cut off."""
+    if not estimator.hasParam("maxIter"):
+        return estimator.copy().fit(rows)
+    model = estimator.copy().setMaxIter(_HOPELESS_ITERATIONS).fit(rows)
+    summary = model.summary
+    n_iterations = summary.numIter if hasattr(summary, "numIter") else summary.totalIterations
+    if n_iterations >= _HOPELESS_ITERATIONS:
+        raise ArithmeticError(f"{type(estimator).__name__} did not settle in {n_iterations} steps")
+    return model
+
+
 def cross_predict(
     rows: DataFrame, estimator: Estimator, n_folds: int, score: Column | None = None
 ) -> DataFrame:
@@ -42,7 +56,7 @@ def cross_predict(
         if len(labels) < 2:
             only_label = F.lit(min(labels, default=None)).cast("double")
             return held_out.select(*kept, only_label.alias("predicted"))
-        model = estimator.copy().fit(rows.where(f"fold != {fold} AND label IS NOT NULL"))
+        model = converged_fit(estimator, rows.where(f"fold != {fold} AND label IS NOT NULL"))
         # Stored per fold, or every task of the union would be sent all the models.
         return materialize(model.transform(held_out).select(*kept, score.alias("predicted")))
 

@@ -5,6 +5,7 @@ batch methods therefore read the data once, not once per update, and follow the
 """
 
 from collections.abc import Callable, Iterable
+from functools import partial
 from math import ceil, exp
 
 import numpy as np
@@ -13,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.sql import listed
+from gridframe.operators.groups import SplitGroups
 from gridframe.operators.learning.regression import Moments, moments_of
-from gridframe.runtime import materialize, max_group_rows, small_table
+from gridframe.runtime import materialize, small_table
 
 # The learning rate of update t, counted from 0.
 SCHEDULES: dict[str, Callable[[int], float]] = {
@@ -28,13 +30,11 @@ SCHEDULES: dict[str, Callable[[int], float]] = {
 # A gradient this much smaller than the first one is taken as zero.
 _ROUNDING_NOISE = 1e-13
 
-# Averaging is only as good as each shard is typical, and a small table still needs many updates.
-_MIN_SHARD_ROWS = 50_000
-_MIN_EPOCH_UPDATES = 4_000
-
-# Epochs go on while they lower the loss by more than this share.
-_SETTLED_GAIN = 2e-4
-_MAX_EPOCHS = 30
+# Mini-batch epochs go on until the loss is within this share of the least possible.
+_CLOSE_ENOUGH = 0.002
+# A pass is shared among this many tasks at least, and gives each this many batches at most.
+_MIN_STRETCHES = 8
+_STRETCH_BATCHES = 5000
 
 
 class SquaredLoss:
@@ -103,63 +103,89 @@ def minibatch_descent(
 ) -> DataFrame:
     """One row with `n`, the parameters learned from random batches, and their loss over all rows.
 
-    This is parallel stochastic gradient descent with averaging. In each epoch the rows are dealt
-    at random into shards, every shard runs its own updates from the common parameters, and the
-    results are averaged. Epochs end when the loss no longer falls.
+    The rows are shuffled once, and each epoch cuts them into batches from a new place on. Gradients
+    are taken on decorrelated features, so that outliers and collinearity do not slow the descent.
+    An update is an affine map of the parameters. Tasks therefore compose stretches of updates side
+    by side, and the result is that of making all updates one after another.
+
+    Epochs go on until the loss is within 0.2% of the exact minimum, which the moments give.
     """
     spark, columns = rows.sparkSession, [*features.values(), response]
     schema = f"n bigint, {_result_schema(features)}"
-    rows = materialize(rows.select(row_id, *columns))
+    drawn = rows.selectExpr("0 AS whole", f"xxhash64({row_id}, {seed}) AS draw", row_id, *columns)
+    shuffled = SplitGroups(["whole"]).with_rank(drawn, ["draw", row_id], "place")
+    rows = materialize(shuffled.select("place", *columns))
     moments = moments_of(rows, columns)
     if moments is None:
         return small_table(spark, [], schema)
 
-    loss = SquaredLoss(moments)
-    n_shards = ceil(moments.n / max(max_group_rows(spark), _MIN_SHARD_ROWS))
-    parameters = np.zeros(len(columns))
-    for epoch in range(_MAX_EPOCHS):
-        learn = _shard_learner(moments, parameters, batch_size, [seed, epoch])
-        shard = f"pmod(xxhash64({row_id}, {seed}, {epoch}), {n_shards}) AS shard"
-        averages = (
-            rows.selectExpr(shard, *columns)
-            .groupBy("shard")
-            .applyInArrow(learn, "term bigint, value double, n bigint")
-            .groupBy("term")
-            .agg(F.expr("sum(value * n) / sum(n)"))
-        )
-        learned = np.array([value for _, value in sorted(averages.collect())])
-        settled = loss(learned) >= loss(parameters) * (1 - _SETTLED_GAIN)
-        parameters = min(learned, parameters, key=loss)
-        if settled:
-            break
-    return small_table(spark, [(moments.n, *parameters, loss(parameters))], schema)
-
-
-def _shard_learner(
-    moments: Moments, start: np.ndarray, batch_size: int, seeds: list[int]
-) -> Callable[[pa.Table], pa.Table]:
-    """One epoch on one shard. It reports the mean of its later iterates, which evens out noise."""
-    centre, scales = moments.means[:-1].astype(float), moments.scales[:-1]
-
-    def learn(shard: pa.Table) -> pa.Table:
-        values = np.column_stack(shard.columns)
-        # Sorted, so that a repeated task draws the same batches.
-        values = values[np.lexsort(values.T)]
-        design = np.column_stack([np.ones(len(values)), (values[:, 1:-1] - centre) * scales])
-        # Small enough to stay stable on a batch that holds the shard's worst outlier.
-        rate = 0.25 / (len(start) + (design**2).sum(axis=1).max() / batch_size)
-        n_updates = max(_MIN_EPOCH_UPDATES, 2 * len(values) // batch_size)
-        random = np.random.default_rng([*seeds, values[0, 0]])
-
-        iterates = [start]
-        for drawn in random.integers(len(values), size=(n_updates, batch_size)):
-            errors = design[drawn] @ iterates[-1] - values[drawn, -1]
-            iterates.append(iterates[-1] - rate * 2 * errors @ design[drawn] / batch_size)
-        learned = np.mean(iterates[n_updates // 2 :], axis=0)
-        weight = np.full(len(start), len(values))
-        return pa.table({"term": range(len(start)), "value": learned, "n": weight})
-
-    return learn
+    space, random = _Decorrelated(moments), np.random.default_rng(seed)
+    n_batches = ceil(moments.n / batch_size)
+    stretch_rows = batch_size * min(ceil(n_batches / _MIN_STRETCHES), _STRETCH_BATCHES)
+    position, pace = space.start, 1.0
+    while not space.is_near_optimum(position):
+        shift = random.integers(moments.n)
+        turned = rows.withColumn("place", F.expr(f"(place + {shift}) % {moments.n}"))
+        compose = partial(_compose_updates, space, batch_size, pace / moments.n)
+        stretches = turned.groupBy(F.expr(f"place div {stretch_rows}"))
+        maps = stretches.applyInArrow(lambda rows: compose(rows), "first bigint, map array<double>")
+        moved = np.append(position, 1)
+        for _, affine_map in sorted(maps.collect()):
+            moved = np.reshape(affine_map, (len(moved), -1)) @ moved
+        if space.excess(moved[:-1]) < (1 - pace / 4) * space.excess(position):
+            position = moved[:-1]
+        elif (pace := pace / 2) < _ROUNDING_NOISE:
+            raise ArithmeticError("Rounding errors keep the descent from reaching the minimum")
+    result = (moments.n, *space.parameters(position), space.least_loss + space.excess(position))
+    return small_table(spark, [result], schema)
+
+
+class _Decorrelated:
+    """Coordinates in which the features are uncorrelated and have variance 1, intercept first.
+
+    There, the loss exceeds its minimum by the squared distance to the optimum. The axes are found
+    in exact fractions, so constant and dependent features are told from nearly dependent ones.
+    """
+
+    def __init__(self, moments: Moments):
+        covariance, with_response = moments.covariance[:-1, :-1], moments.covariance[:-1, -1]
+        axes, variances = [], []
+        for axis in np.eye(len(covariance), dtype=object):
+            for earlier, variance in zip(axes, variances, strict=True):
+                axis = axis - earlier * (earlier @ covariance @ axis / variance)
+            if variance := axis @ covariance @ axis:
+                axes.append(axis)
+                variances.append(variance)
+        axes = np.array(axes, object).reshape(-1, len(covariance))
+        pulls, deviations = axes @ with_response, np.sqrt(np.array(variances, float))
+
+        self.centre, self.axes = moments.means[:-1].astype(float), axes.astype(float).T / deviations
+        self.start = np.append(float(moments.means[-1]), np.zeros(len(axes)))
+        self.least_loss = float(moments.covariance[-1, -1] - sum(pulls**2 / variances))
+        self._optimum = np.append(self.start[0], pulls.astype(float) / deviations)
+        self._deviations = np.sqrt(covariance.diagonal().astype(float))
+
+    def excess(self, position: np.ndarray) -> float:
+        return float(((position - self._optimum) ** 2).sum())
+
+    def is_near_optimum(self, position: np.ndarray) -> bool:
+        noise = _ROUNDING_NOISE * self.excess(self.start)
+        return self.excess(position) <= _CLOSE_ENOUGH * self.least_loss + noise
+
+    def parameters(self, position: np.ndarray) -> np.ndarray:
+        """The intercept and the weights of the standardised features."""
+        return np.append(position[0], self.axes @ position[1:] * self._deviations)
+
+
+def _compose_updates(space: _Decorrelated, batch_size: int, rate: float, rows: pa.Table) -> pa.Table:
+    """The matrix that makes a stretch's updates, in order, on a position with a 1 appended."""
+    places, *features, response = rows.sort_by("place").columns
+    decorrelated = (np.column_stack(features) - space.centre) @ space.axes
+    design = np.column_stack([np.ones(len(rows)), decorrelated, -response.to_numpy().astype(float)])
+    composed = np.eye(design.shape[1])
+    for batch in np.split(design, range(batch_size, len(rows), batch_size)):
+        composed[:-1] -= rate * batch[:, :-1].T @ (batch @ composed)
+    return pa.table({"first": places[:1], "map": [composed.ravel()]})
 
 
 def _result_schema(features: Iterable[str]) -> str:

@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame
 
 from gridframe.functions.sql import listed, named
 from gridframe.operators.exams import IS_COMPLETE, IS_LABELLED, MEASURES, distinct_exams
-from gridframe.operators.learning.cross_fitting import cross_predict, in_fixed_order, with_features
+from gridframe.operators.learning.cross_fitting import (
+    converged_fit,
+    cross_predict,
+    in_fixed_order,
+    with_features,
+)
 from gridframe.runtime import materialize, side_by_side
 
 N_FOLDS = 5
@@ -55,9 +60,9 @@ def risk_scores(exams: DataFrame, penalty: float = 0.005) -> DataFrame:
         ],
     )
     regression = LogisticRegression(
-        labelCol="target", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=200
+        labelCol="target", regParam=2 * penalty, standardization=False, tol=1e-9
     )
-    model = regression.fit(standardised.where("labelled"))
+    model = converged_fit(regression, standardised.where("labelled"))
     return model.transform(standardised).select("exam_id", "labelled", _chance_of_positive())
 
 

@@ -1,5 +1,7 @@
 """Models that learn from the layouts of regular mazes: family, style and difficulty."""
 
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.regression import LinearRegression
@@ -11,16 +13,18 @@ from gridframe.functions.squares import IS_EXIT, SQUARE_CLASSES, Role, Side, has
 from gridframe.operators.graph.routes import entrance_distances
 from gridframe.operators.groups import Groups
 from gridframe.operators.layouts import unpack
-from gridframe.operators.learning.cross_fitting import cross_predict, in_fixed_order, with_features
+from gridframe.operators.learning.cross_fitting import (
+    converged_fit,
+    cross_predict,
+    in_fixed_order,
+    with_features,
+)
 from gridframe.operators.medians import median, with_median_weight
 from gridframe.operators.walks import Walks
 from gridframe.runtime import materialize, side_by_side
 
 N_FOLDS = 3
 
-# Labels are free text. Only the commonest are predicted, which bounds the size of the model.
-MAX_STYLES = 100
-
 # Equal layouts share a fold, so that no model learns a maze's label from a copy of it.
 _FOLD = f"int(pmod(bit_xor(xxhash64(pos, border, role)), {N_FOLDS}))"
 
@@ -78,52 +82,61 @@ _DIFFICULTY_FEATURES = _CLASS_SHARES | {
 def shape_clusters(strips: DataFrame, n_clusters: int = 5, n_starts: int = 3) -> DataFrame:
     """Group mazes by k-means on their shares of corners, dead ends and intersections.
 
-    Mazes whose shares agree to two decimals are pooled into one weighted point. There are at most
-    101^3 of those, so trying several starts and running each to its end costs the same for any
-    number of mazes. Every maze then goes to its own nearest centre.
+    Mazes with equal shares are one weighted point. Each start runs on the exact shares until no
+    centre moves by a thousandth of their spread, and the tightest result is taken.
     """
     names = list(_CLASS_SHARES)
     mazes = materialize(unpack(strips).groupBy("maze_id").agg(*named(**_CLASS_SHARES)))
-    if mazes.isEmpty():
+    variance = " + ".join(f"var_pop({name})" for name in names)
+    spread, *means = mazes.selectExpr(f"sqrt({variance})", *map("avg({})".format, names)).first()
+    if not spread:
         return mazes.selectExpr("*", "0 AS cluster_id")
 
-    pool = named(pool=f"array({listed(f'int(100 * {name})' for name in names)})")
-    means = named(n_mazes="count(*)", **{name: f"avg({name})" for name in names})
-    points = in_fixed_order(with_features(mazes.groupBy(pool).agg(*means), names), "pool")
+    # One scale for all three keeps the distances in proportion.
+    scaled = [f"({name} - {mean}D) / {spread}D" for name, mean in zip(names, means, strict=True)]
+    points = in_fixed_order(with_features(mazes.groupBy(names).count(), scaled), *names)
 
     def fit(seed: int) -> KMeansModel:
         # The block solver fails when there are fewer different points than clusters.
-        k_means = KMeans(k=n_clusters, weightCol="n_mazes", maxIter=100, solver="row", seed=seed)
-        return k_means.setPredictionCol("cluster_id").fit(points)
+        k_means = KMeans(k=n_clusters, weightCol="count", tol=1e-3, solver="row", seed=seed)
+        return converged_fit(k_means.setPredictionCol("cluster_id"), points)
 
     models = side_by_side(strips.sparkSession, fit, range(n_starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(with_features(mazes, names)).drop("features")
+    return best.transform(with_features(mazes, scaled)).drop("features")
+
 
+def predict_styles(strips: DataFrame, register: DataFrame, max_fit_rows: int = 50_000) -> DataFrame:
+    """Each maze's cleaned `label` from the register, and the style that its layout suggests.
 
-def predict_styles(strips: DataFrame, register: DataFrame) -> DataFrame:
-    """Each maze's cleaned `label` from the register, and the style that its layout suggests."""
+    The model for each fold is fitted on at most `max_fit_rows` labelled mazes of the other folds,
+    drawn by a hash of their ids, and can predict every label among them.
+    """
     layouts = unpack(strips).groupBy("maze_id").agg(*named(fold=_FOLD, **_STYLE_FEATURES))
     curated = register.selectExpr("maze_id", "nullif(lower(trim(style)), '') AS style")
-    mazes = in_fixed_order(
+    mazes = materialize(
         with_features(layouts, list(_STYLE_FEATURES))
         .join(curated, "maze_id", "left")
-        .select("maze_id", "fold", "style", "features"),
-        "maze_id",
-    )
-    counts = mazes.where("style IS NOT NULL").groupBy("style").count()
-    commonest = counts.orderBy(F.desc("count"), "style").limit(MAX_STYLES)
-    styles = F.lit(sorted(row.style for row in commonest.collect())).cast("array<string>")
-
-    # A style's number is its place in the list, and null if it is not on it.
-    numbered = mazes.withColumn("label", F.nullifzero(F.array_position(styles, mazes.style)) - 1)
-    softmax = LogisticRegression(family="multinomial", regParam=0.01, tol=1e-3)
-    return cross_predict(numbered, softmax, N_FOLDS).select(
-        "maze_id",
-        F.col("style").alias("label"),
-        F.get(styles, F.col("predicted").cast("int")).alias("predicted_style"),
+        .select("maze_id", "fold", "style", "features")
     )
 
+    def predict(fold: int) -> DataFrame:
+        labelled = mazes.where(f"fold != {fold} AND style IS NOT NULL")
+        sample = materialize(labelled.orderBy(F.xxhash64("maze_id")).limit(max_fit_rows))
+        names = sorted(row.style for row in sample.select("style").distinct().collect())
+        styles = F.lit(names).cast("array<string>")
+        guessed = mazes.where(f"fold = {fold}")
+        if len(names) < 2:
+            guessed = guessed.withColumn("prediction", F.lit(0))
+        else:
+            softmax = LogisticRegression(family="multinomial", regParam=0.01, tol=1e-3)
+            numbered = sample.withColumn("label", F.array_position(styles, F.col("style")) - 1)
+            guessed = converged_fit(softmax, numbered).transform(guessed)
+        guess = F.get(styles, F.col("prediction").cast("int")).alias("predicted_style")
+        return materialize(guessed.select("maze_id", F.col("style").alias("label"), guess))
+
+    return reduce(DataFrame.union, side_by_side(strips.sparkSession, predict, range(N_FOLDS)))
+
 
 def predict_solving_times(walks: Walks) -> DataFrame:
     """Each maze's median time over its walkable paths, and the time that its layout suggests.
@@ -153,7 +166,7 @@ def predict_solving_times(walks: Walks) -> DataFrame:
         "maze_id",
     )
     # A model of very few mazes can extrapolate so far that the time would overflow or vanish.
-    bounded = "sign(predicted) * least(abs(predicted), 30)"
+    bounded = "sign(predicted) * least(abs(predicted), 700)"
     ridge = LinearRegression(regParam=0.02, solver="normal")
     return cross_predict(mazes, ridge, N_FOLDS).selectExpr(
         "maze_id", "observed_seconds", f"exp({bounded}) AS predicted_seconds"

@@ -105,6 +105,11 @@ def test_line_search_stands_still_on_a_zero_gradient(spark, tmp_path):
         pytest.param(USABLE, id="typical"),
         pytest.param(USABLE[:8], id="fewer than a batch"),
         pytest.param([USABLE[0] | {"cholesterol": 10**9}, *USABLE[1:]], id="outlier"),
+        pytest.param([USABLE[0] | {"age": 9999, "cholesterol": 999_999}, *USABLE[1:]], id="lever"),
+        pytest.param(
+            [USABLE[0] | {"age": 999_999, "cholesterol": 999_999_999}, *USABLE[1:]], id="long lever"
+        ),
+        pytest.param([exam | {"cholesterol": 2 * exam["age"]} for exam in USABLE], id="collinear"),
         pytest.param([exam | {"age": 50} for exam in USABLE], id="constant"),
         pytest.param(
             [exam | {"exam_id": at} for at, exam in enumerate(USABLE * 50)], id="several shards"
@@ -124,6 +129,18 @@ def test_minibatches_come_within_one_percent_of_least_squares(limited, tmp_path,
     assert loss <= 1.01 * least
 
 
+def test_minibatches_do_not_depend_on_how_the_work_is_shared(spark, limited, tables):
+    other = limited(7)
+    other.conf.set("spark.sql.shuffle.partitions", 11)
+    fits = (rows_of(exams.minibatch_descent(session, tables)) for session in (spark, other))
+    assert_same_rows(*fits)
+
+
+def test_minibatches_fit_a_single_exam_exactly(spark, tmp_path):
+    fit = exams.minibatch_descent(spark, write_tables(tmp_path, heart_exams=USABLE[:1]))
+    assert rows_of(fit) == [(1, USABLE[0]["max_heart_rate"], 0, 0, 0, 0)]
+
+
 @pytest.mark.parametrize(
     "job",
     [

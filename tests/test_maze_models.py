@@ -54,6 +54,17 @@ def test_clusters_are_tight_and_settled(spark, tables):
     assert within <= 0.35 * ((shares - shares.mean(axis=0)) ** 2).sum()
 
 
+def test_clusters_of_large_similar_mazes_are_settled(spark, tmp_path):
+    random = Random(0)
+    cells = [cell for maze_id in range(200) for cell in random_maze(random, 50, 50).cells(maze_id)]
+    clusters = models.maze_shape_clusters(spark, write_tables(tmp_path, maze_cells=cells))
+
+    mazes = clusters.toPandas().set_index("maze_id")
+    shares, centres = mazes.drop(columns="cluster_id").values, mazes.groupby("cluster_id").mean()
+    nearest = ((shares[:, None] - centres.values) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest == mazes.cluster_id).mean() >= 0.98
+
+
 def test_equal_shares_get_one_cluster(spark, tmp_path):
     tables = write_tables(tmp_path, maze_cells=SMALL.cells(1) + SMALL.turned().cells(2))
     clusters = models.maze_shape_clusters(spark, tables)
@@ -90,6 +101,17 @@ def test_mazes_with_a_label_each_are_given_another_mazes_label(spark, tmp_path):
     assert all(label != guess and guess in predictions for label, guess in predictions.items())
 
 
+def test_rare_labels_are_learned_however_many_others_there_are(spark, tmp_path):
+    copies = [cell for maze_id in range(100, 300) for cell in SMALL.cells(maze_id)]
+    register = [{"maze_id": maze_id, "style": f"copy {maze_id % 100}"} for maze_id in range(100, 300)]
+    register += [{"maze_id": maze_id, "style": f"style {maze_id}"} for maze_id in range(12)]
+    tables = write_tables(tmp_path, maze_cells=FEW_CELLS + copies, mazes=register)
+
+    guesses = rows_of(models.maze_style_classifier(spark, tables), "predicted_style")
+
+    assert len(guesses) == 212 and (None,) not in guesses
+
+
 def test_solving_times_beat_the_overall_median(spark, tables):
     rated = models.maze_difficulty_model(spark, tables)
     medians = run_sql(MEDIAN_SOLVING_TIMES, tables)
