@@ -96,36 +96,41 @@ def check_steps(waypoints: DataFrame) -> DataFrame:
     )
 
 
-def path_statuses(waypoints: DataFrame, register: DataFrame | None = None) -> DataFrame:
-    """Each path's first failure or 'OK', the step at fault, and its number of waypoints.
-
-    Paths that are in `register` but have no waypoints are 'EMPTY'.
-    """
-    extent = {"first_step": "min(step)", "last_step": "max(step)", "n_waypoints": "count(*)"}
-    facts = (
+def path_statuses(waypoints: DataFrame, **totals: str) -> DataFrame:
+    """Each path's first failure or 'OK', its number of waypoints, and any further `totals`."""
+    return (
         HotKeys.of(waypoints, PATH_KEY)
         .per_group(waypoints, _legs)
         .groupBy(PATH_KEY)
-        .agg(*named(**_PATH_FACTS, **extent))
+        .agg(*named(**_PATH_FACTS, n_waypoints="count(*)", **totals))
+        .selectExpr(*PATH_KEY, f"{_PATH_STATUS} AS status", "n_waypoints", *totals)
     )
-    statuses = facts.selectExpr(
-        *PATH_KEY,
-        f"{_PATH_STATUS} AS status",
-        """CASE status
-            WHEN 'BAD_START' THEN first_step WHEN 'BAD_END' THEN last_step ELSE misaligned_step
-        END AS bad_step""",
-        "n_waypoints",
-    )
-    if register is None:
-        return statuses
-    return _with_registered(statuses, register).fillna({"status": "EMPTY", "n_waypoints": 0})
 
 
-def of_paths(waypoints: DataFrame, paths: DataFrame) -> DataFrame:
-    """The waypoints of the listed paths, once each."""
-    hot = HotKeys.of(waypoints, PATH_KEY)
+def judged_waypoints(waypoints: DataFrame) -> DataFrame:
+    """In one shuffle: all waypoints of accepted paths, and the first of every other, once each.
+
+    They have their path's `status` and `bad_step`, the step at fault, and tell which `is_first`.
+    """
+
+    def with_facts(rows: DataFrame, paths: Groups) -> DataFrame:
+        return paths.with_totals(_legs(rows, paths), **_PATH_FACTS, last_step="max(step)")
+
     rows = waypoints.selectExpr(*PATH_KEY, "step", *SQUARE_COLUMNS, "visited_at")
-    return hot.join(hot.without_copies(rows, _BY_STEP), paths.select(PATH_KEY), spread_by="step")
+    verdict = named(
+        is_first="previous_step IS NULL",
+        status=_PATH_STATUS,
+        bad_step="""CASE status
+            WHEN 'BAD_START' THEN step WHEN 'BAD_END' THEN last_step ELSE misaligned_step END""",
+    )
+    judged = HotKeys.of(rows, PATH_KEY).per_group(rows, with_facts).select(*rows.columns, *verdict)
+    return judged.where("is_first OR status = 'OK'")
+
+
+def verdicts(judged: DataFrame, register: DataFrame) -> DataFrame:
+    """One row per path of `judged_waypoints`; one that is only in `register` is 'EMPTY'."""
+    statuses = judged.where("is_first").select(*PATH_KEY, "status", "bad_step")
+    return _with_registered(statuses, register).fillna({"status": "EMPTY"})
 
 
 def nested(waypoints: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.operators import lookups, paths
 from gridframe.runtime import materialize, output_folder
+from gridframe.sources.scratch import Scratch
 from gridframe.sources.tables import read_table, write_tables
 
 
@@ -18,14 +19,14 @@ def validate_paths(
 
     Writes the tables `waypoints` (of the paths that pass) and `quarantine` (the others' statuses).
     """
-    folder, waypoints = output_folder(spark, output_dir), _waypoints(spark, tables_dir)
-    register = read_table(spark, tables_dir, "solutions")
-    statuses = materialize(paths.path_statuses(waypoints, register).drop("n_waypoints"))
-    write_tables(
-        folder,
-        waypoints=paths.of_paths(waypoints, statuses.where("status = 'OK'")),
-        quarantine=statuses.where("status != 'OK'"),
-    )
+    with Scratch(spark) as scratch:
+        judged = scratch.table(paths.judged_waypoints(_waypoints(spark, tables_dir)))
+        statuses = materialize(paths.verdicts(judged, read_table(spark, tables_dir, "solutions")))
+        write_tables(
+            output_folder(spark, output_dir),
+            waypoints=judged.where("status = 'OK'").drop("is_first", "status", "bad_step"),
+            quarantine=statuses.where("status != 'OK'"),
+        )
     return statuses
 
 
