@@ -14,6 +14,8 @@ NO_LINK = -1
 
 # Below this many nodes a wave of array operations costs more than visiting them one by one.
 _THIN_FRONTIER = 24
+# One such wave takes about as long as a pass over this many nodes.
+_NODES_PER_THIN_ROUND = 100
 
 
 @dataclass(frozen=True)
@@ -42,23 +44,33 @@ def cheapest_routes(graph: Graph, values: np.ndarray) -> np.ndarray:
     """Lower each value to the least of any node's value plus the cost of getting from there."""
     values = values.copy()
     frontier = np.flatnonzero(np.isfinite(values))
-    while len(frontier) > _THIN_FRONTIER:
-        targets = graph.links[frontier]
-        offers = values[frontier, None] + graph.costs[frontier]
-        better = offers < values[targets]
-        np.minimum.at(values, targets[better], offers[better])
-        frontier = _unique(targets[better])
+    while len(frontier):
+        advance = _wave if len(frontier) > _THIN_FRONTIER else _one_by_one
+        frontier = advance(graph, values, frontier)
+    return values
+
+
+def _wave(graph: Graph, values: np.ndarray, frontier: np.ndarray) -> np.ndarray:
+    """Lower the values around all of the frontier at once, and return the nodes that fell."""
+    targets = graph.links[frontier]
+    offers = values[frontier, None] + graph.costs[frontier]
+    better = offers < values[targets]
+    np.minimum.at(values, targets[better], offers[better])
+    return _unique(targets[better])
 
+
+def _one_by_one(graph: Graph, values: np.ndarray, frontier: np.ndarray) -> np.ndarray:
+    """Advance a thin frontier, cheapest node first, until it has ended or grown wide."""
     queue = sorted(zip(values[frontier].tolist(), frontier.tolist(), strict=True))
     links, costs, best = graph.links.ravel().data, graph.costs.ravel().data, values.data
-    while queue:
+    while 0 < len(queue) <= 2 * _THIN_FRONTIER:
         value, node = heapq.heappop(queue)
         for link in range(4 * node, 4 * node + 4):
             offer, target = value + costs[link], links[link]
             if offer < best[target]:
                 best[target] = offer
                 heapq.heappush(queue, (offer, target))
-    return values
+    return _unique(np.array([node for _, node in queue], np.int64))
 
 
 def region_minimum(graph: Graph, values: np.ndarray) -> np.ndarray:
@@ -78,37 +90,59 @@ def region_minimum(graph: Graph, values: np.ndarray) -> np.ndarray:
 
 
 def fill_dead_ends(graph: Graph, values: np.ndarray) -> np.ndarray:
-    """Lower to 0 each owned node, doors aside, that has under two links to nodes above 0."""
+    """Lower to 0 each owned node, doors aside, that has under two links to nodes above 0.
+
+    While dead ends are many, a round fills one square of each. Once they are few, a round fills
+    the whole corridor behind each, which takes a pass over the graph but halves their number.
+    """
     standing = np.append(values > 0, False)
     fillable = np.append(graph.owned & ~graph.is_door, False)
-    suspects = np.flatnonzero(standing & fillable)
+    suspects, n_thin_rounds = np.flatnonzero(standing & fillable), 0
     while len(suspects):
         ends = suspects[standing[graph.links[suspects]].sum(axis=1) < 2]
+        n_thin_rounds += len(ends) <= _THIN_FRONTIER
+        if n_thin_rounds * _NODES_PER_THIN_ROUND > len(values):
+            ends, n_thin_rounds = _corridors_behind(graph, standing, fillable, ends), 0
         standing[ends] = False
         near = graph.links[ends].ravel()
         suspects = _unique(near[standing[near] & fillable[near]])
     return standing[:-1].astype(float)
 
 
+def _corridors_behind(
+    graph: Graph, standing: np.ndarray, fillable: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    narrow = standing & fillable & np.append(standing[graph.links].sum(axis=1) <= 2, False)
+    along = np.where(narrow[:-1, None] & narrow[graph.links], 0, np.inf)
+    marks = np.ones(len(graph.links))
+    marks[ends] = 0
+    return np.flatnonzero(region_minimum(replace(graph, costs=along), marks) == 0)
+
+
 def follow_corridors(
     graph: Graph, stops: np.ndarray, nodes: np.ndarray, sides: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Leave `nodes` by `sides` and go on to the next stop. Other nodes must have two links.
 
-    Returns the node and side of the last link taken, and the summed cost.
+    Returns the node and side of the last link taken, and the summed cost. Every link points to one
+    further on, and each round doubles how far, so a corridor takes logarithmically many.
     """
-    nodes, sides = nodes.copy(), sides.copy()
-    total = graph.costs[nodes, sides]
-    going = np.flatnonzero(~stops[graph.links[nodes, sides]])
-    while len(going):
-        here = graph.links[nodes[going], sides[going]]
-        exits = graph.links[here]
-        # Prefer the link that does not lead back; in a loop of two nodes, both do.
-        onward = ((exits != NO_LINK) * (1 + (exits != nodes[going, None]))).argmax(axis=1)
-        nodes[going], sides[going] = here, onward
-        total[going] += graph.costs[here, onward]
-        going = going[~stops[graph.links[here, onward]]]
-    return nodes, sides, total
+    targets, costs = graph.links.ravel(), graph.costs.ravel()
+    goes_on = (targets != NO_LINK) & ~stops[targets]
+    going = np.flatnonzero(goes_on)
+    exits = graph.links[targets[going]]
+    # Prefer the link that does not lead back; in a loop of two nodes, both do.
+    onward = ((exits != NO_LINK) * (1 + (exits != going[:, None] // 4))).argmax(axis=1)
+    ahead, cost_ahead = np.arange(len(targets)), np.zeros(len(targets))
+    ahead[going] = 4 * targets[going] + onward
+    cost_ahead[going] = costs[ahead[going]]
+
+    firsts = 4 * nodes + sides
+    while goes_on[ahead[firsts]].any():
+        going = going[goes_on[ahead[going]]]
+        cost_ahead[going] += cost_ahead[ahead[going]]
+        ahead[going] = ahead[ahead[going]]
+    return *np.divmod(ahead[firsts], 4), costs[firsts] + cost_ahead[firsts]
 
 
 def skeleton(graph: Graph) -> tuple[np.ndarray, Graph]:

@@ -15,6 +15,7 @@ from gridframe.operators.graph.kernels import Graph, Kernel, skeleton
 from gridframe.operators.graph.network import NODE_SCHEMA, TILING, node_rows, seam_values
 from gridframe.operators.tiles import IS_SPLIT, TILE_KEY, Tiles
 from gridframe.runtime import as_table, deal
+from gridframe.sources.scratch import Scratch
 
 _SQUARE_SCHEMA = "maze_id bigint, pos bigint, row_no bigint, col_no bigint, border int, role int"
 
@@ -51,11 +52,14 @@ def label_squares(tiles: Tiles, *labels: Label) -> DataFrame:
 
 def _with_seam_values(tiles: DataFrame, labels: Sequence[Label]) -> DataFrame:
     """Give each tile what it needs to settle the labels without asking its neighbours."""
-    for n_labels, label in enumerate(labels, start=1):
-        if label.kernel is not None:
-            nodes = tiles.mapInArrow(partial(_skeleton_rows, labels[:n_labels]), NODE_SCHEMA)
-            seams = seam_values(nodes, label.kernel, label.seam_column).hint("merge")
-            tiles = as_table(deal(tiles.join(seams, TILE_KEY, "left"), *TILE_KEY))
+    to_settle = [labels[:n] for n, label in enumerate(labels, start=1) if label.kernel is not None]
+    with Scratch(tiles.sparkSession) as scratch:
+        for known in to_settle:
+            nodes, label = tiles.mapInArrow(partial(_skeleton_rows, known), NODE_SCHEMA), known[-1]
+            seams = seam_values(nodes, label.kernel, label.seam_column, scratch).hint("merge")
+            store = as_table if known is to_settle[-1] else scratch.table
+            tiles = store(deal(tiles.join(seams, TILE_KEY, "left"), *TILE_KEY))
+            scratch.keep_only(tiles)
     return tiles
 
 

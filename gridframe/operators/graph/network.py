@@ -13,6 +13,7 @@ has nearly straight routes, and takes about one pass for each part along its sid
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from gridframe.functions.sql import named
 from gridframe.operators.graph.kernels import NO_LINK, Graph, Kernel, skeleton
 from gridframe.operators.tiles import TILE_KEY
-from gridframe.runtime import as_table, deal, max_group_rows
+from gridframe.runtime import deal, max_group_rows
+from gridframe.sources.scratch import Scratch
 
 TILING = ["maze_id", "width", "tile_width", "tile_height"]
 
@@ -36,6 +38,9 @@ _NODE_KEY = ["maze_id", "pos"]
 _PART_KEY = ["maze_id", "part_row", "part_col"]
 _MAX_LEVEL = 62
 
+# A pass writes only the values that it lowered. So many such tables are merged into one.
+_PASSES_PER_MERGE = 8
+
 # Four loop-free skeletons have at most this many nodes per square along their joint side. A part
 # may always hold that many, which is about 16 million for a maze of 10^12 squares.
 _NODES_PER_SIDE = 16
@@ -60,26 +65,26 @@ def node_rows(
     )
 
 
-def seam_values(nodes: DataFrame, kernel: Kernel, name: str) -> DataFrame:
+def seam_values(nodes: DataFrame, kernel: Kernel, name: str, results: Scratch) -> DataFrame:
     """Per tile, the final values on both sides of its seams, as the array `name`."""
-    settled = _settle(nodes.selectExpr("*", "0 AS level"), kernel)
+    settled = _settle(nodes.selectExpr("*", "0 AS level"), kernel, results)
     per_tile = _placed(settled).groupBy(_PART_KEY).agg(F.expr("collect_list(struct(pos, value))"))
     return per_tile.toDF(*TILE_KEY, name)
 
 
-def _settle(nodes: DataFrame, kernel: Kernel) -> DataFrame:
+def _settle(nodes: DataFrame, kernel: Kernel, results: Scratch) -> DataFrame:
     """The seam nodes with their final values, given the skeletons of the parts at one `level`."""
-    nodes = as_table(nodes)
-    merged = as_table(_merge_parts(nodes))
-    ways = {row.way for row in merged.select("way").distinct().collect()}
+    with Scratch(nodes.sparkSession) as scratch:
+        merged = scratch.table(_merge_parts(scratch.table(nodes)))
+        ways = {row.way for row in merged.select("way").distinct().collect()}
 
-    rows = _placed(merged)
-    if "reduce" in ways:
-        skeletons = _per_part(_placed(merged.where("way = 'reduce'")), kernel, _Part.reduced)
-        rows = _with_known(rows, _settle(skeletons, kernel))
-    if "exchange" in ways:
-        rows = _with_known(rows, _exchange(merged.where("way = 'exchange'"), kernel))
-    return as_table(_per_part(rows, kernel, _Part.finished))
+        rows = _placed(merged)
+        if "reduce" in ways:
+            skeletons = _per_part(_placed(merged.where("way = 'reduce'")), kernel, _Part.reduced)
+            rows = _with_known(rows, _settle(skeletons, kernel, scratch))
+        if "exchange" in ways:
+            rows = _with_known(rows, _exchange(merged.where("way = 'exchange'"), kernel, scratch))
+        return results.table(_per_part(rows, kernel, _Part.finished))
 
 
 def _merge_parts(nodes: DataFrame) -> DataFrame:
@@ -108,16 +113,26 @@ def _merge_parts(nodes: DataFrame) -> DataFrame:
     return nodes.join(tiles.select(TILE_KEY).join(mazes, "maze_id", "left"), TILE_KEY, "left")
 
 
-def _exchange(nodes: DataFrame, kernel: Kernel) -> DataFrame:
+def _exchange(nodes: DataFrame, kernel: Kernel, results: Scratch) -> DataFrame:
     """The seam nodes whose values fall, found by waking a part whenever its margin changes."""
-    everything = as_table(_placed(nodes))
-    known = news = as_table(_per_part(everything, kernel, _Part.improved))
-    while not news.isEmpty():
-        woken = _placed(news).where("NOT owned").select(_PART_KEY).distinct()
-        awake = _with_known(everything, known).join(woken, _PART_KEY, "left_semi")
-        news = as_table(_per_part(awake, kernel, _Part.improved))
-        known = as_table(known.join(news, _NODE_KEY, "left_anti").unionByName(news))
-    return known
+
+    def lowest(tables: list[DataFrame]) -> DataFrame:
+        told = reduce(DataFrame.unionByName, tables)
+        best = F.min_by(F.struct(*told.columns), "value").alias("best")
+        return told.groupBy(_NODE_KEY).agg(best).select("best.*")
+
+    with Scratch(nodes.sparkSession) as scratch:
+        everything = scratch.table(_placed(nodes))
+        known = [scratch.table(_per_part(everything, kernel, _Part.improved))]
+        while not known[-1].isEmpty():
+            if len(known) > _PASSES_PER_MERGE:
+                known = [scratch.table(lowest(known[:-1])), known[-1]]
+                scratch.keep_only(everything, *known)
+            woken = _placed(known[-1]).where("NOT owned").select(_PART_KEY).distinct()
+            informed = _with_known(everything, reduce(DataFrame.unionByName, known))
+            awake = informed.join(woken, _PART_KEY, "left_semi")
+            known.append(scratch.table(_per_part(awake, kernel, _Part.improved)))
+        return results.table(lowest(known))
 
 
 def _placed(nodes: DataFrame) -> DataFrame:

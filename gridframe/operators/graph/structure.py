@@ -13,6 +13,7 @@ from gridframe.operators.graph.batch import TileBatch, tile_batches
 from gridframe.operators.graph.labels import Label, label_squares
 from gridframe.operators.tiles import IS_SPLIT, Tiles
 from gridframe.runtime import as_table
+from gridframe.sources.scratch import Scratch
 
 _STRETCH_SCHEMA = """
     maze_id bigint, from_pos bigint, side bigint, from_node boolean,
@@ -123,25 +124,32 @@ def _joined_across_seams(stretches: DataFrame) -> DataFrame:
     """
     stretches = as_table(stretches)
     pending = stretches.where("NOT (from_node AND to_node)")
+    with Scratch(stretches.sparkSession) as scratch:
+        while not pending.where("from_node AND NOT to_node").isEmpty():
+            pending = scratch.table(pending.where("to_node").unionByName(_extended(pending)))
+            scratch.keep_only(pending)
+        joined = as_table(pending.where("from_node"))
+    return stretches.where("from_node AND to_node").unionByName(joined)
+
+
+def _extended(pending: DataFrame) -> DataFrame:
+    """Each stretch that has not reached a node, prolonged by the one that follows it."""
     ending = ["last_pos", "last_side", "to_pos", "to_node"]
-    while not pending.where("from_node AND NOT to_node").isEmpty():
-        sequels = pending.where("NOT from_node").selectExpr(
+    sequels = pending.where("NOT from_node").selectExpr(
+        "maze_id",
+        "from_pos AS last_pos",
+        "side AS last_side",
+        f"struct({listed(ending)}, n_moves) AS sequel",
+    )
+    return (
+        pending.where("NOT to_node")
+        .join(sequels.hint("merge"), ["maze_id", "last_pos", "last_side"])
+        .selectExpr(
             "maze_id",
-            "from_pos AS last_pos",
-            "side AS last_side",
-            f"struct({listed(ending)}, n_moves) AS sequel",
-        )
-        extended = (
-            pending.where("NOT to_node")
-            .join(sequels.hint("merge"), ["maze_id", "last_pos", "last_side"])
-            .selectExpr(
-                "maze_id",
-                "from_pos",
-                "side",
-                "from_node",
-                *(f"sequel.{name}" for name in ending),
-                "n_moves + sequel.n_moves - 1 AS n_moves",
-            )
+            "from_pos",
+            "side",
+            "from_node",
+            *(f"sequel.{name}" for name in ending),
+            "n_moves + sequel.n_moves - 1 AS n_moves",
         )
-        pending = as_table(pending.where("to_node").unionByName(extended))
-    return stretches.where("from_node AND to_node").unionByName(pending.where("from_node"))
+    )

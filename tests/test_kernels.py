@@ -63,3 +63,16 @@ def test_skeleton_keeps_distances(maze):
     expected = brute_force.distances(maze, maze.entrance)
     assert kept[maze.entrance] and kept[maze.exit]
     assert found[kept].tolist() == [expected.get(pos, np.inf) for pos in np.flatnonzero(kept)]
+
+
+def test_a_long_corridor_takes_few_rounds(monkeypatch):
+    length, rounds = 200_000, []
+    monkeypatch.setattr(kernels, "_unique", lambda nodes: rounds.append(1) or np.unique(nodes))
+    graph = batch_of(Maze.from_hex(length, 1, "3743" + "03" * (length - 2))).graph(1)
+    stops = np.isin(np.arange(length), [0, length - 1])
+
+    standing = kernels.fill_dead_ends(graph, np.ones(length))
+    last, _, total = kernels.follow_corridors(graph, stops, np.array([0]), np.array([3]))
+
+    assert standing.sum() == 2 and len(rounds) < length / 50
+    assert (last.tolist(), total.tolist()) == ([length - 2], [length - 1])
