@@ -1,12 +1,13 @@
 """Appends and upserts on plain Parquet that may safely be repeated after a failure."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.functions.sql import listed, named
 from gridframe.runtime import small_table
 from gridframe.sources.filesystem import finished_subfolders
+from gridframe.stores.sorted_tables import in_key_order, replace_folder
 
 
 class BatchTable:
@@ -30,10 +31,10 @@ class BatchTable:
         """The number after the last finished batch."""
         return max(self.batches(), default=-1) + 1
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Store `rows` as the given batch."""
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+    def write(self, rows: DataFrame, batch: int, order: Sequence[str] = ()) -> None:
+        """Store `rows` as the given batch, and sorted by the keys in `order` if there are any."""
+        writer = in_key_order(rows, order) if order else rows.write
+        replace_folder(writer, f"{self.path}/batch={batch}")
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all, with their `batch` number."""
@@ -44,58 +45,53 @@ class BatchTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/batch={batch}" for batch in chosen))
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
-        """Those of `rows` whose keys are in none of the batches `before` the given one."""
-        return rows.join(self.read(self.batches(before)), list(keys), "left_anti")
-
 
 class KeyedTable:
-    """A table with one current row per key.
+    """A table with one current row per key, upserted in batches that are numbered without gaps.
 
-    An upsert writes only the changed rows, and a reader takes each key's latest. Every
-    `snapshot_every`-th batch holds the whole table, so nothing older is ever read again.
+    An upsert writes only the changed rows, in key order, and a reader takes each key's latest. Every
+    `fan_in`-th batch takes in the ones since the last such, every `fan_in` squared-th all those, and
+    so on. A row is thus rewritten, and a reader opens, only logarithmically many batches. Batch 0,
+    often a whole backlog, is never rewritten.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        snapshot_every: int = 16,
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fan_in: int = 8
     ):
         self._log = BatchTable(spark, path, schema)
         self._keys = list(keys)
-        self._snapshot_every = snapshot_every
+        self._fan_in = fan_in
 
     def next_batch(self) -> int:
         """The number after the last finished upsert."""
         return self._log.next_batch()
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert `rows`, one per key, in place of any stored rows with their keys."""
-        if batch > 0 and batch % self._snapshot_every == 0:
-            earlier = self._log.read(self._live_batches(batch))
+        """Insert `rows`, one per key, in place of any with their keys. They are read twice."""
+        absorbed = [number for number in self._live_batches(batch) if number > self._base(batch)]
+        if absorbed:
+            earlier = self._log.read(absorbed)
             rows = self._latest(earlier.unionByName(rows.selectExpr("*", f"{batch} AS batch")))
-        self._log.write(rows, batch)
+        self._log.write(rows, batch, order=self._keys)
 
-    def read(
-        self,
-        before: int | None = None,
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
+    def read(self, before: int | None = None, where: str = "true") -> DataFrame:
         """The current rows, or the rows as they were before a batch.
 
-        `narrow` may pick rows by their keys, so that only those are searched for the latest.
+        `where` is a condition on the keys, as from `around`; it decides which pages are read.
         """
-        batches = self._live_batches(before)
-        rows = narrow(self._log.read(batches))
+        batches = self._live_batches(self.next_batch() if before is None else before)
+        rows = self._log.read(batches).where(where)
         return self._latest(rows) if len(batches) > 1 else rows.drop("batch")
 
-    def _live_batches(self, before: int | None) -> list[int]:
-        batches = self._log.batches(before)
-        snapshot = max((n for n in batches if n % self._snapshot_every == 0), default=0)
-        return [batch for batch in batches if batch >= snapshot]
+    def _base(self, batch: int) -> int:
+        """The latest earlier batch whose rows this one does not take in."""
+        span = 1
+        while batch > 0 and batch % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        return batch - span
+
+    def _live_batches(self, before: int) -> list[int]:
+        return [*self._live_batches(self._base(before - 1) + 1), before - 1] if before else []
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = listed(name for name in rows.columns if name not in (*self._keys, "batch"))

@@ -6,7 +6,8 @@ from gridframe.functions.sql import listed, named
 from gridframe.operators import files
 from gridframe.operators.validation import MAZE_KEY
 from gridframe.runtime import materialize, side_by_side
-from gridframe.stores.batch_tables import BatchTable
+from gridframe.stores.batch_tables import BatchTable, KeyedTable
+from gridframe.stores.sorted_tables import around
 from gridframe.streaming.job import StreamJob
 from gridframe.streaming.rollup import RollupJob
 
@@ -21,20 +22,19 @@ class FileIngest(StreamJob):
         super().__init__(spark, folder)
         self.squares = BatchTable(spark, f"{folder}/squares", files.SQUARES_SCHEMA)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", files.REJECTED_SCHEMA)
-        self._ledger = BatchTable(
-            spark,
-            f"{folder}/ledger",
-            "file_id bigint, status string, n_bytes bigint, n_squares bigint",
-        )
+        entry = "file_id bigint, status string, n_bytes bigint, n_squares bigint"
+        self._ledger = KeyedTable(spark, f"{folder}/ledger", entry, ["file_id"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        new = materialize(self._ledger.unseen(files.assess(rows), ["file_id"], before=batch))
+        arrived = materialize(files.assess(rows))
+        seen = self._ledger.read(batch, around(arrived.select("file_id")))
+        new = materialize(arrived.join(seen, "file_id", "left_anti")) if batch else arrived
         additions = {
             self.squares: files.squares_of(new.where(files.ACCEPTED)),
             self.quarantine: files.rejected(new),
-            self._ledger: new.select("file_id", "status", "n_bytes", "n_squares"),
         }
         side_by_side(self.spark, lambda table: table.write(additions[table], batch), additions)
+        self._ledger.upsert(new.select("file_id", "status", "n_bytes", "n_squares"), batch)
 
     def report(self) -> DataFrame:
         tally = named(

@@ -6,9 +6,10 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.functions.sql import listed
-from gridframe.operators.groups import HotKeys, thinned
+from gridframe.operators.groups import HotKeys
 from gridframe.runtime import materialize
 from gridframe.stores.batch_tables import KeyedTable
+from gridframe.stores.sorted_tables import around
 from gridframe.streaming.job import StreamJob
 
 
@@ -17,6 +18,7 @@ class RollupJob(StreamJob):
 
     `transform` sums the stream up into *parts*, short ranges of a group's positions. Each batch
     upserts the parts that changed, and then the results of the groups that they belong to.
+    The parts are stored in key order, so it reads back only the pages that hold those groups.
     """
 
     group_key: ClassVar[list[str]]
@@ -26,7 +28,7 @@ class RollupJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.parts = KeyedTable(spark, f"{folder}/parts", self.part_schema, self.part_key)
+        self._parts = KeyedTable(spark, f"{folder}/parts", self.part_schema, self.part_key)
         self._results = KeyedTable(spark, f"{folder}/results", self.result_schema, self.group_key)
 
     @abstractmethod
@@ -34,22 +36,16 @@ class RollupJob(StreamJob):
         """The results of the groups whose parts, all of them, are given."""
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        if batch == 0:
-            # The first batch, often a whole backlog, has no earlier parts to be joined with.
-            self.parts.upsert(rows, batch)
-            affected = self.parts.read()
-        else:
-            changed = materialize(rows)
-            self.parts.upsert(changed, batch)
-            affected = self._parts_of(changed.select(self.group_key).distinct())
-        self._results.upsert(self.roll_up(affected), batch)
+        affected = changed = materialize(rows)
+        self._parts.upsert(changed, batch)
+        # The first batch, often a whole backlog, has no earlier parts to be joined with.
+        if batch > 0:
+            affected = self._parts_of(changed.select(self.group_key).distinct(), batch)
+        self._results.upsert(materialize(self.roll_up(affected)), batch)
 
     def report(self) -> DataFrame:
         return self._results.read()
 
-    def _parts_of(self, groups: DataFrame) -> DataFrame:
-        def of_groups(stored: DataFrame) -> DataFrame:
-            likely = thinned(stored, groups)
-            return HotKeys.of(likely, self.group_key).join(likely, groups, listed(self.part_key))
-
-        return materialize(self.parts.read(narrow=of_groups))
+    def _parts_of(self, groups: DataFrame, batch: int) -> DataFrame:
+        nearby = materialize(self._parts.read(batch + 1, around(groups)))
+        return HotKeys.of(nearby, self.group_key).join(nearby, groups, listed(self.part_key))

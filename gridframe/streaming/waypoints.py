@@ -6,20 +6,29 @@ late it comes, with one row of state per path rather than one per waypoint.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridframe.functions.sql import floor_to, named
+from gridframe.functions.bitsets import WORD_BITS, word_of
+from gridframe.functions.sql import floor_to, listed, named
 from gridframe.functions.squares import IS_ENTRANCE, IS_EXIT
-from gridframe.operators.groups import thinned
 from gridframe.operators.paths import PATH_KEY
 from gridframe.operators.positions import words_of
 from gridframe.operators.validation import MAZE_KEY
 from gridframe.operators.walks import mismatches
 from gridframe.runtime import materialize
 from gridframe.sources.tables import SCHEMAS
-from gridframe.stores.batch_tables import BatchTable
+from gridframe.stores.batch_tables import BatchTable, KeyedTable
+from gridframe.stores.sorted_tables import around, sorted_copy
+from gridframe.streaming.job import StreamJob
 from gridframe.streaming.rollup import RollupJob
 
 _HOUR_MICROS = 60 * 60 * 10**6
 
+_WORD_KEY = [*PATH_KEY, "word"]
+_FOREIGN_COUNTS = {
+    "n_waypoints": "sum(bit_count(present))",
+    "n_foreign": "sum(bit_count(mismatched))",
+    "n_foreign_paths": "count(DISTINCT if(mismatched != 0, path_id, NULL))",
+}
+
 
 class HourlyActivity(RollupJob):
     """Keeps the waypoints, paths, starts and finishes per maze and UTC hour of event time."""
@@ -50,45 +59,55 @@ class HourlyActivity(RollupJob):
         )
 
 
-class ForeignWaypoints(RollupJob):
+class ForeignWaypoints(StreamJob):
     """Quarantines waypoints that are not squares of their maze, and counts them per maze.
 
-    The join with the mazes is made per batch, where busy squares can be found and shared among
-    tasks. The stored tables are then all the state that the job needs.
+    A batch looks up only its own squares, in a sorted copy of the mazes, and its own paths, among
+    the masks of the steps seen so far. What it adds to the counts is then added to the stored ones,
+    so a busy maze's earlier waypoints are never read again.
     """
 
-    group_key = MAZE_KEY
-    part_key = [*PATH_KEY, "word"]
-    part_schema = "maze_id bigint, path_id bigint, word bigint, present bigint, mismatched bigint"
-    result_schema = "maze_id bigint, n_waypoints bigint, n_foreign bigint, n_foreign_paths bigint"
-
     def __init__(self, spark: SparkSession, folder: str, cells: DataFrame):
         super().__init__(spark, folder)
-        self._cells = cells
+        self._cells = sorted_copy(cells, ["maze_id", "pos"], f"{folder}/sorted_cells")
         self.quarantine = BatchTable(
             spark, f"{folder}/quarantine", f"{SCHEMAS['waypoints']}, reason string"
         )
+        masks = "maze_id bigint, path_id bigint, word bigint, present bigint, mismatched bigint"
+        self._steps = KeyedTable(spark, f"{folder}/parts", masks, _WORD_KEY)
+        counts = listed(f"{name} bigint" for name in (*MAZE_KEY, *_FOREIGN_COUNTS))
+        self._counts = KeyedTable(spark, f"{folder}/results", counts, MAZE_KEY)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        mazes = materialize(rows.select(MAZE_KEY).distinct())
-        foreign = mismatches(rows, thinned(self._cells, mazes))
-        self.quarantine.write(self.quarantine.unseen(foreign, [*PATH_KEY, "step"], batch), batch)
+        rows = materialize(rows)
+        paths = rows.select(PATH_KEY).distinct()
+        known = materialize(self._steps.read(batch, around(paths)))
+        self.quarantine.write(self._new_mismatches(rows, known), batch)
 
         flagged = rows.unionByName(self.quarantine.read([batch]), allowMissingColumns=True)
         arrived = words_of(flagged, PATH_KEY, "step", mismatched="reason IS NOT NULL")
-        known = self.parts.read(batch, narrow=lambda stored: thinned(stored, mazes)).alias("known")
-        merged = arrived.alias("arrived").join(known, self.part_key, "left")
-        masks = (
-            f"arrived.{mask} | coalesce(known.{mask}, 0) AS {mask}"
-            for mask in ("present", "mismatched")
-        )
-        super().store(merged.selectExpr(*self.part_key, *masks), batch)
-
-    def roll_up(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy(self.group_key).agg(
-            *named(
-                n_waypoints="sum(bit_count(present))",
-                n_foreign="sum(bit_count(mismatched))",
-                n_foreign_paths="count(DISTINCT if(mismatched != 0, path_id, NULL))",
-            )
-        )
+        both = arrived.selectExpr("*", "true AS is_touched").unionByName(known, True)
+        masks = named(present="bit_or(present)", mismatched="bit_or(mismatched)")
+        merged = materialize(both.groupBy(_WORD_KEY).agg(*masks, *named(is_touched="any(is_touched)")))
+        self._steps.upsert(merged.where("is_touched").drop("is_touched"), batch)
+
+        mazes = paths.select(MAZE_KEY).distinct()
+        terms = _counted(merged, 1).union(_counted(known, -1))
+        totals = terms.union(self._counts.read(batch, around(mazes))).groupBy(MAZE_KEY)
+        sums = totals.agg(*named(**{name: f"sum({name})" for name in _FOREIGN_COUNTS}))
+        self._counts.upsert(materialize(sums.join(mazes, MAZE_KEY)), batch)
+
+    def report(self) -> DataFrame:
+        return self._counts.read()
+
+    def _new_mismatches(self, rows: DataFrame, known: DataFrame) -> DataFrame:
+        squares = rows.where("idx IS NOT NULL").selectExpr("maze_id", "idx AS pos").distinct()
+        foreign = mismatches(rows, self._cells.where(around(squares)))
+        placed = foreign.selectExpr("*", f"{word_of('step')} AS word").join(known, _WORD_KEY, "left")
+        is_new = f"getbit(coalesce(present, 0), int(pmod(step, {WORD_BITS}))) = 0"
+        return placed.where(is_new).select(foreign.columns)
+
+
+def _counted(steps: DataFrame, sign: int) -> DataFrame:
+    counts = {name: f"{sign} * {count}" for name, count in _FOREIGN_COUNTS.items()}
+    return steps.groupBy(MAZE_KEY).agg(*named(**counts))

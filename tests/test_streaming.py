@@ -105,3 +105,18 @@ def test_a_running_query_changes_its_verdict_either_way(spark, tmp_path):
     assert verdicts == [(2, "NOT_ALIGNED"), (3, "OK"), (4, "BAD_END")]
     assert "rocksdb" in query.lastProgress.json
     assert spark.conf.getAll == settings_before
+
+
+def test_many_small_batches_give_the_result_of_one(spark, tmp_path):
+    rows, tables = odd_corpus()["waypoints"], write_tables(tmp_path)
+    job = HourlyActivity(spark, str(tmp_path / "output"))
+
+    query = job.start(stream_table(spark, tables, "waypoints"))
+    try:
+        for first in range(18):
+            append_rows(tables, "waypoints", rows[first::17])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert rows_of(job.report()) == rows_of(run_sql(streams_sql.STREAM_HOURLY_ACTIVITY, tables))
