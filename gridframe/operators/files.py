@@ -4,7 +4,7 @@ A file is validated on its bytes, without being unpacked: its squares are number
 the format itself, so only its length and its roles can be wrong.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,9 @@ from gridframe.functions.maze_format import HEADER_BYTES, count_role, cut, read_
 from gridframe.functions.sql import first_fault, listed, named
 from gridframe.functions.squares import Role, border_of, role_of
 from gridframe.operators.groups import Groups, HotKeys
-from gridframe.operators.layouts import MAZE_SIZE, STRIP_SQUARES, unpack
+from gridframe.operators.layouts import MAZE_SIZE, STRIP_SQUARES, Layouts, unpack
 from gridframe.operators.validation import MAZE_KEY
-from gridframe.runtime import max_group_rows, tasks_for
+from gridframe.runtime import as_table, deal, max_group_rows, tasks_for
 
 ACCEPTED = "status = 'OK'"
 SAVE_ORDER = ["modified_at", "file_id"]
@@ -99,18 +99,26 @@ def strips_of(decoded: DataFrame) -> DataFrame:
     return pieces.selectExpr(*kept, f"bigint(strip) * {STRIP_SQUARES} AS start", "body")
 
 
-def squares_of(decoded: DataFrame, divided_by: str | None = None) -> DataFrame:
-    """One row per square of decoded files. A large file is unpacked by several tasks.
+def layouts_of(accepted: DataFrame) -> Layouts:
+    """Decoded files that load, each as a regular maze whose `maze_id` is its `file_id`."""
+    mazes = accepted.selectExpr("file_id AS maze_id", *MAZE_SIZE, "body")
+    hot = HotKeys.of(mazes, MAZE_KEY, size="max(n_squares)")
+    return Layouts(hot.spread(strips_of(mazes), ["start"]), hot)
 
-    The column `divided_by` is kept, and each task gets few of its values, so that a table that
-    is partitioned by it consists of few files.
+
+def squares_of(
+    decoded: DataFrame, divided_by: Sequence[str] = (), ids: Sequence[str] = ("file_id", "maze_id")
+) -> DataFrame:
+    """One row per square of decoded files, with their `ids`. Several tasks unpack a large file.
+
+    The columns `divided_by` are kept, and each task gets few of their values, so that a table that
+    is partitioned by them consists of few files.
     """
-    kept = [divided_by] if divided_by else []
-    strips = strips_of(decoded.select("file_id", "maze_id", *kept, "width", "body"))
+    strips = strips_of(decoded.select(*ids, *divided_by, "width", "body"))
     partition = strips.repartitionByRange if divided_by else strips.repartition
     share = F.expr(f"start div {max_group_rows(decoded.sparkSession)}")
-    return unpack(partition(tasks_for(strips), *kept, "file_id", share)).selectExpr(
-        "file_id", "maze_id", "pos", "pos AS idx", "row_no", "col_no", "border", "role", *kept
+    return unpack(partition(tasks_for(strips), *divided_by, ids[0], share)).selectExpr(
+        *ids, "pos", "pos AS idx", "row_no", "col_no", "border", "role", *divided_by
     )
 
 
@@ -170,22 +178,29 @@ def _side_by_side(one: str, other: str) -> str:
 
 
 def version_changes(files: DataFrame) -> DataFrame:
-    """What changed from each accepted save of a maze to the next, by row and column."""
+    """What changed from each accepted save of a maze to the next, by row and column.
+
+    The saves are put in order without their bodies, which are then fetched by `file_id`. So the
+    comparisons of one maze are spread over all tasks, however large its saves are.
+    """
 
     def with_previous_save(saves: DataFrame, mazes: Groups) -> DataFrame:
-        return mazes.with_previous(saves, SAVE_ORDER, [*MAZE_SIZE, "body"])
+        return mazes.with_previous(saves, SAVE_ORDER, [])
 
     def n_changed(part_of: Callable[[str], str]) -> str:
         return f"count_if({part_of('ascii(square)')} != {part_of('ascii(other_square)')})"
 
-    saves = assess(files).where(ACCEPTED).select("maze_id", *SAVE_ORDER, *MAZE_SIZE, "body")
+    saves = as_table(assess(files).where(ACCEPTED).select("maze_id", *SAVE_ORDER, *MAZE_SIZE, "body"))
+    history, layouts = saves.select("maze_id", *SAVE_ORDER), saves.drop("maze_id", "modified_at")
+    previous_layouts = layouts.toDF(*(f"previous_{name}" for name in layouts.columns))
     n_shared = "least(width, previous_width) * least(height, previous_height)"
     lines = f"arrays_zip({cut('body', 'width')}, {cut('previous_body', 'previous_width')})"
     pair = ["file_id", "maze_id", "previous_file_id"]
-    hot = HotKeys.of(files, MAZE_KEY)
     return (
-        hot.per_group(hot.computed_once(saves), with_previous_save)
-        .where("previous_file_id IS NOT NULL")
+        HotKeys.of(history, MAZE_KEY)
+        .per_group(history, with_previous_save)
+        .join(previous_layouts.hint("merge"), "previous_file_id")
+        .join(deal(layouts, "file_id").hint("merge"), "file_id")
         .selectExpr(
             *pair,
             f"n_squares - {n_shared} AS n_added",

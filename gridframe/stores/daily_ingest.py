@@ -1,79 +1,88 @@
 """Incremental ingest of maze files that arrive in one drop per UTC day."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridframe.functions.sql import floor_to, listed, named
 from gridframe.operators import files as file_ops
-from gridframe.runtime import materialize
+from gridframe.runtime import materialize, small_table
 from gridframe.stores.batch_tables import BatchTable
 
 _DAY_MICROS = 24 * 60 * 60 * 10**6
 _DAY_NUMBER = f"int({floor_to('unix_micros(modified_at)', _DAY_MICROS)} div {_DAY_MICROS})"
+_DELIVERY = ["drop_day", "delivery"]
 
 
 class DailyIngest:
-    """Loads each drop exactly once, however often the job is stopped and started.
+    """Loads each file exactly once, however often the job is stopped and started.
 
-    A drop is entered in the ledger only after both its squares and its quarantine records are
-    stored. Until then it is simply done again, and replaces its own day's partitions. After that
-    it is never read again, so a drop has to be complete when it appears.
+    The files of a day that are there together are one *delivery*: number 0 is the drop itself, and
+    files that turn up for a finished day make the next. A delivery's files are entered in the
+    ledger only after both its squares and its quarantine records are stored. Until then it is
+    simply done again, and replaces its own partitions.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._ledger = BatchTable(spark, f"{folder}/finished_drops", "drop_day date")
+        self._ledger = BatchTable(
+            spark, f"{folder}/finished_drops", "drop_day date, delivery int, file_id bigint"
+        )
+
+    def pending(self, files: DataFrame) -> dict[int, int]:
+        """The days, counted from 1970, that have files to load, each with its next delivery."""
+        finished = self._ledger.read().groupBy(*named(day="unix_date(drop_day)"))
+        numbers = finished.agg(*named(delivery="max(delivery) + 1"))
+        days = self._unfinished(files).selectExpr(f"{_DAY_NUMBER} AS day").distinct()
+        return dict(sorted(days.join(numbers, "day", "left").fillna(0).collect()))
 
-    def run(self, files: DataFrame, max_drops: int = 366) -> int:
-        """Ingest the oldest unfinished drops in one pass, and return how many there were."""
-        finished = self._ledger.read().selectExpr("unix_date(drop_day) AS day")
-        pending = files.selectExpr(f"{_DAY_NUMBER} AS day").distinct().join(finished, "day", "anti")
-        days = [row.day for row in pending.orderBy("day").limit(max_drops).collect()]
+    def run(self, files: DataFrame, share: float = 1) -> int:
+        """Ingest the oldest `share` of the pending days, one at least; return how many it did."""
+        pending = self.pending(files)
+        days = list(pending)[: max(1, int(share * len(pending)))]
         if not days:
             return 0
 
         # The plain range lets the scan skip the files of other days.
-        due = files.where(
+        in_range = files.where(
             f"""modified_at >= timestamp_micros({days[0] * _DAY_MICROS})
-            AND modified_at < timestamp_micros({(days[-1] + 1) * _DAY_MICROS})
-            AND {_DAY_NUMBER} IN ({listed(days)})"""
+            AND modified_at < timestamp_micros({(days[-1] + 1) * _DAY_MICROS})"""
         )
-        drop_day = f"date_from_unix_date({_DAY_NUMBER}) AS drop_day"
-        assessed = materialize(file_ops.assess(due).selectExpr("*", drop_day))
-        accepted = assessed.where(file_ops.ACCEPTED)
-        self._replace_days(file_ops.squares_of(accepted, divided_by="drop_day"), "squares")
-        self._replace_days(
-            file_ops.rejected(assessed, "drop_day").hint("rebalance", "drop_day"), "quarantine"
-        )
-        self._ledger.write(assessed.select("drop_day").distinct(), self._ledger.next_batch())
+        numbers = small_table(self._spark, list(pending.items()), "day int, delivery int")
+        due = in_range.selectExpr("*", f"{_DAY_NUMBER} AS day").join(F.broadcast(numbers), "day")
+        new = self._unfinished(file_ops.assess(due))
+        assessed = materialize(new.selectExpr("*", "date_from_unix_date(day) AS drop_day"))
+        squares = file_ops.squares_of(assessed.where(file_ops.ACCEPTED), divided_by=_DELIVERY)
+        self._replace_deliveries(squares, "squares")
+        rejected = file_ops.rejected(assessed, *_DELIVERY).hint("rebalance", "drop_day")
+        self._replace_deliveries(rejected, "quarantine")
+        self._ledger.write(assessed.select(*_DELIVERY, "file_id"), self._ledger.next_batch())
         return len(days)
 
     def report(self) -> DataFrame:
-        """Per finished drop, what the stored tables hold for it."""
-        accepted = self._read("squares", file_ops.SQUARES_SCHEMA).groupBy("drop_day")
-        rejected = self._read("quarantine", file_ops.REJECTED_SCHEMA).groupBy("drop_day")
+        """Per day, what the stored tables hold for its finished deliveries."""
+        squares = self._read("squares", file_ops.SQUARES_SCHEMA).groupBy(_DELIVERY)
+        accepted = squares.agg(*named(n_accepted="count_if(pos = 0)", n_squares="count(*)"))
+        quarantine = self._read("quarantine", file_ops.REJECTED_SCHEMA).groupBy(_DELIVERY)
+        counts = {name: f"sum({name})" for name in ("n_accepted", "n_rejected", "n_squares")}
         return (
             self._ledger.read()
-            .join(
-                accepted.agg(*named(n_accepted="count_if(pos = 0)", n_squares="count(*)")),
-                "drop_day",
-                "left",
-            )
-            .join(rejected.agg(*named(n_rejected="count(*)")), "drop_day", "left")
+            .select(_DELIVERY)
+            .distinct()
+            .join(accepted, _DELIVERY, "left")
+            .join(quarantine.agg(*named(n_rejected="count(*)")), _DELIVERY, "left")
             .fillna(0)
-            .selectExpr(
-                "drop_day",
-                "n_accepted + n_rejected AS n_files",
-                "n_accepted",
-                "n_rejected",
-                "n_squares",
-            )
+            .groupBy("drop_day")
+            .agg(*named(n_files="sum(n_accepted + n_rejected)", **counts))
         )
 
-    def _replace_days(self, rows: DataFrame, table: str) -> None:
-        writer = rows.write.partitionBy("drop_day").option("partitionOverwriteMode", "dynamic")
+    def _unfinished(self, files: DataFrame) -> DataFrame:
+        return files.join(self._ledger.read(), "file_id", "left_anti")
+
+    def _replace_deliveries(self, rows: DataFrame, table: str) -> None:
+        writer = rows.write.partitionBy(_DELIVERY).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(f"{self._folder}/{table}")
 
     def _read(self, table: str, schema: str) -> DataFrame:
         paths = [f"{self._folder}/{table}"] if self._ledger.batches() else []
-        return self._spark.read.schema(f"{schema}, drop_day date").parquet(*paths)
+        return self._spark.read.schema(f"{schema}, drop_day date, delivery int").parquet(*paths)

@@ -5,14 +5,16 @@ from random import Random
 
 import pytest
 
+from gridframe.plans.files import resume_file_ingest
 from gridframe.plans.files_sql import RESUME_FILE_INGEST
 from gridframe.runtime import small_table
 from gridframe.sources.tables import read_table
 from gridframe.stores.batch_tables import BatchTable, KeyedTable
 from gridframe.stores.daily_ingest import DailyIngest
 from gridframe.stores.maze_store import MazeStore
+from gridframe.stores.sorted_tables import around
 from tests.support.mazes import SMALL, random_maze
-from tests.support.tables import rows_of, run_sql, save, write_tables
+from tests.support.tables import append_rows, rows_of, run_sql, save, write_tables
 
 LARGE = random_maze(Random(0), 10, 9)
 SAVES = [
@@ -53,16 +55,25 @@ def test_unfinished_batches_are_invisible_and_rewritten_batches_replace(spark, t
     assert (rows_of(table.read()), table.next_batch()) == ([(1, 0)], 1)
 
 
-def test_upserts_keep_the_latest_row_and_read_nothing_before_a_snapshot(spark, tmp_path):
+def test_upserts_keep_the_latest_row_and_read_no_batch_that_was_taken_in(spark, tmp_path):
     schema = "id bigint, note string"
-    table = KeyedTable(spark, str(tmp_path), schema, ["id"], snapshot_every=2)
-    changes = [[(1, "a"), (2, "a"), (None, "a")], [(2, None)], [(None, "c")], [(3, "d")]]
-    for batch in (0, 1, 2, 2, 3):
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], fan_in=2)
+    changes = [[(1, "a"), (2, "a"), (None, "a")], [(2, None)], [(None, "c")], [(3, "d")], [], []]
+    for batch in (0, 1, 2, 2, 3, 4, 5):
         table.upsert(small_table(spark, changes[batch], schema), batch)
 
     assert rows_of(table.read()) == [(None, "c"), (1, "a"), (2, None), (3, "d")]
     assert rows_of(table.read(before=2)) == [(None, "a"), (1, "a"), (2, None)]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=2", "batch=3"}
+    read = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert read == {"batch=0", "batch=4", "batch=5"}
+
+
+def test_the_condition_around_some_keys_keeps_them_all_and_little_else(spark):
+    numbers = [-(2**63), 2**63 - 1, *range(0, 3000, 3), *range(10**6, 10**7, 10**6)]
+    keys = small_table(spark, [(number,) for number in numbers], "id bigint")
+
+    assert keys.where(around(keys)).count() == len(numbers)
+    assert spark.range(2 * 10**6).where(around(keys)).count() < 3000
 
 
 @pytest.mark.parametrize(
@@ -116,7 +127,7 @@ def test_ingest_carries_on_after_a_half_written_drop(spark, tables, tmp_path, mo
         return DailyIngest(spark, str(tmp_path))
 
     files = read_table(spark, tables, "maze_files")
-    assert restarted().run(files, max_drops=1) == 1
+    assert restarted().run(files, share=0.5) == 1
     first_day = snapshot(tmp_path / "squares" / "drop_day=2025-03-01")
 
     with monkeypatch.context() as patch, pytest.raises(Crash):
@@ -131,3 +142,18 @@ def test_ingest_carries_on_after_a_half_written_drop(spark, tables, tmp_path, mo
     finished = snapshot(tmp_path)
     assert restarted().run(files) == 0
     assert snapshot(tmp_path) == finished
+
+
+def test_ingest_stops_midway_and_takes_late_files_once(spark, tmp_path):
+    tables, output = write_tables(tmp_path, maze_files=SAVES[:3]), tmp_path / "output"
+    resume_file_ingest(spark, tables, str(output))
+    ledger = spark.read.parquet(str(output / "finished_drops"))
+    assert rows_of(ledger, "file_id", "batch") == [(1, 0), (2, 1), (3, 1)]
+
+    append_rows(tables, "maze_files", [save(8, 1, SMALL.file(), 2), save(9, 1, b"", 3), SAVES[0]])
+    report = rows_of(resume_file_ingest(spark, tables, str(output)))
+    finished = snapshot(output)
+
+    assert report == rows_of(run_sql(RESUME_FILE_INGEST, tables))
+    assert rows_of(resume_file_ingest(spark, tables, str(output))) == report
+    assert snapshot(output) == finished
