@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one and show or store its result."""
+"""The command line: list the jobs, run one, or load a folder of maze files."""
 
 import argparse
 import inspect
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from gridframe.catalog import JOBS
 from gridframe.runtime import build_session
 from gridframe.sources.tables import write_and_read
+from gridframe.stores.folder_load import load_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -16,6 +17,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in JOBS.items()}
         print("".join(f"{name:<30}{summary}\n" for name, summary in summaries.items()), end="")
         return
+    if options.command == "load":
+        report = load_folder(build_session(options.master), options.folder, options.output)
+        report.show(options.show, truncate=40)
+        return
 
     job = JOBS[options.job]
     writes_more = "output_dir" in inspect.signature(job).parameters
@@ -34,6 +39,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from `gridframe list`")
     run.add_argument("--tables", required=True, help="the folder of input tables")
     run.add_argument("--output", help="a folder for the result and the job's other outputs")
-    run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    run.add_argument("--show", type=int, default=20, metavar="N", help="how many rows to print")
+    load = commands.add_parser("load", help="load a folder tree of maze files into tables")
+    load.add_argument("folder", help="where the maze files lie; it is only read")
+    load.add_argument("--output", required=True, help="a folder for `squares` and `quarantine`")
+    for command in (run, load):
+        command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     return parser

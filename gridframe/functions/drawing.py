@@ -2,8 +2,8 @@
 
 Positions are expressions over `square_size` and either a square's top-left corner `x` and `y`, or
 `canvas_cols` and `canvas_rows` for the background grid. The geometry tables and the SVG files are
-both built from them, so they cannot disagree. A coordinate that is too large for 64 bits becomes
-null instead of stopping the job.
+both built from them, so they cannot disagree. A coordinate that is too large for 64 bits is null
+in a table, and is written out exactly in a document.
 """
 
 from collections.abc import Iterable
@@ -22,6 +22,7 @@ MARKER_FILL = f"if({IS_ENTRANCE}, 'green', 'red')"
 MARKER_LABEL = f"if({IS_ENTRANCE}, 'E', 'X')"
 LABEL_STYLE = 'text-anchor="middle" font-size="20" fill="black"'
 LABEL_POSITION = {"label_x": "x + square_size / 2D", "label_y": "y + square_size / 1.5D"}
+SOLUTION_STYLE = 'fill="none" stroke="blue" stroke-width="4"'
 
 CORNER = {"x": "try_multiply(col_no, square_size)", "y": "try_multiply(row_no, square_size)"}
 CANVAS_WIDTH = "canvas_cols * square_size"
@@ -53,6 +54,23 @@ def wall_ends(side: str) -> dict[str, str]:
     }
 
 
+def wall_texts(side: str) -> dict[str, str]:
+    """`wall_ends` as text, however far out the square lies."""
+    return {
+        "x1": _edge_text("col_no", f"{side} = {Side.RIGHT}"),
+        "y1": _edge_text("row_no", f"{side} = {Side.BOTTOM}"),
+        "x2": _edge_text("col_no", f"{side} != {Side.LEFT}"),
+        "y2": _edge_text("row_no", f"{side} != {Side.TOP}"),
+    }
+
+
+def _edge_text(row_or_col: str, is_far_edge: str = "false") -> str:
+    """Where a row or column begins or ends. Slow decimals are used only where 64 bits may not do."""
+    edge = f"({row_or_col} + int({is_far_edge})) * square_size"
+    exact = f"({row_or_col} * 1BD + int({is_far_edge})) * square_size"
+    return f"if(shiftright({row_or_col}, 31) IN (-1, 0), string({edge}), string({exact}))"
+
+
 def centre_text(row_or_col: str) -> str:
     """The centre of a row or column as text, exact even where it takes slow decimals to be so."""
     half = SQUARE_SIZE // 2
@@ -78,8 +96,19 @@ def marker_markup() -> str:
     """The markup of the box and label of an entrance or exit."""
     box = f'<rect x="%s" y="%s" width="%s" height="%s" fill="%s" opacity="{MARKER_OPACITY}"/>'
     label = f'<text x="%s" y="%s" {LABEL_STYLE}>%s</text>'
-    box_values = ["x", "y", "square_size", "square_size", MARKER_FILL]
-    return _filled(box + label, [*box_values, *LABEL_POSITION.values(), MARKER_LABEL])
+    corner = [_edge_text("col_no"), _edge_text("row_no")]
+    place = [
+        "(col_no + 0.5BD) * square_size",
+        """CAST(row_no * 1BD * square_size AS decimal(29, 0))
+            + CAST(square_size / 1.5D AS decimal(18, 8))""",
+    ]
+    box_values = [*corner, "square_size", "square_size", MARKER_FILL]
+    return _filled(box + label, [*box_values, *map("string({})".format, place), MARKER_LABEL])
+
+
+def polyline_markup(points: str) -> str:
+    """The markup of a solution that is laid over a drawing."""
+    return _filled(f'<polyline points="%s" {SOLUTION_STYLE}/>', [points])
 
 
 def _filled(template: str, values: Iterable[object]) -> str:

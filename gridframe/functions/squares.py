@@ -95,3 +95,7 @@ def border_of(code: str) -> str:
 def role_of(code: str) -> str:
     """The role packed in a code."""
     return f"shiftright({code}, 4)"
+
+
+# Aggregate over a maze's squares, which changes if any of them is altered or moved.
+CHECKSUM = f"try_sum((pos + 1) * {code_of('border', 'role')})"

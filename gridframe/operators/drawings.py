@@ -1,10 +1,13 @@
 """SVG drawings of mazes.
 
 A drawing stays a set of strips, with its settings as columns, until the moment it is written.
-Markup is over a hundred times larger than the strips, and this way none of it is ever shuffled.
+Markup is over a hundred times larger than the strips, and this way none of it is ever shuffled,
+except that of a maze too large for one task to render.
 """
 
+from collections.abc import Sequence
 from enum import IntEnum
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,13 +19,16 @@ from gridframe.operators.layouts import (
     IS_LAST_STRIP,
     MAZE_SIZE,
     STRIP_SQUARES,
+    Layouts,
     layouts_where,
     unpack,
 )
 from gridframe.operators.packing import pack, restore
+from gridframe.operators.positions import lined_up
 from gridframe.operators.ranges import explode_range
 from gridframe.operators.validation import IS_VALID, MAZE_KEY
 from gridframe.runtime import materialize
+from gridframe.sources.folders import write_files
 
 _STRIP_KEY = ["maze_id", "start"]
 
@@ -51,7 +57,7 @@ def drawable_strips(cells: DataFrame) -> DataFrame:
 
     A surplus square is drawn where its record says, which its position does not tell.
     """
-    packed, hot = materialize(pack(cells)), HotKeys.of(cells, MAZE_KEY)
+    packed, hot = pack(cells)
     strips = materialize(layouts_where(packed, hot, IS_VALID).strips)
     sizes = strips.where("start = 0").select("maze_id", *MAZE_SIZE)
     places = (
@@ -119,12 +125,75 @@ def assess_requests(requests: DataFrame, strips: DataFrame) -> DataFrame:
 
 def requested_strips(assessed: DataFrame, strips: DataFrame) -> DataFrame:
     """A copy of its maze's strips for every granted request, with the request's settings."""
-    granted = assessed.where("status = 'OK'")
+    return strips_per_order(assessed.where("status = 'OK'"), strips, "request_id", *_DEFAULT_SETTINGS)
+
+
+def strips_per_order(orders: DataFrame, strips: DataFrame, key: str, *kept: str) -> DataFrame:
+    """For each row of `orders`, which knows its maze's `n_squares`, a copy of that maze's strips."""
     last_strip = f"(n_squares - 1) div {STRIP_SQUARES}"
-    wanted = explode_range(granted, "0", last_strip, "strip").selectExpr(
-        "request_id", "maze_id", f"strip * {STRIP_SQUARES} AS start", *_DEFAULT_SETTINGS
+    wanted = explode_range(orders, "0", last_strip, "strip").selectExpr(
+        key, "maze_id", f"strip * {STRIP_SQUARES} AS start", *kept
+    )
+    return HotKeys.of(wanted, _STRIP_KEY).join(wanted, strips, key, "left")
+
+
+def draw(
+    strips: DataFrame,
+    folder: str,
+    key: str,
+    name: str | None = None,
+    kept: Sequence[str] = (),
+    with_content: bool = False,
+) -> DataFrame:
+    """Write strips with settings as one SVG file per `key`, by default `<key>.svg`.
+
+    Returns the receipts of `write_files`. A large maze is rendered by many tasks, and only its
+    finished markup comes together in one.
+    """
+    name = f"concat({name or key}, '.svg')"
+    write = partial(
+        write_files, folder=folder, key=key, name=name, kept=kept, with_content=with_content
+    )
+    hot = HotKeys.of(strips.where("start = 0"), [key], size="max(n_squares)")
+    ordinary, large = hot.split(strips)
+    receipts = write(ordinary, order=["start"], render=render)
+    if hot:
+        markup = render(hot.spread(large, ["start"]))
+        receipts = receipts.unionByName(write(markup, order=["item", "layer"]))
+    return receipts
+
+
+def documents(strips: DataFrame, folder: str, *kept: str) -> DataFrame:
+    """Draw mazes with the default settings, and return each `svg` from the pass that writes it."""
+    settings = with_default_settings(strips)
+    drawn = draw(settings, folder, "maze_id", kept=[*_DEFAULT_SETTINGS, *kept], with_content=True)
+    # A rendered row is one element, except that the two tags are none and each marker is two.
+    return drawn.selectExpr(
+        "maze_id",
+        f"{drawing.CANVAS_WIDTH} AS canvas_width",
+        f"{drawing.CANVAS_HEIGHT} AS canvas_height",
+        f"n_rows - 2 + {_N_MARKER_ELEMENTS // 2} AS n_elements",
+        *kept,
+        "string(content) AS svg",
+    )
+
+
+def with_solutions(layouts: Layouts, solutions: DataFrame) -> DataFrame:
+    """The strips of the solved mazes. The last of each has `n_moves`, `points` and an `overlay`."""
+    point = f"concat({drawing.centre_text('col_no')}, ',', {drawing.centre_text('row_no')}) AS point"
+    diagonal = "row_no + col_no AS diagonal"
+    # A straight leg crosses one diagonal with each move.
+    legs = "transform(squares, (at, i) -> abs(at.diagonal - squares[greatest(i - 1, 0)].diagonal))"
+    routes = lined_up(solutions, layouts.hot, "step", [point, diagonal]).selectExpr(
+        "maze_id",
+        f"aggregate({legs}, 0L, (total, leg) -> total + leg) AS n_moves",
+        "array_join(squares.point, ' ') AS points",
+        f"{drawing.polyline_markup('points')} AS overlay",
     )
-    return HotKeys.of(wanted, _STRIP_KEY).join(wanted, strips, "request_id", "left")
+    solved = solutions.where("step = 0").select("maze_id")
+    earlier = layouts.hot.join(layouts.strips.where(f"NOT {IS_LAST_STRIP}"), solved, "start")
+    last = layouts.strips.where(IS_LAST_STRIP).join(routes.hint("merge"), "maze_id")
+    return materialize(last.unionByName(earlier, allowMissingColumns=True))
 
 
 def render(strips: DataFrame) -> DataFrame:
@@ -132,6 +201,7 @@ def render(strips: DataFrame) -> DataFrame:
 
     A drawing's items are numbered so that its squares keep their positions. The opening tag and
     the grid lines are negative and come with the first strip, the closing tag with the last.
+    If that strip has an `overlay`, its markup is drawn on top.
     """
     opening = f"(-{drawing.N_GRID_LINES} - 1)"
     items = explode_range(
@@ -145,7 +215,7 @@ def render(strips: DataFrame) -> DataFrame:
         place = {name: f"coalesce(places[item].{name}, {usual})" for name, usual in place.items()}
     code = "ascii(substring(body, int(greatest(item - start, 0)) + 1, 1))"
     square = {"code": code, "border": border_of("code"), "role": role_of("code")}
-    squares = items.select("*", *named(**square, **place, **drawing.CORNER))
+    squares = items.select("*", *named(**square, **place))
     elements = f"""CASE
         WHEN item = {opening} THEN array({_Element.OPENING})
         WHEN item < 0 THEN array({_Element.GRID_LINE})
@@ -153,14 +223,15 @@ def render(strips: DataFrame) -> DataFrame:
         WHEN {IS_DOOR} THEN concat({walls_of()}, array({_Element.MARKER}))
         ELSE {walls_of()} END"""
     grid_line = drawing.grid_line_ends(f"(item + {drawing.N_GRID_LINES})")
-    wall = drawing.wall_ends("element")
+    wall = drawing.wall_texts("element")
+    overlay = "overlay" if "overlay" in strips.columns else "''"
     content = f"""CASE element
         WHEN {_Element.OPENING} THEN {drawing.document_start()}
         WHEN {_Element.GRID_LINE}
             THEN {drawing.line_markup(grid_line, drawing.GRID_STROKE, "grid_line_width")}
         WHEN {_Element.MARKER} THEN {drawing.marker_markup()}
-        WHEN {_Element.CLOSING} THEN {drawing.DOCUMENT_END}
+        WHEN {_Element.CLOSING} THEN concat({overlay}, {drawing.DOCUMENT_END})
         ELSE {drawing.line_markup(wall, drawing.WALL_STROKE, drawing.WALL_WIDTH)} END"""
-    return squares.selectExpr("*", f"explode({elements}) AS element").select(
+    return squares.selectExpr("*", f"posexplode({elements}) AS (layer, element)").select(
         "*", *named(content=content, is_last="item = n_squares")
     )

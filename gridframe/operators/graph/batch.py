@@ -11,6 +11,9 @@ from gridframe.operators.graph.kernels import NO_LINK, Graph
 # Keeps a task's arrays within a few hundred megabytes, whatever the size of its tiles.
 _BATCH_SQUARES = 2**19
 
+# In tiles that have this column, all neighbours are linked, and walls can only add to the costs.
+THROUGH_WALLS = "through_walls"
+
 
 class TileBatch:
     """Tiles laid end to end, so that one array operation serves thousands of small mazes."""
@@ -36,11 +39,12 @@ class TileBatch:
         self.labels: dict[str, np.ndarray] = {}
 
         self.links = np.empty((len(codes), len(STEPS)), np.int64)
+        blocking = np.zeros_like(codes) if THROUGH_WALLS in tiles.column_names else codes
         for column, (side, (down, across)) in enumerate(STEPS.items()):
             to_row, to_col = row + down, col + across
             inside = (to_row >= 0) & (to_row < n_rows) & (to_col >= 0) & (to_col < n_cols)
             beyond = np.where(inside, index + down * n_cols + across, NO_LINK)
-            is_open = ((codes & side) | (codes[beyond] & FACING[side])) == 0
+            is_open = ((blocking & side) | (blocking[beyond] & FACING[side])) == 0
             ours = self.owned | self.owned[beyond]
             self.links[:, column] = np.where(is_open & ours, beyond, NO_LINK)
         self.is_open = self.links != NO_LINK

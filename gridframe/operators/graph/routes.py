@@ -6,12 +6,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from gridframe.functions.sql import named
-from gridframe.functions.squares import IS_DOOR, IS_EXIT, Role
-from gridframe.operators.graph.batch import TileBatch
+from gridframe.functions.squares import FACING, IS_DOOR, IS_EXIT, Role, Side
+from gridframe.operators.graph.batch import THROUGH_WALLS, TileBatch
 from gridframe.operators.graph.kernels import cheapest_routes, region_minimum
 from gridframe.operators.graph.labels import Label, label_squares
 from gridframe.operators.groups import Groups
+from gridframe.operators.paths import path_statuses
 from gridframe.operators.tiles import Tiles
+from gridframe.runtime import materialize
 
 
 def _zero_at(role: Role) -> Callable[[TileBatch], np.ndarray]:
@@ -43,12 +45,15 @@ def _solvable_entrance(batch: TileBatch) -> np.ndarray:
     return np.where(np.isfinite(batch.labels["to_exit"]), _FROM_ENTRANCE.start(batch), np.inf)
 
 
+def _lowest_step(batch: TileBatch, is_allowed: np.ndarray) -> np.ndarray:
+    """Costs that leave each square one move: the allowed one to the lowest position."""
+    lowest = np.where(is_allowed, batch.links, len(batch.links)).min(axis=1, keepdims=True)
+    return np.where(batch.links == lowest, 1, np.inf)
+
+
 def _lowest_step_to_exit(batch: TileBatch) -> np.ndarray:
-    """Allow each square one move: to the lowest position that is nearer the exit."""
     to_exit = batch.labels["to_exit"]
-    nearer = batch.beyond(to_exit, np.inf) < to_exit[:, None]
-    lowest = np.where(nearer, batch.links, len(to_exit)).min(axis=1, keepdims=True)
-    return np.where(batch.links == lowest, 1, np.inf)
+    return _lowest_step(batch, batch.beyond(to_exit, np.inf) < to_exit[:, None])
 
 
 # Moves from the entrance on the one chosen shortest route; squares off that route have none.
@@ -89,6 +94,51 @@ def shortest_solutions(tiles: Tiles) -> DataFrame:
     )
 
 
+def checked_solutions(tiles: Tiles) -> DataFrame:
+    """`shortest_solutions`, stored once each has passed the check that candidate paths get."""
+    solutions = materialize(shortest_solutions(tiles))
+    statuses = path_statuses(solutions.selectExpr("*", "0L AS path_id"))
+    if failure := statuses.where("status != 'OK'").first():
+        raise RuntimeError(f"The solution of maze {failure.maze_id} fails with {failure.status}")
+    return solutions
+
+
+def breakthroughs(tiles: Tiles) -> DataFrame:
+    """Every square with the sides, as the bits `opened`, where the best way out breaks a wall.
+
+    The best way from the entrance goes through the fewest walls, and then makes the fewest moves.
+    `n_walls` and `n_moves` are those numbers from each square on.
+    """
+
+    def walls(batch: TileBatch) -> np.ndarray:
+        facing = batch.beyond(batch.border, 0) & list(FACING.values())
+        return (batch.border[:, None] & list(Side) | facing) != 0
+
+    def blocked_entrance(batch: TileBatch) -> np.ndarray:
+        return np.where(batch.labels["n_walls"] > 0, _FROM_ENTRANCE.start(batch), np.inf)
+
+    def lowest_best_step(batch: TileBatch) -> np.ndarray:
+        n_walls, n_moves = batch.labels["n_walls"], batch.labels["n_moves"]
+        is_best = batch.beyond(n_walls, np.inf) + walls(batch) == n_walls[:, None]
+        return _lowest_step(batch, is_best & (batch.beyond(n_moves, np.inf) < n_moves[:, None]))
+
+    def opened(batch: TileBatch) -> np.ndarray:
+        moves = batch.labels["on_route"][:, None]
+        beyond = batch.beyond(batch.labels["on_route"], np.inf)
+        is_passed = np.isfinite(moves) & ((beyond == moves + 1) | (beyond == moves - 1))
+        return (is_passed & walls(batch)) @ np.array(list(Side))
+
+    n_walls = Label("n_walls", _TO_EXIT.start, cheapest_routes, walls)
+    return label_squares(
+        Tiles(tiles.rows.selectExpr("*", f"true AS {THROUGH_WALLS}"), tiles.hot),
+        n_walls,
+        _tie_break(n_walls, "n_moves", _TO_EXIT.costs),
+        Label("on_route", blocked_entrance, cheapest_routes, lowest_best_step),
+        Label("opened", opened),
+        Label("width", lambda batch: batch.of_tile("width")),
+    )
+
+
 def safest_routes(tiles: Tiles) -> DataFrame:
     """Per solvable maze, the fewest fires, then bushes, then moves that a route needs."""
     fires = Label("n_fires", _FROM_ENTRANCE.start, cheapest_routes, _entering(Role.FIRE))

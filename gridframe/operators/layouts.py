@@ -41,6 +41,10 @@ class Layouts:
     strips: DataFrame
     hot: HotKeys
 
+    def stored(self) -> "Layouts":
+        """The same layouts, fit to be read several times."""
+        return Layouts(materialize(self.strips), self.hot)
+
 
 def valid_layouts(cells: DataFrame) -> Layouts:
     """The mazes that pass validation and cover at least one square of the plane."""
@@ -122,9 +126,5 @@ def encode(strips: DataFrame) -> DataFrame:
 def encode_in_chunks(strips: DataFrame) -> DataFrame:
     """Each maze's file as chunks of `content` to be written in order of `start`, of any size."""
     header = f"if(start = 0, {header_bytes('width', 'height')}, X'')"
-    return strips.selectExpr(
-        "maze_id",
-        "start",
-        f"concat({header}, binary(body)) AS content",
-        f"{IS_LAST_STRIP} AS is_last",
-    )
+    content = f"concat({header}, binary(body)) AS content"
+    return strips.selectExpr("*", content, f"{IS_LAST_STRIP} AS is_last").drop("body")

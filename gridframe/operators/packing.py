@@ -13,7 +13,8 @@ from gridframe.functions.sql import listed, named
 from gridframe.functions.squares import ROLE_OR_NONE, border_of, code_of, role_of
 from gridframe.operators.groups import HotKeys
 from gridframe.operators.positions import present_positions
-from gridframe.operators.validation import IMPLIED_WIDTH, digest
+from gridframe.operators.validation import IMPLIED_WIDTH, MAZE_KEY, digest
+from gridframe.runtime import materialize
 
 # The codes are held as eight bigints of eight bytes each, which a hash aggregate can update.
 _OCTETS = [f"octet_{number}" for number in range(WORD_BITS // 8)]
@@ -33,11 +34,15 @@ def pack_codes(cells: DataFrame, *further_keys: str) -> DataFrame:
     return digest(cells.select("*", *named(octet=_OCTET, shifted=shifted)), *further_keys, **octets)
 
 
-def pack(cells: DataFrame) -> DataFrame:
-    """The digest of `cells` with their codes and the places of those that fit no width."""
+def pack(cells: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """Store the digest of `cells` with their codes and the places of those that fit no width.
+
+    The hot mazes are found in that digest, so the records are read only once.
+    """
     is_stray = f"idx = pos AND {IMPLIED_WIDTH} = 0"
     strays = {f"stray_{name}": f"if({is_stray}, {name}, NULL)" for name in ("row_no", "col_no")}
-    return pack_codes(cells.select("*", *named(**strays)), *strays)
+    packed = materialize(pack_codes(cells.select("*", *named(**strays)), *strays))
+    return packed, HotKeys.of(packed, MAZE_KEY, size="sum(bit_count(present))")
 
 
 def restore(packed: DataFrame, mazes: DataFrame, hot: HotKeys) -> DataFrame:

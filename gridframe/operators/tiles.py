@@ -113,6 +113,12 @@ def squares_of(tile_rows: DataFrame) -> DataFrame:
     )
 
 
+def code_beyond(down: int | str, across: int | str) -> str:
+    """For a row of `squares_of`, the code of a neighbouring square; null beyond the maze's rim."""
+    inside = f"col_no + {across} >= 0 AND col_no + {across} < width"
+    return f"if({inside}, get(codes, int(slot + {down} * n_cols + {across})), NULL)"
+
+
 def sides_of(tiles: Tiles) -> DataFrame:
     """One row per square and side, with the square's `code` and that of the `neighbour` beyond.
 
@@ -134,7 +140,6 @@ def sides_of(tiles: Tiles) -> DataFrame:
             "wall",
             "facing_wall",
             "pos + down * width + across AS neighbour_pos",
-            """if(col_no + across >= 0 AND col_no + across < width,
-                get(codes, int(slot + down * n_cols + across)), NULL) AS neighbour""",
+            f"{code_beyond('down', 'across')} AS neighbour",
         )
     )

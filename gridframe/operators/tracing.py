@@ -2,6 +2,7 @@
 
 A path is *traced* if it is accepted, its maze is regular and each waypoint is one of that maze's
 squares. Its *walk* is the entrance and then every square entered on the way, one *move* each.
+Waypoints without `idx`, `border` and `role` are bare places, and stand for whatever square is there.
 
 The logic is in `Tracer`. Its two subclasses differ only in how rows are brought to the tile that
 holds their square, and `tracers` gives each of them the waypoints that it suits.
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.maze_format import codes_of
+from gridframe.functions.sql import named
 from gridframe.functions.squares import ROLE_OR_NONE, border_of, has_wall, role_of
 from gridframe.operators.groups import Groups, GroupWork, HotKeys
 from gridframe.operators.paths import PATH_KEY, accepted_legs, opposite
@@ -25,12 +27,15 @@ _TILE_ROW = "least(greatest(row_no, 0), height - 1) div tile_height"
 _TILE_COL = "least(greatest(col_no, 0), width - 1) div tile_width"
 _SLOT = "int((row_no - top) * n_cols + col_no - left)"
 
-_IS_MAZE_SQUARE = f"""if(
-    row_no >= 0 AND row_no < height AND col_no >= 0 AND col_no < width,
-    idx = row_no * width + col_no
-        AND border = {border_of(f"codes[{_SLOT}]")}
-        AND {ROLE_OR_NONE} = {role_of(f"codes[{_SLOT}]")},
-    false)"""
+_IS_INSIDE = "row_no >= 0 AND row_no < height AND col_no >= 0 AND col_no < width"
+_SQUARE_THERE = {
+    "idx": f"if({_IS_INSIDE}, row_no * width + col_no, NULL)",
+    "border": border_of(f"if({_IS_INSIDE}, codes[{_SLOT}], NULL)"),
+    "role": role_of(f"if({_IS_INSIDE}, codes[{_SLOT}], NULL)"),
+}
+_IS_MAZE_SQUARE = f"idx = {{idx}} AND border = {{border}} AND {ROLE_OR_NONE} = {{role}}".format(
+    **_SQUARE_THERE
+)
 
 _PATH_TOTALS = {
     "n_waypoints": "count(*)",
@@ -47,7 +52,8 @@ class Tracer(ABC):
 
     def __init__(self, waypoints: DataFrame, tiles: DataFrame):
         self._waypoints = waypoints
-        self._tiles = tiles.selectExpr("*", f"{codes_of('body')} AS codes").drop("body")
+        # Tiles are far larger unpacked than Spark estimates, so they are joined in a way that spills.
+        self._tiles = tiles.selectExpr("*", f"{codes_of('body')} AS codes").drop("body").hint("merge")
 
     @abstractmethod
     def per_path(self, rows: DataFrame, work: GroupWork) -> DataFrame:
@@ -70,8 +76,10 @@ class Tracer(ABC):
             )
             return paths.with_sum_before(legs, ["step"], "n_earlier", "length")
 
-        checked = self._with_tile(self._waypoints).selectExpr(
-            *self._waypoints.columns, "width", f"{_IS_MAZE_SQUARE} AS is_maze_square"
+        placed = self._with_tile(self._waypoints)
+        supplied = {} if "idx" in placed.columns else _SQUARE_THERE
+        checked = placed.select("*", *named(**supplied)).selectExpr(
+            *self._waypoints.columns, *supplied, "width", f"{_IS_MAZE_SQUARE} AS is_maze_square"
         )
         return explode_range(self.per_path(checked, traced_legs), "1", "length", "move").selectExpr(
             *self.path_key,
@@ -113,7 +121,7 @@ class _TracerByMaze(Tracer):
         return work(rows, Groups(self.path_key))
 
     def _with_tile(self, rows: DataFrame) -> DataFrame:
-        joined = rows.join(self._tiles.hint("shuffle_hash"), ["maze_id", "salt"])
+        joined = rows.join(self._tiles, ["maze_id", "salt"])
         return joined.where(f"tile_row = {_TILE_ROW} AND tile_col = {_TILE_COL}")
 
 
@@ -139,8 +147,7 @@ class _TracerByTile(Tracer):
                 *rows.columns, f"{_TILE_ROW} AS tile_row", f"{_TILE_COL} AS tile_col"
             )
         )
-        tiles = self._tiles.hint("shuffle_hash")
-        return HotKeys.of(addressed, TILE_KEY).join(addressed, tiles, "path_id, step")
+        return HotKeys.of(addressed, TILE_KEY).join(addressed, self._tiles, "path_id, step")
 
 
 def tracers(waypoints: DataFrame, tiles: Tiles, busy_mazes: HotKeys) -> list[Tracer]:

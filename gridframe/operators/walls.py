@@ -4,10 +4,21 @@ from pyspark.sql import DataFrame
 
 from gridframe.functions.drawing import SQUARE_SIZE
 from gridframe.functions.sql import named
-from gridframe.functions.squares import IS_DOOR, Role, Side, has_wall, role_of, walls_of
+from gridframe.functions.squares import (
+    FACING,
+    IS_DOOR,
+    IS_ENTRANCE,
+    STEPS,
+    Role,
+    Side,
+    border_of,
+    has_wall,
+    role_of,
+    walls_of,
+)
 from gridframe.operators.layouts import Layouts, unpack
 from gridframe.operators.positions import ranked_positions, words_of
-from gridframe.operators.tiles import Tiles, sides_of
+from gridframe.operators.tiles import Tiles, code_beyond, sides_of, squares_of
 
 _WALLED = has_wall("wall", "code")
 _WALLED_BEYOND = has_wall("facing_wall", "neighbour")
@@ -19,6 +30,39 @@ def one_sided(tiles: Tiles) -> DataFrame:
     return disputed.select("maze_id", "pos", "side", "neighbour_pos")
 
 
+def made_two_sided(tiles: Tiles) -> DataFrame:
+    """Every square with the walls of its `old_border` and those that its neighbours turn to it."""
+    lent = (
+        f"if({has_wall(FACING[side], code_beyond(*step))}, {side}, 0)" for side, step in STEPS.items()
+    )
+    return squares_of(tiles.rows).selectExpr(
+        "maze_id",
+        "pos",
+        "pos AS idx",
+        "row_no",
+        "col_no",
+        f"{border_of('code')} | {' | '.join(lent)} AS border",
+        f"{role_of('code')} AS role",
+        f"{border_of('code')} AS old_border",
+        "border != old_border AS changed",
+    )
+
+
+def openings(squares: DataFrame) -> DataFrame:
+    """From `routes.breakthroughs`: per blocked maze, the walls to open and the moves it then takes."""
+    later_sides = f"array({Side.RIGHT}, {Side.BOTTOM})"
+    neighbour = f"pos + if(side = {Side.RIGHT}, 1, width) AS neighbour_pos"
+    walls = (
+        squares.where("opened != 0")
+        .selectExpr("*", f"explode({later_sides}) AS side")
+        .where(has_wall("side", "opened"))
+        .groupBy("maze_id")
+        .agg(*named(opened=f"sort_array(collect_list(struct(pos, {neighbour})))"))
+    )
+    entrances = squares.where(IS_ENTRANCE).selectExpr("maze_id", "n_walls AS n_opened", "n_moves")
+    return entrances.join(walls, "maze_id")
+
+
 def perimeter_gaps(tiles: Tiles) -> DataFrame:
     """The open sides that lead out of the rectangle or onto an exterior square."""
     onto_exterior = f"{role_of('neighbour')} = {Role.EXTERIOR} AND NOT {_WALLED_BEYOND}"

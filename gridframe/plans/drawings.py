@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.operators import drawings, files, geometry, layouts, paths, validation, walls
+from gridframe.operators.graph import routes
+from gridframe.operators.tiles import tiles_of
 from gridframe.runtime import materialize, output_folder
-from gridframe.sources.folders import read_files, write_files
 from gridframe.sources.tables import read_table
 
 
@@ -16,21 +17,22 @@ def _gallery(spark: SparkSession, output_dir: str | None) -> str:
     return f"{output_folder(spark, output_dir)}/drawings"
 
 
-def _draw(strips: DataFrame, gallery: str, key: str) -> None:
-    write_files(strips, gallery, key, ".svg", ["start"], drawings.render)
-
-
 def grid_documents(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Draw each valid maze as `drawings/<maze_id>.svg`, and return the documents as written."""
-    gallery = _gallery(spark, output_dir)
     strips = drawings.drawable_strips(_cells(spark, tables_dir))
-    _draw(drawings.with_default_settings(strips), gallery, "maze_id")
-    drawn = drawings.default_extents(strips).selectExpr("*", "concat(maze_id, '.svg') AS path")
-    return read_files(drawn, gallery).selectExpr(
-        "maze_id", "canvas_width", "canvas_height", "n_elements", "string(content) AS svg"
-    )
+    return drawings.documents(strips, _gallery(spark, output_dir))
+
+
+def draw_solved_mazes(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Draw each solvable maze as `drawings/<maze_id>.svg`, with its shortest solution over it."""
+    mazes = layouts.regular_layouts(_cells(spark, tables_dir)).stored()
+    strips = drawings.with_solutions(mazes, routes.checked_solutions(tiles_of(mazes)))
+    drawn = drawings.documents(strips, _gallery(spark, output_dir), "n_moves", "points")
+    return drawn.drop("n_elements")
 
 
 def draw_requested_grids(
@@ -40,7 +42,8 @@ def draw_requested_grids(
     strips = drawings.drawable_strips(_cells(spark, tables_dir))
     requests = read_table(spark, tables_dir, "draw_requests")
     assessed = materialize(drawings.assess_requests(requests, strips))
-    _draw(drawings.requested_strips(assessed, strips), _gallery(spark, output_dir), "request_id")
+    requested = materialize(drawings.requested_strips(assessed, strips))
+    drawings.draw(requested, _gallery(spark, output_dir), "request_id")
     return assessed.select(
         "request_id",
         "maze_id",
@@ -58,7 +61,7 @@ def draw_maze_files(
     """Draw each maze's newest good save as `drawings/<maze_id>.svg`."""
     newest = materialize(files.newest_accepted(read_table(spark, tables_dir, "maze_files")))
     strips = files.strips_of(newest)
-    _draw(drawings.with_default_settings(strips), _gallery(spark, output_dir), "maze_id")
+    drawings.draw(drawings.with_default_settings(strips), _gallery(spark, output_dir), "maze_id")
     return drawings.default_extents(strips, "file_id").select(
         "maze_id", "file_id", "canvas_width", "canvas_height", "n_walls", "n_elements"
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridframe.operators import files, layouts
+from gridframe.operators import drawings, files, layouts, names, similarity
 from gridframe.runtime import materialize, output_folder
 from gridframe.sources.folders import read_numbered_files, unpack_to_folder, write_files
 from gridframe.sources.tables import read_table, write_and_read, write_tables
@@ -52,6 +52,11 @@ def file_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.version_changes(_files(spark, tables_dir))
 
 
+def near_duplicate_mazes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group the saved mazes of one size that differ in only a few squares, across the archive."""
+    return similarity.near_groups(_files(spark, tables_dir), max_different=6)
+
+
 def reconcile_files_with_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each maze's newest good file and its square records disagree."""
     recorded = layouts.regular_layouts(read_table(spark, tables_dir, "maze_cells"))
@@ -69,7 +74,29 @@ def write_grids(spark: SparkSession, tables_dir: str, output_dir: str | None = N
     valid = layouts.valid_layouts(read_table(spark, tables_dir, "maze_cells"))
     folder = f"{output_folder(spark, output_dir)}/mazes"
     chunks = layouts.encode_in_chunks(valid.strips)
-    return write_files(chunks, folder, "maze_id", ".maze", order=["start"])
+    return write_files(chunks, folder, "maze_id", "concat(maze_id, '.maze')", order=["start"])
+
+
+def export_named_mazes(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save and draw valid mazes under chosen names, and report unsafe and twice-claimed names.
+
+    Each row of `maze_files` orders its maze from `maze_cells` as `mazes/<file_name>` and
+    `drawings/<file_name>.svg`. Reports the size and digest of each binary file written.
+    """
+    folder = output_folder(spark, output_dir)
+    strips = drawings.drawable_strips(read_table(spark, tables_dir, "maze_cells"))
+    valid = strips.where("start = 0").select("maze_id", "n_squares")
+    orders = materialize(names.assess_orders(_files(spark, tables_dir), valid, ["", ".svg"]))
+    granted = orders.where("status = 'WRITTEN'")
+    ordered = materialize(drawings.strips_per_order(granted, strips, "file_id", "file_name"))
+
+    drawings.draw(drawings.with_default_settings(ordered), f"{folder}/drawings", "file_id", "file_name")
+    chunks = layouts.encode_in_chunks(ordered)
+    written = write_files(chunks, f"{folder}/mazes", "file_id", "file_name", order=["start"])
+    report = orders.select("file_id", "maze_id", "file_name", "status")
+    return report.join(written.drop("file_name"), "file_id", "left")
 
 
 def repack_maze_files(
@@ -83,7 +110,7 @@ def repack_maze_files(
     assessed = materialize(files.assess(_files(spark, tables_dir)))
     write_tables(folder, quarantine=files.rejected(assessed))
     repacked = files.repack(assessed)
-    written = write_files(repacked, f"{folder}/mazes", "file_id", ".maze")
+    written = write_files(repacked, f"{folder}/mazes", "file_id", "concat(file_id, '.maze')")
     return repacked.join(written, "file_id").selectExpr(
         "file_id", "maze_id", "old_bytes", "n_bytes AS new_bytes", "sha256", "changed"
     )
@@ -106,14 +133,15 @@ def upsert_maze_store(
 
 
 def resume_file_ingest(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, drops_per_run: int = 16
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Ingest the daily drops that are not finished yet, and report on all finished ones.
+    """Ingest the daily drops and late files that are not finished yet, and report on all days.
 
-    The work is done in runs of at most `drops_per_run` days. Each run starts afresh from the
-    stored ledger, exactly as it would after a crash.
+    A first run stops after the older half of the pending days. A second starts afresh from the
+    stored ledger, exactly as it would after a crash, and does the rest.
     """
     folder, archive = output_folder(spark, output_dir), _files(spark, tables_dir)
-    while DailyIngest(spark, folder).run(archive, drops_per_run) == drops_per_run:
-        pass
-    return DailyIngest(spark, folder).report()
+    DailyIngest(spark, folder).run(archive, share=0.5)
+    restarted = DailyIngest(spark, folder)
+    restarted.run(archive)
+    return restarted.report()

@@ -1,6 +1,6 @@
 """The results of the jobs in `files`, stated in DuckDB SQL."""
 
-from gridframe.plans.shared_sql import FILE_CONTENT, FILES, GRIDS
+from gridframe.plans.shared_sql import FILE_CONTENT, FILES, GRIDS, NAMES
 
 LOAD_GRIDS = f"""
 WITH {FILES}
@@ -109,3 +109,45 @@ SELECT make_timestamp(epoch_us(modified_at))::DATE AS drop_day, count(*) AS n_fi
     sum(if(status = 'OK', n_squares, 0))::BIGINT AS n_squares
 FROM files GROUP BY drop_day
 """
+
+EXPORT_NAMED_MAZES = f"""
+WITH {NAMES},
+orders AS (
+    SELECT file_id, maze_id, file_name, modified_at, content,
+        CASE WHEN content IS NULL THEN 'NO_VALID_MAZE'
+             WHEN file_name NOT IN (FROM plain_names) OR file_name IN (FROM folders)
+                OR file_name || '.svg' IN (FROM folders) THEN 'BAD_NAME' END AS fault
+    FROM (SELECT DISTINCT * EXCLUDE (content) FROM maze_files)
+    LEFT JOIN ({ENCODE_GRIDS}) USING (maze_id)
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY file_name, fault ORDER BY modified_at DESC, file_id DESC)
+        AS age
+    FROM orders
+)
+SELECT file_id, maze_id, file_name, coalesce(fault, if(age = 1, 'WRITTEN', 'SUPERSEDED')) AS status,
+    if(status = 'WRITTEN', octet_length(content), NULL) AS n_bytes,
+    if(status = 'WRITTEN', sha256(content), NULL) AS sha256
+FROM ranked
+"""
+
+NEAR_DUPLICATE_MAZES = f"""
+WITH RECURSIVE {FILES},
+saves AS (
+    SELECT file_id, any_value(files.maze_id) AS maze_id, width, height,
+        string_agg(chr(role * 16 + border), '' ORDER BY pos) AS body
+    FROM files JOIN file_squares USING (file_id) WHERE status = 'OK' GROUP BY file_id, width, height
+),
+near AS (
+    SELECT a.file_id AS one, b.file_id AS other FROM saves a JOIN saves b USING (width, height)
+    WHERE hamming(a.body, b.body) <= least(6, width * height // 10)
+),
+reach AS (
+    SELECT file_id, file_id AS reached FROM saves
+    UNION SELECT file_id, other FROM reach JOIN near ON reached = one
+)
+SELECT file_id, maze_id, width, height, group_id, count(*) OVER whole AS n_files,
+    count(DISTINCT maze_id) OVER whole AS n_mazes
+FROM saves JOIN (SELECT file_id, min(reached) AS group_id FROM reach GROUP BY ALL) USING (file_id)
+WINDOW whole AS (PARTITION BY group_id)
+"""

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridframe.operators import paths
+from gridframe.operators import walls
 from gridframe.operators.graph import routes, structure
 from gridframe.operators.layouts import regular_layouts
 from gridframe.operators.tiles import Tiles, tiles_of
-from gridframe.runtime import materialize
-from gridframe.sources.tables import read_table
+from gridframe.runtime import materialize, output_folder
+from gridframe.sources.scratch import Scratch
+from gridframe.sources.tables import read_table, write_tables
 
 
 def _tiles(spark: SparkSession, tables_dir: str) -> Tiles:
@@ -21,11 +22,23 @@ def solve_mazes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shortest_solutions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A shortest solution of every solvable maze, as waypoints that have passed the path check."""
-    solutions = materialize(routes.shortest_solutions(_tiles(spark, tables_dir)))
-    statuses = paths.path_statuses(solutions.selectExpr("*", "0L AS path_id"))
-    if failure := statuses.where("status != 'OK'").first():
-        raise RuntimeError(f"The solution of maze {failure.maze_id} fails with {failure.status}")
-    return solutions
+    return routes.checked_solutions(_tiles(spark, tables_dir))
+
+
+def unblock_mazes(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Make every unsolvable maze solvable by opening as few inner walls as possible.
+
+    Writes the mended mazes, whole, to the table `squares`, and reports the walls opened.
+    """
+    tiles = _tiles(spark, tables_dir)
+    with Scratch(spark) as scratch:
+        squares = scratch.table(routes.breakthroughs(tiles))
+        report = materialize(walls.openings(squares))
+        mended = tiles.hot.join(squares, report.select("maze_id"), "pos").selectExpr(
+            "maze_id", "pos", "pos AS idx", "row_no", "col_no", "border & ~int(opened) AS border", "role"
+        )
+        write_tables(output_folder(spark, output_dir), squares=mended)
+    return report
 
 
 def entrance_distances(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.operators import cells, layouts, lookups, packing, symmetry, validation, walls
-from gridframe.operators.groups import HotKeys
 from gridframe.operators.tiles import tiles_of
 from gridframe.runtime import materialize, output_folder
 from gridframe.sources.tables import read_table, write_tables
@@ -26,7 +25,7 @@ def validate_grids(
     Writes the tables `squares` (of the mazes that pass) and `quarantine` (the others' statuses).
     """
     records, register = _cells(spark, tables_dir), read_table(spark, tables_dir, "mazes")
-    packed, hot = materialize(packing.pack(records)), HotKeys.of(records, validation.MAZE_KEY)
+    packed, hot = packing.pack(records)
     statuses = materialize(validation.statuses(validation.assess_digest(packed, hot), register))
     write_tables(
         output_folder(spark, output_dir),
@@ -112,6 +111,19 @@ def one_sided_walls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return walls.one_sided(tiles_of(layouts.regular_layouts(_cells(spark, tables_dir))))
 
 
+def repair_one_sided_walls(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give both neighbours every wall that either has, so that drawings and passages agree.
+
+    Writes the repaired regular mazes, whole, to the table `squares`.
+    """
+    mazes = tiles_of(layouts.regular_layouts(_cells(spark, tables_dir))).stored()
+    repaired = walls.made_two_sided(mazes)
+    write_tables(output_folder(spark, output_dir), squares=repaired.drop("old_border", "changed"))
+    return repaired
+
+
 def perimeter_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The openings in each regular maze's outer wall, and whether they are doors or leaks."""
     return walls.perimeter_gaps(tiles_of(layouts.regular_layouts(_cells(spark, tables_dir))))

@@ -144,6 +144,17 @@ SELECT maze_id, pos, side, next_pos AS neighbour_pos
 FROM neighbours WHERE walled AND NOT walled_beyond
 """
 
+REPAIR_ONE_SIDED_WALLS = f"""
+WITH {PASSAGES},
+mended AS (
+    SELECT maze_id, pos, sum(if(walled OR walled_beyond, wall, 0))::INT AS walls
+    FROM neighbours JOIN sides USING (side) GROUP BY maze_id, pos
+)
+SELECT maze_id, pos, idx, row_no, col_no, walls AS border, role, s.border AS old_border,
+    walls != s.border AS changed
+FROM regular_squares s JOIN mended USING (maze_id, pos)
+"""
+
 PERIMETER_GAPS = f"""
 WITH {PASSAGES}
 SELECT maze_id, pos, side, role IN (3, 4) AS is_door

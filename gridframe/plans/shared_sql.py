@@ -169,3 +169,15 @@ from_entrance AS (
     SELECT * FROM regular_squares LEFT JOIN (FROM distances WHERE door = 3) USING (maze_id, pos)
 ),
 best AS (SELECT maze_id, distance AS best_moves FROM from_entrance WHERE role = 4)"""
+
+# The names that are plain paths, and the folders that any name has on its way.
+NAMES = r"""
+name_parts AS (SELECT DISTINCT file_name, string_split(file_name, '/') AS parts FROM maze_files),
+plain_names AS (
+    SELECT file_name FROM name_parts
+    WHERE strlen(file_name) <= 1000 AND NOT regexp_matches(file_name, '[\x00-\x1f\x7f:\\]')
+        AND len([1 FOR part IN parts IF part IN ('', '.', '..') OR strlen(part) > 200]) = 0
+),
+folders AS (
+    SELECT unnest([array_to_string(parts[:n], '/') FOR n IN range(1, len(parts))]) FROM name_parts
+)"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridframe.operators import walks
+from gridframe.operators import history, walks
 from gridframe.operators.graph import routes
 from gridframe.operators.layouts import regular_layouts
 from gridframe.operators.tiles import tiles_of
@@ -51,3 +51,10 @@ def path_optimality(spark: SparkSession, tables_dir: str) -> DataFrame:
     traced = _walks(spark, tables_dir)
     solved = routes.solve(traced.tiles)
     return traced.graded(solved.selectExpr("maze_id", "n_moves AS best_moves"))
+
+
+def check_paths_against_saves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge every accepted path against its maze as saved when it began, and as saved now."""
+    return history.verdicts_then_and_now(
+        read_table(spark, tables_dir, "waypoints"), read_table(spark, tables_dir, "maze_files")
+    )

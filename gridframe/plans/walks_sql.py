@@ -1,6 +1,6 @@
 """The results of the jobs in `walks`, stated in DuckDB SQL."""
 
-from gridframe.plans.shared_sql import DISTANCES, MATCHED_WAYPOINTS, PASSAGES, PATHS
+from gridframe.plans.shared_sql import DISTANCES, FILES, MATCHED_WAYPOINTS, PASSAGES, PATHS
 
 _WALKS = f"""{PATHS},
 traced_steps AS (
@@ -85,3 +85,38 @@ WITH {PASSAGES}, {_WALKS}
 SELECT maze_id, median(duration_us / 1e6) FILTER (walkable AND duration_us > 0) AS observed_seconds
 FROM valid LEFT JOIN traced USING (maze_id) WHERE is_regular GROUP BY maze_id
 """
+
+CHECK_PATHS_AGAINST_SAVES = f"""
+WITH {FILES}, {PATHS},
+attempts AS (
+    SELECT p.maze_id, p.path_id,
+        last(file_id ORDER BY modified_at, file_id) FILTER (modified_at <= visited_at)
+            AS then_file_id,
+        last(file_id ORDER BY modified_at, file_id) AS now_file_id
+    FROM paths p JOIN steps s USING (maze_id, path_id)
+    LEFT JOIN files f ON f.maze_id = p.maze_id AND f.status = 'OK'
+    WHERE p.status = 'OK' AND s.previous_step IS NULL GROUP BY p.maze_id, p.path_id
+),
+trials AS (
+    FROM (SELECT DISTINCT maze_id, path_id, unnest([then_file_id, now_file_id]) AS file_id FROM attempts)
+    JOIN steps USING (maze_id, path_id)
+),
+blocked AS (
+    SELECT file_id, path_id FROM trials t JOIN file_squares s USING (file_id),
+        (SELECT least(t.row_no, t.row_no - down) AS top, greatest(t.row_no, t.row_no - down) AS bottom,
+            least(t.col_no, t.col_no - across) AS west, greatest(t.col_no, t.col_no - across) AS east)
+    WHERE s.row_no BETWEEN top AND bottom AND s.col_no BETWEEN west AND east
+        AND s.border & (if(s.row_no > top, 1, 0) + if(s.row_no < bottom, 2, 0)
+            + if(s.col_no > west, 4, 0) + if(s.col_no < east, 8, 0)) != 0
+),
+verdicts AS (
+    SELECT file_id, path_id,
+        count(s.pos) = count(*) AND first(s.role ORDER BY step) = 3
+            AND last(s.role ORDER BY step) = 4 AND (file_id, path_id) NOT IN (FROM blocked) AS solves
+    FROM trials LEFT JOIN file_squares s USING (file_id, row_no, col_no) GROUP BY file_id, path_id
+)
+SELECT a.*, earlier.solves AS solved_then, latest.solves AS solves_now
+FROM attempts a
+LEFT JOIN verdicts earlier ON earlier.file_id = then_file_id AND earlier.path_id = a.path_id
+LEFT JOIN verdicts latest ON latest.file_id = now_file_id AND latest.path_id = a.path_id
+"""

@@ -8,8 +8,9 @@ may be on a shared mount, HDFS or an object store.
 import hashlib
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
-from functools import partial
+from functools import lru_cache, partial
 from itertools import batched, groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -19,57 +20,68 @@ import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from gridframe.functions.sql import listed
 from gridframe.runtime import deal, materialize
 from gridframe.sources.filesystem import qualified_uri
 
 # A prime, so that keys which rise in regular steps still fill all subfolders.
 _ARCHIVE_SUBFOLDERS = 1021
 
+_OPEN_REQUESTS = 16
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 * 2**20
 _LISTING = "path string, file_name string, is_file boolean"
 
 
 class _Run(NamedTuple):
-    """The joined content of consecutive rows of one file."""
+    """The joined content of consecutive rows of one file. Its final run has the `receipt`."""
 
-    key: int
+    key: int | str
     content: bytes
-    is_last: bool
+    n_rows: int
+    receipt: dict | None
 
 
 def write_files(
     rows: DataFrame,
     folder: str,
     key: str,
-    suffix: str,
+    name: str,
     order: Sequence[str] = (),
     render: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    n_subfolders: int = 0,
+    kept: Sequence[str] = (),
+    with_content: bool = False,
 ) -> DataFrame:
-    """Write the `content` of each integer `key` to `<key><suffix>`, replacing any such file.
+    """Write the `content` of each `key` to one file, replacing any file of its name.
 
-    With an `order`, a file is streamed from many rows, so that its size is not limited by memory;
-    the column `is_last` then marks its final one. `render` may make both columns after the
-    shuffle, provided that it keeps the order. With `n_subfolders`, the files are dealt into that
-    many numbered subfolders.
+    `name` is an SQL expression for the file's path within `folder`; one that leads out of it is an
+    error. With an `order`, a file is streamed from many rows, so that its size is not limited by
+    memory; the column `is_last` then marks its final one. `render` may make both columns after the
+    shuffle, provided that it keeps the order.
 
-    Returns `key`, `file_name`, `n_bytes` and `sha256` of the files, which exist by then.
+    Returns `key`, `file_name`, `n_bytes` and `sha256` of the files, which exist by then, and the
+    `kept` columns of their last rows; `with_content`, also their `n_rows` and whole `content`.
     """
-    spark = rows.sparkSession
-    arranged = deal(rows, key).sortWithinPartitions(key, *order)
-    is_last = "is_last" if order else "true AS is_last"
-    chunks = render(arranged).selectExpr(f"bigint({key}) AS id", "binary(content)", is_last)
-    write = partial(_write_partition, qualified_uri(spark, folder), suffix, n_subfolders)
-    receipts = chunks.mapInArrow(write, "id bigint, name string, size bigint, digest string")
-    return materialize(receipts.toDF(key, "file_name", "n_bytes", "sha256"))
+    arranged = render(deal(rows, key).sortWithinPartitions(key, *order))
+    receipt = [key, f"{name} AS file_name", *kept]
+    chunks = arranged.selectExpr(
+        f"{key} AS key",
+        "binary(content)",
+        f"if({'is_last' if order else 'true'}, struct({listed(receipt)}), NULL) AS receipt",
+    )
+    whole = ["0L AS n_rows", "X'' AS content"] if with_content else []
+    schema = arranged.selectExpr(*receipt[:2], "0L AS n_bytes", "'' AS sha256", *kept, *whole).schema
+    uri = qualified_uri(rows.sparkSession, folder)
+    write = partial(_write_partition, uri, to_arrow_schema(schema))
+    return materialize(chunks.mapInArrow(write, schema))
 
 
 def unpack_to_folder(archive: DataFrame, folder: str, key: str, suffix: str) -> None:
-    """Lay out a table of `content` as one file per `key`, in subfolders to be listed apart."""
-    contents = archive.select(key, "content").distinct()
-    write_files(contents, folder, key, suffix, n_subfolders=_ARCHIVE_SUBFOLDERS)
+    """Lay out a table of `content` as one file per integer `key`, in subfolders to list apart."""
+    name = f"concat(pmod({key}, {_ARCHIVE_SUBFOLDERS}), '/', {key}, '{suffix}')"
+    write_files(archive.select(key, "content").distinct(), folder, key, name)
 
 
 def read_numbered_files(register: DataFrame, folder: str, key: str, suffix: str) -> DataFrame:
@@ -80,17 +92,21 @@ def read_numbered_files(register: DataFrame, folder: str, key: str, suffix: str)
     return read_files(register.join(numbered, key), folder).drop("path")
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """`path`, `file_name` and binary `content` of every visible file below `folder`."""
-    return read_files(list_files(spark, folder), folder)
+def read_folder(spark: SparkSession, folder: str, hidden: bool = False) -> DataFrame:
+    """`path`, `file_name` and binary `content` of the files that `list_files` finds."""
+    return read_files(list_files(spark, folder, hidden), folder)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`path` and `file_name` of the visible files below `folder`, its subfolders in parallel."""
+def list_files(spark: SparkSession, folder: str, hidden: bool = False) -> DataFrame:
+    """`path` and `file_name` of the files below `folder`, its subfolders in parallel.
+
+    Files whose names start with a dot or an underscore are left out, unless `hidden` is true.
+    """
     uri = qualified_uri(spark, folder)
     top_level = spark.range(1, numPartitions=1).mapInArrow(partial(_list_top, uri), _LISTING)
     entries = deal(top_level, "path").mapInArrow(partial(_list_below, uri), _LISTING)
-    return entries.where("is_file AND NOT file_name RLIKE '^[._]'").drop("is_file")
+    files = entries.where("is_file").drop("is_file")
+    return files if hidden else files.where("NOT file_name RLIKE '^[._]'")
 
 
 def read_files(listing: DataFrame, folder: str) -> DataFrame:
@@ -129,42 +145,50 @@ def publish(
 
 
 def _write_partition(
-    uri: str, suffix: str, n_subfolders: int, batches: Iterator[pa.RecordBatch]
+    uri: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     filesystem, root = open_folder(uri)
-    made = set()
-
-    def write(key: int, runs: Iterable[_Run]) -> dict:
-        parent = f"{root}/{key % n_subfolders}" if n_subfolders else root
-        if parent not in made:
-            filesystem.create_dir(parent)
-            made.add(parent)
-        name = f"{key}{suffix}"
-        size, digest = publish(filesystem, parent, _complete(name, runs), lambda _: name)
-        return {"id": key, "name": name, "size": size, "digest": digest}
-
-    receipts = (write(key, runs) for key, runs in groupby(_runs(batches), attrgetter("key")))
-    for some in batched(receipts, _BATCH_ROWS):
-        yield pa.RecordBatch.from_pylist(some)
+    make_folder = lru_cache(_BATCH_ROWS)(filesystem.create_dir)
+
+    def write(runs: Iterable[_Run]) -> dict:
+        receipt, parts = {"n_rows": 0}, []
+
+        def chunks() -> Iterator[bytes]:
+            for run in runs:
+                receipt.update(run.receipt or {}, n_rows=receipt["n_rows"] + run.n_rows)
+                if "content" in schema.names:
+                    parts.append(run.content)
+                yield run.content
+            # To a task that is being killed, its input looks as if it had simply come to an end.
+            if "file_name" not in receipt:
+                raise EOFError("The rows of a file ended before its last one")
+            *parents, _ = steps = receipt["file_name"].split("/")
+            if {"", ".", ".."} & {*steps}:
+                raise ValueError(f"{receipt['file_name']!r} is no plain path within the folder")
+            make_folder("/".join([root, *parents]))
+
+        make_folder(root)
+        size, digest = publish(filesystem, root, chunks(), lambda _: receipt["file_name"])
+        return receipt | {"n_bytes": size, "sha256": digest, "content": b"".join(parts)}
+
+    receipts, n_held = [], 0
+    for _, runs in groupby(_runs(batches), attrgetter("key")):
+        receipts.append(write(runs))
+        n_held += len(receipts[-1]["content"])
+        if len(receipts) >= _BATCH_ROWS or n_held >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(receipts, schema)
+            receipts, n_held = [], 0
+    yield pa.RecordBatch.from_pylist(receipts, schema)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
     for batch in batches:
-        keys = pc.run_end_encode(batch["id"])
+        keys = pc.run_end_encode(batch["key"])
         contents = pa.ListArray.from_arrays([0, *keys.run_ends.to_pylist()], batch["content"])
         joined = pc.binary_join(contents, pa.scalar(b"", batch["content"].type))
-        is_last = batch["is_last"].take(pc.subtract(keys.run_ends, 1))
-        yield from map(_Run, keys.values.to_pylist(), joined.to_pylist(), is_last.to_pylist())
-
-
-def _complete(name: str, runs: Iterable[_Run]) -> Iterator[bytes]:
-    is_complete = False
-    for run in runs:
-        yield run.content
-        is_complete = run.is_last
-    # To a task that is being killed, its input looks as if it had simply come to an end.
-    if not is_complete:
-        raise EOFError(f"The rows of {name} ended before its last one")
+        receipts = batch["receipt"].take(pc.subtract(keys.run_ends, 1))
+        columns = (keys.values, joined, contents.value_lengths(), receipts)
+        yield from map(_Run, *(column.to_pylist() for column in columns))
 
 
 def _entries(
@@ -196,13 +220,22 @@ def _list_below(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _read_partition(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, root = open_folder(uri)
-    for batch in batches:
-        contents, size = [], 0
-        for n_read, path in enumerate(batch["path"].to_pylist(), start=1):
-            with filesystem.open_input_file(f"{root}/{path}") as file:
-                contents.append(file.read())
-            size += len(contents[-1])
-            if size >= _BATCH_BYTES or n_read == batch.num_rows:
-                rows = batch.slice(n_read - len(contents), len(contents))
-                yield rows.append_column("content", pa.array(contents, pa.binary()))
-                contents, size = [], 0
+
+    def read(path: str) -> bytes:
+        with filesystem.open_input_file(f"{root}/{path}") as file:
+            return file.read()
+
+    with ThreadPoolExecutor(_OPEN_REQUESTS) as pool:
+        # Requests to a remote store overlap; for a mounted disk, threads would only be in the way.
+        fetch = map if filesystem.type_name == "local" else pool.map
+        for batch in batches:
+            groups = batched(batch["path"].to_pylist(), _OPEN_REQUESTS)
+            fetched = (content for paths in groups for content in fetch(read, paths))
+            contents, size = [], 0
+            for n_read, content in enumerate(fetched, start=1):
+                contents.append(content)
+                size += len(content)
+                if size >= _BATCH_BYTES or n_read == batch.num_rows:
+                    rows = batch.slice(n_read - len(contents), len(contents))
+                    yield rows.append_column("content", pa.array(contents, pa.binary()))
+                    contents, size = [], 0

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.functions.sql import named
-from gridframe.functions.squares import code_of
+from gridframe.functions.squares import CHECKSUM
 from gridframe.operators import files as file_ops
 from gridframe.operators.groups import HotKeys
 from gridframe.operators.packing import pack, restore
@@ -32,7 +32,7 @@ class MazeStore:
         """Start a new store with the valid mazes in `cells`. A store in use is left alone."""
         if self._heads.next_batch() > 0:
             return
-        packed, hot = materialize(pack(cells)), HotKeys.of(cells, MAZE_KEY)
+        packed, hot = pack(cells)
         mazes = materialize(assess_digest(packed, hot).where(IS_VALID).select(MAZE_KEY))
         no_file, no_time = "bigint(NULL) AS file_id", "timestamp_micros(NULL) AS modified_at"
         self._commit(
@@ -71,11 +71,10 @@ class MazeStore:
 
     def report(self) -> DataFrame:
         """Per maze, the file in force, how it came to be there, and a checksum of its squares."""
-        checksum = f"try_sum((pos + 1) * {code_of('border', 'role')})"
         versions = (
             self._stored_squares()
             .groupBy("maze_id", *named(stored_in="batch"))
-            .agg(*named(n_squares="count(*)", checksum=checksum))
+            .agg(*named(n_squares="count(*)", checksum=CHECKSUM))
         )
         return versions.join(self._heads.read(), ["maze_id", "stored_in"]).selectExpr(
             "maze_id", "file_id", f"{_OUTCOME} AS outcome", "n_squares", "checksum"

@@ -2,6 +2,7 @@
 
 from collections import deque
 from collections.abc import Collection
+from heapq import heappop, heappush
 
 from tests.support.mazes import BUSH, EXTERIOR, FIRE, REWARD, WALL, Maze
 
@@ -71,6 +72,18 @@ def safest_routes(maze: Maze) -> list[tuple]:
     return [(*best[maze.exit], best[maze.exit][2] - distances(maze, maze.entrance)[maze.exit])]
 
 
+def fewest_walls_and_moves(maze: Maze) -> tuple[int, int]:
+    """For a way from the entrance to the exit that may break through inner walls."""
+    settled, queue = {}, [(0, 0, maze.entrance)]
+    while queue:
+        walls, moves, pos = heappop(queue)
+        if pos not in settled:
+            settled[pos] = walls, moves
+            for other, *_ in maze.sides(pos):
+                heappush(queue, (walls + (other not in maze.passages(pos)), moves + 1, other))
+    return settled[maze.exit]
+
+
 def choke_points(maze: Maze) -> list[tuple]:
     return [
         (pos, maze.roles[pos], distance)

@@ -1,11 +1,13 @@
 """The SVG files hold exactly the expected elements, in order."""
 
+from fractions import Fraction
 from pathlib import Path
 from random import Random
 from xml.etree import ElementTree
 
 from gridframe.plans import drawings
-from tests.support.mazes import BOTTOM, ENTRANCE, EXIT, LEFT, RIGHT, SMALL, TOP, random_maze
+from tests.support.brute_force import shortest_route, turning_points
+from tests.support.mazes import BOTTOM, ENTRANCE, EXIT, LEFT, RIGHT, SMALL, TOP, Maze, random_maze
 from tests.support.tables import rows_of, save, write_tables
 
 SVG = "{http://www.w3.org/2000/svg}"
@@ -118,5 +120,44 @@ def test_the_newest_good_save_is_drawn_at_its_loaded_size(spark, tmp_path):
     }
 
 
+def test_surplus_squares_beyond_64_bits_are_drawn_exactly(spark, tmp_path):
+    far = {"maze_id": 1, "pos": 12, "idx": 12, "row_no": -(2**62), "col_no": 1, "border": BOTTOM}
+    without_exit = [cell | {"role": 0} if cell["role"] == EXIT else cell for cell in SMALL.cells(1)]
+    request = {"request_id": 7, "maze_id": 1, "square_size": 2**31 - 2}
+    cells = [*without_exit, far | {"role": EXIT}]
+    tables = write_tables(tmp_path, maze_cells=cells, draw_requests=[request])
+
+    drawings.grid_documents(spark, tables, str(tmp_path))
+    drawings.draw_requested_grids(spark, tables, str(tmp_path))
+
+    for name, size in (("1.svg", 50), ("7.svg", request["square_size"])):
+        *_, wall, box, label = ElementTree.parse(tmp_path / "drawings" / name).getroot()
+        top = far["row_no"] * size
+        ends = [int(wall.get(end)) for end in ("x1", "y1", "x2", "y2")]
+        assert ends == [size, top + size, 2 * size, top + size]
+        assert (int(box.get("x")), int(box.get("y"))) == (size, top)
+        assert abs(Fraction(label.get("y")) - top - Fraction(2 * size, 3)) < 1e-6
+
+
+def test_solvable_mazes_are_drawn_under_their_solution(limited, tmp_path):
+    mazes = {1: SMALL, 2: random_maze(Random(1), 16, 8, 0.1), 3: Maze.from_hex(2, 1, "3F4F")}
+    cells = [cell for maze_id, maze in mazes.items() for cell in maze.cells(maze_id)]
+
+    drawn = drawings.draw_solved_mazes(
+        limited(100), write_tables(tmp_path, maze_cells=cells * 2), str(tmp_path)
+    )
+
+    assert rows_of(drawn, "maze_id") == [(1,), (2,)]
+    for maze_id, width, height, n_moves, points, svg in rows_of(drawn):
+        maze, file = mazes[maze_id], tmp_path / "drawings" / f"{maze_id}.svg"
+        route = shortest_route(maze)
+        turns = [divmod(pos, maze.width) for pos in turning_points(route)]
+        *drawing, (tag, line, _) = parsed(file)
+        assert (width, height, n_moves) == (50 * maze.width, 50 * maze.height, len(route) - 1)
+        assert points == " ".join(f"{50 * col + 25},{50 * row + 25}" for row, col in turns)
+        assert (tag, line["points"], line["fill"], svg) == ("polyline", points, "none", file.read_text())
+        assert drawing == expected(maze.cells(maze_id), maze.width, maze.height)
+
+
 def test_nothing_to_draw(spark, empty_tables):
     assert drawings.grid_documents(spark, empty_tables).count() == 0

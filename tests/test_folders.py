@@ -14,7 +14,7 @@ def test_a_file_is_streamed_from_many_batches_in_order(spark, tmp_path):
         "7 AS key", "-id AS place", "concat(id, ',') AS content", "id = 0 AS is_last"
     )
 
-    receipts = write_files(chunks, str(tmp_path), "key", ".txt", ["place"])
+    receipts = write_files(chunks, str(tmp_path), "key", "concat(key, '.txt')", ["place"])
 
     content = "".join(f"{number}," for number in reversed(range(30_000))).encode()
     assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == {"7.txt": content}
@@ -33,12 +33,19 @@ def test_a_failed_task_leaves_the_old_file_whole(spark, tmp_path, content, error
     (tmp_path / "7.txt").write_text("old")
     rows = spark.range(30_000).selectExpr("id", "7 AS key")
     with pytest.raises(PySparkException, match=error):
-        write_files(rows, str(tmp_path), "key", ".txt", ["id"], never_finished)
+        write_files(rows, str(tmp_path), "key", "concat(key, '.txt')", ["id"], never_finished)
 
     assert (tmp_path / "7.txt").read_text() == "old"
     assert rows_of(list_files(spark, str(tmp_path)), "path") == [("7.txt",)]
 
 
+def test_no_name_leads_out_of_the_folder(spark, tmp_path):
+    rows = spark.range(1).selectExpr("id", "'x' AS content")
+    with pytest.raises(PySparkException, match="no plain path"):
+        write_files(rows, str(tmp_path / "inner"), "id", "'a/../../escaped'")
+    assert [path.name for path in tmp_path.rglob("*")] == ["inner"]
+
+
 def test_empty_and_nested_files_are_found_but_hidden_ones_are_not(spark, tmp_path):
     visible = {"empty.maze": b"", "a b/ü.maze": b"\x00\xff", "a b/deep/er/c.gz": b"plain"}
     for path, content in (visible | {".draft": b"x", "a b/_SUCCESS": b""}).items():
