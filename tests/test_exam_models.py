@@ -109,7 +109,9 @@ def test_line_search_stands_still_on_a_zero_gradient(spark, tmp_path):
         pytest.param(
             [USABLE[0] | {"age": 999_999, "cholesterol": 999_999_999}, *USABLE[1:]], id="long lever"
         ),
-        pytest.param([exam | {"cholesterol": 2 * exam["age"]} for exam in USABLE], id="collinear"),
+        pytest.param(
+            [exam | {"cholesterol": 2 * exam["blood_pressure"]} for exam in USABLE], id="collinear"
+        ),
         pytest.param([exam | {"age": 50} for exam in USABLE], id="constant"),
         pytest.param(
             [exam | {"exam_id": at} for at, exam in enumerate(USABLE * 50)], id="several shards"
