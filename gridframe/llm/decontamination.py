@@ -3,7 +3,8 @@
 1. Items are sorted into size classes. For each class, a window of about that size steps through
    every document, in steps so short that a copy of an item always holds a whole window. The items
    are windowed at every offset, so one of their windows lines up with it.
-2. A window's fingerprint is the bitwise majority of its words' hashes (SimHash).
+2. A window's fingerprint is the bitwise majority of the hashes of its word pairs (SimHash). With
+   single words, a few common ones would decide it, and unrelated windows would often lie near.
 3. Fingerprints are cut into blocks. If two differ in at most `radius` bits, then some block differs
    in at most `radius // n_blocks`. The items are indexed under every such variant of every block, so
    an equi-join finds all fingerprints within the radius (multi-index hashing).
@@ -113,16 +114,13 @@ def with_contamination(
 
 
 def fingerprinted(windows: DataFrame) -> DataFrame:
-    """Replace `hashes` by the SimHash `fingerprint` of the `width` of them from `start` on.
+    """Replace `voters`, up to 63 hashes for a window of some `width`, by their `fingerprint`.
 
     All 64 bit positions are counted at once by full adders: each level keeps only the carries,
     and the last carry says that more than half of the votes are ones.
     """
-    others = listed(name for name in windows.columns if name != "hashes")
-    rows = windows.selectExpr(
-        f"if(width > 0, struct({others}), NULL) AS others",
-        "slice(hashes, start + 1, width) AS voters",
-    )
+    others = listed(name for name in windows.columns if name != "voters")
+    rows = windows.selectExpr(f"if(width > 0, struct({others}), NULL) AS others", "voters")
 
     def computed(expressions: list[str]) -> list[str]:
         nonlocal rows
@@ -153,7 +151,14 @@ def _words() -> Column:
 
 
 def _hashes() -> Column:
-    return F.transform("words", lambda word: F.xxhash64(word)).alias("hashes")
+    pairs = "transform(words, (word, at) -> xxhash64(word, get(words, at + 1)))"
+    return F.expr(pairs).alias("hashes")
+
+
+def _with_voters(windows: DataFrame) -> DataFrame:
+    """Replace `hashes` by those of the window's word pairs, or by that of its only word."""
+    voters = "if(width > 1, slice(hashes, start + 1, width - 1), array(xxhash64(words[start])))"
+    return windows.selectExpr("*", f"{voters} AS voters").drop("hashes")
 
 
 def _classed(items: DataFrame) -> DataFrame:
@@ -173,11 +178,12 @@ def _finds(scratch: Scratch, docs: DataFrame, items: DataFrame, search: SimHashS
     item_windows = items.select("*", _hashes()).selectExpr(
         "item",
         "width",
+        "words",
         "hashes",
         "size(words) AS n_words",
         "explode(sequence(0, size(words) - width)) AS start",
     )
-    entries = search.index(fingerprinted(item_windows)).selectExpr(
+    entries = search.index(fingerprinted(_with_voters(item_windows))).selectExpr(
         "slot", "item", "n_words", "start AS offset", "fingerprint AS item_fingerprint"
     )
     index = scratch.table(entries)
@@ -191,7 +197,7 @@ def _finds(scratch: Scratch, docs: DataFrame, items: DataFrame, search: SimHashS
         .where("size(hashes) >= width")
         .selectExpr("*", "explode(sequence(0, size(hashes) - width, step)) AS start")
     )
-    probes = search.probes(fingerprinted(windows.drop("step")))
+    probes = search.probes(fingerprinted(_with_voters(windows.drop("step"))))
 
     first = "greatest(start - offset, 0)"
     passage = f"slice(words, {first} + 1, start - offset + n_words - {first}) AS passage"

@@ -21,9 +21,9 @@ def signed(bits: int) -> int:
 def test_a_fingerprint_is_the_bitwise_majority(spark):
     random = Random(0)
     hashes = [signed(random.getrandbits(64)) for _ in range(70)]
-    windows = [(start, width, hashes) for start, width in enumerate([1, 3, 11, 33, 63])]
+    windows = [(at, width, hashes[at : at + width]) for at, width in enumerate([1, 3, 11, 33, 63])]
 
-    rows = fingerprinted(small_table(spark, windows, "start int, width int, hashes array<bigint>"))
+    rows = fingerprinted(small_table(spark, windows, "start int, width int, voters array<bigint>"))
 
     for start, width, fingerprint in rows_of(rows):
         ones = [sum(h >> bit & 1 for h in hashes[start : start + width]) for bit in range(64)]
