@@ -17,7 +17,7 @@ The corpus is scanned, never shuffled: only finds leave the task that read them.
 import math
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched, combinations, pairwise
+from itertools import batched, chain, combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ from gridframe.sources.scratch import Scratch
 # One less than a power of two, so that the majority is the highest bit of the count. A longer item
 # is found by any of its windows, and verified whole.
 _MAX_WINDOW = 63
+_VOTES_PER_METHOD = 21
 _STEPS_PER_ITEM = 5
 
 
@@ -116,33 +117,42 @@ def with_contamination(
 def fingerprinted(windows: DataFrame) -> DataFrame:
     """Replace `voters`, up to 63 hashes for a window of some `width`, by their `fingerprint`.
 
-    All 64 bit positions are counted at once by full adders: each level keeps only the carries,
-    and the last carry says that more than half of the votes are ones.
+    The ones in all 64 bit positions are counted at once by full adders, and the highest digit of
+    the counts says where they are the majority.
     """
     others = listed(name for name in windows.columns if name != "voters")
     rows = windows.selectExpr(f"if(width > 0, struct({others}), NULL) AS others", "voters")
-
-    def computed(expressions: list[str]) -> list[str]:
-        nonlocal rows
-        columns = {f"bits_{at}": expression for at, expression in enumerate(expressions)}
-        # Spark gives a projection its own JVM method only if it uses every input twice. In a single
-        # method, the adders would exceed the 8,000 bytes up to which the JVM compiles code.
-        rows = rows.select(*named(others="coalesce(others, others)", **columns))
-        return list(columns)
-
-    # Places beyond the window vote for all zeros and all ones in turn, and so cancel out.
-    votes = computed([f"coalesce(get(voters, {at}), {-(at % 2)}L)" for at in range(_MAX_WINDOW)])
-    while len(votes) > 1:
-        carries = []
-        while len(votes) > 1:
-            n_added = len(votes) // 3 * 3
-            adders = list(batched(votes[:n_added], 3))
-            sums = [f"{a} ^ {b} ^ {c}" for a, b, c in adders] + votes[n_added:]
-            carries += [f"({a} & {b}) | ({c} & ({a} | {b}))" for a, b, c in adders]
-            names = computed(sums + carries)
-            votes, carries = names[: len(sums)], names[len(sums) :]
-        votes = carries
-    return rows.selectExpr("others.*", f"{votes[0]} AS fingerprint")
+    # For each binary digit of the counts, the columns that still have to be added up there.
+    digits = [[] for _ in range(_MAX_WINDOW.bit_length())]
+    for places in batched(range(_MAX_WINDOW), _VOTES_PER_METHOD):
+        # Spark starts a new JVM method only at a projection that uses every input twice. The JVM
+        # optimises no method that is too long or has too many arguments, so the votes come in parts.
+        digits = [[f"{column} | {column}" for column in digit] for digit in digits]
+        # Places beyond the window vote for all zeros and all ones in turn, and so cancel out.
+        digits[0] += [f"coalesce(get(voters, {at}), {-(at % 2)}L)" for at in places]
+        rows, digits = _computed(rows, digits, others="coalesce(others, others)")
+        while any(len(digit) >= 3 for digit in digits):
+            rows, digits = _computed(rows, _added_in_threes(digits))
+    return rows.selectExpr("others.*", f"{digits[-1][0]} AS fingerprint")
+
+
+def _added_in_threes(digits: list[list[str]]) -> list[list[str]]:
+    """Full adders: any three terms of a digit become one, and a carry into the next digit."""
+    added = [digit[len(digit) // 3 * 3 :] for digit in digits]
+    for place, digit in enumerate(digits):
+        for a, b, c in zip(digit[0::3], digit[1::3], digit[2::3]):
+            added[place].append(f"{a} ^ {b} ^ {c}")
+            added[place + 1].append(f"({a} & {b}) | ({c} & ({a} | {b}))")
+    return added
+
+
+def _computed(
+    rows: DataFrame, digits: list[list[str]], others: str = "others"
+) -> tuple[DataFrame, list[list[str]]]:
+    """Turn the digits' terms into columns, and return their names in the terms' places."""
+    names = [[f"bits_{place}_{n}" for n in range(len(terms))] for place, terms in enumerate(digits)]
+    columns = dict(zip(chain(*names), chain(*digits), strict=True))
+    return rows.select("voters", *named(others=others, **columns)), names
 
 
 def _words() -> Column:
