@@ -6,8 +6,8 @@
 2. A window's fingerprint is the bitwise majority of the hashes of its word pairs (SimHash). With
    single words, a few common ones would decide it, and unrelated windows would often lie near.
 3. Fingerprints are cut into blocks. If two differ in at most `radius` bits, then some block differs
-   in at most `radius // n_blocks`. The items are indexed under every such variant of every block, so
-   an equi-join finds all fingerprints within the radius (multi-index hashing).
+   in at most `radius // n_blocks`. The items are indexed under every such variant of every block,
+   so an equi-join finds all fingerprints within the radius (multi-index hashing).
 4. Each find is widened to exactly the item's length, and verified by the weighted Jaccard
    similarity of their shingles.
 
@@ -89,7 +89,7 @@ def with_contamination(
     """Mark the documents that hold a copy of one of the `items` (`item_id`, `text`).
 
     Adds `contaminated`, the sorted `item_ids` that were found, and the highest `similarity` of
-    a copy, 0 if there is none. Words are runs of letters and digits, in lower case, so punctuation,
+    a copy, 0 if there is none. Words are runs of letters and digits, in upper case, so punctuation,
     spacing and case hide nothing. A shingle weighs less the more items have it.
 
     A null text, or one without words, matches nothing. Repeated items count once, and repeated
@@ -126,7 +126,7 @@ def fingerprinted(windows: DataFrame) -> DataFrame:
     digits = [[] for _ in range(_MAX_WINDOW.bit_length())]
     for places in batched(range(_MAX_WINDOW), _VOTES_PER_METHOD):
         # Spark starts a new JVM method only at a projection that uses every input twice. The JVM
-        # optimises no method that is too long or has too many arguments, so the votes come in parts.
+        # optimises no method that is too long or has too many arguments, so votes come in parts.
         digits = [[f"{column} | {column}" for column in digit] for digit in digits]
         # Places beyond the window vote for all zeros and all ones in turn, and so cancel out.
         digits[0] += [f"coalesce(get(voters, {at}), {-(at % 2)}L)" for at in places]
@@ -156,7 +156,7 @@ def _computed(
 
 
 def _words() -> Column:
-    found = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    found = F.regexp_extract_all(F.upper("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return found.alias("words")
 
 
