@@ -4,17 +4,17 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from gridframe.catalog import JOBS
+from gridframe.catalog import JOBS, Jobs
 from gridframe.runtime import build_session
 from gridframe.sources.tables import write_and_read
 from gridframe.stores.folder_load import load_folder
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Carry out a command line, by default that of the process."""
-    options = _parser().parse_args(arguments)
+    options = _parser(jobs).parse_args(arguments)
     if options.command == "list":
-        summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in JOBS.items()}
+        summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs.items()}
         print("".join(f"{name:<30}{summary}\n" for name, summary in summaries.items()), end="")
         return
     if options.command == "load":
@@ -22,7 +22,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         report.show(options.show, truncate=40)
         return
 
-    job = JOBS[options.job]
+    job = jobs[options.job]
     writes_more = "output_dir" in inspect.signature(job).parameters
     extras = {"output_dir": options.output} if writes_more else {}
     result = job(build_session(options.master), options.tables, **extras)
@@ -31,12 +31,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(options.show, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridframe", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from `gridframe list`")
+    run.add_argument("job", choices=jobs, metavar="JOB", help="a name from `gridframe list`")
     run.add_argument("--tables", required=True, help="the folder of input tables")
     run.add_argument("--output", help="a folder for the result and the job's other outputs")
     load = commands.add_parser("load", help="load a folder tree of maze files into tables")

@@ -65,13 +65,18 @@ def wall_texts(side: str) -> dict[str, str]:
 
 
 def _edge_text(row_or_col: str, is_far_edge: str = "false") -> str:
-    """Where a row or column begins or ends. Slow decimals are used only where 64 bits may not do."""
+    """Where a row or column begins or ends. Slow decimals serve only where 64 bits may not."""
     edge = f"({row_or_col} + int({is_far_edge})) * square_size"
     exact = f"({row_or_col} * 1BD + int({is_far_edge})) * square_size"
     return f"if(shiftright({row_or_col}, 31) IN (-1, 0), string({edge}), string({exact}))"
 
 
-def centre_text(row_or_col: str) -> str:
+def centre_point() -> str:
+    """The centre of a square as the text `x,y`."""
+    return f"concat({_centre_text('col_no')}, ',', {_centre_text('row_no')})"
+
+
+def _centre_text(row_or_col: str) -> str:
     """The centre of a row or column as text, exact even where it takes slow decimals to be so."""
     half = SQUARE_SIZE // 2
     in_64_bits = f"try_add(try_multiply({row_or_col}, {SQUARE_SIZE}), {half})"

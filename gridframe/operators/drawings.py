@@ -125,11 +125,12 @@ def assess_requests(requests: DataFrame, strips: DataFrame) -> DataFrame:
 
 def requested_strips(assessed: DataFrame, strips: DataFrame) -> DataFrame:
     """A copy of its maze's strips for every granted request, with the request's settings."""
-    return strips_per_order(assessed.where("status = 'OK'"), strips, "request_id", *_DEFAULT_SETTINGS)
+    granted = assessed.where("status = 'OK'")
+    return strips_per_order(granted, strips, "request_id", *_DEFAULT_SETTINGS)
 
 
 def strips_per_order(orders: DataFrame, strips: DataFrame, key: str, *kept: str) -> DataFrame:
-    """For each row of `orders`, which knows its maze's `n_squares`, a copy of that maze's strips."""
+    """For each row of `orders`, which knows its maze's `n_squares`, a copy of the strips."""
     last_strip = f"(n_squares - 1) div {STRIP_SQUARES}"
     wanted = explode_range(orders, "0", last_strip, "strip").selectExpr(
         key, "maze_id", f"strip * {STRIP_SQUARES} AS start", *kept
@@ -180,7 +181,7 @@ def documents(strips: DataFrame, folder: str, *kept: str) -> DataFrame:
 
 def with_solutions(layouts: Layouts, solutions: DataFrame) -> DataFrame:
     """The strips of the solved mazes. The last of each has `n_moves`, `points` and an `overlay`."""
-    point = f"concat({drawing.centre_text('col_no')}, ',', {drawing.centre_text('row_no')}) AS point"
+    point = f"{drawing.centre_point()} AS point"
     diagonal = "row_no + col_no AS diagonal"
     # A straight leg crosses one diagonal with each move.
     legs = "transform(squares, (at, i) -> abs(at.diagonal - squares[greatest(i - 1, 0)].diagonal))"

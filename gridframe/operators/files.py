@@ -190,7 +190,8 @@ def version_changes(files: DataFrame) -> DataFrame:
     def n_changed(part_of: Callable[[str], str]) -> str:
         return f"count_if({part_of('ascii(square)')} != {part_of('ascii(other_square)')})"
 
-    saves = as_table(assess(files).where(ACCEPTED).select("maze_id", *SAVE_ORDER, *MAZE_SIZE, "body"))
+    accepted = assess(files).where(ACCEPTED)
+    saves = as_table(accepted.select("maze_id", *SAVE_ORDER, *MAZE_SIZE, "body"))
     history, layouts = saves.select("maze_id", *SAVE_ORDER), saves.drop("maze_id", "modified_at")
     previous_layouts = layouts.toDF(*(f"previous_{name}" for name in layouts.columns))
     n_shared = "least(width, previous_width) * least(height, previous_height)"

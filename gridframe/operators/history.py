@@ -44,7 +44,8 @@ def _with_saves(waypoints: DataFrame, saves: DataFrame) -> DataFrame:
     order = ["time", "is_attempt", "number"]
 
     def with_latest_saves(events: DataFrame, mazes: Groups) -> DataFrame:
-        return mazes.with_totals(mazes.with_max_before(events, order, "then", "save"), now="max(save)")
+        looked_back = mazes.with_max_before(events, order, "then", "save")
+        return mazes.with_totals(looked_back, now="max(save)")
 
     accepted = path_statuses(waypoints, began="min_by(visited_at, step)").where("status = 'OK'")
     attempts = accepted.selectExpr("maze_id", "began", "true", "path_id", "NULL")

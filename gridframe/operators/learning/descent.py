@@ -128,7 +128,7 @@ def minibatch_descent(
         turned = rows.withColumn("place", F.expr(f"(place + {shift}) % {moments.n}"))
         compose = partial(_compose_updates, space, batch_size, pace / moments.n)
         stretches = turned.groupBy(F.expr(f"place div {stretch_rows}"))
-        maps = stretches.applyInArrow(lambda rows: compose(rows), "first bigint, map array<double>")
+        maps = stretches.applyInArrow(compose, "first bigint, map array<double>")
         moved = np.append(position, 1)
         for _, affine_map in sorted(maps.collect()):
             moved = np.reshape(affine_map, (len(moved), -1)) @ moved
@@ -177,7 +177,9 @@ class _Decorrelated:
         return np.append(position[0], self.axes @ position[1:] * self._deviations)
 
 
-def _compose_updates(space: _Decorrelated, batch_size: int, rate: float, rows: pa.Table) -> pa.Table:
+def _compose_updates(
+    space: _Decorrelated, batch_size: int, rate: float, rows: pa.Table
+) -> pa.Table:
     """The matrix that makes a stretch's updates, in order, on a position with a 1 appended."""
     places, *features, response = rows.sort_by("place").columns
     decorrelated = (np.column_stack(features) - space.centre) @ space.axes

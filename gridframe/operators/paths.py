@@ -6,7 +6,7 @@ or a column with the one before. It may still cross walls; `operators.walks` loo
 
 from pyspark.sql import DataFrame
 
-from gridframe.functions.drawing import centre_text
+from gridframe.functions.drawing import centre_point
 from gridframe.functions.sql import first_fault, listed, named
 from gridframe.functions.squares import FACING, ROLE_OR_NONE, SQUARE_COLUMNS, Role, Side
 from gridframe.operators.groups import Groups, HotKeys
@@ -183,7 +183,7 @@ def simplify(waypoints: DataFrame) -> DataFrame:
 
 def polylines(waypoints: DataFrame) -> DataFrame:
     """Accepted paths with known places as SVG `points` through their squares' centres."""
-    point = f"concat({centre_text('col_no')}, ',', {centre_text('row_no')}) AS point"
+    point = f"{centre_point()} AS point"
     hot = HotKeys.of(waypoints, PATH_KEY)
     places = hot.per_group(waypoints, accepted_legs).select(*PATH_KEY, "step", "row_no", "col_no")
     lines = lined_up(hot.computed_once(places), hot, "step", [point])

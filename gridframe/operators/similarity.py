@@ -63,7 +63,9 @@ def _links(saves: DataFrame, max_different: int, block_bytes: int) -> DataFrame:
         )
     )
     n_blocks = f"ceil(sum(length(body) + {_ROW_BYTES}) / {block_bytes})"
-    shared = with_salted_totals(hands, ["hand"], "file_id", "n > 1", n="count(*)", n_blocks=n_blocks)
+    shared = with_salted_totals(
+        hands, ["hand"], "file_id", having="n > 1", n="count(*)", n_blocks=n_blocks
+    )
     meetings = shared.selectExpr(
         "*", "pmod(hash(file_id), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS other"
     )

@@ -2,7 +2,7 @@
 
 A path is *traced* if it is accepted, its maze is regular and each waypoint is one of that maze's
 squares. Its *walk* is the entrance and then every square entered on the way, one *move* each.
-Waypoints without `idx`, `border` and `role` are bare places, and stand for whatever square is there.
+Waypoints without `idx`, `border` and `role` are bare places, and stand for the square there.
 
 The logic is in `Tracer`. Its two subclasses differ only in how rows are brought to the tile that
 holds their square, and `tracers` gives each of them the waypoints that it suits.
@@ -52,8 +52,8 @@ class Tracer(ABC):
 
     def __init__(self, waypoints: DataFrame, tiles: DataFrame):
         self._waypoints = waypoints
-        # Tiles are far larger unpacked than Spark estimates, so they are joined in a way that spills.
-        self._tiles = tiles.selectExpr("*", f"{codes_of('body')} AS codes").drop("body").hint("merge")
+        # Unpacked tiles are far larger than Spark estimates, so their join must be able to spill.
+        self._tiles = tiles.select("*", *named(codes=codes_of("body"))).drop("body").hint("merge")
 
     @abstractmethod
     def per_path(self, rows: DataFrame, work: GroupWork) -> DataFrame:

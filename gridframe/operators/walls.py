@@ -33,7 +33,8 @@ def one_sided(tiles: Tiles) -> DataFrame:
 def made_two_sided(tiles: Tiles) -> DataFrame:
     """Every square with the walls of its `old_border` and those that its neighbours turn to it."""
     lent = (
-        f"if({has_wall(FACING[side], code_beyond(*step))}, {side}, 0)" for side, step in STEPS.items()
+        f"if({has_wall(FACING[side], code_beyond(*step))}, {side}, 0)"
+        for side, step in STEPS.items()
     )
     return squares_of(tiles.rows).selectExpr(
         "maze_id",
@@ -49,7 +50,7 @@ def made_two_sided(tiles: Tiles) -> DataFrame:
 
 
 def openings(squares: DataFrame) -> DataFrame:
-    """From `routes.breakthroughs`: per blocked maze, the walls to open and the moves it then takes."""
+    """From `routes.breakthroughs`: per blocked maze, the walls to open and the moves then."""
     later_sides = f"array({Side.RIGHT}, {Side.BOTTOM})"
     neighbour = f"pos + if(side = {Side.RIGHT}, 1, width) AS neighbour_pos"
     walls = (

@@ -92,7 +92,8 @@ def export_named_mazes(
     granted = orders.where("status = 'WRITTEN'")
     ordered = materialize(drawings.strips_per_order(granted, strips, "file_id", "file_name"))
 
-    drawings.draw(drawings.with_default_settings(ordered), f"{folder}/drawings", "file_id", "file_name")
+    styled = drawings.with_default_settings(ordered)
+    drawings.draw(styled, f"{folder}/drawings", "file_id", "file_name")
     chunks = layouts.encode_in_chunks(ordered)
     written = write_files(chunks, f"{folder}/mazes", "file_id", "file_name", order=["start"])
     report = orders.select("file_id", "maze_id", "file_name", "status")

@@ -121,9 +121,8 @@ orders AS (
     LEFT JOIN ({ENCODE_GRIDS}) USING (maze_id)
 ),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY file_name, fault ORDER BY modified_at DESC, file_id DESC)
-        AS age
-    FROM orders
+    SELECT *, row_number() OVER rivals AS age FROM orders
+    WINDOW rivals AS (PARTITION BY file_name, fault ORDER BY modified_at DESC, file_id DESC)
 )
 SELECT file_id, maze_id, file_name, coalesce(fault, if(age = 1, 'WRITTEN', 'SUPERSEDED')) AS status,
     if(status = 'WRITTEN', octet_length(content), NULL) AS n_bytes,

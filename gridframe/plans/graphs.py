@@ -34,8 +34,9 @@ def unblock_mazes(spark: SparkSession, tables_dir: str, output_dir: str | None =
     with Scratch(spark) as scratch:
         squares = scratch.table(routes.breakthroughs(tiles))
         report = materialize(walls.openings(squares))
+        border = "border & ~int(opened) AS border"
         mended = tiles.hot.join(squares, report.select("maze_id"), "pos").selectExpr(
-            "maze_id", "pos", "pos AS idx", "row_no", "col_no", "border & ~int(opened) AS border", "role"
+            "maze_id", "pos", "pos AS idx", "row_no", "col_no", border, "role"
         )
         write_tables(output_folder(spark, output_dir), squares=mended)
     return report

@@ -98,13 +98,17 @@ attempts AS (
     WHERE p.status = 'OK' AND s.previous_step IS NULL GROUP BY p.maze_id, p.path_id
 ),
 trials AS (
-    FROM (SELECT DISTINCT maze_id, path_id, unnest([then_file_id, now_file_id]) AS file_id FROM attempts)
+    FROM (
+        SELECT DISTINCT maze_id, path_id, unnest([then_file_id, now_file_id]) AS file_id
+        FROM attempts)
     JOIN steps USING (maze_id, path_id)
 ),
 blocked AS (
     SELECT file_id, path_id FROM trials t JOIN file_squares s USING (file_id),
-        (SELECT least(t.row_no, t.row_no - down) AS top, greatest(t.row_no, t.row_no - down) AS bottom,
-            least(t.col_no, t.col_no - across) AS west, greatest(t.col_no, t.col_no - across) AS east)
+        (SELECT least(t.row_no, t.row_no - down) AS top,
+            greatest(t.row_no, t.row_no - down) AS bottom,
+            least(t.col_no, t.col_no - across) AS west,
+            greatest(t.col_no, t.col_no - across) AS east)
     WHERE s.row_no BETWEEN top AND bottom AND s.col_no BETWEEN west AND east
         AND s.border & (if(s.row_no > top, 1, 0) + if(s.row_no < bottom, 2, 0)
             + if(s.col_no > west, 4, 0) + if(s.col_no < east, 8, 0)) != 0
@@ -112,7 +116,8 @@ blocked AS (
 verdicts AS (
     SELECT file_id, path_id,
         count(s.pos) = count(*) AND first(s.role ORDER BY step) = 3
-            AND last(s.role ORDER BY step) = 4 AND (file_id, path_id) NOT IN (FROM blocked) AS solves
+            AND last(s.role ORDER BY step) = 4
+            AND (file_id, path_id) NOT IN (FROM blocked) AS solves
     FROM trials LEFT JOIN file_squares s USING (file_id, row_no, col_no) GROUP BY file_id, path_id
 )
 SELECT a.*, earlier.solves AS solved_then, latest.solves AS solves_now

@@ -1,5 +1,7 @@
 """The Spark session and its settings, the shared working folder, and ways to run actions."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Collection, Sequence
@@ -75,7 +77,8 @@ def deal(rows: DataFrame, *keys: str | Column) -> DataFrame:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
-    A cluster has to name one. Only a local session falls back on a temporary folder.
+    A cluster has to name one. Only a local session falls back on a temporary folder, which
+    lasts until its process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -83,6 +86,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="gridframe-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

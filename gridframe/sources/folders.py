@@ -72,7 +72,8 @@ def write_files(
         f"if({'is_last' if order else 'true'}, struct({listed(receipt)}), NULL) AS receipt",
     )
     whole = ["0L AS n_rows", "X'' AS content"] if with_content else []
-    schema = arranged.selectExpr(*receipt[:2], "0L AS n_bytes", "'' AS sha256", *kept, *whole).schema
+    measured = ["0L AS n_bytes", "'' AS sha256"]
+    schema = arranged.selectExpr(*receipt[:2], *measured, *kept, *whole).schema
     uri = qualified_uri(rows.sparkSession, folder)
     write = partial(_write_partition, uri, to_arrow_schema(schema))
     return materialize(chunks.mapInArrow(write, schema))

@@ -49,10 +49,10 @@ class BatchTable:
 class KeyedTable:
     """A table with one current row per key, upserted in batches that are numbered without gaps.
 
-    An upsert writes only the changed rows, in key order, and a reader takes each key's latest. Every
-    `fan_in`-th batch takes in the ones since the last such, every `fan_in` squared-th all those, and
-    so on. A row is thus rewritten, and a reader opens, only logarithmically many batches. Batch 0,
-    often a whole backlog, is never rewritten.
+    An upsert writes only the changed rows, in key order, and a reader takes each key's latest.
+    Every `fan_in`-th batch takes in the ones since the last such, every `fan_in` squared-th all
+    those, and so on. A row is thus rewritten, and a reader opens, only logarithmically many
+    batches. Batch 0, often a whole backlog, is never rewritten.
     """
 
     def __init__(

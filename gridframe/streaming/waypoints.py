@@ -86,9 +86,13 @@ class ForeignWaypoints(StreamJob):
 
         flagged = rows.unionByName(self.quarantine.read([batch]), allowMissingColumns=True)
         arrived = words_of(flagged, PATH_KEY, "step", mismatched="reason IS NOT NULL")
-        both = arrived.selectExpr("*", "true AS is_touched").unionByName(known, True)
-        masks = named(present="bit_or(present)", mismatched="bit_or(mismatched)")
-        merged = materialize(both.groupBy(_WORD_KEY).agg(*masks, *named(is_touched="any(is_touched)")))
+        both = arrived.selectExpr("*", "true AS is_touched").unionByName(
+            known, allowMissingColumns=True
+        )
+        united = named(
+            present="bit_or(present)", mismatched="bit_or(mismatched)", is_touched="any(is_touched)"
+        )
+        merged = materialize(both.groupBy(_WORD_KEY).agg(*united))
         self._steps.upsert(merged.where("is_touched").drop("is_touched"), batch)
 
         mazes = paths.select(MAZE_KEY).distinct()
@@ -103,9 +107,9 @@ class ForeignWaypoints(StreamJob):
     def _new_mismatches(self, rows: DataFrame, known: DataFrame) -> DataFrame:
         squares = rows.where("idx IS NOT NULL").selectExpr("maze_id", "idx AS pos").distinct()
         foreign = mismatches(rows, self._cells.where(around(squares)))
-        placed = foreign.selectExpr("*", f"{word_of('step')} AS word").join(known, _WORD_KEY, "left")
+        placed = foreign.selectExpr("*", f"{word_of('step')} AS word")
         is_new = f"getbit(coalesce(present, 0), int(pmod(step, {WORD_BITS}))) = 0"
-        return placed.where(is_new).select(foreign.columns)
+        return placed.join(known, _WORD_KEY, "left").where(is_new).select(foreign.columns)
 
 
 def _counted(steps: DataFrame, sign: int) -> DataFrame:

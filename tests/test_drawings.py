@@ -155,7 +155,8 @@ def test_solvable_mazes_are_drawn_under_their_solution(limited, tmp_path):
         *drawing, (tag, line, _) = parsed(file)
         assert (width, height, n_moves) == (50 * maze.width, 50 * maze.height, len(route) - 1)
         assert points == " ".join(f"{50 * col + 25},{50 * row + 25}" for row, col in turns)
-        assert (tag, line["points"], line["fill"], svg) == ("polyline", points, "none", file.read_text())
+        assert (tag, line["points"], line["fill"]) == ("polyline", points, "none")
+        assert svg == file.read_text()
         assert drawing == expected(maze.cells(maze_id), maze.width, maze.height)
 
 

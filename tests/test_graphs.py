@@ -73,18 +73,19 @@ def test_far_apart_squares_keep_their_guarantees(results, job):
 def test_blocked_mazes_are_opened_at_the_fewest_walls(limited, tmp_path, max_group_rows):
     mazes = MAZES | {100 + n: random_maze(Random(n), 9, 8, stray_walls=0.9) for n in range(6)}
     best = {maze_id: brute_force.fewest_walls_and_moves(maze) for maze_id, maze in mazes.items()}
+    tables = tables_of(tmp_path, mazes)
 
-    report = graphs.unblock_mazes(limited(max_group_rows), tables_of(tmp_path, mazes), str(tmp_path))
+    report = graphs.unblock_mazes(limited(max_group_rows), tables, str(tmp_path))
 
     assert rows_of(report.drop("opened")) == [(n, *best[n]) for n in mazes if best[n][0]]
     squares = []
     for maze_id, n_opened, n_moves, opened in rows_of(report):
         maze = replace(mazes[maze_id], borders=[*mazes[maze_id].borders])
         pairs = [(wall["pos"], wall["neighbour_pos"]) for wall in opened]
-        for pos, other, wall, facing in ((p, *side) for p in maze.positions for side in maze.sides(p)):
-            if (pos, other) in pairs:
-                maze.borders[pos] &= ~wall
-                maze.borders[other] &= ~facing
+        for pos, other in pairs:
+            ((_, wall, facing),) = (side for side in maze.sides(pos) if side[0] == other)
+            maze.borders[pos] &= ~wall
+            maze.borders[other] &= ~facing
         assert pairs == sorted(set(pairs)) and len(pairs) == n_opened
         assert brute_force.distances(maze, maze.entrance)[maze.exit] == n_moves
         squares += [tuple(cell.values()) for cell in maze.cells(maze_id)]

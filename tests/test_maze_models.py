@@ -103,7 +103,7 @@ def test_mazes_with_a_label_each_are_given_another_mazes_label(spark, tmp_path):
 
 def test_rare_labels_are_learned_however_many_others_there_are(spark, tmp_path):
     copies = [cell for maze_id in range(100, 300) for cell in SMALL.cells(maze_id)]
-    register = [{"maze_id": maze_id, "style": f"copy {maze_id % 100}"} for maze_id in range(100, 300)]
+    register = [{"maze_id": n, "style": f"copy {n % 100}"} for n in range(100, 300)]
     register += [{"maze_id": maze_id, "style": f"style {maze_id}"} for maze_id in range(12)]
     tables = write_tables(tmp_path, maze_cells=FEW_CELLS + copies, mazes=register)
 

@@ -28,7 +28,8 @@ ORDERS = [
 
 def test_a_folder_tree_is_loaded_whole_and_left_as_it_is(spark, tmp_path):
     source, output = tmp_path / "my mazes", tmp_path / "output"
-    contents = {"a b/deep/ü": SMALL.file() + b"?", ".hidden/_x.gz": SMALL.file()[:-1], "0.maze": b""}
+    good = SMALL.file()
+    contents = {"a b/deep/ü": good + b"?", ".hidden/_x.gz": good[:-1], "0.maze": b""}
     for path, content in contents.items():
         (source / path).parent.mkdir(parents=True, exist_ok=True)
         (source / path).write_bytes(content)

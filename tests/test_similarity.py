@@ -42,9 +42,10 @@ def test_scratch_tables_go_when_they_are_no_longer_needed(spark):
 def test_near_mazes_are_chained_across_blocks(spark, tmp_path):
     large = random_maze(Random(0), 11, 10)
     chain = [altered(large, range(n_altered)) for n_altered in range(0, 61, 6)]
-    spread_out = altered(large, range(104, 110))
+    branch = altered(large, range(104, 110))
     small = [SMALL, SMALL, altered(SMALL, range(1)), altered(SMALL, range(5, 7))]
-    mazes = [*chain, spread_out, altered(large, range(67)), replace(large, width=10, height=11), *small]
+    apart = [altered(large, range(67)), replace(large, width=10, height=11)]
+    mazes = [*chain, branch, *apart, *small]
     saves = [save(file_id, file_id % 2, maze.file()) for file_id, maze in enumerate(mazes)]
     files = read_table(spark, write_tables(tmp_path, maze_files=saves * 2), "maze_files")
 
