@@ -121,7 +121,8 @@ def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a language model on four fifths of the documents, and score every one."""
-    docs = _documents(spark, tables_dir).select("doc_id", _in_fold(1, of=5).alias("held_out"), "text")
+    held_out = _in_fold(1, of=5).alias("held_out")
+    docs = _documents(spark, tables_dir).select("doc_id", held_out, "text")
     model = LanguageModel.fit(docs.where("NOT held_out"))
     train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
     return model.score(docs).select(

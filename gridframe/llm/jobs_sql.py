@@ -35,7 +35,8 @@ WITH digested AS (
     FROM pages)
 SELECT page_id, payload_bytes,
     array_to_string(list_transform(range(1, 160, 5), lambda i:
-        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || bits[i:i + 4])::INT]), '') AS payload_digest,
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || bits[i:i + 4])::INT]
+    ), '') AS payload_digest,
     if(page_id = original, 'response', 'revisit') AS record_type,
     nullif(original, page_id) AS refers_to
 FROM digested
@@ -80,9 +81,11 @@ SELECT doc_id, len(words) AS n_words,
 FROM worded LEFT JOIN repeated USING (doc_id)
 """
 
+# Here, `documents` also has the column `held_out`.
 UNIGRAM_SCORES = f"""
 WITH
-tokens AS (SELECT doc_id, held_out, unnest(list_append({_LOWER_WORDS}, ' ')) AS token FROM documents),
+tokens AS (
+    SELECT doc_id, held_out, unnest(list_append({_LOWER_WORDS}, ' ')) AS token FROM documents),
 counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
 totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
 SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,

@@ -134,7 +134,8 @@ class MinHash:
         """
         sets = ShingleSets.of(texts, self.shingle_words)
         sizes, differences = sets.sizes, _Differences(sets)
-        threshold, least_estimate = Fraction(self.threshold).limit_denominator(), self.least_estimate
+        threshold = Fraction(self.threshold).limit_denominator()
+        least_estimate = self.least_estimate
         by_band = np.ascontiguousarray(bands.T)
         labels = np.arange(len(texts))
         for probe in range(n_probes):

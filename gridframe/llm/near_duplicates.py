@@ -6,7 +6,7 @@ compares a bounded block of a neighbourhood and returns at most one link for eac
 
 A neighbourhood of several blocks lends its most central document, the *pivot*, to all of them.
 Documents that reach the pivot are joined already and need not meet. Only the others are compared
-with the rest, block against block, so no link is lost and a family of near copies costs linear work.
+with the rest, block against block, so no link is lost and a close family costs linear work.
 """
 
 import numpy as np

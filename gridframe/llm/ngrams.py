@@ -52,7 +52,9 @@ class CharacterNgrams:
         totals = sum(np.bincount(buckets, minlength=self.n_buckets) for buckets in stretches)
         return np.flatnonzero(totals).astype(np.int32), totals[totals > 0]
 
-    def class_totals(self, examples: DataFrame, once_per_text: bool = False) -> dict[str, np.ndarray]:
+    def class_totals(
+        self, examples: DataFrame, once_per_text: bool = False
+    ) -> dict[str, np.ndarray]:
         """For each `label` (a string), the count of every bucket over all its rows' `text`."""
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -114,7 +114,8 @@ def _ngram_buckets(texts: Texts, n_buckets: int) -> tuple[np.ndarray, np.ndarray
     Tokens are runs of letters and digits, and runs of punctuation. The last pairs with nothing.
     """
     texts = texts.lowered()
-    is_alphanumeric = (texts.data - ord("a") < 26) | (texts.data - ord("0") < 10) | (texts.data > 127)
+    data = texts.data
+    is_alphanumeric = (data - ord("a") < 26) | (data - ord("0") < 10) | (data > 127)
     kinds = texts.in_word().view(np.uint8) + is_alphanumeric
     opens = np.append(changes(kinds), True)
     opens[texts.offsets] = True
@@ -123,7 +124,7 @@ def _ngram_buckets(texts: Texts, n_buckets: int) -> tuple[np.ndarray, np.ndarray
     starts, ends = bounds[:-1][is_token], bounds[1:][is_token]
     offsets = np.searchsorted(starts, texts.offsets)
 
-    hashes = Spans(texts.data, starts, ends, offsets).hashes()
+    hashes = Spans(data, starts, ends, offsets).hashes()
     following = np.append(hashes, np.uint64(0))
     following[offsets] = 0
     both = np.column_stack((hashes, mix(3 * hashes + following[1:])))
@@ -132,7 +133,7 @@ def _ngram_buckets(texts: Texts, n_buckets: int) -> tuple[np.ndarray, np.ndarray
 
 def _duplicate_lines(texts: Texts, words: Spans) -> np.ndarray:
     lines = texts.spans_where(texts.data != ord("\n"))
-    has_word = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
+    has_word = words.starts.searchsorted(lines.ends) > words.starts.searchsorted(lines.starts)
     _, firsts = np.unique(lines.hashes() + mix(owners_of(lines.offsets)), return_index=True)
     has_word[firsts] = False
     return list_sums(has_word, lines.offsets)

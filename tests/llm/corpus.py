@@ -39,7 +39,8 @@ _TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
 
 def prose(random: Random, n_words: int, language: str = "aa") -> str:
     syllables = SYLLABLES[language]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(n_words))
+    words = (random.choices(syllables, k=random.randint(1, 4)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def edited(random: Random, text: str, n_edits: int) -> str:

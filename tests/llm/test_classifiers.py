@@ -10,6 +10,7 @@ import pytest
 from gridframe.llm import jobs, ngrams
 from gridframe.llm.language import LanguageCodes, codewords_for
 from gridframe.llm.quality import LikelihoodRatio, judge_quality
+from gridframe.llm.tables import read_table
 from gridframe.llm.toxicity import ToxicityModel
 from gridframe.runtime import small_table
 from tests.llm.corpus import SYLLABLES, documents, prose, read_text_table
@@ -71,7 +72,8 @@ def test_languages_are_named_or_rejected(spark, languages):
 def test_a_mix_of_two_languages_has_a_small_lead(languages):
     random = Random(2)
     pure, other = prose(random, 400, "aa")[:1500], prose(random, 400, "dd")[:1500]
-    distances = np.sort(languages.distances(np.array([*map(languages.margins, [pure, pure + other])])))
+    margins = np.array([languages.margins(pure), languages.margins(pure + other)])
+    distances = np.sort(languages.distances(margins))
     pure_lead, mixed_lead = distances[:, 1] - distances[:, 0]
     assert mixed_lead < 0.05 < 1 < pure_lead
 
@@ -95,7 +97,8 @@ def test_a_few_insults_mark_a_text_wherever_they_stand(spark):
         return " ".join([prose(random, n_words), *random.choices(INSULTS, k=2 * toxic)])
 
     rows = [(text(random.randint(5, 200), toxic), toxic) for toxic in [0, 0, 0, 1] * 60]
-    examples = small_table(spark, [*rows, (None, 0), ("x", None), ("y", 7)], "text string, toxic int")
+    odd = [(None, 0), ("x", None), ("y", 7)]
+    examples = small_table(spark, rows + odd, "text string, toxic int")
     model = ToxicityModel.fit(examples, max_fit_rows=150)
     texts = [text(20, 1), text(50_000, 1), text(20, 0), text(50_000, 0), "", None]
 
@@ -131,7 +134,7 @@ def test_quality_is_a_ratio_per_ngram(spark):
 
 
 def test_quality_of_documents_whose_labels_were_withheld(spark, sample_tables):
-    docs, labels = (spark.read.parquet(f"{sample_tables}/{t}.parquet") for t in ("documents", "labels"))
+    docs, labels = (read_table(spark, sample_tables, name) for name in ("documents", "labels"))
     docs = docs.join(labels, "doc_id", "left")
     model = LikelihoodRatio.fit(docs.selectExpr("*", "quality = 1 AND doc_id % 2 = 0 AS trusted"))
 

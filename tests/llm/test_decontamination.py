@@ -35,7 +35,8 @@ def test_a_fingerprint_is_the_bitwise_majority(spark):
 def test_the_index_meets_every_fingerprint_within_the_radius(spark, search):
     random, schema = Random(0), "id int, width int, fingerprint bigint"
     stored = [random.getrandbits(64) for _ in range(400)]
-    flipped = [bits ^ sum(1 << n for n in random.sample(range(64), search.radius)) for bits in stored]
+    single_bits = [1 << n for n in range(64)]
+    flipped = [bits ^ sum(random.sample(single_bits, search.radius)) for bits in stored]
     index, probes = (
         small_table(spark, [(n, 9, signed(bits)) for n, bits in enumerate(side)], schema)
         for side in (stored, flipped)

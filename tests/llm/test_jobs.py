@@ -101,7 +101,8 @@ def test_contaminated_documents_are_those_that_quote_an_item(results, tables, jo
     def plain(text: str | None) -> str:
         return " ".join("".join(c if c.isalnum() else " " for c in (text or "").lower()).split())
 
-    items = {(item_id, plain(text)) for item_id, text in rows_of(read_text_table(tables, "benchmark"))}
+    benchmark = rows_of(read_text_table(tables, "benchmark"))
+    items = {(item_id, plain(text)) for item_id, text in benchmark}
     docs = rows_of(read_text_table(tables, "documents"), "doc_id", "text")
     expected = [
         (doc_id, sorted(item_id for item_id, item in items if item and item in words))

@@ -34,7 +34,7 @@ def test_contexts_stay_within_their_text(network):
 
 
 def test_the_gradient_is_that_of_the_contrastive_objective(network):
-    contexts, targets, noise = np.array([[[1, 2], [3, 1]]]), np.array([[4, 1]]), np.array([[5, 1, 1]])
+    contexts, targets, noise = map(np.array, ([[[1, 2], [3, 1]]], [[4, 1]], [[5, 1, 1]]))
 
     def objective(parameters: np.ndarray) -> float:
         vectors, places, biases = np.split(parameters, [18, 36])
@@ -60,7 +60,8 @@ def test_word_order_counts_and_the_way_of_working_does_not(spark):
     joined = LanguageModel.fit(corpus.coalesce(1), replace(training, n_listed=20)).score(docs)
 
     assert_same_rows(rows_of(listed), rows_of(joined) * 2)
-    (_, base, in_order), (_, same_base, backwards), *_ = rows_of(joined, "doc_id", "base_score", "score")
+    scores = rows_of(joined, "doc_id", "base_score", "score")
+    (_, base, in_order), (_, same_base, backwards), *_ = scores
     assert base == pytest.approx(same_base) and in_order > base + 1 > backwards
 
 

@@ -56,7 +56,8 @@ def test_ids_and_decoding_equal_the_librarys(spark, request, kind):
 
 def test_very_long_texts_and_words_round_trip(spark):
     texts = [prose(Random(0), 300_000), "lo" * 100_000]
-    assert rows_of(PieceModel.load().encode(documents(spark, texts)), "round_trips") == [(True,)] * 2
+    encoded = PieceModel.load().encode(documents(spark, texts))
+    assert rows_of(encoded, "round_trips") == [(True,)] * 2
 
 
 def test_odd_ids_decode_to_something(spark):

@@ -47,7 +47,7 @@ def test_each_stage_drops_its_own_cases(spark, tables):
     document_types = docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == document_types
-        clashing = (f"0 AS {name}" for name in ("accepted", "kept", "removed", "contaminated", "ids"))
+        clashing = map("0 AS {}".format, ("accepted", "kept", "removed", "contaminated", "ids"))
         docs = as_table(stage(spark, docs.selectExpr("*", *clashing), tables))
         remaining -= DROPPED[name]
         repeated = [0, 1] if name == "language_id" else []

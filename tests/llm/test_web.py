@@ -2,7 +2,6 @@
 
 import gzip
 import re
-from datetime import UTC, datetime
 from random import Random
 
 import pytest
@@ -14,7 +13,7 @@ from gridframe.llm import warc
 from gridframe.llm.url_rules import Rule, RuleIndex, judge_urls
 from gridframe.runtime import small_table
 from gridframe.sources.folders import list_files
-from tests.support.tables import rows_of
+from tests.support.tables import at_hour, rows_of
 
 PAGES = "page_id bigint, url string, payload binary"
 
@@ -76,7 +75,7 @@ def test_a_revisit_points_to_its_response_and_stores_no_payload(spark, tmp_path)
     rows = [(2, "http://b.test/ é\r\nWARC-Type: forged", b"hello"), (1, None, b"hello")]
     pages = small_table(spark, rows, PAGES).coalesce(1)
 
-    archives = warc.write_archives(pages, str(tmp_path), written_at=datetime(2025, 3, 1, tzinfo=UTC))
+    archives = warc.write_archives(pages, str(tmp_path), written_at=at_hour(0))
 
     ((path, n_bytes),) = rows_of(archives)
     assert [(file.name, file.stat().st_size) for file in tmp_path.iterdir()] == [(path, n_bytes)]
@@ -106,7 +105,8 @@ def test_archives_round_trip_whatever_the_payloads(limited, tmp_path):
     restored = [(page_id, url, payload or b"") for page_id, url, payload in rows]
     assert rows_of(warc.restore_payloads(records)) == restored
     resolved = [(n, len(payload), 5 if (n or 0) > 5 else None) for n, _, payload in restored]
-    assert rows_of(warc.resolve_revisits(records), "page_id", "payload_bytes", "refers_to") == resolved
+    headers = warc.resolve_revisits(records)
+    assert rows_of(headers, "page_id", "payload_bytes", "refers_to") == resolved
     orphan = warc.resolve_revisits(records.where("page_id = 9"))
     assert rows_of(orphan, "record_type", "payload_bytes", "refers_to") == [("revisit", None, None)]
 
