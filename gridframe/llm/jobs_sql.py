@@ -4,14 +4,17 @@ _WORD = r"'[^\x20\x09-\x0D]+'"
 _LOWER_CASE = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 _LOWER_WORDS = f"regexp_extract_all(translate(coalesce(text, ''), {_LOWER_CASE}), {_WORD})"
 
+# The run of five words from each place on. Those near the end of a text are shorter.
+_RUNS = """runs AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER five AS run, count(*) OVER five = 5 AS is_whole
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded)
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING))"""
+
 NEAR_DUPLICATES = f"""
 WITH RECURSIVE
 worded AS (SELECT doc_id, {_LOWER_WORDS} AS words FROM documents),
-shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
-    )) AS shingle
-    FROM worded WHERE len(words) > 0),
+{_RUNS},
+shingles AS (SELECT DISTINCT doc_id, run AS shingle FROM runs WHERE is_whole OR place = 1),
 sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 shared AS (
@@ -64,13 +67,10 @@ worded AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, {_WORD}) AS words,
         list_filter(string_split(body, chr(10)), lambda x: regexp_matches(x, {_WORD})) AS lines
     FROM documents),
-windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 3)) AS place,
-        unnest(list_transform(range(1, len(words) - 3), lambda i: words[i:i + 4])) AS run
-    FROM worded),
+{_RUNS},
 repeated AS (
     SELECT doc_id, count(DISTINCT place + step) AS n
-    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1), range(5) steps(step)
+    FROM (FROM runs QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1), range(5) steps(step)
     GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words,
     length(regexp_replace(body, '[ \\t-\\r]', '', 'g')) AS word_chars,
