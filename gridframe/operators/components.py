@@ -1,4 +1,4 @@
-"""Connected components of a table of links, for grouping things that are near one another."""
+"""Grouping things that are near one another: tiles to compare them in, and components."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,27 @@ from gridframe.runtime import as_table
 from gridframe.sources.scratch import Scratch
 
 
+def cross_tiles(members: DataFrame, group: str, key: str, block_bytes: int) -> DataFrame:
+    """Copy rows into tiles, so that each one that `is_loose` meets all others of its `group`.
+
+    A `tile` sets one block of the loose rows, marked `is_probe`, against one block of all. The
+    `size` of a block's rows adds up to about `block_bytes`. Rows that are not loose never meet.
+    """
+    sized = with_salted_totals(
+        members,
+        [group],
+        key,
+        having="n_loose_blocks > 0",
+        n_blocks=f"ceil(sum(size) / {block_bytes})",
+        n_loose_blocks=f"ceil(sum(if(is_loose, size, 0)) / {block_bytes})",
+    )
+    first_as_probe = f"pmod(xxhash64({key}), n_loose_blocks) * n_blocks"
+    as_probe = f"if(is_loose, sequence({first_as_probe}, {first_as_probe} + n_blocks - 1), NULL)"
+    as_other = f"sequence(pmod(xxhash64({key}), n_blocks), n_loose_blocks * n_blocks - 1, n_blocks)"
+    roles = sized.selectExpr("*", f"stack(2, true, {as_probe}, false, {as_other}) (is_probe, tile)")
+    return roles.withColumn("tile", F.explode("tile"))
+
+
 def lowest_reachable(links: DataFrame) -> DataFrame:
     """`node` and `root`, the lowest node that it can reach, from links in two integer columns.
 

@@ -1,8 +1,9 @@
 """Groups of saved mazes that differ in only a few squares.
 
 If two mazes differ in at most k squares, and the squares are dealt in turn into k + 1 hands, then
-one hand is the same in both. Only mazes that share a hand are compared, in blocks of bounded size,
-and a block returns one link per maze at most.
+one hand is the same in both. The mazes that share a hand are compared with the first of them. Those
+near it are then connected and need not meet. Only the others are compared with the rest, in tiles
+of bounded size that return one link per maze at most.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from gridframe.functions.sql import named
 from gridframe.operators import files as file_ops
-from gridframe.operators.components import lowest_reachable
+from gridframe.operators.components import cross_tiles, lowest_reachable
 from gridframe.operators.groups import with_salted_totals
 from gridframe.runtime import as_table
 from gridframe.sources.scratch import Scratch
@@ -38,7 +39,8 @@ def near_groups(files: DataFrame, max_different: int = 6, block_bytes: int = 2**
             saves.select("file_id", "layout"), ["layout"], "file_id", first="min(file_id)"
         )
         copies = scratch.table(firsts.where("file_id != first").drop("layout"))
-        links = _links(saves.join(copies, "file_id", "left_anti"), max_different, block_bytes)
+        hands = _hands(saves.join(copies, "file_id", "left_anti"), max_different)
+        links = _links(scratch, hands, block_bytes)
         roots = lowest_reachable(links.union(copies)).toDF("file_id", "root")
         grouped = saves.join(roots, "file_id", "left").selectExpr(
             "file_id", "maze_id", "width", "height", "coalesce(root, file_id) AS group_id"
@@ -47,33 +49,33 @@ def near_groups(files: DataFrame, max_different: int = 6, block_bytes: int = 2**
         return as_table(with_salted_totals(grouped, ["group_id"], "file_id", **sizes))
 
 
-def _links(saves: DataFrame, max_different: int, block_bytes: int) -> DataFrame:
+def _hands(saves: DataFrame, max_different: int) -> DataFrame:
     every_nth = "concat('(?s).{', turn, '}(.).{', tolerance - turn, '}')"
     padded = "concat(body, repeat(' ', pmod(-length(body), tolerance + 1)))"
-    hands = (
+    squares = f"xxhash64(turn, regexp_replace({padded}, {every_nth}, '$1'))"
+    return (
         saves.selectExpr("*", f"int(least({max_different}, width * height div 10)) AS tolerance")
         .selectExpr("*", "explode(sequence(0, tolerance)) AS turn")
-        .selectExpr(
-            "file_id",
-            "tolerance",
-            "binary(body)",
-            f"xxhash64(width, height, turn, regexp_replace({padded}, {every_nth}, '$1')) AS hand",
-            "width",
-            "height",
-        )
+        .selectExpr("file_id", "tolerance", "body", f"struct(width, height, {squares}) AS hand")
     )
-    n_blocks = f"ceil(sum(length(body) + {_ROW_BYTES}) / {block_bytes})"
+
+
+def _links(scratch: Scratch, hands: DataFrame, block_bytes: int) -> DataFrame:
     shared = with_salted_totals(
-        hands, ["hand"], "file_id", having="n > 1", n="count(*)", n_blocks=n_blocks
-    )
-    meetings = shared.selectExpr(
-        "*", "pmod(hash(file_id), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS other"
+        hands, ["hand"], "file_id", having="n > 1", n="count(*)", first="min(struct(file_id, body))"
     )
-    pair_of_blocks = named(low="least(block, other)", high="greatest(block, other)")
-    tiles = meetings.groupBy("width", "height", "tolerance", "hand", *pair_of_blocks).agg(
-        *named(saves="collect_list(struct(file_id, body))")
+    differing = "zip_with(split(body, ''), split(first.body, ''), (one, other) -> one != other)"
+    facts = named(
+        first_id="first.file_id",
+        size=f"length(body) + {_ROW_BYTES}",
+        is_loose=f"size(array_remove({differing}, false)) > tolerance",
     )
-    return tiles.select("tolerance", "saves").mapInArrow(_compare, "one bigint, other bigint")
+    members = scratch.table(shared.select(*hands.columns, *facts))
+    tiles = cross_tiles(members, "hand", "file_id", block_bytes)
+    saves = named(saves="collect_list(struct(is_probe, file_id, binary(body) AS body))")
+    gathered = tiles.groupBy("hand", "tile", "tolerance").agg(*saves)
+    found = gathered.select("tolerance", "saves").mapInArrow(_compare, "one bigint, other bigint")
+    return found.union(members.where("NOT is_loose").select("file_id", "first_id"))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,9 +86,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = np.array([save["file_id"] for save in tile["saves"]])
             bodies = np.array([np.frombuffer(save["body"], np.uint8) for save in tile["saves"]])
             groups = ids.copy()
-            for at in range(1, len(ids)):
-                is_near = (bodies[:at] != bodies[at]).sum(axis=1) <= tile["tolerance"]
-                groups[np.isin(groups, groups[:at][is_near])] = groups[at]
+            for probe in np.flatnonzero([save["is_probe"] for save in tile["saves"]]):
+                is_near = (bodies != bodies[probe]).sum(axis=1) <= tile["tolerance"]
+                groups[np.isin(groups, groups[is_near])] = groups[probe]
             ones.append(ids)
             others.append(groups)
         yield pa.record_batch({"one": np.concatenate(ones), "other": np.concatenate(others)})

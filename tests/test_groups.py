@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.operators import groups
-from gridframe.operators.groups import Groups, HotKeys, thinned
+from gridframe.operators.groups import Groups, HotKeys, thinned, with_salted_totals
 from tests.support.plans import plan_of
 from tests.support.tables import rows_of
 
@@ -83,3 +83,11 @@ def test_keys_are_broadcast_only_if_they_are_few(rows, monkeypatch, n_keys, n_ro
     monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", 50)
     left = thinned(rows, rows.sparkSession.range(n_keys).toDF("key"))
     assert (left.count(), "Broadcast" in plan_of(left)) == (n_rows, n_keys <= 50)
+
+
+def test_salted_totals_return_to_every_row_of_their_group(spark):
+    rows = spark.range(1003).selectExpr("id", "if(id > 1000, NULL, id div 1000) AS k")
+
+    totals = with_salted_totals(rows, ["k"], "id", having="n > 1", n="count(*)", top="max(id)")
+
+    assert rows_of(totals) == [(number, 0, 1000, 999) for number in range(1000)]
