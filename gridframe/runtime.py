@@ -56,6 +56,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(before_merging or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def table_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables behind `rows`. PySpark has no public way to ask for it."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(tables.apply(at).stats().sizeInBytes()) for at in range(tables.size()))
+
+
 def tasks_for(rows: DataFrame) -> int:
     """How many tasks to give rows that are small but costly, such as packed mazes or file names.
 
@@ -63,9 +69,7 @@ def tasks_for(rows: DataFrame) -> int:
     more tasks as the tables behind them grow, up to the session's number of shuffle partitions.
     """
     spark = rows.sparkSession
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    n_bytes = sum(int(tables.apply(at).stats().sizeInBytes()) for at in range(tables.size()))
-    wanted = max(spark.sparkContext.defaultParallelism, n_bytes // _TABLE_BYTES_PER_TASK)
+    wanted = max(spark.sparkContext.defaultParallelism, table_bytes(rows) // _TABLE_BYTES_PER_TASK)
     return min(wanted, shuffle_partitions(spark))
 
 

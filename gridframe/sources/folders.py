@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from functools import lru_cache, partial
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -29,7 +29,8 @@ from gridframe.sources.filesystem import qualified_uri
 # A prime, so that keys which rise in regular steps still fill all subfolders.
 _ARCHIVE_SUBFOLDERS = 1021
 
-_OPEN_REQUESTS = 16
+# A task waits for this many files at once, since a remote store answers each request slowly.
+_OPEN_REQUESTS = 8
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 * 2**20
 _LISTING = "path string, file_name string, is_file boolean"
@@ -172,14 +173,17 @@ def _write_partition(
         size, digest = publish(filesystem, root, chunks(), lambda _: receipt["file_name"])
         return receipt | {"n_bytes": size, "sha256": digest, "content": b"".join(parts)}
 
-    receipts, n_held = [], 0
-    for _, runs in groupby(_runs(batches), attrgetter("key")):
-        receipts.append(write(runs))
-        n_held += len(receipts[-1]["content"])
-        if len(receipts) >= _BATCH_ROWS or n_held >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(receipts, schema)
-            receipts, n_held = [], 0
-    yield pa.RecordBatch.from_pylist(receipts, schema)
+    with ThreadPoolExecutor(_OPEN_REQUESTS) as pool:
+        started, n_held = [], 0
+        for _, runs in groupby(_runs(batches), attrgetter("key")):
+            first = next(runs)
+            # A file that is complete in memory is written while the next ones are being read.
+            started.append(pool.submit(write, [first] if first.receipt else chain([first], runs)))
+            n_held += len(first.content) if first.receipt else started[-1].result()["n_bytes"]
+            if len(started) >= _BATCH_ROWS or n_held >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist([file.result() for file in started], schema)
+                started, n_held = [], 0
+        yield pa.RecordBatch.from_pylist([file.result() for file in started], schema)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
@@ -227,11 +231,9 @@ def _read_partition(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             return file.read()
 
     with ThreadPoolExecutor(_OPEN_REQUESTS) as pool:
-        # Requests to a remote store overlap; for a mounted disk, threads would only be in the way.
-        fetch = map if filesystem.type_name == "local" else pool.map
         for batch in batches:
             groups = batched(batch["path"].to_pylist(), _OPEN_REQUESTS)
-            fetched = (content for paths in groups for content in fetch(read, paths))
+            fetched = (content for paths in groups for content in pool.map(read, paths))
             contents, size = [], 0
             for n_read, content in enumerate(fetched, start=1):
                 contents.append(content)
