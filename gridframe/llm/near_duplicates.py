@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridframe.llm.minhash import MinHash, ShingleSets
 from gridframe.llm.texts import Columns, Texts, text_key, with_measures
-from gridframe.operators.components import lowest_reachable
+from gridframe.operators.components import cross_tiles, lowest_reachable
 from gridframe.operators.groups import thinned, with_salted_totals
 from gridframe.runtime import as_table
 from gridframe.sources.scratch import Scratch
@@ -134,36 +134,11 @@ def _links(scratch: Scratch, members: DataFrame, minhash: MinHash, block_bytes:
     loose = within.where("n_blocks > 1 AND NOT reaches_pivot").select("neighbourhood", "key")
     if loose.isEmpty():
         return links
-    across = _compared(_cross_tiles(members, loose, block_bytes), minhash, across=True)
-    return links.union(across.select("doc_id", "linked_to"))
-
-
-def _cross_tiles(members: DataFrame, loose: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles that set every block of the `loose` documents against every block of all."""
     affected = thinned(members, loose.select("neighbourhood").distinct())
     flagged = affected.join(loose.withColumn("is_loose", F.lit(True)), loose.columns, "left")
-    sized = with_salted_totals(
-        flagged,
-        ["neighbourhood"],
-        "key",
-        having="n_loose_blocks > 0",
-        n_blocks=f"ceil(sum(size) / {block_bytes})",
-        n_loose_blocks=f"ceil(sum(if(is_loose, size, 0)) / {block_bytes})",
-    )
-    as_probes = sized.where("is_loose").selectExpr(
-        "*",
-        "true AS is_probe",
-        "pmod(xxhash64(key), n_loose_blocks) AS loose_block",
-        "explode(sequence(0, n_blocks - 1)) AS block",
-    )
-    as_partners = sized.selectExpr(
-        "*",
-        "false AS is_probe",
-        "explode(sequence(0, n_loose_blocks - 1)) AS loose_block",
-        "pmod(xxhash64(key), n_blocks) AS block",
-    )
-    tiles = as_probes.unionByName(as_partners)
-    return tiles.selectExpr("*", "loose_block * n_blocks + block AS tile", "false AS is_pivot")
+    tiles = cross_tiles(flagged, "neighbourhood", "key", block_bytes)
+    across = _compared(tiles.withColumn("is_pivot", F.lit(False)), minhash, across=True)
+    return links.union(across.select("doc_id", "linked_to"))
 
 
 def _compared(tiles: DataFrame, minhash: MinHash, across: bool = False) -> DataFrame:
