@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gridframe.functions.sql import listed, named
 from gridframe.llm.texts import text_key, with_keyed_results
-from gridframe.operators.groups import MAX_BROADCAST_ROWS
+from gridframe.operators.groups import MAX_BROADCAST_ROWS, HotKeys
 from gridframe.runtime import as_table
 from gridframe.sources.scratch import Scratch
 
@@ -33,6 +33,7 @@ from gridframe.sources.scratch import Scratch
 _MAX_WINDOW = 63
 _VOTES_PER_METHOD = 21
 _STEPS_PER_ITEM = 5
+_MAX_STEP = 16
 
 
 @dataclass(frozen=True)
@@ -98,8 +99,11 @@ def with_contamination(
     with Scratch(docs.sparkSession) as scratch:
         items = scratch.table(_classed(items))
         finds = _finds(scratch, docs.select(text_key().alias("key"), _words()), items, search)
+        # A passage that many documents share is verified once, and its verdict salted back.
+        copies = _verified(finds.drop("key").distinct(), items, search)
         verdicts = as_table(
-            _verified(finds, items, search)
+            HotKeys.of(finds, ["find"])
+            .join(finds.select("key", "find"), copies, spread_by="key")
             .groupBy("key")
             .agg(
                 F.lit(True).alias("contaminated"),
@@ -174,11 +178,12 @@ def _with_voters(windows: DataFrame) -> DataFrame:
 def _classed(items: DataFrame) -> DataFrame:
     """Distinct items with the `width` and `step` of their size class: width + step <= words + 1."""
     worded = items.select("item_id", _words()).where("size(words) > 0").distinct()
+    # A class is a length rounded down to its three highest binary digits.
     unit = "shiftleft(1, greatest(length(bin(size(words))) - 3, 0))"
     sized = worded.selectExpr(
         "*", "xxhash64(item_id, words) AS item", f"int(size(words) div {unit} * {unit}) AS size"
     )
-    step = f"greatest(int(least(size, {_MAX_WINDOW + 17}) div {_STEPS_PER_ITEM}), 1)"
+    step = f"least(greatest(int(size div {_STEPS_PER_ITEM}), 1), {_MAX_STEP})"
     width = f"least(size - {step} + 1, {_MAX_WINDOW})"
     return sized.selectExpr("item", "item_id", "words", f"{width} AS width", f"{step} AS step")
 
@@ -216,10 +221,10 @@ def _finds(scratch: Scratch, docs: DataFrame, items: DataFrame, search: SimHashS
     found = (
         probes.join(F.broadcast(part), "slot")
         .where(f"bit_count(fingerprint ^ item_fingerprint) <= {search.radius}")
-        .selectExpr("key", "item", passage)
+        .selectExpr("key", "item", passage, "xxhash64(item, passage) AS find")
         for part in parts
     )
-    return reduce(DataFrame.union, map(scratch.table, found)).distinct()
+    return reduce(DataFrame.union, map(scratch.table, found))
 
 
 def _shingles(words: str, n_words: int) -> str:
@@ -230,7 +235,7 @@ def _shingles(words: str, n_words: int) -> str:
 
 
 def _verified(finds: DataFrame, items: DataFrame, search: SimHashSearch) -> DataFrame:
-    """`key`, `item_id` and `similarity` of the finds that are similar enough."""
+    """`find`, `item_id` and `similarity` of the finds that are similar enough."""
     expected = items.selectExpr(
         "item", "item_id", f"{_shingles('words', search.shingle_words)} AS expected"
     )
@@ -240,9 +245,8 @@ def _verified(finds: DataFrame, items: DataFrame, search: SimHashSearch) -> Data
         .join(expected, "item")
         .selectExpr("*", "array_intersect(seen, expected) AS shared")
         .selectExpr(
-            "key",
+            "find",
             "item_id",
-            "xxhash64(item, passage) AS find",
             "size(shared) AS n_shared",
             "posexplode(array_union(shared, concat(seen, expected))) AS (place, shingle)",
         )
@@ -252,7 +256,7 @@ def _verified(finds: DataFrame, items: DataFrame, search: SimHashSearch) -> Data
     similarity = F.expr(f"sum(if(place < n_shared, {weight}, 0)) / sum({weight})")
     return (
         compared.join(spread, "shingle", "left")
-        .groupBy("key", "item_id", "find")
+        .groupBy("find", "item_id")
         .agg(similarity.alias("similarity"))
         .where(F.col("similarity") >= search.min_similarity)
     )
