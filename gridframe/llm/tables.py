@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridframe.runtime import table_bytes
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -9,7 +11,15 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# Spark gives a task about this much of a table at least, which for text is seconds of work.
+_LEAST_SPLIT_BYTES = 4 * 2**20
+_WORTHWHILE_BYTES = 2**19
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a text table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir}/{name}.parquet")
+    """Read a text table with its declared schema. One too small to reach all cores is dealt out."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir}/{name}.parquet")
+    n_bytes, n_cores = table_bytes(rows), spark.sparkContext.defaultParallelism
+    if 2 * _WORTHWHILE_BYTES <= n_bytes < n_cores * _LEAST_SPLIT_BYTES:
+        return rows.repartition(min(n_cores, n_bytes // _WORTHWHILE_BYTES))
+    return rows
