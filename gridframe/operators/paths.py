@@ -96,15 +96,23 @@ def check_steps(waypoints: DataFrame) -> DataFrame:
     )
 
 
-def path_statuses(waypoints: DataFrame, **totals: str) -> DataFrame:
-    """Each path's first failure or 'OK', its number of waypoints, and any further `totals`."""
-    return (
+def path_statuses(
+    waypoints: DataFrame, register: DataFrame | None = None, **totals: str
+) -> DataFrame:
+    """Each path's first failure or 'OK', its number of waypoints, and any further `totals`.
+
+    Paths that are in `register` but have no waypoints are 'EMPTY'.
+    """
+    statuses = (
         HotKeys.of(waypoints, PATH_KEY)
         .per_group(waypoints, _legs)
         .groupBy(PATH_KEY)
         .agg(*named(**_PATH_FACTS, n_waypoints="count(*)", **totals))
         .selectExpr(*PATH_KEY, f"{_PATH_STATUS} AS status", "n_waypoints", *totals)
     )
+    if register is None:
+        return statuses
+    return _with_registered(statuses, register).fillna({"status": "EMPTY", "n_waypoints": 0})
 
 
 def judged_waypoints(waypoints: DataFrame) -> DataFrame:
