@@ -11,7 +11,7 @@ import math
 import os
 from array import array
 from collections.abc import Callable, Iterator
-from functools import cache, cached_property, lru_cache
+from functools import cache, cached_property, partial
 from itertools import groupby, pairwise
 from pathlib import Path
 
@@ -31,8 +31,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # How a model file writes a space.
 _SPACE = "▁"
-_BLOCK_BYTES = 2**21
-_CACHED_RESULTS = 2**18
+_BLOCK_BYTES = 2**22
+_REMEMBERED_RESULTS = 750_000
 
 
 class PieceModel:
@@ -87,6 +87,17 @@ class PieceModel:
         return _Codec(self._serialized)
 
 
+class _Memo(dict):
+    """A function's results by their argument. Finding one costs less than calling a cache."""
+
+    def __init__(self, function: Callable):
+        self._function = function
+
+    def __missing__(self, argument: object) -> object:
+        result = self[argument] = self._function(argument)
+        return result
+
+
 class _Codec:
     """Encodes and decodes blocks of texts."""
 
@@ -109,7 +120,7 @@ class _Codec:
         self._surfaces = pa.array(surfaces, pa.binary())
         self._alphabet = {piece for piece in scores if len(piece) == 1}
         self._lattice = _Lattice(scores, is_bpe=spec.model_type == spec.BPE)
-        self._chunk_ids = lru_cache(_CACHED_RESULTS)(self._encode_chunk)
+        self._chunk_ids = _Memo(self._encode_chunk)
         self._is_inside_piece = np.zeros(2**16, bool)
         pairs = {pair for piece in scores for pair in pairwise(piece.encode())}
         self._is_inside_piece[[256 * first + second for first, second in pairs]] = True
@@ -125,7 +136,11 @@ class _Codec:
         cuts = np.flatnonzero(is_cut)
 
         chunks = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-        distinct = pa.array(map(self._chunk_ids, chunks.dictionary.to_pylist()), pa.binary())
+        if len(self._chunk_ids) + self._lattice.n_remembered() > _REMEMBERED_RESULTS:
+            self._chunk_ids.clear()
+            self._lattice.forget()
+        known = map(self._chunk_ids.__getitem__, chunks.dictionary.to_numpy(zero_copy_only=False))
+        distinct = pa.array(list(known), pa.binary())
         packed = Texts.of(distinct.take(chunks.indices))
         ids = packed.data.view(np.int32)
         offsets = packed.offsets[np.searchsorted(cuts, texts.offsets)] // ids.itemsize
@@ -139,38 +154,44 @@ class _Codec:
         known = np.where((flat >= 0) & (flat < len(self._surfaces)), flat, self._unknown)
         offsets = offsets_of(ids.value_lengths().to_numpy())
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(known)), b"")
-        return [raw.removeprefix(self._prefix).decode(errors="replace") for raw in joined.to_pylist()]
+        texts = (raw.removeprefix(self._prefix) for raw in joined.to_pylist())
+        return [text.decode(errors="replace") for text in texts]
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
         """The ids of a chunk, as packed 32-bit integers."""
-        ids = array("i")
         text = chunk.decode()
-        is_plain = self._alphabet.issuperset(text)
-        for is_known, run in [(True, [text])] if is_plain else groupby(text, self._ids.__contains__):
-            if is_known:
-                ids.extend(map(self._ids.get, self._lattice.best_path("".join(run))))
-            else:
-                ids.extend(self._byte_ids.get(byte, self._unknown) for byte in "".join(run).encode())
-        return ids.tobytes()
+        if self._alphabet.issuperset(text):
+            return array("i", map(self._ids.get, self._lattice.best_path(text))).tobytes()
+        if self._alphabet.isdisjoint(text):
+            return array("i", (self._byte_ids.get(byte, self._unknown) for byte in chunk)).tobytes()
+        runs = groupby(text, self._alphabet.__contains__)
+        return b"".join(self._encode_chunk("".join(run).encode()) for _, run in runs)
 
 
 class _Lattice:
     """The search for the best way through a text whose characters are all pieces."""
 
     def __init__(self, scores: dict[str, float], is_bpe: bool):
-        self._may_follow = _bpe_neighbours(scores) if is_bpe else lambda left, right: True
+        may_follow = _bpe_neighbours(scores) if is_bpe else lambda left, right: True
+        self._memos = [_Memo(partial(may_follow, right=piece)) for piece in scores]
         self._automaton = ahocorasick.Automaton()
-        for piece, score in scores.items():
-            self._automaton.add_word(piece, (piece, len(piece), 0.0 if is_bpe else score))
+        for (piece, score), follows in zip(scores.items(), self._memos, strict=True):
+            self._automaton.add_word(piece, (piece, len(piece), 0.0 if is_bpe else score, follows))
         self._automaton.make_automaton()
 
+    def n_remembered(self) -> int:
+        return sum(map(len, self._memos))
+
+    def forget(self) -> None:
+        for memo in self._memos:
+            memo.clear()
+
     def best_path(self, text: str) -> list[str]:
         # Entry i is about the text up to character i, and entry -1 about the empty start.
         best, last = [-math.inf] * len(text) + [0.0], [""] * (len(text) + 1)
-        may_follow = self._may_follow
-        for end, (piece, length, score) in self._automaton.iter(text):
+        for end, (piece, length, score, follows) in self._automaton.iter(text):
             reached = best[end - length] + score
-            if reached > best[end] and may_follow(last[end - length], piece):
+            if reached > best[end] and follows[last[end - length]]:
                 best[end], last[end] = reached, piece
         path, end = [], len(text) - 1
         while end >= 0:
@@ -194,7 +215,6 @@ def _bpe_neighbours(scores: dict[str, float]) -> Callable[[str, str], bool]:
             at = merges.index(states[-1][2])
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
-    @lru_cache(_CACHED_RESULTS)
     def may_follow(left: str, right: str) -> bool:
         lefts, rights = iter(history(left)), iter(history(right))
         (_, before, left_score), (after, _, right_score) = next(lefts), next(rights)
