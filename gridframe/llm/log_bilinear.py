@@ -8,6 +8,7 @@ scoring normalises exactly.
 
 import math
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
@@ -20,7 +21,9 @@ _NOISE_SAMPLES = 16
 # So many tokens share one draw of noise, which makes their noise scores one matrix product.
 _TOKENS_PER_DRAW = 32
 _UPDATES_PER_SHARD = 200
-_CONTEXTS_PER_PRODUCT = 256
+_TOKENS_PER_PRODUCT = 2048
+_CONTEXTS_PER_PRODUCT = 128
+_REMEMBERED_CONTEXTS = 2**20
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,7 @@ class LogBilinear:
         network = replace(self, parameters=self.parameters.copy())
         squares = np.full_like(self.parameters, 1e-6)
         for batch, noise in zip(order, noises, strict=True):
-            gradient = network.gradient(contexts[batch], classes[batch], noise)
+            gradient = network.gradient(contexts.take(batch, axis=0), classes.take(batch), noise)
             squares += gradient**2
             network.parameters[:] += rate * gradient / np.sqrt(squares)
         return network
@@ -74,7 +77,7 @@ class LogBilinear:
         true_vectors, noise_vectors = vectors.take(targets, axis=0), vectors.take(noise, axis=0)
         # The frequencies in the scores cancel against those of the noise.
         odds = biases - np.float32(math.log(noise.shape[1]))
-        true_odds = np.einsum("dtw,dtw->dt", predictions, true_vectors) + odds[targets]
+        true_odds = np.einsum("dtw,dtw->dt", predictions, true_vectors) + odds.take(targets)
         noise_odds = predictions @ noise_vectors.transpose(0, 2, 1) + odds[noise][:, None]
         pull, push = _sigmoid(-true_odds)[..., None], -_sigmoid(noise_odds)
 
@@ -91,24 +94,51 @@ class LogBilinear:
 
     def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The natural log of each class's probability after its context, among all classes."""
-        vectors, places, biases = self._parts(self.parameters)
-        priors = biases + np.log(self.frequencies).astype(np.float32)
+        vectors, *_ = self._parts(self.parameters)
+        scores = self._priors.take(classes)
+        for start in range(0, len(classes), _TOKENS_PER_PRODUCT):
+            some = slice(start, start + _TOKENS_PER_PRODUCT)
+            own_vectors = vectors.take(classes[some], axis=0)
+            scores[some] += np.einsum("tw,tw->t", self._predictions(contexts[some]), own_vectors)
+        return scores - self._log_normalisers(contexts)
+
+    def _log_normalisers(self, contexts: np.ndarray) -> np.ndarray:
+        """Of the summed exponentials of all scores. They are remembered, since contexts recur."""
+        vectors, *_ = self._parts(self.parameters)
+        known_codes, known_values = self._remembered
         codes = np.ravel_multi_index(tuple(contexts.T), (len(vectors),) * self.context)
-        codes, order = sort_with_order(codes)
-        opens = changes(codes)
-        row_of, firsts = np.cumsum(opens) - 1, np.append(np.flatnonzero(opens), len(codes))
-        result = np.empty(len(classes))
-        for row in range(0, len(firsts) - 1, _CONTEXTS_PER_PRODUCT):
-            bounds = firsts[row : row + _CONTEXTS_PER_PRODUCT + 1]
-            inputs = vectors[contexts[order[bounds[:-1]]]].reshape(len(bounds) - 1, -1)
-            scores = inputs @ places @ vectors.T
-            scores += priors
-            scores -= scores.max(axis=1, keepdims=True)
-            tokens, rows = order[bounds[0] : bounds[-1]], row_of[bounds[0] : bounds[-1]] - row
-            own = scores[rows, classes[tokens]]
-            result[tokens] = own - np.log(np.exp(scores, out=scores).sum(axis=1))[rows]
+        slots = codes % len(known_codes)
+        result, unknown = known_values.take(slots), np.flatnonzero(known_codes.take(slots) != codes)
+        sorted_codes, order = sort_with_order(codes[unknown])
+        unknown, opens = unknown[order], changes(sorted_codes)
+        new = unknown[opens]
+        for some in np.split(new, range(_CONTEXTS_PER_PRODUCT, len(new), _CONTEXTS_PER_PRODUCT)):
+            scores = self._predictions(contexts[some]) @ vectors.T
+            scores += self._priors
+            highest = scores.max(axis=1)
+            scores -= highest[:, None]
+            result[some] = highest + np.log(np.exp(scores, out=scores).sum(axis=1))
+        known_codes[slots[new]], known_values[slots[new]] = codes[new], result[new]
+        result[unknown] = result[new][np.cumsum(opens) - 1]
         return result
 
+    def _predictions(self, contexts: np.ndarray) -> np.ndarray:
+        return sum(table.take(before, axis=0) for table, before in zip(self._by_place, contexts.T))
+
+    @cached_property
+    def _by_place(self) -> list[np.ndarray]:
+        """What each class adds to a prediction from each place of the context."""
+        vectors, places, _ = self._parts(self.parameters)
+        return [vectors @ matrix for matrix in np.split(places, self.context)]
+
+    @cached_property
+    def _priors(self) -> np.ndarray:
+        return self._parts(self.parameters)[-1] + np.log(self.frequencies).astype(np.float32)
+
+    @cached_property
+    def _remembered(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.full(_REMEMBERED_CONTEXTS, -1), np.zeros(_REMEMBERED_CONTEXTS)
+
     def _parts(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Views of a parameter vector: class vectors, stacked place matrices, and class biases."""
         n_classes = len(self.frequencies)
