@@ -186,7 +186,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _lexicon(vocabulary: DataFrame, training: Training) -> _Lexicon:
-    ranked = vocabulary.orderBy(F.length("word") > 0, F.desc("n"), "word")
+    """Find the count of the last word to be listed first, so that only such words are ranked."""
+    levels = vocabulary.groupBy("n").count().orderBy(F.desc("n")).limit(training.n_listed + 1)
+    counts, n_words = (column.to_numpy() for column in levels.toArrow().columns)
+    least = counts[np.cumsum(n_words) > training.n_listed].max(initial=0)
+    frequent = vocabulary.where(f"n >= {least} OR length(word) = 0")
+    ranked = frequent.orderBy(F.length("word") > 0, F.desc("n"), "word")
     top = ranked.limit(training.n_listed + 1).select("word", "n").toArrow()
     if not len(top):
         top = pa.table({"word": [b""], "n": [0]})
@@ -203,8 +208,8 @@ def _trained(
 
     n_steps = training.n_averagings
     n_shards = max(_MIN_SHARDS, math.ceil(n_tokens / n_steps / training.shard_tokens))
-    order = F.xxhash64(text_key())
-    dealt = docs.select(order.alias("order"), F.pmod(order, n_steps * n_shards).alias("shard"), "text")
+    shuffled = docs.select(F.xxhash64(text_key()).alias("order"), "text")
+    dealt = shuffled.withColumn("shard", F.pmod("order", n_steps * n_shards))
     with Scratch(docs.sparkSession) as scratch:
         encoded = with_measures(dealt, encode, "classes binary", _BLOCK_BYTES).drop("text")
         encoded = scratch.table(encoded)
