@@ -5,7 +5,6 @@ batch methods therefore read the data once, not once per update, and follow the
 """
 
 from collections.abc import Callable, Iterable
-from functools import partial
 from math import ceil, exp
 
 import numpy as np
@@ -126,7 +125,7 @@ def minibatch_descent(
     while not space.is_near_optimum(position):
         shift = random.integers(moments.n)
         turned = rows.withColumn("place", F.expr(f"(place + {shift}) % {moments.n}"))
-        compose = partial(_compose_updates, space, batch_size, pace / moments.n)
+        compose = _composer(space, batch_size, pace / moments.n)
         stretches = turned.groupBy(F.expr(f"place div {stretch_rows}"))
         maps = stretches.applyInArrow(compose, "first bigint, map array<double>")
         moved = np.append(position, 1)
@@ -177,17 +176,19 @@ class _Decorrelated:
         return np.append(position[0], self.axes @ position[1:] * self._deviations)
 
 
-def _compose_updates(
-    space: _Decorrelated, batch_size: int, rate: float, rows: pa.Table
-) -> pa.Table:
-    """The matrix that makes a stretch's updates, in order, on a position with a 1 appended."""
-    places, *features, response = rows.sort_by("place").columns
-    decorrelated = (np.column_stack(features) - space.centre) @ space.axes
-    design = np.column_stack([np.ones(len(rows)), decorrelated, -response.to_numpy().astype(float)])
-    composed = np.eye(design.shape[1])
-    for batch in np.split(design, range(batch_size, len(rows), batch_size)):
-        composed[:-1] -= rate * batch[:, :-1].T @ (batch @ composed)
-    return pa.table({"first": places[:1], "map": [composed.ravel()]})
+def _composer(space: _Decorrelated, batch_size: int, rate: float) -> Callable[[pa.Table], pa.Table]:
+    """Gives the matrix that makes a stretch's updates, in order, on a position followed by a 1."""
+
+    def compose(rows: pa.Table) -> pa.Table:
+        places, *features, response = rows.sort_by("place").columns
+        decorrelated = (np.column_stack(features) - space.centre) @ space.axes
+        design = np.column_stack([np.ones(len(rows)), decorrelated, -np.array(response, float)])
+        composed = np.eye(design.shape[1])
+        for batch in np.split(design, range(batch_size, len(rows), batch_size)):
+            composed[:-1] -= rate * batch[:, :-1].T @ (batch @ composed)
+        return pa.table({"first": places[:1], "map": [composed.ravel()]})
+
+    return compose
 
 
 def _result_schema(features: Iterable[str]) -> str:
