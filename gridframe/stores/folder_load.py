@@ -6,6 +6,7 @@ from gridframe.functions.sql import named
 from gridframe.functions.squares import CHECKSUM
 from gridframe.operators import files
 from gridframe.runtime import materialize, output_folder
+from gridframe.sources.filesystem import resolve
 from gridframe.sources.folders import read_folder
 from gridframe.sources.tables import write_and_read, write_tables
 
@@ -16,8 +17,11 @@ def load_folder(spark: SparkSession, source_dir: str, output_dir: str | None = N
     Every file counts, at any depth, hidden and empty ones too, and the folder is only read. The
     tables `squares` and `quarantine` replace any earlier ones. Returns each file's path as
     `file_name`, its size and status and, if it loaded, its maze's size and the checksum of its
-    stored squares.
+    stored squares. A folder that does not exist is an error, and replaces nothing.
     """
+    filesystem, source = resolve(spark, source_dir)
+    if not filesystem.exists(source):
+        raise FileNotFoundError(source_dir)
     folder = output_folder(spark, output_dir)
     found = read_folder(spark, source_dir, hidden=True).selectExpr("path AS file_name", "content")
     decoded = materialize(files.decode(found))

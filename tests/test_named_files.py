@@ -37,6 +37,8 @@ def test_a_folder_tree_is_loaded_whole_and_left_as_it_is(spark, tmp_path):
 
     cli.main(["load", str(source), "--output", str(output)])
     report = load_folder(spark, str(source), str(output))
+    with pytest.raises(FileNotFoundError):
+        load_folder(spark, str(tmp_path / "misspelt"), str(output))
 
     rejected = [(".hidden/_x.gz", 24, "MISSING_CELL"), ("0.maze", 0, "BAD_MAGIC")]
     checksum = sum(pos * code for pos, code in enumerate(SMALL.file()[13:], start=1))
