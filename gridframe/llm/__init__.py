@@ -1,7 +1,11 @@
 """Operators that prepare text and web pages for training language models.
 
 The operators take DataFrames; `jobs` applies each of them to a folder of tables. Documents have
-the columns `doc_id` and `text`. An operator that annotates rows returns all of them with all their
-columns, and its own columns replace any of the same name. Nothing else in the library depends on
-this package.
+the columns `doc_id` and `text`. Nothing else in the library depends on this package.
+
+Unless its docstring says otherwise, every operator treats odd input alike:
+
+- it returns all rows, a repeated row as often as it came, and for an empty table an empty result;
+- it keeps the other columns, and its own replace any of the same name;
+- it reads a text whole, however long, and takes a null text as empty.
 """

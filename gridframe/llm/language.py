@@ -70,7 +70,8 @@ class LanguageCodes:
         A text is ambiguous if its language leads the next by less than `min_lead` in distance, as
         with an even mix or an unknown script. A null text, or one without a letter, is `und` with
         score 0. All others are accepted. Ties go to the first language in the alphabet. A model
-        that saw no labelled text calls everything `und`, and finds nothing ambiguous.
+        that saw no labelled text calls everything `und`, and finds nothing ambiguous. Repeated
+        rows each get their result, and columns of the same names are replaced.
         """
 
         def identify(texts: Texts) -> Columns:

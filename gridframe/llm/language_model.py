@@ -83,7 +83,10 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, training: Training = Training()) -> "LanguageModel":
-        """Learn from every whole `text`; a null one is empty. Partitioning does not matter."""
+        """Learn from every whole `text`; a null one is empty. Partitioning does not matter.
+
+        A repeated row is learned from as often as it occurs. Without rows, all words are unseen.
+        """
         if training.n_own_classes > min(training.n_listed, 2**16 - _ENDING_CLASSES - 1):
             raise ValueError("n_own_classes must be at most n_listed, and all classes fit 16 bits")
         partial = map_blocks(docs.select("text"), _count, "word binary, ending int, n bigint")
@@ -107,7 +110,8 @@ class LanguageModel:
 
         Adds `n_tokens`, `n_known` (those seen in training), `score` (the log10 of the text's
         probability) and `base_score` (the same under word frequencies alone, with 0.5 added to
-        each count and one more word for all unseen ones).
+        each count and one more word for all unseen ones). Repeated rows each get their result, and
+        columns of the same names are replaced.
         """
         lexicon, masses, network = self.lexicon, self.class_masses, self.network
 

@@ -82,7 +82,8 @@ def judge_quality(docs: DataFrame, model: LikelihoodRatio, min_score: float = -0
     - `kept`: not `base_failed`, and a score of `min_score` or more. The default drops texts whose
       n-grams are on average a third rarer in trusted text than in the corpus.
 
-    A null text counts as empty: all is 0, and it is not kept.
+    A null text counts as empty: all is 0, and it is not kept. Repeated rows each get their result,
+    and columns of the same names are replaced.
     """
     schema = (
         "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "

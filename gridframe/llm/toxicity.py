@@ -66,7 +66,8 @@ class ToxicityModel:
     def predict(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """Add to every row the `score` of its whole `text`, and `predicted`: 1 from `threshold` on.
 
-        A null text counts as empty, and scores as any text does that gives no evidence.
+        A null text counts as empty, and scores as any text does that gives no evidence. Repeated
+        rows each get their result, and columns of the same names are replaced.
         """
 
         def score(texts: Texts) -> Columns:

@@ -111,7 +111,8 @@ def judge_urls(
 
     Site rules go before patterns, then longer rules before shorter, then block before allow. If
     no rule fits, `rule` is null and the verdict is `default`. A task is sent the rules in indexes
-    of at most `rules_per_index`; the pages are not shuffled.
+    of at most `rules_per_index`; the pages are not shuffled. Repeated rows each get their result,
+    and columns of the same names are replaced.
     """
     host, path, rest = (
         F.coalesce(F.regexp_extract("url", r"(?s)://([^/?#]*)([^?#]*)(.*)", part), F.lit(""))
