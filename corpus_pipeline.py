@@ -1,8 +1,9 @@
 """From raw documents to token ids: five stages, each stored as Parquet before the next reads it.
 
 Every stage takes a session, the documents that the stage before kept, and the folder of tables.
-All but the last return the columns of `documents`, and leave out any others. What the stages do
-with null, empty and repeated rows is said by the operators that they call.
+All but the last return the columns of `documents`, and leave out any others. Only the first
+stage drops a document for a null or empty text, and only the second merges repeated rows. Nulls in
+other columns are passed on, texts are read whole, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
