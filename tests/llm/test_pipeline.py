@@ -57,5 +57,17 @@ def test_each_stage_drops_its_own_cases(spark, tables):
     assert texts == [text for text, _ in CLEAN] + STARTS
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, stage):
+    long = {"doc_id": 3, "text": " ".join(f"word{n}" for n in range(50_000))}
+    rows = [{"text": "no id"}, {"doc_id": 1}, {"doc_id": 2, "text": ""}, long, long]
+    tables = write_text_tables(tmp_path, documents=rows, benchmark=[{}])
+
+    kept = stage(spark, read_table(spark, tables, "documents"), tables)
+
+    expected = {"language_id": [None, 3, 3], "near_duplicates": [None, 1, 2, 3]}
+    assert [row[0] for row in rows_of(kept, "doc_id")] == expected.get(name, [None, 1, 2, 3, 3])
+
+
 def test_no_documents_give_no_rows(spark, empty_text_tables):
     assert corpus_pipeline.run(spark, empty_text_tables).select("doc_id", "ids").count() == 0
