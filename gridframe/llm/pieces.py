@@ -9,6 +9,7 @@ it allows no other step. Either way, the ids are those that SentencePiece itself
 
 import math
 import os
+import weakref
 from array import array
 from collections.abc import Callable, Iterator
 from functools import cache, cached_property, partial
@@ -31,7 +32,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # How a model file writes a space.
 _SPACE = "▁"
-_BLOCK_BYTES = 2**22
+_BLOCK_BYTES = 2**21
 _REMEMBERED_RESULTS = 750_000
 
 
@@ -120,7 +121,8 @@ class _Codec:
         self._surfaces = pa.array(surfaces, pa.binary())
         self._alphabet = {piece for piece in scores if len(piece) == 1}
         self._lattice = _Lattice(scores, is_bpe=spec.model_type == spec.BPE)
-        self._chunk_ids = _Memo(self._encode_chunk)
+        # Without a cycle of references, the memo is freed as soon as its task ends.
+        self._chunk_ids = _Memo(partial(_Codec._encode_chunk, weakref.proxy(self)))
         self._is_inside_piece = np.zeros(2**16, bool)
         pairs = {pair for piece in scores for pair in pairwise(piece.encode())}
         self._is_inside_piece[[256 * first + second for first, second in pairs]] = True

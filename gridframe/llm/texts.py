@@ -135,6 +135,8 @@ def text_blocks(
     for batch in batches:
         for block in blocks_of(Texts.of(batch["text"]).sizes, block_bytes):
             yield batch[block], Texts.of(batch["text"][block])
+        # Workers outlive their tasks, and would otherwise each keep the most they ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def with_measures(
