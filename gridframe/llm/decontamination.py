@@ -112,9 +112,7 @@ def with_contamination(
             )
         )
     clean = {"contaminated": F.lit(False), "item_ids": F.array(), "similarity": F.lit(0.0)}
-    n_values = verdicts.agg(F.sum(F.size("item_ids") + 1)).first()[0] or 0
-    found = F.broadcast(verdicts) if n_values <= MAX_BROADCAST_ROWS else verdicts
-    marked = with_keyed_results(docs, found)
+    marked = with_keyed_results(docs, verdicts, array="item_ids")
     return marked.withColumns({name: F.coalesce(name, value) for name, value in clean.items()})
 
 

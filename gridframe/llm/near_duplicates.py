@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridframe.llm.minhash import MinHash, ShingleSets
 from gridframe.llm.texts import Columns, Texts, text_key, with_measures
 from gridframe.operators.components import cross_tiles, lowest_reachable
-from gridframe.operators.groups import thinned, with_salted_totals
+from gridframe.operators.groups import broadcast_if_few, thinned, with_salted_totals
 from gridframe.runtime import as_table
 from gridframe.sources.scratch import Scratch
 
@@ -64,10 +64,14 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The first document of each group, once, with all its columns; and any without `doc_id`."""
-    dropped = near_duplicate_groups(docs, minhash).where("NOT kept").select("doc_id")
-    kept = docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti")
-    once = kept.dropDuplicates(["doc_id"])
-    return docs.where("doc_id IS NULL").unionByName(once)
+    groups = near_duplicate_groups(docs, minhash).where("doc_id IS NOT NULL")
+    ids = groups.groupBy("doc_id", "kept").count()
+    surplus = as_table(ids.where("NOT kept OR count > 1"))
+    single = docs.join(broadcast_if_few(surplus), "doc_id", "left_anti").select(docs["*"])
+    if surplus.where("kept").isEmpty():
+        return single
+    repeated = docs.join(broadcast_if_few(surplus.where("kept")), "doc_id", "left_semi")
+    return single.unionByName(repeated.dropDuplicates(["doc_id"]))
 
 
 def _signed(texts: DataFrame, minhash: MinHash) -> DataFrame:

@@ -56,7 +56,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, shard_bytes: int = 2*
     A null text counts as empty. Rows that agree in `doc_id` (null or not) and `text` are one
     document and do not repeat each other; each gets its result.
     """
-    marked = with_keyed_results(docs, repeated_spans(docs, min_length, shard_bytes))
+    marked = with_keyed_results(docs, repeated_spans(docs, min_length, shard_bytes), "removed")
     whole = marked.withColumns(
         {
             "removed": F.coalesce("removed", F.array()),

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridframe.llm.arrays import GOLDEN, changes, mix, offsets_of, ranges, runs_of
+from gridframe.operators.groups import MAX_BROADCAST_ROWS
 
 # Small enough for the arrays made from one block to stay in the processor's caches.
 BLOCK_BYTES = 2**18
@@ -185,9 +186,14 @@ def text_key() -> Column:
     return F.coalesce(known, digest)
 
 
-def with_keyed_results(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Add the row of `results` whose `key` is a document's `text_key`, or else nulls."""
+def with_keyed_results(docs: DataFrame, results: DataFrame, array: str) -> DataFrame:
+    """Add the row of `results` whose `key` is a document's `text_key`, or else nulls.
+
+    If the rows, and the elements of their one `array`, are few, the texts are spared a shuffle.
+    """
     names = [name for name in results.columns if name != "key"]
     keyed = docs.drop(*names).withColumn("_text_key", text_key())
     found = results.withColumnRenamed("key", "_text_key")
+    if (results.agg(F.sum(F.size(array) + 1)).first()[0] or 0) <= MAX_BROADCAST_ROWS:
+        found = F.broadcast(found)
     return keyed.join(found, "_text_key", "left").drop("_text_key")
