@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gridframe.functions.sql import listed, named
 from gridframe.llm.texts import text_key, with_keyed_results
-from gridframe.operators.groups import MAX_BROADCAST_ROWS, HotKeys
+from gridframe.operators.groups import MAX_BROADCAST_ROWS, with_salted_totals
 from gridframe.runtime import as_table
 from gridframe.sources.scratch import Scratch
 
@@ -101,14 +101,16 @@ def with_contamination(
         finds = _finds(scratch, docs.select(text_key().alias("key"), _words()), items, search)
         # A passage that many documents share is verified once, and its verdict salted back.
         copies = _verified(finds.drop("key").distinct(), items, search)
+        sightings = finds.select("key", "find").unionByName(copies, allowMissingColumns=True)
+        verdict = {"copied": "max(item_id)", "closeness": "max(similarity)"}
         verdicts = as_table(
-            HotKeys.of(finds, ["find"])
-            .join(finds.select("key", "find"), copies, spread_by="key")
+            with_salted_totals(sightings, ["find"], "key", having="closeness > 0", **verdict)
+            .where("key IS NOT NULL")
             .groupBy("key")
             .agg(
                 F.lit(True).alias("contaminated"),
-                F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-                F.max("similarity").alias("similarity"),
+                F.sort_array(F.collect_set("copied")).alias("item_ids"),
+                F.max("closeness").alias("similarity"),
             )
         )
     clean = {"contaminated": F.lit(False), "item_ids": F.array(), "similarity": F.lit(0.0)}
