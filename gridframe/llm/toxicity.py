@@ -3,7 +3,8 @@
 The ratios (Wang and Manning, 2012) are counted over all labelled texts. A few toxic words are all
 that may set a long text apart, so two things keep its thousands of other n-grams from drowning
 them: a ratio fades unless its counts are significant, and a text that is being fitted sees the
-ratios as they would be without it, as new texts will.
+ratios as they would be without it, as new texts will. A feature grows with the logarithm of its
+n-gram's count, which tells a habit of the text from a chance meeting of letters.
 """
 
 from dataclasses import dataclass
@@ -53,15 +54,14 @@ class ToxicityModel:
         )
 
         sample = _sample(labelled, max_fit_rows, max_fit_bytes)
-        buckets = [_NGRAMS.counts(text)[0] for text, _ in sample]
+        features = [_features(text, without_own[label]) for text, label in sample]
         labels = [label for _, label in sample]
-        values = [_scaled(without_own[label][at]) for at, label in zip(buckets, labels)]
-        return cls(_ratios(toxic, clean, share), *_logistic_fit(buckets, values, labels))
+        return cls(_ratios(toxic, clean, share), *_logistic_fit(features, labels))
 
     def probability(self, text: str) -> float:
         """The chance that a text would be labelled toxic."""
-        buckets, _ = _NGRAMS.counts(text)
-        return _sigmoid(self.weights.take(buckets) @ _scaled(self.ratios.take(buckets)) + self.bias)
+        buckets, values = _features(text, self.ratios)
+        return _sigmoid(self.weights.take(buckets) @ values + self.bias)
 
     def predict(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """Add to every row the `score` of its whole `text`, and `predicted`: 1 from `threshold` on.
@@ -85,8 +85,11 @@ def _ratios(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) -> np.ndar
     return (log_ratios * errors**4 / (errors**4 + _HALF_TRUST**4)).astype(np.float32)
 
 
-def _scaled(ratios: np.ndarray) -> np.ndarray:
-    return ratios / np.sqrt(ratios @ ratios + _LENGTH_FLOOR)
+def _features(text: str, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a text's n-grams, and their values, whose squares add up to less than 1."""
+    buckets, counts = _NGRAMS.counts(text)
+    values = ratios.take(buckets) * (1 + np.log(counts.astype(np.float32)))
+    return buckets, values / np.sqrt(values @ values + _LENGTH_FLOOR)
 
 
 def _sigmoid(log_odds: float) -> float:
@@ -108,17 +111,18 @@ def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> list[tuple[st
 
 
 def _logistic_fit(
-    buckets: list[np.ndarray], values: list[np.ndarray], labels: list[int]
+    features: list[tuple[np.ndarray, np.ndarray]], labels: list[int]
 ) -> tuple[np.ndarray, float]:
     """Weights and bias with an L2 penalty, by stochastic dual coordinate ascent."""
     weights, bias, duals = np.zeros(_NGRAMS.n_buckets, np.float32), 0.0, [0.0] * len(labels)
     random = np.random.default_rng(0)
     for _ in range(_EPOCHS):
         for row in random.permutation(len(labels)):
-            error = labels[row] - _sigmoid(weights.take(buckets[row]) @ values[row] + bias)
+            buckets, values = features[row]
+            error = labels[row] - _sigmoid(weights.take(buckets) @ values + bias)
             # With the bias, a row's squared length is below 2, and the loss curves by 1/4 at most.
             step = (error - duals[row]) / (1 + _INVERSE_PENALTY / 2)
             duals[row] += step
-            weights[buckets[row]] += _INVERSE_PENALTY * step * values[row]
+            weights[buckets] += _INVERSE_PENALTY * step * values
             bias += _INVERSE_PENALTY * step
     return weights, bias

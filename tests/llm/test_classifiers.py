@@ -108,11 +108,26 @@ def test_a_few_insults_mark_a_text_wherever_they_stand(spark):
     assert (ToxicityModel.fit(examples.repartition(5), 150).weights == model.weights).all()
 
 
+def test_a_word_that_clean_texts_use_once_marks_those_that_harp_on_it(spark):
+    random = Random(0)
+
+    def text(n_uses: int) -> str:
+        return " ".join([prose(random, 40), *[f"{INSULTS[0]} {prose(random, 3)}"] * n_uses])
+
+    rows = [(text(n_uses), int(n_uses > 1)) for n_uses in [0, 0, 0, 1, 8] * 12]
+    model = ToxicityModel.fit(small_table(spark, rows, "text string, toxic int"))
+    start = prose(random, 40)
+
+    once, often = (model.probability(start + f" {INSULTS[0]} x" * n_uses) for n_uses in (1, 8))
+
+    assert once < 0.7 <= often
+
+
 def test_held_out_toxicity(spark, sample_tables):
     docs = with_labels(jobs.toxicity_scores(spark, sample_tables), sample_tables).query("held_out")
     toxic, clean = docs.query("toxic == 1"), docs.query("toxic == 0")
     assert np.greater.outer(toxic.score.values, clean.score.values).mean() >= 0.95
-    assert toxic.predicted.mean() >= 0.6 and clean.predicted.mean() <= 0.02
+    assert toxic.predicted.mean() >= 0.7 and clean.predicted.mean() <= 0.02
 
 
 def test_quality_is_a_ratio_per_ngram(spark):
