@@ -1,15 +1,15 @@
 """Finding benchmark items in documents by SimHash, with built-in Spark functions only.
 
-1. Items are sorted into size classes. For each class, a window of about that size steps through
-   every document, in steps so short that a copy of an item always holds a whole window. The items
-   are windowed at every offset, so one of their windows lines up with it.
+1. A window as long as a shingle starts at every word of every document. Of each item, so many
+   shingles are indexed that the others cannot make up the least similarity (prefix filtering). Every
+   copy therefore holds an indexed window unchanged, wherever it starts and however it was edited.
 2. A window's fingerprint is the bitwise majority of the hashes of its word pairs (SimHash). With
    single words, a few common ones would decide it, and unrelated windows would often lie near.
 3. Fingerprints are cut into blocks. If two differ in at most `radius` bits, then some block differs
    in at most `radius // n_blocks`. The items are indexed under every such variant of every block,
    so an equi-join finds all fingerprints within the radius (multi-index hashing).
-4. Each find is widened to exactly the item's length, and verified by the weighted Jaccard
-   similarity of their shingles.
+4. Every passage of the item's length around a find is verified by the weighted Jaccard similarity
+   of their shingles, and the best one counts.
 
 The corpus is scanned, never shuffled: only finds leave the task that read them.
 """
@@ -25,15 +25,13 @@ from pyspark.sql import functions as F
 from gridframe.functions.sql import listed, named
 from gridframe.llm.texts import text_key, with_keyed_results
 from gridframe.operators.groups import MAX_BROADCAST_ROWS, with_salted_totals
-from gridframe.runtime import as_table
+from gridframe.runtime import as_table, deal
 from gridframe.sources.scratch import Scratch
 
-# One less than a power of two, so that the majority is the highest bit of the count. A longer item
-# is found by any of its windows, and verified whole.
+# One less than a power of two, so that the majority is the highest bit of the count. A longer
+# shingle is found by its first words, and verified whole.
 _MAX_WINDOW = 63
 _VOTES_PER_METHOD = 21
-_STEPS_PER_ITEM = 5
-_MAX_STEP = 16
 
 
 @dataclass(frozen=True)
@@ -93,14 +91,21 @@ def with_contamination(
     a copy, 0 if there is none. Words are runs of letters and digits, in upper case, so punctuation,
     spacing and case hide nothing. A shingle weighs less the more items have it.
 
+    A copy is any passage of the item's length, or a whole shorter text, that is similar enough. An
+    end of the text may cut it short, if one of its shingles then lies where the item has it.
+
     A null text, or one without words, matches nothing. Repeated items count once, and repeated
     documents each get the result. An item without an id contaminates, but is not listed.
     """
     with Scratch(docs.sparkSession) as scratch:
-        items = scratch.table(_classed(items))
-        finds = _finds(scratch, docs.select(text_key().alias("key"), _words()), items, search)
-        # A passage that many documents share is verified once, and its verdict salted back.
-        copies = _verified(finds.drop("key").distinct(), items, search)
+        items = scratch.table(_shingled(items, search))
+        n_items = items.count()
+        shingles = scratch.table(_ranked_shingles(items, n_items, search))
+        worded = docs.select(text_key().alias("key"), _words())
+        finds = _finds(scratch, worded, shingles.where("is_indexed"), search)
+        # A stretch that many documents share is verified once, and its verdict salted back.
+        passages = _passages(finds.drop("key").distinct(), items, shingles)
+        copies = _verified(passages, shingles, n_items, search)
         sightings = finds.select("key", "find").unionByName(copies, allowMissingColumns=True)
         verdict = {"copied": "max(item_id)", "closeness": "max(similarity)"}
         verdicts = as_table(
@@ -118,8 +123,8 @@ def with_contamination(
     return marked.withColumns({name: F.coalesce(name, value) for name, value in clean.items()})
 
 
-def fingerprinted(windows: DataFrame) -> DataFrame:
-    """Replace `voters`, up to 63 hashes for a window of some `width`, by their `fingerprint`.
+def fingerprinted(windows: DataFrame, max_width: int = _MAX_WINDOW) -> DataFrame:
+    """Replace `voters`, a hash for each word of a window of some `width`, by their `fingerprint`.
 
     The ones in all 64 bit positions are counted at once by full adders, and the highest digit of
     the counts says where they are the majority.
@@ -127,8 +132,8 @@ def fingerprinted(windows: DataFrame) -> DataFrame:
     others = listed(name for name in windows.columns if name != "voters")
     rows = windows.selectExpr(f"if(width > 0, struct({others}), NULL) AS others", "voters")
     # For each binary digit of the counts, the columns that still have to be added up there.
-    digits = [[] for _ in range(_MAX_WINDOW.bit_length())]
-    for places in batched(range(_MAX_WINDOW), _VOTES_PER_METHOD):
+    digits = [[] for _ in range(max_width.bit_length())]
+    for places in batched(range(2 ** len(digits) - 1), _VOTES_PER_METHOD):
         # Spark starts a new JVM method only at a projection that uses every input twice. The JVM
         # optimises no method that is too long or has too many arguments, so votes come in parts.
         digits = [[f"{column} | {column}" for column in digit] for digit in digits]
@@ -170,93 +175,142 @@ def _hashes() -> Column:
 
 
 def _with_voters(windows: DataFrame) -> DataFrame:
-    """Replace `hashes` by those of the window's word pairs, or by that of its only word."""
-    voters = "if(width > 1, slice(hashes, start + 1, width - 1), array(xxhash64(words[start])))"
+    """Replace `hashes` by those of the window's word pairs; its last word pairs with its first."""
+    closing = "xxhash64(words[start + width - 1], words[start])"
+    voters = f"concat(slice(hashes, start + 1, width - 1), array({closing}))"
     return windows.selectExpr("*", f"{voters} AS voters").drop("hashes")
 
 
-def _classed(items: DataFrame) -> DataFrame:
-    """Distinct items with the `width` and `step` of their size class: width + step <= words + 1."""
+def _shingles(words: str) -> str:
+    """SQL for all runs of `span` words, in order; fewer words are one shingle."""
+    starts = f"sequence(1, greatest(size({words}) - span + 1, 1))"
+    return f"transform({starts}, at -> array_join(slice({words}, at, span), ' '))"
+
+
+def _weight(n_items: int) -> str:
+    """SQL for a shingle's weight by its `n_holders`. Whole numbers add up alike in any order."""
+    return f"bigint(1e6 * ln(1 + {n_items} / coalesce(n_holders, 1)))"
+
+
+def _shingled(items: DataFrame, search: SimHashSearch) -> DataFrame:
+    """Distinct items with their `expected` shingles, of `span` words each."""
     worded = items.select("item_id", _words()).where("size(words) > 0").distinct()
-    # A class is a length rounded down to its three highest binary digits.
-    unit = "shiftleft(1, greatest(length(bin(size(words))) - 3, 0))"
-    sized = worded.selectExpr(
-        "*", "xxhash64(item_id, words) AS item", f"int(size(words) div {unit} * {unit}) AS size"
+    sized = worded.selectExpr("*", f"least(size(words), {search.shingle_words}) AS span")
+    return sized.selectExpr(
+        "xxhash64(item_id, words) AS item",
+        "item_id",
+        "size(words) AS n_words",
+        "span",
+        f"{_shingles('words')} AS expected",
     )
-    step = f"least(greatest(int(size div {_STEPS_PER_ITEM}), 1), {_MAX_STEP})"
-    width = f"least(size - {step} + 1, {_MAX_WINDOW})"
-    return sized.selectExpr("item", "item_id", "words", f"{width} AS width", f"{step} AS step")
 
 
-def _finds(scratch: Scratch, docs: DataFrame, items: DataFrame, search: SimHashSearch) -> DataFrame:
-    """The `passage` of document `key` that lines up with an `item`, by each near fingerprint."""
-    item_windows = items.select("*", _hashes()).selectExpr(
+def _ranked_shingles(items: DataFrame, n_items: int, search: SimHashSearch) -> DataFrame:
+    """Each item's distinct shingles, with the number of items that hold them.
+
+    A copy shares at least `min_similarity` of its item's weight. So it has one of the shingles
+    marked `is_indexed`, and no fewer shingles of the item than are marked `is_counted`.
+    """
+    held = items.selectExpr(
         "item",
-        "width",
-        "words",
-        "hashes",
-        "size(words) AS n_words",
-        "explode(sequence(0, size(words) - width)) AS start",
+        "n_words",
+        f"least(span, {_MAX_WINDOW}) AS width",
+        "explode(array_distinct(expected)) AS shingle",
     )
-    entries = search.index(fingerprinted(_with_voters(item_windows))).selectExpr(
-        "slot", "item", "n_words", "start AS offset", "fingerprint AS item_fingerprint"
+    spread = held.groupBy("shingle").agg(F.count("*").alias("n_holders"))
+    weight = _weight(n_items)
+    total = f"sum({weight}) OVER (PARTITION BY item)"
+    # Among shingles of equal weight, the long ones are the least likely to occur by chance.
+    heaviest_first = "PARTITION BY item ORDER BY n_holders, length(shingle) DESC, shingle"
+    before = f"(sum({weight}) OVER ({heaviest_first}) - {weight})"
+    return held.join(spread, "shingle").selectExpr(
+        "*",
+        f"({total} - {before}) / {total} >= {search.min_similarity}D AS is_indexed",
+        f"{before} / {total} < {search.min_similarity}D AS is_counted",
+    )
+
+
+def _finds(
+    scratch: Scratch, docs: DataFrame, shingles: DataFrame, search: SimHashSearch
+) -> DataFrame:
+    """The `stretch` of document `key` around each fingerprint that is near one of an `item`.
+
+    A stretch is three times as long as the item, less what lies beyond the ends of the text;
+    `n_missing` of its words would lie before the start.
+    """
+    # Only items that are shorter than a shingle add further widths.
+    widths = [width for (width,) in shingles.select("width").distinct().collect()] or [1]
+    worded = shingles.selectExpr("item", "n_words", "width", "split(shingle, ' ') AS words")
+    item_windows = worded.select("*", _hashes(), F.lit(0).alias("start"))
+    entries = search.index(fingerprinted(_with_voters(item_windows), max(widths)))
+    index = scratch.table(
+        entries.selectExpr("slot", "item", "n_words", "fingerprint AS item_fingerprint")
     )
-    index = scratch.table(entries)
 
-    # There are at most 21 size classes, however many items there are.
-    classes = items.select("width", "step").distinct().collect() or [(1, 1)]
-    shapes = ", ".join(f"named_struct('width', {width}, 'step', {step})" for width, step in classes)
     windows = (
         docs.select("*", _hashes())
-        .selectExpr("*", f"inline(array({shapes}))")
+        .withColumn("width", F.explode(F.lit(widths)))
         .where("size(hashes) >= width")
-        .selectExpr("*", "explode(sequence(0, size(hashes) - width, step)) AS start")
+        .selectExpr("*", "explode(sequence(0, size(hashes) - width)) AS start")
     )
-    probes = search.probes(fingerprinted(_with_voters(windows.drop("step"))))
+    probes = search.probes(fingerprinted(_with_voters(windows), max(widths)))
 
-    first = "greatest(start - offset, 0)"
-    passage = f"slice(words, {first} + 1, start - offset + n_words - {first}) AS passage"
+    # Stretches start at multiples of the item's length, so that a copy's windows share one or two.
+    first = "(start - start % n_words - n_words)"
+    around = named(
+        n_missing=f"greatest(-{first}, 0)",
+        stretch=f"slice(words, greatest({first}, 0) + 1, 3 * n_words + least({first}, 0))",
+    )
     n_parts = max(1, math.ceil(index.count() / search.max_index_rows))
-    parts = (index.where(f"pmod(hash(item, offset), {n_parts}) = {at}") for at in range(n_parts))
+    part_of = f"pmod(hash(item, item_fingerprint), {n_parts})"
     found = (
-        probes.join(F.broadcast(part), "slot")
+        probes.join(F.broadcast(index.where(f"{part_of} = {part}")), "slot")
         .where(f"bit_count(fingerprint ^ item_fingerprint) <= {search.radius}")
-        .selectExpr("key", "item", passage, "xxhash64(item, passage) AS find")
-        for part in parts
+        .select("key", "item", *around)
+        .distinct()
+        .withColumn("find", F.xxhash64("item", "n_missing", "stretch"))
+        for part in range(n_parts)
     )
     return reduce(DataFrame.union, map(scratch.table, found))
 
 
-def _shingles(words: str, n_words: int) -> str:
-    """SQL for the distinct runs of `n_words` words; fewer words are one shingle."""
-    starts = f"sequence(1, greatest(size({words}) - {n_words - 1}, 1))"
-    shingle = f"at -> array_join(slice({words}, at, {n_words}), ' ')"
-    return f"array_distinct(transform({starts}, {shingle}))"
+def _passages(finds: DataFrame, items: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The shingles `seen` at every place in a find's stretch where enough are `shared`."""
+    needed = shingles.groupBy("item").agg(F.count_if("is_counted").alias("n_needed"))
+    seen = "slice(nearby, greatest(start, 0) + 1, greatest(size(expected) + least(start, 0), 0))"
+    in_place = "transform(seen, (shingle, at) -> shingle = expected[at - least(start, 0)])"
+    return (
+        deal(finds, "find")
+        .join(items.join(needed, "item"), "item")
+        # Behind a generator the shingles are made once, however many filters use them.
+        .selectExpr("*", f"explode(array({_shingles('stretch')})) AS nearby")
+        .where("size(array_intersect(nearby, expected)) >= n_needed")
+        .selectExpr("*", "explode(sequence(-n_missing, 2 * n_words - n_missing - 1)) AS start")
+        .selectExpr("*", f"{seen} AS seen")
+        .selectExpr("*", "array_intersect(seen, expected) AS shared")
+        .where("size(shared) >= n_needed")
+        .where(f"size(seen) IN (size(expected), size(nearby)) OR array_contains({in_place}, true)")
+        .select("find", "item_id", "start", "seen", "expected", "shared")
+    )
 
 
-def _verified(finds: DataFrame, items: DataFrame, search: SimHashSearch) -> DataFrame:
-    """`find`, `item_id` and `similarity` of the finds that are similar enough."""
-    expected = items.selectExpr(
-        "item", "item_id", f"{_shingles('words', search.shingle_words)} AS expected"
-    )
-    spread = expected.select(F.explode("expected").alias("shingle")).groupBy("shingle").count()
-    compared = (
-        finds.selectExpr("*", f"{_shingles('passage', search.shingle_words)} AS seen")
-        .join(expected, "item")
-        .selectExpr("*", "array_intersect(seen, expected) AS shared")
-        .selectExpr(
-            "find",
-            "item_id",
-            "size(shared) AS n_shared",
-            "posexplode(array_union(shared, concat(seen, expected))) AS (place, shingle)",
-        )
+def _verified(
+    passages: DataFrame, shingles: DataFrame, n_items: int, search: SimHashSearch
+) -> DataFrame:
+    """`find`, `item_id` and `similarity` of the passages that are similar enough."""
+    compared = passages.selectExpr(
+        "find",
+        "item_id",
+        "start",
+        "size(shared) AS n_shared",
+        "posexplode(array_union(shared, concat(seen, expected))) AS (place, shingle)",
     )
-    # Whole-numbered weights add up to the same in any order.
-    weight = f"bigint(1e6 * ln(1 + {items.count()} / coalesce(count, 1)))"
+    weight = _weight(n_items)
     similarity = F.expr(f"sum(if(place < n_shared, {weight}, 0)) / sum({weight})")
     return (
-        compared.join(spread, "shingle", "left")
-        .groupBy("find", "item_id")
+        compared.join(shingles.select("shingle", "n_holders").distinct(), "shingle", "left")
+        .groupBy("find", "item_id", "start")
         .agg(similarity.alias("similarity"))
         .where(F.col("similarity") >= search.min_similarity)
+        .drop("start")
     )

@@ -1,5 +1,6 @@
 """Copies of benchmark items are found wherever they lie, without Python on the executors."""
 
+from collections import Counter
 from math import log
 from random import Random
 
@@ -18,6 +19,33 @@ def signed(bits: int) -> int:
     return bits - (bits >> 63 << 64)
 
 
+def copies_by_brute_force(texts: list[list], items: list[list], search: SimHashSearch) -> list:
+    """For each text its number, the items that it copies, and the highest similarity."""
+
+    def shingles(words: list, span: int) -> list[tuple]:
+        return [tuple(words[at : at + span]) for at in range(len(words) - span + 1)]
+
+    def weight(some: set) -> int:
+        return sum(int(1e6 * log(1 + len(items) / holders.get(shingle, 1))) for shingle in some)
+
+    def similarities(words: list, expected: list[tuple]):
+        found = shingles(words, len(expected[0]))
+        for start in range(1 - len(expected), len(found)) if {*found} & {*expected} else ():
+            seen = found[max(start, 0) : start + len(expected)]
+            in_place = any(a == b for a, b in zip(seen, expected[max(-start, 0) :]))
+            if in_place or len(seen) == min(len(expected), len(found)):
+                yield weight({*seen} & {*expected}) / weight({*seen, *expected})
+
+    shingled = [shingles(item, min(search.shingle_words, len(item))) for item in items]
+    holders = Counter(shingle for expected in shingled for shingle in {*expected})
+    results = []
+    for number, words in enumerate(texts):
+        best = (max(similarities(words, expected), default=0) for expected in shingled)
+        copied = {item: value for item, value in enumerate(best) if value >= search.min_similarity}
+        results.append((number, [*copied], pytest.approx(max(copied.values(), default=0))))
+    return results
+
+
 def test_a_fingerprint_is_the_bitwise_majority(spark):
     random = Random(0)
     hashes = [signed(random.getrandbits(64)) for _ in range(70)]
@@ -90,3 +118,25 @@ def test_shared_shingles_weigh_less_and_odd_rows_have_results(spark):
         (None, True, [], 1),
         *[(7, True, [1], weighted)] * 2,
     ]
+
+
+@pytest.mark.parametrize("search", [SimHashSearch(), SimHashSearch(0.5, shingle_words=3)])
+def test_edited_copies_are_those_of_brute_force_wherever_they_start(spark, search):
+    # The items, and the damage done to their copies, are made up for the test.
+    random = Random(0)
+    items = [prose(random, length).split() for length in (15, 30, 49, 52, 55, 59, 100)]
+    items += [items[3][:30] + items[4][:25], items[0] * 3]
+    texts = []
+    for item in items:
+        for offset in range(12):
+            at, before = random.randrange(len(item)), prose(random, offset * 7).split()
+            head, tail, after = item[:at], item[at:], prose(random, offset % 3 * 20).split()
+            edits = [[*head, "x", *tail[1:]], [*head, "x", *tail], head + tail[1:], tail + head]
+            texts += [before + copy + after for copy in edits]
+            texts += [item[offset:] + after, before + item[: len(item) - offset]]
+    benchmark = small_table(spark, list(enumerate(map(" ".join, items))), ITEMS)
+
+    marked = with_contamination(documents(spark, [*map(" ".join, texts)]), benchmark, search)
+
+    expected = copies_by_brute_force(texts, items, search)
+    assert rows_of(marked, "doc_id", "item_ids", "similarity") == expected
