@@ -4,6 +4,7 @@ Tokens are a text's words, with A to Z in lower case, and then its end. The prob
 is that of its class given the tokens before, from a log-bilinear network, times its share of that
 class, from the exact counts of the whole vocabulary. Frequent words are classes of their own. The
 others share a class with words of the same ending, where some mass is kept for unseen words.
+As context, each of them also has a vector of its own, found by a hash of the whole word.
 
 The vocabulary stays a table, however large. Tasks get only the network and the most frequent words.
 """
@@ -11,7 +12,7 @@ The vocabulary stays a table, however large. Tasks get only the network and the
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,15 @@ from pyspark.sql import functions as F
 from gridframe.functions.sql import named
 from gridframe.llm.arrays import list_sums, mix
 from gridframe.llm.log_bilinear import LogBilinear
-from gridframe.llm.texts import Columns, Texts, map_blocks, text_blocks, text_key, with_measures
+from gridframe.llm.texts import (
+    Columns,
+    Spans,
+    Texts,
+    map_blocks,
+    text_blocks,
+    text_key,
+    with_measures,
+)
 from gridframe.runtime import as_table
 from gridframe.sources.scratch import Scratch
 
@@ -32,6 +41,9 @@ _ENDING_CLASSES = 256
 _MIN_SHARDS = 4
 _BLOCK_BYTES = 2**22
 _BLOCKS_PER_PARTIAL_COUNT = 8
+# Networks are averaged in parts: runs of word vectors, and one part for all other parameters.
+_VECTORS_PER_PART = 2**10
+_PARAMETERS_PART = -1
 
 
 @dataclass(frozen=True)
@@ -41,7 +53,8 @@ class Training:
     The `n_own_classes` most frequent words are classes. The counts of `n_listed` words are sent to
     the tasks, and those of all others are joined; that changes no score. Every text is read once,
     in one of `n_averagings` steps. In a step, shards of about `shard_tokens` train from the same
-    network side by side, and their results are averaged.
+    network side by side, and their results are averaged. Words that share a class are hashed into
+    `n_word_vectors` context vectors; two look alike only if both class and vector are the same.
     """
 
     context: int = 2
@@ -51,6 +64,7 @@ class Training:
     n_averagings: int = 3
     shard_tokens: int = 2**19
     rate: float = 0.1
+    n_word_vectors: int = 2**18
 
 
 @dataclass(frozen=True)
@@ -60,14 +74,25 @@ class _Lexicon:
     words: pa.Array
     counts: np.ndarray
     n_own_classes: int
+    n_word_vectors: int
+
+    @property
+    def n_classes(self) -> int:
+        return self.n_own_classes + _ENDING_CLASSES
+
+    @property
+    def code_type(self) -> np.dtype:
+        return np.min_scalar_type(self.n_classes * (self.n_word_vectors + 1))
 
     def tokens(self, texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-        """Of all tokens: bytes, place in the lexicon (or -1) and class; and each text's offset."""
+        """Of all tokens: bytes, place in the lexicon (or -1) and code; and each text's offset."""
         tokens, offsets = _tokens(texts)
         places = pc.index_in(tokens, self.words).fill_null(-1).to_numpy()
-        has_own = (places >= 0) & (places < self.n_own_classes)
-        classes = np.where(has_own, places, self.n_own_classes + _endings(tokens))
-        return tokens, places, classes.astype(np.uint16), offsets
+        sharing = np.flatnonzero((places < 0) | (places >= self.n_own_classes))
+        words, codes = tokens.take(sharing), places.astype(self.code_type)
+        rows = 1 + (_hashes(words) % self.n_word_vectors).astype(np.int64)
+        codes[sharing] = rows * self.n_classes + self.n_own_classes + _endings(words)
+        return tokens, places, codes, offsets
 
 
 @dataclass(frozen=True)
@@ -89,6 +114,8 @@ class LanguageModel:
         """
         if training.n_own_classes > min(training.n_listed, 2**16 - _ENDING_CLASSES - 1):
             raise ValueError("n_own_classes must be at most n_listed, and all classes fit 16 bits")
+        if training.n_word_vectors < 1:
+            raise ValueError("n_word_vectors must be positive")
         partial = map_blocks(docs.select("text"), _count, "word binary, ending int, n bigint")
         vocabulary = as_table(partial.groupBy("word", "ending").agg(F.sum("n").alias("n")))
 
@@ -101,7 +128,9 @@ class LanguageModel:
         masses = np.concatenate((own, totals + _PSEUDO_COUNT * sizes - taken)) + _PSEUDO_COUNT
 
         n_tokens = int(totals.sum())
-        network = LogBilinear.untrained(masses / masses.sum(), training.context, training.width)
+        network = LogBilinear.untrained(
+            masses / masses.sum(), training.context, training.width, training.n_word_vectors
+        )
         network = _trained(network, docs, lexicon, n_tokens, training)
         return cls(vocabulary, n_tokens, int(sizes.sum()), lexicon, masses, network)
 
@@ -116,10 +145,11 @@ class LanguageModel:
         lexicon, masses, network = self.lexicon, self.class_masses, self.network
 
         def measure(texts: Texts) -> Columns:
-            tokens, places, classes, offsets = lexicon.tokens(texts)
+            tokens, places, codes, offsets = lexicon.tokens(texts)
+            classes = codes % lexicon.n_classes
             is_listed, counts = places >= 0, lexicon.counts[places]
             log_counts = np.log10(counts + _PSEUDO_COUNT) * is_listed
-            log_classes = network.log_probabilities(network.contexts(classes, offsets), classes)
+            log_classes = network.log_probabilities(network.contexts(codes, offsets), classes)
             log_per_count = log_classes / math.log(10) - np.log10(masses)[classes]
             unlisted = np.flatnonzero(~is_listed)
             return {
@@ -176,6 +206,12 @@ def _endings(words: pa.Array) -> np.ndarray:
     return (mix(before.astype(np.uint16) << 8 | last) % _ENDING_CLASSES).astype(np.int32)
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A hash of all bytes of each word, of which none is empty."""
+    texts = Texts.of(words)
+    return Spans(texts.data, texts.offsets[:-1], texts.offsets[1:], np.r_[0, len(texts)]).hashes()
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     blocks = text_blocks(batches, _BLOCK_BYTES)
     counts = (pc.value_counts(_tokens(texts)[0]) for _, texts in blocks)
@@ -200,41 +236,80 @@ def _lexicon(vocabulary: DataFrame, training: Training) -> _Lexicon:
     if not len(top):
         top = pa.table({"word": [b""], "n": [0]})
     words = top["word"].cast(pa.large_binary()).combine_chunks()
-    return _Lexicon(words, top["n"].to_numpy(), min(len(top), training.n_own_classes + 1))
+    n_own_classes = min(len(top), training.n_own_classes + 1)
+    return _Lexicon(words, top["n"].to_numpy(), n_own_classes, training.n_word_vectors)
 
 
 def _trained(
     network: LogBilinear, docs: DataFrame, lexicon: _Lexicon, n_tokens: int, training: Training
 ) -> LogBilinear:
     def encode(texts: Texts) -> Columns:
-        *_, classes, offsets = lexicon.tokens(texts)
-        return {"classes": Texts(classes.view(np.uint8), offsets * classes.itemsize).to_arrow()}
+        *_, codes, offsets = lexicon.tokens(texts)
+        return {"codes": Texts(codes.view(np.uint8), offsets * codes.itemsize).to_arrow()}
 
     n_steps = training.n_averagings
     n_shards = max(_MIN_SHARDS, math.ceil(n_tokens / n_steps / training.shard_tokens))
     shuffled = docs.select(F.xxhash64(text_key()).alias("order"), "text")
     dealt = shuffled.withColumn("shard", F.pmod("order", n_steps * n_shards))
     with Scratch(docs.sparkSession) as scratch:
-        encoded = with_measures(dealt, encode, "classes binary", _BLOCK_BYTES).drop("text")
+        encoded = with_measures(dealt, encode, "codes binary", _BLOCK_BYTES).drop("text")
         encoded = scratch.table(encoded)
         for step in range(n_steps):
             shards = encoded.where(F.col("shard") % n_steps == step).repartition(n_shards, "shard")
-            network = _averaged(network, shards, training.rate / (step + 1))
+            network = _averaged(network, shards, lexicon.code_type, training.rate / (step + 1))
     return network
 
 
-def _averaged(network: LogBilinear, shards: DataFrame, rate: float) -> LogBilinear:
-    """The mean, weighted by tokens, of the networks that the shards train from this one."""
+def _averaged(
+    network: LogBilinear, shards: DataFrame, code_type: np.dtype, rate: float
+) -> LogBilinear:
+    """The mean, weighted by tokens, of the networks that the shards train from this one.
+
+    A shard sends only what it changed, so the traffic does not grow with the table of word vectors.
+    """
+    n_parameters, width = len(network.parameters), network.width
 
     def train(shard: pa.Table) -> pa.Table:
-        texts = Texts.of(shard.sort_by("order")["classes"])
-        classes, seed = texts.data.view(np.uint16), shard["shard"][0].as_py()
-        trained = network.trained(classes, texts.offsets // classes.itemsize, rate, seed)
-        return pa.table({"n": [len(classes)], "parameters": [trained.parameters]})
-
-    trained = shards.groupBy("shard").applyInArrow(train, "n bigint, parameters array<float>")
-    values = trained.selectExpr("n", "posexplode(parameters) AS (at, value)")
-    means = values.groupBy("at").agg(*named(mean="sum(n * double(value)) / sum(n)")).toArrow()
-    if not len(means):
+        texts = Texts.of(shard.sort_by("order")["codes"])
+        codes, seed = texts.data.view(code_type), shard["shard"][0].as_py()
+        change, rows, changes = network.learned(codes, texts.offsets // codes.itemsize, rate, seed)
+        parts, firsts = np.unique(rows // _VECTORS_PER_PART, return_index=True)
+        pieces = {_PARAMETERS_PART: (np.zeros(1), change)} | {
+            part: (rows[first:end] % _VECTORS_PER_PART, changes[first:end])
+            for part, (first, end) in zip(parts.tolist(), pairwise([*firsts, len(rows)]))
+        }
+        return pa.table(
+            {
+                "part": list(pieces),
+                "n": [len(codes)] * len(pieces),
+                "at": [at.astype(np.uint16).tobytes() for at, _ in pieces.values()],
+                "changes": [values.astype(np.float16).tobytes() for _, values in pieces.values()],
+            }
+        )
+
+    def add_up(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        part, n = key[0].as_py(), 0
+        shape = (1, n_parameters) if part == _PARAMETERS_PART else (_VECTORS_PER_PART, width)
+        sums = np.zeros(shape)
+        for piece in (piece for batch in batches for piece in batch.to_pylist()):
+            changes = np.frombuffer(piece["changes"], np.float16).reshape(-1, shape[1])
+            sums[np.frombuffer(piece["at"], np.uint16)] += piece["n"] * changes.astype(float)
+            n += piece["n"]
+        yield pa.record_batch({"part": [part], "n": [n], "sums": [np.float32(sums).tobytes()]})
+
+    sent = shards.groupBy("shard").applyInArrow(
+        train, "part bigint, n bigint, at binary, changes binary"
+    )
+    added = sent.groupBy("part").applyInArrow(add_up, "part bigint, n bigint, sums binary")
+    totals = {part: (n, np.frombuffer(sums, np.float32)) for part, n, sums in added.collect()}
+    if not totals:
         return network
-    return replace(network, parameters=means.sort_by("at")["mean"].to_numpy().astype(np.float32))
+    n_tokens, change = totals.pop(_PARAMETERS_PART)
+    word_vectors = network.word_vectors.copy()
+    for part, (_, sums) in totals.items():
+        vectors = word_vectors[part * _VECTORS_PER_PART :][:_VECTORS_PER_PART]
+        vectors += sums.reshape(-1, width)[: len(vectors)] / n_tokens
+    parameters = network.parameters + change / n_tokens
+    return replace(network, parameters=parameters, word_vectors=word_vectors)

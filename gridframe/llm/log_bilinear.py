@@ -4,6 +4,9 @@ The vectors of the preceding classes, each through a matrix for its place, add u
 A class scores the dot product of its vector with that prediction, plus its bias and the log of its
 frequency (Mnih and Teh, 2012). Training only tells true classes from noise and never normalises;
 scoring normalises exactly.
+
+In a context, a word that shares its class adds a vector of its own to that of the class. A token's
+code is its class, plus the number of classes times the row of that vector; row 0 stands for none.
 """
 
 import math
@@ -12,7 +15,7 @@ from functools import cached_property
 
 import numpy as np
 
-from gridframe.llm.arrays import changes, ranges, sort_with_order
+from gridframe.llm.arrays import changes, offsets_of, ranges, sort_with_order
 
 # The class of the token that ends a text. It also stands for whatever lies before the start.
 END = 0
@@ -23,56 +26,81 @@ _TOKENS_PER_DRAW = 32
 _UPDATES_PER_SHARD = 200
 _TOKENS_PER_PRODUCT = 2048
 _CONTEXTS_PER_PRODUCT = 128
-_REMEMBERED_CONTEXTS = 2**20
 
 
 @dataclass(frozen=True)
 class LogBilinear:
-    """The `frequencies` of the classes, and all learned numbers as one vector of `parameters`."""
+    """The `frequencies` of the classes, the `word_vectors`, and all other learned `parameters`."""
 
     frequencies: np.ndarray
     context: int
     width: int
     parameters: np.ndarray
+    word_vectors: np.ndarray
 
     @classmethod
-    def untrained(cls, frequencies: np.ndarray, context: int, width: int) -> "LogBilinear":
+    def untrained(
+        cls, frequencies: np.ndarray, context: int, width: int, n_word_vectors: int = 0
+    ) -> "LogBilinear":
         """A network with small random vectors, which predicts about the `frequencies`."""
         size = len(frequencies) * (width + 1) + context * width * width
-        network = cls(frequencies, context, width, np.zeros(size, np.float32))
+        word_vectors = np.zeros((n_word_vectors + 1, width), np.float16)
+        network = cls(frequencies, context, width, np.zeros(size, np.float32), word_vectors)
         vectors, places, _ = network._parts(network.parameters)
         vectors[:] = np.random.default_rng(0).normal(0, 0.05, vectors.shape)
         places[:] = np.tile(np.eye(width), (context, 1)) / context
         return network
 
-    def contexts(self, classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each token of some texts, the classes before it, the nearest first."""
+    def contexts(self, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each token of some texts, the codes before it, the nearest first."""
         n_before = ranges(0, np.diff(offsets))
         steps = range(1, self.context + 1)
-        return np.column_stack([np.where(n_before < n, END, np.roll(classes, n)) for n in steps])
+        return np.column_stack([np.where(n_before < n, END, np.roll(codes, n)) for n in steps])
 
-    def trained(
-        self, classes: np.ndarray, offsets: np.ndarray, rate: float, seed: int
-    ) -> "LogBilinear":
-        """The network after one pass of AdaGrad over all the tokens, in random order."""
-        random, contexts = np.random.default_rng(seed), self.contexts(classes, offsets)
+    def learned(
+        self, codes: np.ndarray, offsets: np.ndarray, rate: float, seed: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What one pass of AdaGrad over all the tokens, in random order, adds to the network.
+
+        Returns the change of `parameters`, the rows of `word_vectors` in use, and their changes.
+        """
+        n_classes = len(self.frequencies)
+        rows, classes = np.divmod(codes.astype(np.int64), n_classes)
+        is_used = np.zeros(len(self.word_vectors), bool)
+        is_used[0] = is_used[rows] = True
+        word_vectors = self.word_vectors[is_used].astype(np.float32)
+        network = replace(self, parameters=self.parameters.copy(), word_vectors=word_vectors)
+        contexts = self.contexts((np.cumsum(is_used) - 1)[rows] * n_classes + classes, offsets)
+
+        random = np.random.default_rng(seed)
         n_draws = math.ceil(len(classes) / _UPDATES_PER_SHARD / _TOKENS_PER_DRAW)
         n_updates = math.ceil(len(classes) / n_draws / _TOKENS_PER_DRAW)
         order = np.resize(random.permutation(len(classes)), (n_updates, n_draws, _TOKENS_PER_DRAW))
-        shape = (n_updates, n_draws, _NOISE_SAMPLES)
-        noises = random.choice(len(self.frequencies), shape, p=self.frequencies)
-        network = replace(self, parameters=self.parameters.copy())
+        noises = random.choice(n_classes, (n_updates, n_draws, _NOISE_SAMPLES), p=self.frequencies)
         squares = np.full_like(self.parameters, 1e-6)
+        word_squares = np.full(len(word_vectors), 1e-6, np.float32)
         for batch, noise in zip(order, noises, strict=True):
-            gradient = network.gradient(contexts.take(batch, axis=0), classes.take(batch), noise)
+            before = contexts.take(batch, axis=0)
+            gradient, to_inputs = network._gradients(before, classes.take(batch), noise)
             squares += gradient**2
             network.parameters[:] += rate * gradient / np.sqrt(squares)
-        return network
+            met, to_words = _row_sums(before // n_classes, to_inputs)
+            word_squares[met] += np.einsum("rw,rw->r", to_words, to_words) / self.width
+            word_vectors[met] += to_words * (rate / np.sqrt(word_squares[met]))[:, None]
+            word_vectors[0] = 0
+        word_changes = word_vectors - self.word_vectors[is_used]
+        return network.parameters - self.parameters, np.flatnonzero(is_used), word_changes
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """Of the mean log-likelihood of telling each row of `targets` from its row of `noise`."""
+        return self._gradients(contexts, targets, noise)[0]
+
+    def _gradients(
+        self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """By the parameters, and by the vector at each place of each context."""
         vectors, places, biases = self._parts(self.parameters)
-        inputs = vectors.take(contexts, axis=0).reshape(targets.size, -1)
+        inputs = self._inputs(contexts)
         predictions = (inputs @ places).reshape(*targets.shape, -1)
         true_vectors, noise_vectors = vectors.take(targets, axis=0), vectors.take(noise, axis=0)
         # The frequencies in the scores cancel against those of the noise.
@@ -85,59 +113,53 @@ class LogBilinear:
         gradient = np.zeros_like(self.parameters)
         to_vectors, to_places, to_biases = self._parts(gradient)
         to_places += inputs.T @ to_predictions
-        _add_rows(to_vectors, contexts, to_predictions @ places.T)
+        to_inputs = to_predictions @ places.T
+        _add_rows(to_vectors, contexts % len(vectors), to_inputs)
         _add_rows(to_vectors, targets, pull * predictions)
         _add_rows(to_vectors, noise, push.transpose(0, 2, 1) @ predictions)
         to_biases += np.bincount(targets.ravel(), pull.ravel(), len(biases))
         to_biases += np.bincount(noise.ravel(), push.sum(axis=1).ravel(), len(biases))
-        return gradient / targets.size
+        return gradient / targets.size, to_inputs / targets.size
 
     def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The natural log of each class's probability after its context, among all classes."""
-        vectors, *_ = self._parts(self.parameters)
-        scores = self._priors.take(classes)
+        _, places, _ = self._parts(self.parameters)
+        result = np.empty(len(classes))
         for start in range(0, len(classes), _TOKENS_PER_PRODUCT):
-            some = slice(start, start + _TOKENS_PER_PRODUCT)
-            own_vectors = vectors.take(classes[some], axis=0)
-            scores[some] += np.einsum("tw,tw->t", self._predictions(contexts[some]), own_vectors)
-        return scores - self._log_normalisers(contexts)
-
-    def _log_normalisers(self, contexts: np.ndarray) -> np.ndarray:
-        """Of the summed exponentials of all scores. They are remembered, since contexts recur."""
-        vectors, *_ = self._parts(self.parameters)
-        known_codes, known_values = self._remembered
-        codes = np.ravel_multi_index(tuple(contexts.T), (len(vectors),) * self.context)
-        slots = codes % len(known_codes)
-        result, unknown = known_values.take(slots), np.flatnonzero(known_codes.take(slots) != codes)
-        sorted_codes, order = sort_with_order(codes[unknown])
-        unknown, opens = unknown[order], changes(sorted_codes)
-        new = unknown[opens]
-        for some in np.split(new, range(_CONTEXTS_PER_PRODUCT, len(new), _CONTEXTS_PER_PRODUCT)):
-            scores = self._predictions(contexts[some]) @ vectors.T
-            scores += self._priors
-            highest = scores.max(axis=1)
-            scores -= highest[:, None]
-            result[some] = highest + np.log(np.exp(scores, out=scores).sum(axis=1))
-        known_codes[slots[new]], known_values[slots[new]] = codes[new], result[new]
-        result[unknown] = result[new][np.cumsum(opens) - 1]
+            # The last token fills up the last product, since products of one shape round alike.
+            some = np.minimum(start + np.arange(_TOKENS_PER_PRODUCT), len(classes) - 1)
+            inputs = self._inputs(contexts.take(some, axis=0))
+            predictions = np.insert(inputs @ places, self.width, 1, axis=1)
+            scores = np.einsum("tw,tw->t", predictions, self._outputs.take(classes[some], axis=0))
+            result[some] = scores - self._log_normalisers(predictions)
         return result
 
-    def _predictions(self, contexts: np.ndarray) -> np.ndarray:
-        return sum(table.take(before, axis=0) for table, before in zip(self._by_place, contexts.T))
-
-    @cached_property
-    def _by_place(self) -> list[np.ndarray]:
-        """What each class adds to a prediction from each place of the context."""
-        vectors, places, _ = self._parts(self.parameters)
-        return [vectors @ matrix for matrix in np.split(places, self.context)]
+    def _log_normalisers(self, predictions: np.ndarray) -> np.ndarray:
+        """Of the summed exponentials of all scores."""
+        outputs, sums = self._outputs.T.copy(), np.empty(len(predictions))
+        with np.errstate(all="ignore"):
+            for start in range(0, len(predictions), _CONTEXTS_PER_PRODUCT):
+                some = slice(start, start + _CONTEXTS_PER_PRODUCT)
+                scores = predictions[some] @ outputs
+                sums[some] = np.einsum("tc->t", np.exp(scores, out=scores))
+            result = np.log(sums)
+        # Training keeps the sums near 1, so few need the slow way that cannot overflow.
+        extreme = ~((sums > 1e-20) & (sums < 1e20))
+        result[extreme] = np.logaddexp.reduce(predictions[extreme] @ outputs, axis=1, dtype=float)
+        return result
 
-    @cached_property
-    def _priors(self) -> np.ndarray:
-        return self._parts(self.parameters)[-1] + np.log(self.frequencies).astype(np.float32)
+    def _inputs(self, contexts: np.ndarray) -> np.ndarray:
+        """The vectors of each context, end to end."""
+        vectors, *_ = self._parts(self.parameters)
+        rows, classes = np.divmod(contexts, len(vectors))
+        inputs = vectors.take(classes, axis=0) + self.word_vectors.take(rows, axis=0)
+        return inputs.reshape(-1, self.context * self.width)
 
     @cached_property
-    def _remembered(self) -> tuple[np.ndarray, np.ndarray]:
-        return np.full(_REMEMBERED_CONTEXTS, -1), np.zeros(_REMEMBERED_CONTEXTS)
+    def _outputs(self) -> np.ndarray:
+        """Each class's vector, and after it the part of its score that no context changes."""
+        vectors, _, biases = self._parts(self.parameters)
+        return np.column_stack((vectors, biases + np.log(self.frequencies).astype(np.float32)))
 
     def _parts(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Views of a parameter vector: class vectors, stacked place matrices, and class biases."""
@@ -152,6 +174,17 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 def _add_rows(totals: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
     """`np.add.at` for whole rows, which is several times faster by sorting."""
+    distinct, sums = _row_sums(at, rows)
+    totals[distinct] += sums
+
+
+def _row_sums(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of `at`, and for each the sum of its rows."""
     at, order = sort_with_order(at.ravel())
-    firsts = np.flatnonzero(changes(at))
-    totals[at[firsts]] += np.add.reduceat(rows.reshape(len(at), -1).take(order, axis=0), firsts)
+    rows, firsts = rows.reshape(len(at), -1), np.flatnonzero(changes(at))
+    sizes = np.diff(firsts, append=len(at))
+    # Most words occur once in a batch, and `reduceat` is slow for short runs.
+    sums, recurs = rows.take(order[firsts], axis=0), sizes > 1
+    repeated = rows.take(order[np.repeat(recurs, sizes)], axis=0)
+    sums[recurs] = np.add.reduceat(repeated, offsets_of(sizes[recurs])[:-1])
+    return at[firsts], sums

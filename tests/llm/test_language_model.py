@@ -28,6 +28,11 @@ def test_probabilities_after_any_context_add_up_to_one(network):
     assert chances.reshape(36, 6).sum(axis=1) == pytest.approx(np.ones(36))
 
 
+def test_probabilities_add_up_to_one_where_exponentials_overflow(network):
+    steep = replace(network, parameters=network.parameters * 30)
+    test_probabilities_after_any_context_add_up_to_one(steep)
+
+
 def test_contexts_stay_within_their_text(network):
     contexts = network.contexts(np.array([3, 4, 0, 0, 5, 0]), np.array([0, 3, 4, 6]))
     assert contexts.tolist() == [[0, 0], [3, 0], [4, 3], [0, 0], [0, 0], [5, 0]]
@@ -65,6 +70,17 @@ def test_word_order_counts_and_the_way_of_working_does_not(spark):
     assert base == pytest.approx(same_base) and in_order > base + 1 > backwards
 
 
+def test_rare_words_of_one_ending_predict_different_words(spark):
+    phrases = ["walking home home", "reading books books"]
+    corpus = documents(spark, [" ".join([phrases[n % 2]] * 20) for n in range(100)])
+    texts = ["walking home home reading books books", "reading home home walking books books"]
+
+    model = LanguageModel.fit(corpus, Training(n_own_classes=2))
+
+    (_, usual), (_, swapped) = rows_of(model.score(documents(spark, texts)), "doc_id", "score")
+    assert usual > swapped + 1
+
+
 def test_held_out_texts_are_likelier_than_by_word_frequencies(spark, sample_tables):
     scored = jobs.text_probabilities(spark, sample_tables).where("held_out").toPandas()
     assert (scored.score - scored.base_score).sum() / scored.n_tokens.sum() > 0.2
