@@ -6,25 +6,27 @@ may be on a shared mount, HDFS or an object store.
 """
 
 import hashlib
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
 from itertools import batched, chain, groupby
 from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridframe.functions.sql import listed
-from gridframe.runtime import deal, materialize
+from gridframe.runtime import as_table, deal, materialize, small_table
 from gridframe.sources.filesystem import qualified_uri
+from gridframe.sources.scratch import Scratch
 
 # A prime, so that keys which rise in regular steps still fill all subfolders.
 _ARCHIVE_SUBFOLDERS = 1021
@@ -100,14 +102,19 @@ def read_folder(spark: SparkSession, folder: str, hidden: bool = False) -> DataF
 
 
 def list_files(spark: SparkSession, folder: str, hidden: bool = False) -> DataFrame:
-    """`path` and `file_name` of the files below `folder`, its subfolders in parallel.
+    """`path` and `file_name` of the files that lie below `folder` at the time of the call.
 
+    Each level of the tree takes one pass, in which its folders are dealt out to the tasks anew.
     Files whose names start with a dot or an underscore are left out, unless `hidden` is true.
     """
-    uri = qualified_uri(spark, folder)
-    top_level = spark.range(1, numPartitions=1).mapInArrow(partial(_list_top, uri), _LISTING)
-    entries = deal(top_level, "path").mapInArrow(partial(_list_below, uri), _LISTING)
-    files = entries.where("is_file").drop("is_file")
+    list_level = partial(_list_level, qualified_uri(spark, folder))
+    folders, levels = small_table(spark, [("",)], "path string"), []
+    with Scratch(spark) as scratch:
+        while not folders.isEmpty():
+            dealt = deal(folders, "path") if levels else folders
+            levels.append(scratch.table(dealt.mapInArrow(list_level, _LISTING)))
+            folders = levels[-1].where("NOT is_file").selectExpr("concat(path, '/') AS path")
+        files = as_table(reduce(DataFrame.union, levels).where("is_file").drop("is_file"))
     return files if hidden else files.where("NOT file_name RLIKE '^[._]'")
 
 
@@ -196,31 +203,30 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
         yield from map(_Run, *(column.to_pylist() for column in columns))
 
 
-def _entries(
-    filesystem: FileSystem, root: str, selector: FileSelector
-) -> Iterator[pa.RecordBatch]:
-    for infos in batched(filesystem.get_file_info(selector), _BATCH_ROWS):
-        yield pa.record_batch(
-            {
-                "path": [info.path.removeprefix(f"{root}/") for info in infos],
-                "file_name": [info.base_name for info in infos],
-                "is_file": [info.is_file for info in infos],
-            }
-        )
-
-
-def _list_top(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, root = open_folder(uri)
-    for _ in batches:
-        yield from _entries(filesystem, root, FileSelector(root, allow_not_found=True))
+def _entries(filesystem: FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """The name of each file and folder directly in `folder`, and whether it is a file."""
+    if isinstance(filesystem, LocalFileSystem):
+        # Arrow returns a listing only as a whole, while a mount can be read name by name.
+        with suppress(FileNotFoundError), os.scandir(folder) as entries:
+            for entry in entries:
+                if entry.is_file() or entry.is_dir():
+                    yield entry.name, entry.is_file()
+    else:
+        for info in filesystem.get_file_info(FileSelector(folder, allow_not_found=True)):
+            if info.type in (FileType.File, FileType.Directory):
+                yield info.base_name, info.is_file
 
 
-def _list_below(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_level(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, root = open_folder(uri)
-    for batch in batches:
-        yield batch
-        for path in batch["path"].filter(pc.invert(batch["is_file"])).to_pylist():
-            yield from _entries(filesystem, root, FileSelector(f"{root}/{path}", recursive=True))
+    entries = (
+        {"path": path + name, "file_name": name, "is_file": is_file}
+        for batch in batches
+        for path in batch["path"].to_pylist()
+        for name, is_file in _entries(filesystem, f"{root}/{path}")
+    )
+    for some in batched(entries, _BATCH_ROWS):
+        yield pa.RecordBatch.from_pylist(some)
 
 
 def _read_partition(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

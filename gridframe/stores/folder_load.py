@@ -7,23 +7,35 @@ from gridframe.functions.squares import CHECKSUM
 from gridframe.operators import files
 from gridframe.runtime import materialize, output_folder
 from gridframe.sources.filesystem import resolve
-from gridframe.sources.folders import read_folder
+from gridframe.sources.folders import list_files, read_files
 from gridframe.sources.tables import write_and_read, write_tables
 
 
-def load_folder(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_folder(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    listing: DataFrame | None = None,
+) -> DataFrame:
     """Store the squares of the good files below `source_dir`, and quarantine the rest.
 
     Every file counts, at any depth, hidden and empty ones too, and the folder is only read. The
     tables `squares` and `quarantine` replace any earlier ones. Returns each file's path as
     `file_name`, its size and status and, if it loaded, its maze's size and the checksum of its
     stored squares. A folder that does not exist is an error, and replaces nothing.
+
+    One task has to list a flat folder. For a huge one, a `listing` such as a store's inventory can
+    name the files instead, by their `path` within `source_dir`; a repeated path counts once.
     """
     filesystem, source = resolve(spark, source_dir)
     if not filesystem.exists(source):
         raise FileNotFoundError(source_dir)
     folder = output_folder(spark, output_dir)
-    found = read_folder(spark, source_dir, hidden=True).selectExpr("path AS file_name", "content")
+    if listing is None:
+        paths = list_files(spark, source_dir, hidden=True)
+    else:
+        paths = listing.select("path").distinct()
+    found = read_files(paths, source_dir).selectExpr("path AS file_name", "content")
     decoded = materialize(files.decode(found))
     facts = ["file_name", "n_bytes", "status"]
     write_tables(folder, quarantine=decoded.where(f"NOT {files.ACCEPTED}").select(facts))

@@ -5,8 +5,11 @@ from hashlib import sha256
 import pytest
 from pyspark.errors import PySparkException
 
+from gridframe.runtime import small_table
 from gridframe.sources.folders import list_files, read_folder, write_files
+from gridframe.stores.folder_load import load_folder
 from tests.support.tables import rows_of
+from tests.support.work import recorded_tasks
 
 
 def test_a_file_is_streamed_from_many_batches_in_order(spark, tmp_path):
@@ -55,3 +58,31 @@ def test_empty_and_nested_files_are_found_but_hidden_ones_are_not(spark, tmp_pat
     found = read_folder(spark, f"{tmp_path}/")
 
     assert dict(rows_of(found, "path", "content")) == visible
+
+
+def test_no_task_lists_a_whole_tree_below_a_single_subfolder(spark, tmp_path):
+    paths = sorted(f"only/one/{n % 30}/{n}.maze" for n in range(300))
+    for path in paths:
+        (tmp_path / "tree" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "tree" / path).touch()
+
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        found = rows_of(read_folder(spark, str(tmp_path / "tree")), "path")
+
+    assert sorted(path for (path,) in found) == paths
+    assert max(task.rows_shuffled for task in tasks) < len(paths) * 0.7
+
+
+def test_a_missing_or_empty_folder_has_no_files(spark, tmp_path):
+    assert list_files(spark, str(tmp_path)).isEmpty()
+    assert list_files(spark, str(tmp_path / "missing")).isEmpty()
+
+
+def test_a_table_of_paths_takes_the_place_of_listing(spark, tmp_path):
+    for name in "abc":
+        (tmp_path / name).touch()
+    listing = small_table(spark, [("a",), ("c",), ("c",)], "path string")
+
+    report = load_folder(spark, str(tmp_path), listing=listing)
+
+    assert rows_of(report, "file_name", "status") == [("a", "BAD_MAGIC"), ("c", "BAD_MAGIC")]
