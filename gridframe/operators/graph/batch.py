@@ -4,12 +4,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from gridframe.functions.squares import FACING, STEPS, Role
 from gridframe.operators.graph.kernels import NO_LINK, Graph
 
-# Keeps a task's arrays within a few hundred megabytes, whatever the size of its tiles.
-_BATCH_SQUARES = 2**19
+# A square arrives as one byte, but takes up to this much in links, costs, labels and result rows.
+_BYTES_PER_SQUARE = 512
+# Every core of an executor holds a batch of this size, and at most one tile more.
+_BATCH_BYTES = 24 * 2**20
 
 # In tiles that have this column, all neighbours are linked, and walls can only add to the costs.
 THROUGH_WALLS = "through_walls"
@@ -70,11 +73,13 @@ class TileBatch:
 
 
 def tile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[TileBatch]:
-    """Regroup a task's rows of tiles by their number of squares."""
+    """Regroup a task's rows of tiles by the memory that they take once they are unpacked."""
     for tiles in batches:
-        n_squares = np.cumsum(tiles["tile_width"].to_numpy() * tiles["tile_height"].to_numpy())
+        n_squares = np.cumsum(pc.binary_length(tiles["body"]).to_numpy(), dtype=np.int64)
         _, firsts, counts = np.unique(
-            n_squares // _BATCH_SQUARES, return_index=True, return_counts=True
+            n_squares * _BYTES_PER_SQUARE // _BATCH_BYTES, return_index=True, return_counts=True
         )
         for first, count in zip(firsts, counts, strict=True):
             yield TileBatch(tiles.slice(first, count))
+        # Workers outlive their tasks, and would otherwise each keep what their largest tile took.
+        pa.default_memory_pool().release_unused()
