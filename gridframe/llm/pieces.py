@@ -9,6 +9,7 @@ it allows no other step. Either way, the ids are those that SentencePiece itself
 
 import math
 import os
+import sys
 import weakref
 from array import array
 from collections.abc import Callable, Iterator
@@ -32,7 +33,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # How a model file writes a space.
 _SPACE = "▁"
-_BLOCK_BYTES = 2**21
+_BLOCK_BYTES = 2**20
 _REMEMBERED_RESULTS = 750_000
 
 
@@ -91,6 +92,8 @@ class PieceModel:
 class _Memo(dict):
     """A function's results by their argument. Finding one costs less than calling a cache."""
 
+    __slots__ = ("_function",)
+
     def __init__(self, function: Callable):
         self._function = function
 
@@ -174,8 +177,8 @@ class _Lattice:
     """The search for the best way through a text whose characters are all pieces."""
 
     def __init__(self, scores: dict[str, float], is_bpe: bool):
-        may_follow = _bpe_neighbours(scores) if is_bpe else lambda left, right: True
-        self._memos = [_Memo(partial(may_follow, right=piece)) for piece in scores]
+        may_follow = _bpe_neighbours(scores) if is_bpe else lambda right, left: True
+        self._memos = [_Memo(partial(may_follow, piece)) for piece in scores]
         self._automaton = ahocorasick.Automaton()
         for (piece, score), follows in zip(scores.items(), self._memos, strict=True):
             self._automaton.add_word(piece, (piece, len(piece), 0.0 if is_bpe else score, follows))
@@ -215,9 +218,9 @@ def _bpe_neighbours(scores: dict[str, float]) -> Callable[[str, str], bool]:
             if states[-1][2] == -math.inf:
                 return states
             at = merges.index(states[-1][2])
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+            symbols[at : at + 2] = [sys.intern(symbols[at] + symbols[at + 1])]
 
-    def may_follow(left: str, right: str) -> bool:
+    def may_follow(right: str, left: str) -> bool:
         lefts, rights = iter(history(left)), iter(history(right))
         (_, before, left_score), (after, _, right_score) = next(lefts), next(rights)
         while True:

@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,9 @@ from gridframe.operators.groups import MAX_BROADCAST_ROWS
 # Small enough for the arrays made from one block to stay in the processor's caches.
 BLOCK_BYTES = 2**18
 
+_MAX_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_DEFAULT_MAX_BATCH_BYTES = 2**22
+
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 
@@ -140,6 +143,21 @@ def text_blocks(
         pa.default_memory_pool().release_unused()
 
 
+def _send_small_batches(spark: SparkSession) -> None:
+    """Bound the batches that Spark hands to Python, unless the session has a bound of its own.
+
+    Spark's default allows 64 MiB, and each task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_MAX_BATCH_BYTES, None) is None:
+        spark.conf.set(_MAX_BATCH_BYTES, _DEFAULT_MAX_BATCH_BYTES)
+
+
+def _give_back_memory() -> None:
+    """Return what a task has freed to the system: Arrow's pool, and the C heap that NumPy uses."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def with_measures(
     docs: DataFrame,
     measure: Callable[[Texts], Columns],
@@ -152,12 +170,14 @@ def with_measures(
     """
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
+    _send_small_batches(docs.sparkSession)
 
     @F.arrow_udf(struct)
     def measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tables = (pa.record_batch({"text": batch}) for batch in batches)
         for _, texts in text_blocks(tables, block_bytes):
             yield pa.record_batch(dict(measure(texts)), arrow_schema).to_struct_array()
+        _give_back_memory()
 
     # Behind a generator the function runs once, even if a later filter uses its result.
     return docs.drop(*struct.names).select("*", F.inline(F.array(measures("text"))))
@@ -168,9 +188,11 @@ def map_blocks(
 ) -> DataFrame:
     """`mapInArrow` for a function that yields its columns by name, in any fitting type."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    _send_small_batches(rows.sparkSession)
 
     def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(dict(columns), arrow_schema) for columns in work(batches))
+        yield from (pa.record_batch(dict(columns), arrow_schema) for columns in work(batches))
+        _give_back_memory()
 
     return rows.mapInArrow(batches_of, schema)
 
