@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.sql import listed, named
-from gridframe.runtime import deal, materialize, max_group_rows, shuffle_partitions, small_table
+from gridframe.runtime import (
+    deal,
+    in_bounded_tasks,
+    materialize,
+    max_group_rows,
+    shuffle_partitions,
+    small_table,
+)
 
 # Bounds the list of hot keys, which is broadcast. A key that misses it is smaller than all that are
 # on it, so it holds under 1/100,000 of the rows and is processed like an ordinary key.
@@ -285,6 +292,12 @@ class HotKeys:
         """Add a salt that divides a hot key's rows by the `spread_by` columns, and is else 0."""
         return self._with_salt(rows, f"coalesce(pmod(hash({spread_by}), _n_shares), 0)", name)
 
+    def salted_in_bounded_tasks(self, rows: DataFrame, spread_by: str, name: str) -> DataFrame:
+        """`salted`, and partitioned `in_bounded_tasks` for a join on the keys and the salt."""
+        # Spark drops a constant salt from the join, and would then shuffle a second time.
+        keys = [*self.keys, name] if self else self.keys
+        return in_bounded_tasks(self.salted(rows, spread_by, name), *keys)
+
     def replicated(self, rows: DataFrame, name: str) -> DataFrame:
         """Repeat each row once for every salt that `salted` can give its key."""
         return self._with_salt(rows, "explode(sequence(0, coalesce(_n_shares, 1) - 1))", name)

@@ -107,15 +107,15 @@ class Tracer(ABC):
 class _TracerByMaze(Tracer):
     """For paths and mazes that each fit a task: waypoints are shuffled once, to their maze.
 
-    A maze with many paths is copied to several tasks, each of which gets some of the paths.
+    A maze with many paths is copied to several tasks, each of which gets some of the paths. A task
+    sorts its waypoints and their moves several times, so the number of tasks follows the waypoints.
     """
 
     path_key = [*PATH_KEY, "salt"]
 
     def __init__(self, waypoints: DataFrame, tiles: DataFrame, busy_mazes: HotKeys):
-        super().__init__(
-            busy_mazes.salted(waypoints, "path_id", "salt"), busy_mazes.replicated(tiles, "salt")
-        )
+        salted = busy_mazes.salted_in_bounded_tasks(waypoints, "path_id", "salt")
+        super().__init__(salted, busy_mazes.replicated(tiles, "salt"))
 
     def per_path(self, rows: DataFrame, work: GroupWork) -> DataFrame:
         return work(rows, Groups(self.path_key))

@@ -1,6 +1,7 @@
 """The Spark session and its settings, the shared working folder, and ways to run actions."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.gridframe.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 512 * 512
+ROWS_PER_TASK = "spark.gridframe.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 2**19
 
 _TABLE_BYTES_PER_TASK = 8 * 2**20
 
@@ -44,9 +47,13 @@ def build_session(
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task is given; larger groups are split."""
-    limit = int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+    return _positive_setting(spark, MAX_GROUP_ROWS, DEFAULT_MAX_GROUP_ROWS)
+
+
+def _positive_setting(spark: SparkSession, name: str, default: int) -> int:
+    limit = int(spark.conf.get(name, str(default)))
     if limit < 1:
-        raise ValueError(f"{MAX_GROUP_ROWS} must be positive, not {limit}")
+        raise ValueError(f"{name} must be positive, not {limit}")
     return limit
 
 
@@ -78,6 +85,21 @@ def deal(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(tasks_for(rows), *keys)
 
 
+def in_bounded_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Count `rows`, and partition them by `keys` so that a task gets about `ROWS_PER_TASK` at most.
+
+    Spark sizes tasks by compressed bytes, and never makes more than the session's shuffle
+    partitions. For narrow rows that are sorted and expanded, this leaves gigabytes in one task.
+    Rows so few that a task for each core will do are left to Spark.
+    """
+    spark = rows.sparkSession
+    limit = _positive_setting(spark, ROWS_PER_TASK, DEFAULT_ROWS_PER_TASK)
+    n_tasks = math.ceil(rows.count() / limit)
+    if n_tasks <= min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
+        return rows
+    return rows.repartition(n_tasks, *keys)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 

@@ -14,6 +14,7 @@ class Task(NamedTuple):
     rows_read: int
     rows_shuffled: int
     bytes_fetched: int
+    rows_fetched: int
 
 
 @contextmanager
@@ -44,4 +45,5 @@ def recorded_tasks(spark: SparkSession, folder: Path) -> Iterator[list[Task]]:
             read = metrics["Input Metrics"]["Records Read"]
             shuffled = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             fetched = metrics["Shuffle Read Metrics"]["Local Bytes Read"]
-            tasks.append(Task(event["Stage ID"], read, shuffled, fetched))
+            rows_fetched = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            tasks.append(Task(event["Stage ID"], read, shuffled, fetched, rows_fetched))

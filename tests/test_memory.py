@@ -8,8 +8,11 @@ import pytest
 
 from gridframe.catalog import JOBS
 from gridframe.operators.graph import labels
-from tests.support.mazes import random_maze
-from tests.support.tables import write_tables
+from gridframe.plans import walks_sql
+from gridframe.runtime import ROWS_PER_TASK
+from tests.support.mazes import SMALL, random_maze
+from tests.support.tables import assert_same_rows, at_hour, rows_of, run_sql, save, write_tables
+from tests.support.work import recorded_tasks
 
 
 @pytest.fixture
@@ -49,3 +52,26 @@ def test_a_task_labels_many_mazes_in_little_memory(
 
     assert JOBS[job](one_partition, many_mazes).toArrow().num_rows >= 700
     assert max(int(peak.read_text()) for peak in tmp_path.iterdir()) < 50 * 2**20
+
+
+@pytest.mark.parametrize("job", ["square_traffic"])
+def test_many_waypoints_get_more_tasks_than_the_session_has_partitions(
+    spark, one_partition, tmp_path, job
+):
+    mazes, there, timed = range(100), [8, 11, 7, 6, 2], {"visited_at": at_hour(1)}
+    route = (there + there[::-1]) * 12 + there
+    waypoints = [row | timed for maze_id in mazes for row in SMALL.waypoints(maze_id, 0, route)]
+    tables = write_tables(
+        tmp_path,
+        maze_cells=[cell for maze_id in mazes for cell in SMALL.cells(maze_id)],
+        maze_files=[save(maze_id, maze_id, SMALL.file()) for maze_id in mazes],
+        waypoints=waypoints,
+    )
+    one_partition.conf.set(ROWS_PER_TASK, 1000)
+    one_partition.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        rows = rows_of(JOBS[job](one_partition, tables))
+
+    assert_same_rows(rows, rows_of(run_sql(getattr(walks_sql, job.upper()), tables)))
+    assert max(task.rows_fetched for task in tasks) < len(waypoints) / 4
