@@ -88,6 +88,10 @@ class Groups:
         """Deal out rows that are about to expand, which Spark would merge into too few tasks."""
         return deal(rows, *self.keys).sortWithinPartitions(*self.keys, *order)
 
+    def bounded(self, rows: DataFrame) -> DataFrame:
+        """Deal out rows that are about to be sorted, to more tasks as they grow in number."""
+        return in_bounded_tasks(rows, *self.keys)
+
     def without_copies(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Keep one row for each place in a group's order."""
         return self.with_previous(rows, order, []).select(rows.columns)
@@ -153,6 +157,9 @@ class SplitGroups(Groups):
     def spread(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         return deal(rows, *self.keys, *order)
 
+    def bounded(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def without_copies(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         return rows.dropDuplicates([*self.keys, *order])
 

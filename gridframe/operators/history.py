@@ -10,6 +10,7 @@ from gridframe.operators.tiles import tiles_of
 from gridframe.operators.validation import MAZE_KEY
 from gridframe.operators.walks import Walks
 from gridframe.runtime import materialize
+from gridframe.sources.scratch import Scratch
 
 
 def verdicts_then_and_now(waypoints: DataFrame, files: DataFrame) -> DataFrame:
@@ -22,14 +23,19 @@ def verdicts_then_and_now(waypoints: DataFrame, files: DataFrame) -> DataFrame:
     attempts = materialize(_with_saves(waypoints, saves))
     both = "array_compact(array_distinct(array(then_file_id, now_file_id))) AS file_ids"
     places = waypoints.select(*PATH_KEY, "step", "row_no", "col_no")
+    long_paths = HotKeys.of(places, PATH_KEY)
+    wanted = long_paths.replicated(attempts.selectExpr(*PATH_KEY, both), "salt")
     # A file is of one maze only, so its id can stand in for the maze's.
     trials = (
-        HotKeys.of(places, PATH_KEY)
-        .join(places, attempts.selectExpr(*PATH_KEY, both), "step")
+        long_paths.salted_in_bounded_tasks(places, "step", "salt")
+        .join(wanted, [*PATH_KEY, "salt"])
         .selectExpr("explode(file_ids) AS maze_id", "path_id", "step", "row_no", "col_no")
     )
-    untimed = materialize(trials).selectExpr("*", "timestamp(NULL) AS visited_at")
-    solved = materialize(Walks(untimed, tiles_of(file_ops.layouts_of(saves))).walkable())
+    # Most passes over the trials only count their keys, which a table gives without the rest.
+    with Scratch(waypoints.sparkSession) as scratch:
+        untimed = scratch.table(trials).selectExpr("*", "timestamp(NULL) AS visited_at")
+        walks = Walks(untimed, tiles_of(file_ops.layouts_of(saves)))
+        solved = materialize(walks.walkable().select(PATH_KEY))
 
     verdicts = {}
     for time, verdict in (("then", "solved_then"), ("now", "solves_now")):

@@ -105,7 +105,7 @@ def path_statuses(
     """
     statuses = (
         HotKeys.of(waypoints, PATH_KEY)
-        .per_group(waypoints, _legs)
+        .per_group(waypoints, lambda rows, paths: _legs(paths.bounded(rows), paths))
         .groupBy(PATH_KEY)
         .agg(*named(**_PATH_FACTS, n_waypoints="count(*)", **totals))
         .selectExpr(*PATH_KEY, f"{_PATH_STATUS} AS status", "n_waypoints", *totals)

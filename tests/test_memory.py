@@ -54,7 +54,7 @@ def test_a_task_labels_many_mazes_in_little_memory(
     assert max(int(peak.read_text()) for peak in tmp_path.iterdir()) < 50 * 2**20
 
 
-@pytest.mark.parametrize("job", ["square_traffic"])
+@pytest.mark.parametrize("job", ["square_traffic", "check_paths_against_saves"])
 def test_many_waypoints_get_more_tasks_than_the_session_has_partitions(
     spark, one_partition, tmp_path, job
 ):
