@@ -31,6 +31,7 @@ def many_mazes(tmp_path_factory):
 
 LABELLING_JOBS = [
     "choke_points",
+    "maze_topology",
 ]
 
 
@@ -51,7 +52,7 @@ def test_a_task_labels_many_mazes_in_little_memory(
     monkeypatch.setattr(labels, "_square_rows", traced)
 
     assert JOBS[job](one_partition, many_mazes).toArrow().num_rows >= 700
-    assert max(int(peak.read_text()) for peak in tmp_path.iterdir()) < 50 * 2**20
+    assert max(int(peak.read_text()) for peak in tmp_path.iterdir()) < 28 * 2**20
 
 
 @pytest.mark.parametrize("job", ["square_traffic", "check_paths_against_saves"])
