@@ -32,6 +32,7 @@ def many_mazes(tmp_path_factory):
 LABELLING_JOBS = [
     "choke_points",
     "maze_topology",
+    "fill_dead_ends",
 ]
 
 
