@@ -33,6 +33,7 @@ LABELLING_JOBS = [
     "choke_points",
     "maze_topology",
     "fill_dead_ends",
+    "entrance_distances",
 ]
 
 
