@@ -34,6 +34,7 @@ LABELLING_JOBS = [
     "maze_topology",
     "fill_dead_ends",
     "entrance_distances",
+    "maze_difficulty_model",
 ]
 
 
