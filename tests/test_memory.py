@@ -1,5 +1,6 @@
 """The memory that a task needs does not follow the size of the tables."""
 
+import importlib
 import tracemalloc
 import uuid
 from random import Random
@@ -45,6 +46,8 @@ def test_a_task_labels_many_mazes_in_little_memory(
     square_rows = labels._square_rows
 
     def traced(*arguments):
+        # Arrow loads pandas on first use, which would count against a fresh worker only.
+        importlib.import_module("pandas")
         tracemalloc.start()
         try:
             yield from square_rows(*arguments)
