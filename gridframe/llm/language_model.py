@@ -87,12 +87,22 @@ class _Lexicon:
     def tokens(self, texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
         """Of all tokens: bytes, place in the lexicon (or -1) and code; and each text's offset."""
         tokens, offsets = _tokens(texts)
-        places = pc.index_in(tokens, self.words).fill_null(-1).to_numpy()
+        encoded = tokens.dictionary_encode()
+        places, codes = self._looked_up(encoded.dictionary)
+        which = encoded.indices.to_numpy()
+        return tokens, places.take(which), codes.take(which), offsets
+
+    def _looked_up(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The place in the lexicon (or -1) and the code of each of some distinct tokens."""
+        # Every search hashes anew the side that it searches in, and the lexicon is the larger one.
+        found = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
+        listed, places = np.flatnonzero(found >= 0), np.full(len(distinct), -1, np.int32)
+        places[found[listed]] = listed
         sharing = np.flatnonzero((places < 0) | (places >= self.n_own_classes))
-        words, codes = tokens.take(sharing), places.astype(self.code_type)
+        words, codes = distinct.take(sharing), places.astype(self.code_type)
         rows = 1 + (_hashes(words) % self.n_word_vectors).astype(np.int64)
         codes[sharing] = rows * self.n_classes + self.n_own_classes + _endings(words)
-        return tokens, places, codes, offsets
+        return places, codes
 
 
 @dataclass(frozen=True)

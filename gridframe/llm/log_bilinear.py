@@ -12,10 +12,11 @@ code is its class, plus the number of classes times the row of that vector; row
 import math
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
-from gridframe.llm.arrays import changes, offsets_of, ranges, sort_with_order
+from gridframe.llm.arrays import changes, mix, offsets_of, ranges, sort_with_order
 
 # The class of the token that ends a text. It also stands for whatever lies before the start.
 END = 0
@@ -84,10 +85,12 @@ class LogBilinear:
             gradient, to_inputs = network._gradients(before, classes.take(batch), noise)
             squares += gradient**2
             network.parameters[:] += rate * gradient / np.sqrt(squares)
-            met, to_words = _row_sums(before // n_classes, to_inputs)
+            words = np.flatnonzero(before >= n_classes)
+            to_inputs = to_inputs.reshape(-1, self.width).take(words, axis=0)
+            met, to_words = _row_sums(before.take(words) // n_classes, to_inputs)
             word_squares[met] += np.einsum("rw,rw->r", to_words, to_words) / self.width
-            word_vectors[met] += to_words * (rate / np.sqrt(word_squares[met]))[:, None]
-            word_vectors[0] = 0
+            to_words *= (rate / np.sqrt(word_squares[met]))[:, None]
+            word_vectors[met] = word_vectors.take(met, axis=0) + to_words
         word_changes = word_vectors - self.word_vectors[is_used]
         return network.parameters - self.parameters, np.flatnonzero(is_used), word_changes
 
@@ -124,23 +127,31 @@ class LogBilinear:
     def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The natural log of each class's probability after its context, among all classes."""
         _, places, _ = self._parts(self.parameters)
-        result = np.empty(len(classes))
-        for start in range(0, len(classes), _TOKENS_PER_PRODUCT):
-            # The last token fills up the last product, since products of one shape round alike.
-            some = np.minimum(start + np.arange(_TOKENS_PER_PRODUCT), len(classes) - 1)
-            inputs = self._inputs(contexts.take(some, axis=0))
+        order, is_new = _equal_rows_together(contexts)
+        firsts, slots = np.flatnonzero(is_new), (np.cumsum(is_new) - 1) % _TOKENS_PER_PRODUCT
+        distinct, result = contexts.take(order[firsts], axis=0), np.empty(len(classes))
+        bounds = pairwise([*firsts[::_TOKENS_PER_PRODUCT].tolist(), len(order)])
+        for number, (first, end) in enumerate(bounds):
+            # The last context fills up the last product, since products of one shape round alike.
+            some = number * _TOKENS_PER_PRODUCT + np.arange(_TOKENS_PER_PRODUCT)
+            inputs = self._inputs(distinct.take(some, axis=0, mode="clip"))
             predictions = np.insert(inputs @ places, self.width, 1, axis=1)
-            scores = np.einsum("tw,tw->t", predictions, self._outputs.take(classes[some], axis=0))
-            result[some] = scores - self._log_normalisers(predictions)
+            normalisers = self._log_normalisers(predictions)
+            for start, stop in pairwise([*range(first, end, _TOKENS_PER_PRODUCT), end]):
+                tokens, at = order[start:stop], slots[start:stop]
+                outputs = self._outputs.take(classes.take(tokens), axis=0)
+                scores = np.einsum("tw,tw->t", predictions.take(at, axis=0), outputs)
+                result[tokens] = scores - normalisers.take(at)
         return result
 
     def _log_normalisers(self, predictions: np.ndarray) -> np.ndarray:
         """Of the summed exponentials of all scores."""
         outputs, sums = self._outputs.T.copy(), np.empty(len(predictions))
+        scores = np.empty((_CONTEXTS_PER_PRODUCT, outputs.shape[1]), outputs.dtype)
         with np.errstate(all="ignore"):
             for start in range(0, len(predictions), _CONTEXTS_PER_PRODUCT):
                 some = slice(start, start + _CONTEXTS_PER_PRODUCT)
-                scores = predictions[some] @ outputs
+                np.matmul(predictions[some], outputs, out=scores)
                 sums[some] = np.einsum("tc->t", np.exp(scores, out=scores))
             result = np.log(sums)
         # Training keeps the sums near 1, so few need the slow way that cannot overflow.
@@ -151,8 +162,9 @@ class LogBilinear:
     def _inputs(self, contexts: np.ndarray) -> np.ndarray:
         """The vectors of each context, end to end."""
         vectors, *_ = self._parts(self.parameters)
-        rows, classes = np.divmod(contexts, len(vectors))
-        inputs = vectors.take(classes, axis=0) + self.word_vectors.take(rows, axis=0)
+        rows = contexts // len(vectors)
+        inputs = vectors.take(contexts - rows * len(vectors), axis=0)
+        inputs += self.word_vectors.take(rows, axis=0)
         return inputs.reshape(-1, self.context * self.width)
 
     @cached_property
@@ -163,8 +175,8 @@ class LogBilinear:
 
     def _parts(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Views of a parameter vector: class vectors, stacked place matrices, and class biases."""
-        n_classes = len(self.frequencies)
-        vectors, places, biases = np.split(flat, [n_classes * self.width, len(flat) - n_classes])
+        start, end = len(self.frequencies) * self.width, len(flat) - len(self.frequencies)
+        vectors, places, biases = flat[:start], flat[start:end], flat[end:]
         return vectors.reshape(-1, self.width), places.reshape(-1, self.width), biases
 
 
@@ -172,16 +184,30 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
+def _equal_rows_together(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the rows by a hash, and whether each row in it differs from the one before."""
+    hashes = np.zeros(len(rows), np.uint64)
+    for column in rows.T:
+        hashes = mix(hashes ^ column.astype(np.uint64))
+    _, order = sort_with_order(hashes >> (len(rows).bit_length() + 1))
+    return order, np.logical_or.reduce([changes(column) for column in rows.take(order, axis=0).T])
+
+
 def _add_rows(totals: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
     """`np.add.at` for whole rows, which is several times faster by sorting."""
-    distinct, sums = _row_sums(at, rows)
-    totals[distinct] += sums
+    # NumPy sorts integers of up to 16 bits in linear time.
+    at = at.ravel().astype(np.min_scalar_type(len(totals)))
+    order = np.argsort(at, kind="stable")
+    at, rows = at.take(order), rows.reshape(len(at), -1).take(order, axis=0)
+    firsts = np.flatnonzero(changes(at))
+    distinct = at.take(firsts)
+    totals[distinct] = totals.take(distinct, axis=0) + np.add.reduceat(rows, firsts)
 
 
 def _row_sums(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of `at`, and for each the sum of its rows."""
-    at, order = sort_with_order(at.ravel())
-    rows, firsts = rows.reshape(len(at), -1), np.flatnonzero(changes(at))
+    at, order = sort_with_order(at)
+    firsts = np.flatnonzero(changes(at))
     sizes = np.diff(firsts, append=len(at))
     # Most words occur once in a batch, and `reduceat` is slow for short runs.
     sums, recurs = rows.take(order[firsts], axis=0), sizes > 1

@@ -33,6 +33,68 @@ def test_probabilities_add_up_to_one_where_exponentials_overflow(network):
     test_probabilities_after_any_context_add_up_to_one(steep)
 
 
+def with_word_vectors(context: int, width: int = 4, spread: float = 0.5) -> LogBilinear:
+    """A random network in single precision, of 6 classes and 300 word vectors."""
+    random = np.random.default_rng(0)
+    network = LogBilinear.untrained(np.arange(1, 7) / 21, context, width, n_word_vectors=300)
+    network.parameters[:] = random.normal(0, spread, len(network.parameters))
+    network.word_vectors[1:] = random.normal(0, spread, (300, width))
+    return network
+
+
+@pytest.mark.parametrize("context", [1, 2, 3])
+@pytest.mark.parametrize("spread", [0.5, 1.5, 3])
+def test_probabilities_are_the_softmax_of_the_scores(context, spread):
+    network, random = with_word_vectors(context, spread=spread), np.random.default_rng(1)
+    rows = random.integers(-300, 301, (12_000, context)).clip(0)
+    before, classes = random.integers(6, size=rows.shape), random.integers(6, size=len(rows))
+    vectors, places, biases = np.split(network.parameters.astype(float), [24, 24 + 16 * context])
+    inputs = vectors.reshape(6, 4)[before] + network.word_vectors[rows]
+    predictions = inputs.reshape(len(rows), -1) @ places.reshape(-1, 4)
+    scores = predictions @ vectors.reshape(6, 4).T + biases + np.log(network.frequencies)
+    expected = scores[np.arange(len(rows)), classes] - np.logaddexp.reduce(scores, axis=1)
+
+    logs = network.log_probabilities(np.uint32(6 * rows + before), classes)
+
+    assert logs == pytest.approx(expected, abs=1e-6 * np.abs(scores).max())
+
+
+def test_a_context_that_recurs_is_normalised_once(monkeypatch):
+    network, exp, sizes = with_word_vectors(context=2), np.exp, []
+    classes, rows, before = np.indices((6, 300, 6)).reshape(3, -1)
+    contexts = np.column_stack((6 * (rows + 1), before))
+
+    def counted(scores, **options):
+        sizes.append(scores.size)
+        return exp(scores, **options)
+
+    monkeypatch.setattr(np, "exp", counted)
+    network.log_probabilities(contexts, classes)
+
+    assert 0 < sum(sizes) < 6 * len(contexts) / 4
+
+
+@pytest.mark.parametrize("width", [3, 4])
+def test_a_word_learns_from_every_place_where_it_is_context(width, monkeypatch):
+    network, gradients, calls = with_word_vectors(2, width), LogBilinear._gradients, []
+
+    def recorded(self, contexts, *others):
+        gradient, to_inputs = gradients(self, contexts, *others)
+        calls.append((contexts.ravel() // 6, to_inputs.reshape(-1, width).copy()))
+        return gradient, to_inputs
+
+    monkeypatch.setattr(LogBilinear, "_gradients", recorded)
+    codes = np.array([6 * 7 + 1, 2, 6 * 7 + 1, 6 * 300 + 5, 3, 0])
+    _, rows, changes = network.learned(codes, np.array([0, 6]), rate=0.1, seed=0)
+
+    sums = np.zeros((3, width))
+    np.add.at(sums, *calls.pop())
+    sums[0] = 0
+    steps = 0.1 * sums / np.sqrt(1e-6 + (sums**2).mean(axis=1, keepdims=True))
+    assert not calls and rows.tolist() == [0, 7, 300]
+    assert changes == pytest.approx(steps, abs=1e-6)
+
+
 def test_contexts_stay_within_their_text(network):
     contexts = network.contexts(np.array([3, 4, 0, 0, 5, 0]), np.array([0, 3, 4, 6]))
     assert contexts.tolist() == [[0, 0], [3, 0], [4, 3], [0, 0], [0, 0], [5, 0]]
