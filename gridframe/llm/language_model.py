@@ -126,8 +126,7 @@ class LanguageModel:
             raise ValueError("n_own_classes must be at most n_listed, and all classes fit 16 bits")
         if training.n_word_vectors < 1:
             raise ValueError("n_word_vectors must be positive")
-        partial = map_blocks(docs.select("text"), _count, "word binary, ending int, n bigint")
-        vocabulary = as_table(partial.groupBy("word", "ending").agg(F.sum("n").alias("n")))
+        vocabulary = as_table(_vocabulary(docs))
 
         by_ending = vocabulary.groupBy("ending").agg(F.sum("n"), F.count("*")).toArrow()
         totals, sizes = (np.bincount(by_ending[0], by_ending[at], _ENDING_CLASSES) for at in (1, 2))
@@ -185,7 +184,9 @@ class LanguageModel:
         """Complete the sums by the counts of the words that the tasks did not have."""
         words = measured.select("_row", F.explode("_unlisted").alias("word"))
         sums = f"struct(count(n) AS known, sum(log10(coalesce(n, 0) + {_PSEUDO_COUNT}D)) AS logs)"
-        rest = words.join(self.vocabulary, "word", "left").groupBy("_row").agg(*named(_rest=sums))
+        # A task's share of the distinct words takes less memory than sorting both sides would.
+        counted = words.join(self.vocabulary.hint("shuffle_hash"), "word", "left")
+        rest = counted.groupBy("_row").agg(*named(_rest=sums))
         known, logs = (F.coalesce(f"_rest.{name}", F.lit(0)) for name in ("known", "logs"))
         log_total = math.log10(self.n_tokens + _PSEUDO_COUNT * (self.n_distinct + 1))
         completed = {
@@ -222,17 +223,33 @@ def _hashes(words: pa.Array) -> np.ndarray:
     return Spans(texts.data, texts.offsets[:-1], texts.offsets[1:], np.r_[0, len(texts)]).hashes()
 
 
+def _vocabulary(docs: DataFrame) -> DataFrame:
+    """Every `word` with its `ending` and count `n`. Endings are added after the shuffle."""
+    partial = map_blocks(docs.select("text"), _count, "word binary, n bigint")
+    counts = partial.groupBy("word").agg(F.sum("n").alias("n"))
+    return map_blocks(counts, _with_endings, "word binary, ending int, n bigint")
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     blocks = text_blocks(batches, _BLOCK_BYTES)
     counts = (pc.value_counts(_tokens(texts)[0]) for _, texts in blocks)
     for some in batched(counts, _BLOCKS_PER_PARTIAL_COUNT):
         words, numbers = pa.concat_arrays(some).flatten()
         distinct = words.dictionary_encode()
-        yield {
-            "word": distinct.dictionary,
-            "ending": _endings(distinct.dictionary),
-            "n": np.bincount(distinct.indices, numbers).astype(np.int64),
-        }
+        totals = np.bincount(distinct.indices, numbers).astype(np.int64)
+        yield _alike_together(distinct.dictionary, totals)
+
+
+def _with_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        counted = _alike_together(batch["word"], batch["n"].to_numpy())
+        yield {**counted, "ending": _endings(counted["word"])}
+
+
+def _alike_together(words: pa.Array, counts: np.ndarray) -> Columns:
+    """Words in order of count and length, in which a shuffle compresses them much better."""
+    order = np.lexsort((pc.binary_length(words).to_numpy(), counts))
+    return {"word": words.take(order), "n": counts.take(order)}
 
 
 def _lexicon(vocabulary: DataFrame, training: Training) -> _Lexicon:

@@ -1,16 +1,20 @@
 """The language model is a proper distribution, and learns what word frequencies cannot tell."""
 
+from collections import Counter
 from dataclasses import replace
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridframe.llm import jobs
-from gridframe.llm.language_model import LanguageModel, Training
+from gridframe.llm.language_model import LanguageModel, Training, _endings
 from gridframe.llm.log_bilinear import LogBilinear
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support.tables import assert_same_rows, rows_of
+from tests.support.work import recorded_tasks
 
 COUNTING = "one two three four five six seven"
 
@@ -143,6 +147,31 @@ def test_rare_words_of_one_ending_predict_different_words(spark):
     assert usual > swapped + 1
 
 
+def test_the_vocabulary_counts_empty_odd_and_repeated_texts(spark):
+    docs = documents(spark, ODD_TEXTS)
+    words = [word for text in ODD_TEXTS for word in [*(text or "").encode().lower().split(), b""]]
+    counts = Counter(words * 2)
+    endings = _endings(pa.array(counts.keys())).tolist()
+
+    model = LanguageModel.fit(docs.union(docs), Training(n_averagings=1))
+
+    assert rows_of(model.vocabulary) == sorted(zip(counts, endings, counts.values(), strict=True))
+
+
+def test_word_counts_are_shuffled_in_little_more_than_the_bytes_of_their_words(spark, tmp_path):
+    random = Random(0)
+    # Random letters, made up for the test, so that the words themselves do not compress.
+    words = ["".join(random.choices(ascii_lowercase, k=random.randint(6, 14))) for _ in range(9000)]
+    docs = documents(spark, [" ".join(words + random.choices(words, k=9000))])
+
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        LanguageModel.fit(docs, Training(n_averagings=1))
+
+    summing = min(task.stage for task in tasks if task.rows_fetched > len(words) / 4)
+    fetched = sum(task.bytes_fetched for task in tasks if task.stage == summing)
+    assert len(words) < fetched < sum(len(word) + 7 for word in words)
+
+
 def test_held_out_texts_are_likelier_than_by_word_frequencies(spark, sample_tables):
     scored = jobs.text_probabilities(spark, sample_tables).where("held_out").toPandas()
     assert (scored.score - scored.base_score).sum() / scored.n_tokens.sum() > 0.2
