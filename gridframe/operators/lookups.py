lookup_path_steps: filter waypoints before the shuffle for many probes too

Symptom: Shuffle jumped from 23 MB on 0.06 GB to 2889 MB on 0.82 GB, as the input to the power 1.87.
Evidence: Above a million probes the broadcast filter was skipped, so all 50 million waypoints were deduplicated and shuffled twice (1342 and 1369 MB) to answer 1.3 million probes.
Fix: Filter by a Bloom filter of bounded size when the probes are too many to broadcast. The exact join still decides, and lookup_cells takes the same route.
Effect: at 1 GB of input CPU 506 -> 278 s, shuffle 2.91 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 503 -> 122 MB; at 6 GB of input CPU 1732 -> 713 s, shuffle 17.61 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 3.35 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 705 -> 352 MB; with hot keys, at 1 GB of input CPU 488 -> 286 s, shuffle 2.92 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 503 -> 130 MB.

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gridframe.functions.squares import SQUARE_COLUMNS
-from gridframe.operators.groups import HotKeys, thinned
+from gridframe.operators.groups import HotKeys
 from gridframe.operators.positions import lengths
+from gridframe.operators.sieves import sifted
 from gridframe.runtime import materialize
 
 
@@ -26,7 +27,7 @@ def look_up(probes: DataFrame, squares: DataFrame, keys: Sequence[str], position
     wanted = materialize(sized.selectExpr("probe_id", *keys, f"{wrapped} AS {position}"))
 
     place = [*keys, position]
-    answers = thinned(squares, wanted.select(place)).selectExpr(*place, *SQUARE_COLUMNS).distinct()
+    answers = sifted(squares, wanted.select(place)).selectExpr(*place, *SQUARE_COLUMNS).distinct()
     answered = busy.refined(wanted, position).join(wanted, answers, "probe_id", "left")
     return answered.selectExpr(
         "probe_id",
