stream_foreign_waypoints: shuffle distinct claims, not every waypoint

Symptom: The stream wrote 341 MB of shuffle and read 334 MB, for 0.07 GB of input.
Evidence: All 5 million waypoints were shuffled whole to meet their cells (133 MB), though 95% of them match, and their squares were shuffled again only to find them too many to list (24 MB).
Fix: Compare the distinct claims with the cells, and fetch only the waypoints of false claims, through a filter of bounded size. List a batch's squares only if an estimate finds them few.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 920 -> 940 s, shuffle 3.56 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.11 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 538 -> 537 MB; at 6 GB of input CPU 6344 -> 6045 s, shuffle 45.97 -> 25.85 GB, spill 14.45 -> 9.61 GB, read 7.71 -> 10.35 GB, longest task 44 -> 45 s, peak JVM execution memory of a task 3423 -> 2584 MB; with hot keys, at 1 GB of input CPU 912 -> 1052 s, shuffle 3.75 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.16 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 554 -> 562 MB.

@@ -6,15 +6,38 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from gridframe.functions.sql import first_fault, named
-from gridframe.functions.squares import ROLE_OR_NONE, Role, border_of, is_class, role_of
+from gridframe.functions.squares import (
+    ROLE_OR_NONE,
+    SQUARE_COLUMNS,
+    Role,
+    border_of,
+    is_class,
+    role_of,
+)
 from gridframe.operators.groups import Groups, HotKeys
 from gridframe.operators.paths import PATH_KEY
+from gridframe.operators.sieves import sifted
 from gridframe.operators.tiles import Tiles, squares_of
 from gridframe.operators.tracing import Tracer, tracers
 from gridframe.operators.validation import MAZE_KEY
 from gridframe.runtime import materialize
 
 
+def suspects(waypoints: DataFrame, cells: DataFrame) -> DataFrame:
+    """All waypoints that are not squares of their maze, among few others for `mismatches` to clear.
+
+    Many paths pass the same squares, so only the different claims are shuffled to meet the cells.
+    """
+    square = ["maze_id", *SQUARE_COLUMNS]
+    claims = waypoints.selectExpr(*square).distinct()
+    records = cells.withColumn("idx", cells["pos"]).selectExpr(*square).distinct()
+    false_claims = claims.join(records, claims.columns, "left_anti")
+    # Unlike the columns themselves, their hash is equal for equal claims that hold a null.
+    claim = named(_claim=f"xxhash64(maze_id, idx, row_no, col_no, border, {ROLE_OR_NONE})")
+    marked = waypoints.select("*", *claim)
+    return sifted(marked, materialize(false_claims.select(claim))).drop("_claim")
+
+
 def mismatches(waypoints: DataFrame, cells: DataFrame) -> DataFrame:
     """The waypoints that differ from the square record at their `idx`, once each, with `reason`."""
     place = ["maze_id", "idx"]

@@ -50,6 +50,12 @@ def around(keys: DataFrame) -> str:
     return " AND ".join(conditions)
 
 
+def around_repeated(keys: DataFrame) -> str:
+    """`around` for keys that recur. If an estimate finds far too many, they are not shuffled."""
+    (n_keys,) = keys.selectExpr("approx_count_distinct(xxhash64(*))").first()
+    return around(keys.distinct()) if n_keys <= 2 * _MAX_LISTED_KEYS else "true"
+
+
 def sorted_copy(rows: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
     """A copy in key order, kept in `folder`, of rows that are read from files.
 

@@ -11,12 +11,13 @@ from gridframe.functions.sql import floor_to, listed, named
 from gridframe.functions.squares import IS_ENTRANCE, IS_EXIT
 from gridframe.operators.paths import PATH_KEY
 from gridframe.operators.positions import words_of
+from gridframe.operators.sieves import sifted
 from gridframe.operators.validation import MAZE_KEY
-from gridframe.operators.walks import mismatches
+from gridframe.operators.walks import mismatches, suspects
 from gridframe.runtime import materialize
 from gridframe.sources.tables import SCHEMAS
 from gridframe.stores.batch_tables import BatchTable, KeyedTable
-from gridframe.stores.sorted_tables import around, sorted_copy
+from gridframe.stores.sorted_tables import around, around_repeated, sorted_copy
 from gridframe.streaming.job import StreamJob
 from gridframe.streaming.rollup import RollupJob
 
@@ -105,13 +106,18 @@ class ForeignWaypoints(StreamJob):
         return self._counts.read()
 
     def _new_mismatches(self, rows: DataFrame, known: DataFrame) -> DataFrame:
-        squares = rows.where("idx IS NOT NULL").selectExpr("maze_id", "idx AS pos").distinct()
-        foreign = mismatches(rows, self._cells.where(around(squares)))
+        cells = self._cells.where(around_repeated(_squares(rows)))
+        doubtful = materialize(suspects(rows, cells))
+        foreign = mismatches(doubtful, sifted(cells, _squares(doubtful).distinct()))
         placed = foreign.selectExpr("*", f"{word_of('step')} AS word")
         is_new = f"getbit(coalesce(present, 0), int(pmod(step, {WORD_BITS}))) = 0"
         return placed.join(known, _WORD_KEY, "left").where(is_new).select(foreign.columns)
 
 
+def _squares(waypoints: DataFrame) -> DataFrame:
+    return waypoints.where("idx IS NOT NULL").selectExpr("maze_id", "idx AS pos")
+
+
 def _counted(steps: DataFrame, sign: int) -> DataFrame:
     counts = {name: f"{sign} * {count}" for name, count in _FOREIGN_COUNTS.items()}
     return steps.groupBy(MAZE_KEY).agg(*named(**counts))
